@@ -7,6 +7,7 @@ may expire. A table takes one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Iterator, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from leadloom.sources.paths import StoragePath
 
+logger = logging.getLogger(__name__)
+
 _VERSION = "version"
 _MARKER = "_COMPLETE"
 
@@ -70,6 +73,7 @@ class _Table:
         frame.write.parquet(folder.uri, partitionBy=list(partition_by) or None)
         record = {"schema": frame.schema.jsonValue(), "notes": notes}
         (folder / _MARKER).create_text(json.dumps(record))
+        logger.info("wrote %s", folder.uri)
 
     def _scan(self, folders: Sequence[StoragePath], *extra: str) -> DataFrame:
         newest = next(self._writes(), None)

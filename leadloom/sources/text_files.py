@@ -18,8 +18,8 @@ _COMMA_OUTSIDE_BRACES = re.compile(r",(?![^{]*\})")
 
 def open_text(spark: SparkSession, paths: Paths) -> DataFrame:
     """The lines of the named files, in the form of `with_origin`."""
-    patterns = _COMMA_OUTSIDE_BRACES.split(paths) if isinstance(paths, str) else list(paths)
-    return with_origin(spark.read.text(patterns))
+    joined = paths if isinstance(paths, str) else ",".join(paths)
+    return with_origin(spark.read.text(_COMMA_OUTSIDE_BRACES.split(joined)))
 
 
 def with_origin(text: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from leadloom.training.diagnostics import mean_loss
 from leadloom.training.trainer import fit_table
 
 _MAX_ITERATIONS = 1000
-_TOLERANCE = 1e-10
+_TOLERANCE = 1e-7
 
 
 def sparse_vector(features: str, width: int) -> Column:
@@ -40,7 +40,7 @@ def fit_optimum(weighted_points: DataFrame, width: int, descent: Descent = Desce
 
     # Spark ML ignores a feature that every row has. One more row without features prevents that;
     # its loss is constant, so scaling the penalty by its dilution leaves the optimum in place.
-    blank = spark.range(1).select(F.lit(0), F.lit(1.0), F.array().cast("array<int>"))
+    blank = spark.sql("SELECT 0 AS label, 1D AS weight, CAST(array() AS ARRAY<INT>) AS features")
     rows = weighted_points.select("label", "weight", "features").union(blank)
     solver = LogisticRegression(
         family="binomial",

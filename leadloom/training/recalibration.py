@@ -11,9 +11,10 @@ from leadloom.operators.profiles import PROFILE
 from leadloom.sources.scratch import materialize
 
 _MAX_PASSES = 200
-# Newton's method doubles the correct digits with each step, so the step after one that promises
-# this little gain in mean loss would be lost in floating-point noise.
-_NEGLIGIBLE_GAIN = 1e-14
+_FIRST_DAMPING, _LEAST_DAMPING = 1e-3, 1e-14
+_LOSS_NOISE = 1e-14
+# A step that promises less gain in mean loss than this is the last one.
+_NEGLIGIBLE_GAIN = 1e-16
 
 
 def recalibrate(scores: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def recalibrate(scores: DataFrame) -> DataFrame:
 def fit_scale(scores: DataFrame) -> tuple[float, float] | None:
     """The most likely slope and intercept; None if a label is absent or the margins separate them.
 
-    Uses Newton steps, halved whenever they overshoot. Each costs one aggregation over the
+    Uses Newton steps, damped more whenever one overshoots. Each costs one aggregation over the
     distinct margins.
     """
     cases = materialize(scores.groupBy("label", "margin").agg(F.count("*").alias("n")))
@@ -49,15 +50,19 @@ def fit_scale(scores: DataFrame) -> tuple[float, float] | None:
     if leads.low >= others.high or others.low >= leads.high:
         return None
 
-    best, best_loss, step = np.array([0.0, math.log(leads.n / others.n)]), math.inf, np.zeros(2)
+    line = np.array([0.0, math.log(leads.n / others.n)])
+    loss, gradient, hessian = _local_shape(cases, line)
+    brake, damping = hessian, _FIRST_DAMPING
     for _ in range(_MAX_PASSES):
-        loss, gradient, hessian = _local_shape(cases, best - step)
-        if loss > best_loss + _NEGLIGIBLE_GAIN:
-            step /= 2
-            continue
-        best, best_loss, step = best - step, loss, np.linalg.solve(hessian, gradient)
+        step = np.linalg.solve(hessian + damping * brake, gradient)
         if step @ gradient < _NEGLIGIBLE_GAIN:
-            return tuple((best - step).tolist())
+            return tuple((line - step).tolist())
+        trial = _local_shape(cases, line - step)
+        if trial[0] < loss + _LOSS_NOISE:
+            line, (loss, gradient, hessian) = line - step, trial
+            damping = max(damping / 10, _LEAST_DAMPING)
+        else:
+            damping *= 100
     raise ArithmeticError(f"the calibration did not settle within {_MAX_PASSES} passes")
 
 

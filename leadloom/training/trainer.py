@@ -41,6 +41,8 @@ TASK_SIZE = 2_000_000
 """The examples plus their features that one task holds at a time: some tens of megabytes."""
 
 _MAX_TASK_SHARE = 0.25
+# With less than this to add up in a step, a task takes longer to start than to run.
+_MIN_WORK_PER_TASK = 250_000
 _TREE_FAN_IN = 64
 
 
@@ -77,6 +79,7 @@ def fit_models(
         A stored table in the form of `FIT_SCHEMA`. ``curve`` describes the start and every step.
     """
     spark = examples.sparkSession
+    penalties = list(penalties or [descent.penalty])
     fits = fit_table(spark, [])
     starts = (fits if starts is None else starts).select("model_id", "weights")
     examples = examples.where(F.col("weight") > 0).select(
@@ -87,14 +90,18 @@ def fit_models(
     small = sorted(model_id for model_id, size in sizes.items() if size <= limit)
     large = sorted(sizes.keys() - small)
 
-    for model_ids, fit in ((small, _fit_within_tasks), (large, _fit_spread)):
-        if not model_ids:
-            continue
-        size = sum(sizes[model_id] for model_id in model_ids)
-        n_tasks = max(math.ceil(size / task_size), spark.sparkContext.defaultParallelism)
-        batch = _Batch(model_ids, n_tasks, width, list(penalties or [descent.penalty]), descent)
-        chosen = F.col("model_id").isin(model_ids)
-        fits = fits.unionByName(fit(examples.where(chosen), starts.where(chosen), batch))
+    n_cores = spark.sparkContext.defaultParallelism
+    work_per_step = len(penalties) * sum(sizes[model_id] for model_id in large)
+    worth_starting = max(math.ceil(work_per_step / _MIN_WORK_PER_TASK), 2)
+    for fit, model_ids, min_tasks in (
+        (_fit_within_tasks, small, n_cores),
+        (_fit_spread, large, min(n_cores, worth_starting)),
+    ):
+        if model_ids:
+            n_tasks = math.ceil(sum(sizes[model_id] for model_id in model_ids) / task_size)
+            batch = _Batch(model_ids, max(n_tasks, min_tasks), width, penalties, descent)
+            chosen = F.col("model_id").isin(model_ids)
+            fits = fits.unionByName(fit(examples.where(chosen), starts.where(chosen), batch))
     return materialize(fits)
 
 
