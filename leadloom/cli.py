@@ -15,7 +15,7 @@ from leadloom import queries
 from leadloom.config import Descent, LogOptions, Sampling, SegmentRules, Settings
 from leadloom.operators.profiles import PROFILE
 from leadloom.plans.predict import backfill_scores, predict_from_logs
-from leadloom.plans.prepare import ingest_logs, store_features
+from leadloom.plans.prepare import ingest_logs, release_from_json, store_features
 from leadloom.plans.train import train_from_logs
 from leadloom.session import build_session
 from leadloom.sources.logs import LogError
@@ -27,6 +27,7 @@ from leadloom.streaming import views
 from leadloom.streaming.ingest import LogIngest
 from leadloom.streaming.refresh import ModelRefresh
 from leadloom.streaming.runner import LiveTable, impression_stream
+from leadloom.streaming.traffic import HourlyTraffic
 
 logger = logging.getLogger(__name__)
 
@@ -82,6 +83,10 @@ def _features(spark: SparkSession, args: argparse.Namespace) -> None:
     store_features(spark, args.logs, args.master_list, args.output, _settings(args))
 
 
+def _import_json(spark: SparkSession, args: argparse.Namespace) -> None:
+    release_from_json(spark, args.files, args.master_list, args.prefix)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     tables, scores = Warehouse(spark, args.tables), DailyTable(spark, args.output)
     inputs = (tables.impressions, tables.master, tables.saved_models)
@@ -109,13 +114,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
             tables = Warehouse(spark, args.tables)
             scores = views.live_scores(impressions, materialize(tables.master), tables.saved_models)
             query = LiveTable(spark, args.output, PROFILE).start(scores, args.every)
-        case _:
-            view, key = {
-                "profiles": (views.live_profiles, PROFILE),
-                "first-leads": (views.first_leads, ["user_tag"]),
-                "traffic": (views.hourly_traffic, views.TRAFFIC_KEY),
-            }[args.job]
-            query = LiveTable(spark, args.output, key).start(view(impressions), args.every)
+        case "profiles":
+            profiles = views.live_profiles(impressions)
+            query = LiveTable(spark, args.output, PROFILE).start(profiles, args.every)
+        case "first-leads":
+            leads = views.first_leads(impressions)
+            query = LiveTable(spark, args.output, ["user_tag"]).start(leads, args.every)
+        case "traffic":
+            query = HourlyTraffic(spark, args.output).start(impressions, args.every)
     query.awaitTermination()
 
 
@@ -171,6 +177,11 @@ def _parser() -> argparse.ArgumentParser:
     features.add_argument("--master-list", required=True)
     features.add_argument("--output", required=True)
 
+    imported = command("import-json", _import_json, "publish JSON coefficient files as a release")
+    imported.add_argument("files", help="a folder or a pattern")
+    imported.add_argument("--master-list", required=True)
+    imported.add_argument("--prefix", required=True, help="a new folder for the release")
+
     backfill = command("backfill", _backfill, "score the archive's days that have no scores yet")
     backfill.add_argument("--tables", required=True, help="the folder of input tables")
     backfill.add_argument("--output", required=True)

@@ -33,4 +33,10 @@ def poisson(mean: float, draw: Column) -> Column:
     cumulative = np.cumsum(np.exp(log_mass - log_mass.max()))
     borders = [border for border in (cumulative / cumulative[-1]).tolist() if border < 1]
     table = F.from_json(F.lit(repr(borders)), "array<double>")
-    return counts.start + F.size(F.filter(table, lambda border: border <= draw))
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(table, passed + stride - 1) <= draw, passed + stride).otherwise(passed)
+
+    # A binary search for the number of borders at or below the draw.
+    strides = [2**power for power in range(len(borders).bit_length(), -1, -1)]
+    return counts.start + F.aggregate(F.lit(strides), F.lit(0), advance)

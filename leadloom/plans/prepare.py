@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from leadloom.config import Settings
 from leadloom.operators.metros import look_up_metros
 from leadloom.operators.profiles import PROFILE, build_points, tagged_rows, with_profile
-from leadloom.sources.coefficients import accepted_weights, check_coefficient_files
+from leadloom.sources.coefficients import (
+    accepted_weights,
+    as_models,
+    check_coefficient_files,
+    read_coefficient_files,
+)
 from leadloom.sources.logs import read_log_files
-from leadloom.sources.master_list import load_master_list, width_column
+from leadloom.sources.master_list import load_master_list, model_width, width_column
+from leadloom.sources.releases import Release
 from leadloom.sources.tables import SnapshotTable
 from leadloom.sources.text_files import Paths
 
@@ -88,3 +94,15 @@ def import_coefficients(files: DataFrame, master: DataFrame, output: str) -> Dat
     )
     SnapshotTable(spark, f"{output}/rejected_files").replace(reasons.join(files, "file_name"))
     return SnapshotTable(spark, f"{output}/weights").replace(accepted_weights(checked, master))
+
+
+def release_from_json(spark: SparkSession, files: str, master_list: Paths, prefix: str) -> Release:
+    """Publish JSON coefficient files as a release, so that models trained elsewhere can score."""
+    release = Release(spark, prefix)
+    release.require_unused()
+    master = load_master_list(spark, master_list, release.reports_folder)
+    texts = read_coefficient_files(spark, files)
+    weights = import_coefficients(texts, master, release.reports_folder)
+    release.save(as_models(weights, model_width(master)))
+    release.publish(master)
+    return release

@@ -86,6 +86,26 @@ def accepted_weights(checked: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+def as_models(weights: DataFrame, width: int) -> DataFrame:
+    """`accepted_weights` as ``model_id, weights`` rows.
+
+    Keys without a column are left out, and of two that share one the stronger weight counts.
+    """
+    strongest = F.max_by("weight", F.struct(F.abs("weight"), "weight"))
+    entry = F.when(F.col("column_no").isNotNull(), F.struct("column_no", "weight"))
+    dense = F.transform(
+        F.array_repeat(F.lit(0.0), width),
+        lambda zero, feature: F.coalesce(F.col("by_column")[feature + 1], zero),
+    )
+    return (
+        weights.groupBy("model_id", "column_no")
+        .agg(strongest.alias("weight"))
+        .groupBy("model_id")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_column"))
+        .select("model_id", dense.alias("weights"))
+    )
+
+
 def _columns_by_key(master: DataFrame) -> DataFrame:
     key = F.col("segment_id").cast("string").alias("segment_key")
     return master.groupBy(key).agg(F.max("column_no").alias("column_no"))

@@ -43,6 +43,10 @@ class _Table:
         """Whether any write has completed."""
         return next(self._writes(), None) is not None
 
+    def read(self) -> DataFrame:
+        """The table's present content."""
+        return self._scan([write.folder for write in self._current()])
+
     def notes(self) -> dict:
         """The notes of the last completed write, by which a restarted job finds its place."""
         return next((write.notes for write in self._writes()), {})
@@ -68,12 +72,13 @@ class _Table:
                 record = json.loads(marker.read_text())
                 yield _Write(folder, StructType.fromJson(record["schema"]), record["notes"])
 
-    def _write(self, frame: DataFrame, partition_by: Sequence[str], notes: dict) -> None:
+    def _write(self, frame: DataFrame, partition_by: Sequence[str], notes: dict) -> StoragePath:
         folder = self.path / f"{_VERSION}={max(self._numbers(), default=0) + 1}"
         frame.write.parquet(folder.uri, partitionBy=list(partition_by) or None)
         record = {"schema": frame.schema.jsonValue(), "notes": notes}
         (folder / _MARKER).create_text(json.dumps(record))
         logger.info("wrote %s", folder.uri)
+        return folder
 
     def _scan(self, folders: Sequence[StoragePath], *extra: str) -> DataFrame:
         newest = next(self._writes(), None)
@@ -83,18 +88,13 @@ class _Table:
         scan = reader.parquet(*(folder.uri for folder in folders))
         return scan.select(*newest.schema.names, *extra)
 
-    def read(self) -> DataFrame:
-        """The table's present content."""
-        return self._scan([write.folder for write in self._current()])
-
 
 class SnapshotTable(_Table):
     """A table that each write replaces as a whole."""
 
     def replace(self, frame: DataFrame, partition_by: Sequence[str] = (), **notes) -> DataFrame:
         """Make `frame` the table's content, and return that content as it was stored."""
-        self._write(frame, partition_by, notes)
-        return self.read()
+        return self._scan([self._write(frame, partition_by, notes)])
 
     def _current(self) -> list[_Write]:
         newest = next(self._writes(), None)
@@ -148,11 +148,12 @@ class UpsertTable(_Table):
         self.key = list(key)
         self.max_changes = max_changes
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert or replace rows, one per key. Repeating the last upsert has no effect."""
-        self._write(changes, (), {"full": False})
+    def upsert(self, changes: DataFrame) -> DataFrame:
+        """Insert or replace rows, one per key, and return them as they were stored."""
+        folder = self._write(changes, (), {"full": False})
         if len(self._current()) > self.max_changes:
             self._write(self.read(), (), {"full": True})
+        return self._scan([folder])
 
     def read(self) -> DataFrame:
         """The current row of every key."""

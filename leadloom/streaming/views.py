@@ -1,15 +1,15 @@
 """Running aggregates over a stream of impressions, each to be kept in a `runner.LiveTable`.
 
 All are built from sets, minima and maxima, so neither repeated rows nor their order matter. They
-have no watermark unless asked for: a row counts however late it comes. Spark aggregates within
-each task before it shuffles to the state, so a proxy's flood arrives there as one row per task.
+have no watermark: a row counts however late it comes. Spark aggregates within each task before it
+shuffles to the state, so a proxy's flood arrives there as one row per task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.config import SegmentRules
-from leadloom.functions.fields import has_segments, shows_lead
+from leadloom.functions.fields import shows_lead
 from leadloom.operators.profiles import (
     PROFILE,
     explode_tokens,
@@ -20,9 +20,6 @@ from leadloom.operators.profiles import (
 )
 from leadloom.operators.scoring import score_points, with_feature_count
 
-TRAFFIC_KEY = ("hour_start", "metro_id")
-_SECONDS_PER_HOUR = 3600
-
 
 def live_profiles(impressions: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
     """Per profile: its ``segments`` and ``label`` so far, and when it was first and last seen."""
@@ -77,38 +74,3 @@ def first_leads(impressions: DataFrame, rules: SegmentRules = SegmentRules()) ->
         )
         .select("user_tag", "first.lead_time", "first.lead_id", "first.metro_id", "n_lead_kinds")
     )
-
-
-def hourly_traffic(impressions: DataFrame, close_after: str | None = None) -> DataFrame:
-    """Per `TRAFFIC_KEY`: the distinct views, those with a tag, and those with segments.
-
-    Telling a resent view from a new one takes remembering it, so the state grows with the views.
-    With `close_after` ("10 days"), older hours are forgotten and ignore rows that still come.
-    """
-    seconds = F.unix_seconds("event_time")
-    hour_start = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(_SECONDS_PER_HOUR)))
-    counts = {
-        "n_views": F.lit(True),
-        "n_tagged": F.col("user_tag") != "",
-        "n_with_segments": has_segments("audience_segment_ids"),
-    }
-    # A resent row may differ from the first, so each count tells its own repeats apart.
-    counted_in = F.array(*(F.when(fits, index) for index, fits in enumerate(counts.values())))
-    views = (
-        with_profile(impressions)
-        .where(F.col("event_time").isNotNull())
-        .select(
-            hour_start.alias("hour_start"),
-            "metro_id",
-            "impression_id",
-            F.explode(counted_in).alias("count_no"),
-        )
-        .where(F.col("count_no").isNotNull())
-    )
-    if close_after:
-        views = views.withWatermark("hour_start", close_after)
-    return (
-        views.dropDuplicates()
-        .groupBy(*TRAFFIC_KEY)
-        .agg(*(F.count_if(F.col("count_no") == i).alias(name) for i, name in enumerate(counts)))
-    )

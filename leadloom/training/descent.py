@@ -37,11 +37,11 @@ def pack(examples: pa.Table | pa.RecordBatch, model: np.ndarray, width: int) ->
     if len(held) and not 0 <= held.min() <= held.max() < width:
         raise ValueError(f"features must lie from 0 to {width - 1}")
     return Block(
-        model,
-        examples["label"].to_numpy().astype(np.int8),
+        _narrowed(model),
+        _narrowed(examples["label"].to_numpy()),
         examples["weight"].to_numpy(),
-        n_features,
-        np.repeat(model * width, n_features) + held,
+        _narrowed(n_features),
+        _narrowed(np.repeat(model.astype(np.int64) * width, n_features) + held),
     )
 
 
@@ -110,6 +110,11 @@ def descend(
     ]
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """Whole numbers in the smallest type that holds them, since every step reads them anew."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
 def _describe(weights: np.ndarray, sums: np.ndarray, change: np.ndarray) -> np.ndarray:
     """One point of every fit's curve: mean loss, L1 norm, weights in use and the last change."""
     sizes = np.abs(weights)

@@ -1,12 +1,11 @@
 """Fitting a model all the way to its optimum, with Spark ML's quasi-Newton solver."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from leadloom.config import NATIONAL, Descent
+from leadloom.functions.vectors import sparse_vector
 from leadloom.operators.scoring import with_weight_sum
 from leadloom.training.diagnostics import mean_loss
 from leadloom.training.trainer import fit_table
@@ -15,19 +14,6 @@ _MAX_ITERATIONS = 1000
 _TOLERANCE = 1e-7
 
 
-def sparse_vector(features: str, width: int) -> Column:
-    """A column of ascending features as Spark ML's sparse vectors of ones."""
-    fields = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(width).alias("size"),
-        F.col(features).alias("indices"),
-        F.array_repeat(F.lit(1.0), F.size(features)).alias("values"),
-    )
-    # Going through JSON is the one way to make the vector type without leaving the JVM.
-    schema = StructType().add("vector", VectorUDT())
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema).vector
-
-
 def fit_optimum(weighted_points: DataFrame, width: int, descent: Descent = Descent()) -> DataFrame:
     """The national ``weights`` that minimise the objective which `descent` only approaches.
 
