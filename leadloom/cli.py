@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from leadloom import queries
 from leadloom.config import Descent, LogOptions, Sampling, SegmentRules, Settings
-from leadloom.operators.profiles import PROFILE
+from leadloom.operators.metros import listed_metros
+from leadloom.operators.profiles import PROFILE, build_points
+from leadloom.operators.scoring import with_national_id
 from leadloom.plans.predict import backfill_scores, predict_from_logs
 from leadloom.plans.prepare import ingest_logs, release_from_json, store_features
-from leadloom.plans.train import train_from_logs
+from leadloom.plans.retrain import promote_better_models, refit_from_saved
+from leadloom.plans.stores import ProfileStore, ReachStore, ScoreStore
+from leadloom.plans.train import train_from_logs, train_in_stages
 from leadloom.session import build_session
 from leadloom.sources.logs import LogError
 from leadloom.sources.releases import Release
@@ -31,6 +35,9 @@ from leadloom.streaming.traffic import HourlyTraffic
 
 logger = logging.getLogger(__name__)
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# Streams keep every profile ever seen, which soon outgrows the executors' heaps.
+_OFF_HEAP_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SHOWN_MODELS = 1000
 
 
@@ -60,14 +67,16 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
-    names = _metro_names(spark, args.metros)
-    report = train_from_logs(spark, args.logs, args.master_list, names, args.prefix, _settings(args))
+    """Train and publish models from raw logs."""
+    names, settings = _metro_names(spark, args.metros), _settings(args)
+    report = train_from_logs(spark, args.logs, args.master_list, names, args.prefix, settings)
     report.drop("weights").orderBy(F.desc("n_users")).show(_SHOWN_MODELS)
     variables = Release(spark, args.prefix).report("top_variables").read()
     variables.orderBy("model_id", "place").show(15 * _SHOWN_MODELS, truncate=False)
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score the visitors in raw logs."""
     names = _metro_names(spark, args.metros) if args.metros or args.national_only else None
     scores = predict_from_logs(
         spark, args.logs, args.prefix, args.output, args.master_list, names, _settings(args)
@@ -76,24 +85,60 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the rows of raw logs as a table."""
     ingest_logs(spark, args.logs, args.output, _settings(args))
 
 
 def _features(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the features of raw logs."""
     store_features(spark, args.logs, args.master_list, args.output, _settings(args))
 
 
 def _import_json(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish JSON coefficient files as a release."""
     release_from_json(spark, args.files, args.master_list, args.prefix)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score the archive day by day."""
     tables, scores = Warehouse(spark, args.tables), DailyTable(spark, args.output)
     inputs = (tables.impressions, tables.master, tables.saved_models)
     list(backfill_scores(*inputs, scores, args.first_day, args.last_day, args.redo))
 
 
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish models trained on the archive."""
+    tables, release = Warehouse(spark, args.tables), Release(spark, args.prefix)
+    impressions, master, settings = tables.impressions, materialize(tables.master), _settings(args)
+    points = build_points(impressions, master)
+    match args.method:
+        case "fresh":
+            model_ids = with_national_id(listed_metros(impressions, tables.major_metros))
+            list(train_in_stages(points, master, model_ids, release, settings))
+        case "warm":
+            refit_from_saved(points, master, tables.saved_models, release, settings)
+        case "promote":
+            models = tables.saved_models
+            report = promote_better_models(impressions, master, models, release, settings)
+            report.orderBy(F.desc("n_test")).show(_SHOWN_MODELS)
+
+
+def _store(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the archive's new days to a store."""
+    tables = Warehouse(spark, args.tables)
+    match args.store:
+        case "profiles":
+            ProfileStore(spark, args.output).catch_up(tables.impressions)
+        case "reach":
+            ReachStore(spark, args.output).catch_up(tables.impressions)
+        case "scores":
+            daily = DailyTable(spark, f"{args.output}/daily")
+            list(backfill_scores(tables.impressions, tables.master, tables.saved_models, daily))
+            ScoreStore(spark, f"{args.output}/latest").catch_up(daily)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made report on the input tables."""
     result = available_queries()[args.name](spark, args.tables)
     if args.output:
         SnapshotTable(spark, args.output).replace(result)
@@ -102,6 +147,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table current as files land in a folder."""
+    spark.conf.set(STATE_STORE, spark.conf.get(STATE_STORE, _OFF_HEAP_STATE))
     if args.job == "logs":
         LogIngest(spark, args.output).start(args.landing, args.every).awaitTermination()
         return
@@ -151,80 +198,102 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, summary: str, *parents: argparse.ArgumentParser):
-        sub = commands.add_parser(name, help=summary, description=summary, parents=parents)
+    def command(name: str, run: Callable, *option_sets: Callable) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
+        for add_options in option_sets:
+            add_options(sub)
         return sub
 
-    logs = _log_options()
-    train = command("train", _train, "train and publish models from raw logs", logs, _fit_options())
+    train = command("train", _train, _add_logs, _add_fitting, _add_sampling)
     train.add_argument("--master-list", required=True, help="the segment master list file")
     train.add_argument("--metros", help="a file with one major metro's name per line")
-    train.add_argument("--prefix", required=True, help="a new folder for the release")
 
-    predict = command("predict", _predict, "score the visitors in raw logs", logs)
+    predict = command("predict", _predict, _add_logs, _add_output)
     predict.add_argument("--prefix", required=True, help="a release, or a folder of releases")
-    predict.add_argument("--output", required=True, help="the folder for scores and reports")
     predict.add_argument("--master-list", help="use this list instead of the release's own")
     served = predict.add_mutually_exclusive_group()
     served.add_argument("--metros", help="use only the models of the metros named in this file")
     served.add_argument("--national-only", action="store_true", help="use no metro's model")
 
-    ingest = command("ingest", _ingest, "store the rows of raw logs as a table", logs)
-    ingest.add_argument("--output", required=True)
+    command("ingest", _ingest, _add_logs, _add_output)
 
-    features = command("features", _features, "store the labelled features of raw logs", logs)
-    features.add_argument("--master-list", required=True)
-    features.add_argument("--output", required=True)
+    features = command("features", _features, _add_logs, _add_output)
+    features.add_argument("--master-list", required=True, help="the segment master list file")
 
-    imported = command("import-json", _import_json, "publish JSON coefficient files as a release")
+    imported = command("import-json", _import_json)
     imported.add_argument("files", help="a folder or a pattern")
-    imported.add_argument("--master-list", required=True)
+    imported.add_argument("--master-list", required=True, help="the segment master list file")
     imported.add_argument("--prefix", required=True, help="a new folder for the release")
 
-    backfill = command("backfill", _backfill, "score the archive's days that have no scores yet")
-    backfill.add_argument("--tables", required=True, help="the folder of input tables")
-    backfill.add_argument("--output", required=True)
+    retrain = command("retrain", _retrain, _add_tables, _add_fitting)
+    retrain.add_argument(
+        "method",
+        choices=["fresh", "warm", "promote"],
+        help="from zero and resumable; from the saved weights; or kept only where they do better",
+    )
+
+    backfill = command("backfill", _backfill, _add_tables, _add_output)
     backfill.add_argument("--first-day", type=date.fromisoformat)
     backfill.add_argument("--last-day", type=date.fromisoformat)
     backfill.add_argument("--redo", action="store_true", help="replace days that have scores")
 
-    query = command("query", _query, "run a ready-made report on the input tables")
-    query.add_argument("name", choices=sorted(available_queries()), metavar="NAME")
-    query.add_argument("--tables", required=True, help="the folder of input tables")
+    store = command("store", _store, _add_tables, _add_output)
+    store.add_argument("store", choices=["profiles", "scores", "reach"])
+
+    query = command("query", _query, _add_tables)
+    names = sorted(available_queries())
+    query.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
     query.add_argument("--output", help="store the result as a table instead of showing it")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
-    stream = command("stream", _stream, "keep a table current as files land in a folder")
+    stream = command("stream", _stream)
     jobs = stream.add_subparsers(required=True, dest="job")
     for name in ("logs", "profiles", "first-leads", "traffic", "scores", "model"):
         job = jobs.add_parser(name)
         job.add_argument("landing", help="the folder to watch")
-        job.add_argument("--output", required=True, help="the job's own folder")
         job.add_argument("--every", help="such as '5 minutes'; by default stop when caught up")
+        _add_output(job)
         if name in ("scores", "model"):
-            job.add_argument("--tables", required=True, help="the folder of input tables")
+            _add_tables(job)
     return parser
 
 
-def _log_options() -> argparse.ArgumentParser:
-    options = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS)
-    options.add_argument("logs", nargs="+", help="log files or patterns")
+def _add_tables(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--tables", required=True, help="the folder of input tables")
+
+
+def _add_output(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="the folder that the job writes in")
+
+
+def _add_logs(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("logs", nargs="+", help="log files or patterns")
+    options = parser.add_argument_group("reading the logs", argument_default=argparse.SUPPRESS)
     options.add_argument("--own-headers", action="store_true", help="read each file by its header")
     options.add_argument("--stop-on-malformed", action="store_true", help="fail on any bad line")
+    options.add_argument(
+        "--skip-bad-headers",
+        action="store_false",
+        dest="stop_on_bad_header",
+        help="go on when a header lacks a needed name",
+    )
     options.add_argument("--drop-untagged", action="store_true", help="skip rows without a tag")
     options.add_argument("--lead-ids", type=_ids, help="the segments that mark a lead: ID,ID")
     options.add_argument("--ignored-ids", type=_ids, help="other segments that are no features")
-    return options
 
 
-def _fit_options() -> argparse.ArgumentParser:
-    options = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS)
+def _add_fitting(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--prefix", required=True, help="a new folder for the release")
+    options = parser.add_argument_group("fitting", argument_default=argparse.SUPPRESS)
     options.add_argument("--penalty", type=float, help=f"L1 penalty ({Descent.penalty})")
     options.add_argument("--max-steps", type=int, help=f"steps per fit ({Descent.max_steps})")
-    options.add_argument("--seed", type=int, help=f"of the sample and split ({Sampling.seed})")
-    options.add_argument("--lead-share", type=float, help=f"of the sample ({Sampling.lead_share})")
-    options.add_argument("--train-share", type=float, help=f"of it ({Sampling.train_share})")
+    options.add_argument("--lead-share", type=float, help=f"to balance to ({Sampling.lead_share})")
     options.add_argument("--exact-ratio", action="store_true", help="balance by the exact ratio")
+
+
+def _add_sampling(parser: argparse.ArgumentParser) -> None:
+    options = parser.add_argument_group("sampling", argument_default=argparse.SUPPRESS)
+    options.add_argument("--seed", type=int, help=f"of the sample and split ({Sampling.seed})")
+    options.add_argument("--train-share", type=float, help=f"of copies ({Sampling.train_share})")
     options.add_argument("--split-by-visitor", action="store_true", help="test on unseen visitors")
-    return options

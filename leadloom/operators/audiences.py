@@ -11,14 +11,16 @@ def best_per_visitor(scores: DataFrame) -> DataFrame:
     """One row per tag: its best-scored profile, and a summary of all its profiles."""
     best_first = F.struct(-F.col("margin"), "metro_id")
     return (
-        scores.where(F.col("user_tag") != "")
-        .groupBy("user_tag")
+        scores.groupBy("user_tag")
         .agg(
             F.min_by(F.struct("metro_id", "model_id", "score"), best_first).alias("best"),
             F.count("*").alias("n_metros"),
             F.min("score").alias("lowest_score"),
             F.bool_or(F.col("label") == 1).alias("is_lead"),
+            # As a filter on the key this would move to the scan, and parse every tag twice.
+            F.bool_or(F.col("user_tag") != "").alias("tagged"),
         )
+        .where(F.col("tagged"))
         .select("user_tag", "best.*", "n_metros", "lowest_score", "is_lead")
     )
 

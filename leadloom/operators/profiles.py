@@ -21,15 +21,19 @@ PROFILE = ("user_tag", "metro_id")
 
 
 def with_profile(rows: DataFrame) -> DataFrame:
-    """Add ``user_tag`` to log rows, and read a null ``metro_id`` as the empty string."""
+    """Add ``user_tag`` to log rows that lack it, and read a null ``metro_id`` as empty."""
+    if "user_tag" in rows.columns:
+        return rows.withColumn("metro_id", or_empty("metro_id"))
     return rows.withColumns(
         {"user_tag": user_tag("custom_targeting"), "metro_id": or_empty("metro_id")}
     )
 
 
 def tagged_rows(rows: DataFrame) -> DataFrame:
-    """The log rows that name a visitor."""
-    return rows.where(user_tag("custom_targeting") != "")
+    """`with_profile` for the log rows that name a visitor."""
+    # A filter would be pushed below the projection, and every tag would be parsed twice.
+    tag = F.explode(F.array_remove(F.array("user_tag"), ""))
+    return with_profile(rows).withColumn("user_tag", tag)
 
 
 def explode_tokens(rows: DataFrame) -> DataFrame:

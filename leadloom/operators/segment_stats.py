@@ -10,7 +10,7 @@ from leadloom.operators.profiles import (
     explode_tokens,
     points_from_tokens,
     profile_tokens,
-    with_profile,
+    tagged_rows,
 )
 from leadloom.operators.segments import resolve_segments, token_index
 from leadloom.sources.scratch import materialize
@@ -20,7 +20,7 @@ def lead_lift(
     impressions: DataFrame, master: DataFrame, rules: SegmentRules = SegmentRules()
 ) -> DataFrame:
     """Each listed segment's tagged profiles, and their lead rate against that of all of them."""
-    tokens = profile_tokens(impressions).where(F.col("user_tag") != "")
+    tokens = profile_tokens(tagged_rows(impressions))
     held = F.collect_set("segment_id").alias("held")
     # Every profile also counts once under the null id, which yields the overall rate in passing.
     segment_id = F.explode(F.array_append("held", F.lit(None).cast("bigint")))
@@ -45,8 +45,7 @@ def leak_suspects(
 ) -> DataFrame:
     """For each feature segment of a lead, how often it came before, with or after the lead."""
     lists = (
-        with_profile(impressions)
-        .where(F.col("event_time").isNotNull() & (F.col("user_tag") != ""))
+        tagged_rows(impressions.where(F.col("event_time").isNotNull()))
         .groupBy(*PROFILE, "audience_segment_ids")
         .agg(F.min("event_time").alias("since"))
     )

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.config import SegmentRules
 from leadloom.functions.fields import shows_lead, user_tag
 from leadloom.operators.periods import WEEK, spread_over_windows
-from leadloom.operators.profiles import explode_tokens, with_profile
+from leadloom.operators.profiles import explode_tokens, tagged_rows
 from leadloom.operators.segments import token_index
 
 PERCENTS = (10, 25, 50, 75, 90, 95, 99)
@@ -26,13 +26,14 @@ _COUNTERS_PER_HEAVY_TAG = 16
 def segment_reach(impressions: DataFrame, master: DataFrame) -> DataFrame:
     """About how many distinct visitors each listed segment has, across all metros."""
     listed = token_index(master).select("token", "segment_id")
-    lists = with_profile(impressions).select("user_tag", "audience_segment_ids")
-    visitor = F.nullif("user_tag", F.lit(""))
+    # Hashed once per row, a tag is cheap to repeat for each of the row's tokens.
+    visitor = F.xxhash64("user_tag").alias("visitor")
+    lists = tagged_rows(impressions).select(visitor, "audience_segment_ids")
     reach = (
         explode_tokens(lists)
         .join(listed, "token")
         .groupBy("segment_id")
-        .agg(F.approx_count_distinct(visitor, _REACH_DEVIATION).alias("reach"))
+        .agg(F.approx_count_distinct("visitor", _REACH_DEVIATION).alias("reach"))
     )
     return listed.select("segment_id").join(reach, "segment_id", "left").fillna({"reach": 0})
 
@@ -41,12 +42,12 @@ def daily_reach_sketches(impressions: DataFrame, rules: SegmentRules = SegmentRu
     """Per ``log_day`` and ``metro_id``, sketches of the distinct ``tags`` and ``lead_tags``."""
     lead_tag = F.when(shows_lead("audience_segment_ids", rules), F.col("user_tag"))
     return (
-        with_profile(impressions)
-        .where(F.col("user_tag") != "")
+        tagged_rows(impressions)
+        .select("log_day", "metro_id", "user_tag", lead_tag.alias("lead_tag"))
         .groupBy("log_day", "metro_id")
         .agg(
             F.hll_sketch_agg("user_tag", _SKETCH_BITS).alias("tags"),
-            F.hll_sketch_agg(lead_tag, _SKETCH_BITS).alias("lead_tags"),
+            F.hll_sketch_agg("lead_tag", _SKETCH_BITS).alias("lead_tags"),
         )
     )
 
@@ -86,23 +87,18 @@ def heavy_tags(impressions: DataFrame, share: float = 0.001) -> DataFrame:
     Counts are off by less than a quarter of `share`, so cutting at three quarters is safe both
     ways. The tasks' sketches are merged in two levels, to spare the last task most of them.
     """
-    most_heavy = int(2 / share)
     counters = F.lit(int(_COUNTERS_PER_HEAVY_TAG / share))
     branch = F.spark_partition_id() % impressions.sparkSession.sparkContext.defaultParallelism
-    found = F.inline(_top_items("estimate", F.col("sketch"), F.lit(most_heavy)))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("tag"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / share)))
     return (
         impressions.select(user_tag("custom_targeting").alias("tag"), branch.alias("branch"))
         .groupBy("branch")
-        .agg(_top_items("accumulate", F.col("tag"), counters).alias("sketch"), F.count("*"))
-        .toDF("branch", "sketch", "n_rows")
-        .agg(
-            _top_items("combine", F.col("sketch"), counters).alias("sketch"),
-            F.sum("n_rows").alias("total_rows"),
-        )
-        .select(found.alias("user_tag", "est_rows"), "total_rows")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
+        # Under a key, even a constant one, tasks without input make no sketch; an empty one fails.
+        .groupBy(F.lit("everything"))
+        .agg(merged.alias("sketch"), F.sum("n_rows").alias("total_rows"))
+        .select(F.inline(heaviest).alias("user_tag", "est_rows"), "total_rows")
         .where(F.col("est_rows") >= 0.75 * share * F.col("total_rows"))
     )
-
-
-def _top_items(step: str, value: Column, size: Column) -> Column:
-    return F.call_function(f"approx_top_k_{step}", value, size)

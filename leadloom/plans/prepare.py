@@ -78,7 +78,7 @@ def find_metros(
 
     unserved = metros.where(F.col("status") != "found").select("metro_name", "status")
     if examples := dict(unserved.take(_NAMES_IN_WARNING)):
-        logger.warning("major metros left to the national model (%s): %s", report.path.uri, examples)
+        logger.warning("metros left to the national model (%s): %s", report.path.uri, examples)
     return metros
 
 

@@ -1,7 +1,7 @@
 """Tables that are kept current day by day, so that the archive is never read twice.
 
-A day's merge reads only that day's rows and the store, and writes the next store beside the last.
-Each store notes the days that it holds, which is where a restarted job carries on.
+A day's merge reads only that day's rows and the store, and writes only that day's profiles. Each
+store notes the days that it holds, which is where `catch_up` carries on after a stop.
 """
 
 from collections.abc import Iterable
@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.config import SegmentRules
-from leadloom.operators.periods import WEEK
+from leadloom.operators.periods import WEEK, log_days
 from leadloom.operators.profiles import PROFILE, gather_segments
 from leadloom.operators.sketches import daily_reach_sketches, trailing_reach
-from leadloom.sources.tables import DailyTable, SnapshotTable
+from leadloom.sources.tables import DailyTable, UpsertTable
 
 
 class _ProfileKeyedStore:
@@ -23,7 +23,7 @@ class _ProfileKeyedStore:
     schema: str
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = SnapshotTable(spark, path)
+        self.table = UpsertTable(spark, path, PROFILE)
 
     def missing(self, days: Iterable[date]) -> list[date]:
         """Those of the days that have not been merged yet."""
@@ -39,10 +39,10 @@ class _ProfileKeyedStore:
         return self.table.spark.createDataFrame([], self.schema).limit(0)
 
     def _merge(self, day: date, news: DataFrame, columns: dict[str, Column]) -> None:
-        """Store `columns`, expressions over each profile's ``old`` row and its ``new`` one."""
-        both = self._stored().alias("old").join(news.alias("new"), list(PROFILE), "full")
+        """Store `columns`, expressions over a profile's ``new`` row and its ``old`` one, if any."""
+        both = news.alias("new").join(self._stored().alias("old"), list(PROFILE), "left")
         merged = both.select(*PROFILE, *(value.alias(name) for name, value in columns.items()))
-        self.table.replace(merged, days=sorted(self._merged_days() | {day.isoformat()}))
+        self.table.upsert(merged, days=sorted(self._merged_days() | {day.isoformat()}))
 
 
 class ProfileStore(_ProfileKeyedStore):
@@ -52,6 +52,13 @@ class ProfileStore(_ProfileKeyedStore):
         "user_tag STRING, metro_id STRING, segments ARRAY<STRING>, days ARRAY<DATE>, lead_day DATE"
     )
 
+    def catch_up(self, impressions: DataFrame, rules: SegmentRules = SegmentRules()) -> list[date]:
+        """Merge the days that the store lacks, one after another, and return them."""
+        days = self.missing(log_days(impressions))
+        for day in days:
+            self.merge_day(impressions, day, rules)
+        return days
+
     def merge_day(
         self, impressions: DataFrame, day: date, rules: SegmentRules = SegmentRules()
     ) -> None:
@@ -88,6 +95,13 @@ class ScoreStore(_ProfileKeyedStore):
         " previous_day DATE, previous_score DOUBLE, first_day DATE"
     )
 
+    def catch_up(self, daily_scores: DailyTable) -> list[date]:
+        """Upsert the days that the store lacks, oldest first, and return them."""
+        days = self.missing(daily_scores.days())
+        for day in days:
+            self.upsert_day(daily_scores.read(), day)
+        return days
+
     def upsert_day(self, daily_scores: DataFrame, day: date) -> None:
         """Take over the scores whose ``log_day`` is `day`."""
         new_day, old_day = F.col("new.log_day"), F.col("old.score_day")
@@ -125,12 +139,13 @@ class ReachStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = DailyTable(spark, path)
 
-    def add_days(
-        self, impressions: DataFrame, days: list[date], rules: SegmentRules = SegmentRules()
-    ) -> None:
-        """Summarise the given days, replacing earlier summaries of them."""
-        rows = impressions.where(F.col("log_day").isin(days))
-        self.table.replace_days(daily_reach_sketches(rows, rules), days)
+    def catch_up(self, impressions: DataFrame, rules: SegmentRules = SegmentRules()) -> list[date]:
+        """Summarise the days that the store lacks, in one pass, and return them."""
+        days = sorted(set(log_days(impressions)) - set(self.table.days()))
+        if days or not self.table.exists():
+            rows = impressions.where(F.col("log_day").isin(days))
+            self.table.replace_days(daily_reach_sketches(rows, rules), days)
+        return days
 
     def read(self, n_days: int = WEEK) -> DataFrame:
         """The visitors and leads of the `n_days` days up to each summarised day."""
@@ -139,4 +154,4 @@ class ReachStore:
 
 def _united(name: str) -> Column:
     old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
-    return F.coalesce(F.sort_array(F.array_union(old, new)), old, new)
+    return F.coalesce(F.sort_array(F.array_union(old, new)), new)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.operators import sketches
-from leadloom.operators.periods import log_days
 from leadloom.plans.stores import ReachStore
 from leadloom.queries.scores import user_scores
 from leadloom.sources.scratch import scratch_path
@@ -18,9 +17,8 @@ def approx_segment_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_reach_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly visitors and leads per metro and nationwide, from stored daily sketches alone."""
-    impressions = Warehouse(spark, folder).impressions
     store = ReachStore(spark, scratch_path(spark, "reach"))
-    store.add_days(impressions, log_days(impressions))
+    store.catch_up(Warehouse(spark, folder).impressions)
     return store.read()
 
 

@@ -34,7 +34,8 @@ def fit_metros(spark: SparkSession, folder: str) -> DataFrame:
     """The weights of one model per major metro, under the nationwide class weights."""
     tables = Warehouse(spark, folder)
     model_ids = listed_metros(tables.impressions, tables.major_metros).toDF("model_id")
-    fits = fit_models(assign_points(_weighted_points(tables), model_ids), model_width(tables.master))
+    examples = assign_points(_weighted_points(tables), model_ids)
+    fits = fit_models(examples, model_width(tables.master))
     return used_weight_rows(fits).select("model_id", "column_no", "weight", "n_steps")
 
 

@@ -12,7 +12,7 @@ from leadloom.sources.warehouse import Warehouse
 
 
 def metro_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each major metro's id by its first mention in the raw log, or that it is absent or unclear."""
+    """Each major metro's id by its first mention in the raw log; shows absent and unclear names."""
     tables = Warehouse(spark, folder)
     return metros.look_up_metros(parse_log_lines(tables.log_lines).rows, tables.major_metros)
 

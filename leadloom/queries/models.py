@@ -63,7 +63,8 @@ def model_json_import(spark: SparkSession, folder: str) -> DataFrame:
 
 MODEL_JSON_IMPORT_SQL = f"""
 WITH {MASTER}, {IMPORTED_WEIGHTS}
-SELECT model_id, segment_key, weight, column_no FROM imported LEFT JOIN listed ON token = segment_key
+SELECT model_id, segment_key, weight, column_no
+FROM imported LEFT JOIN listed ON token = segment_key
 """
 
 

@@ -63,7 +63,7 @@ def warm_start_refit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retrain_and_promote(spark: SparkSession, folder: str) -> DataFrame:
-    """Retrain each saved model on the first week; publish the new one only if it is better later."""
+    """Retrain each saved model on the first week; keep the new one if it does better later."""
     tables = Warehouse(spark, folder)
     return promote_better_models(
         tables.impressions, tables.master, tables.saved_models, _new_release(spark)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.operators import audiences, explanations
-from leadloom.operators.periods import log_days
 from leadloom.operators.profiles import PROFILE, build_points
 from leadloom.operators.scoring import national_model, score_points
 from leadloom.plans.predict import backfill_scores, daily_scores, export_scores
@@ -150,12 +149,11 @@ def score_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     The first day is delivered once more at the end, as a late replay that must change nothing.
     """
     tables = Warehouse(spark, folder)
-    days = log_days(tables.impressions)
     scores = DailyTable(spark, scratch_path(spark, "daily-scores"))
-    scores.replace_days(daily_scores(tables.impressions, tables.master, tables.saved_models), days)
-    store, stored_scores = ScoreStore(spark, scratch_path(spark, "latest-scores")), scores.read()
-    for day in days + days[:1]:
-        store.upsert_day(stored_scores, day)
+    list(backfill_scores(tables.impressions, tables.master, tables.saved_models, scores))
+    store = ScoreStore(spark, scratch_path(spark, "latest-scores"))
+    if days := store.catch_up(scores):
+        store.upsert_day(scores.read(), days[0])
     return store.read()
 
 

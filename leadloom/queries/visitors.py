@@ -66,9 +66,8 @@ def profile_store_merge(spark: SparkSession, folder: str) -> DataFrame:
     """
     impressions = Warehouse(spark, folder).impressions
     store = ProfileStore(spark, scratch_path(spark, "profiles"))
-    days = store.missing(log_days(impressions))
-    for day in days + days[-1:]:
-        store.merge_day(impressions, day)
+    if days := store.catch_up(impressions):
+        store.merge_day(impressions, days[-1])
     return store.read()
 
 

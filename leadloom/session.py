@@ -2,30 +2,25 @@
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+_LOCAL_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Training starts many short Python tasks, for which local sockets answer sooner than TCP.
-    "spark.python.unix.domain.socket.enabled": "true",
-    # Jobs consist of many small, similar queries; these three cut the cost of preparing each.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-}
-# On one machine the data is small enough for Spark's usual minimum sizes to leave cores idle.
-_LOCAL_DEFAULTS = {
+    # What fits on one machine is so small that Spark's usual minimum sizes leave cores idle.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.buffer.pageSize": "2m",
+    # Preparing a query then takes about as long as running it; these shorten the preparation.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(local_cores: int | None = None, options: dict | None = None) -> SparkSession:
-    """Start a session on `local_cores` cores, or else wherever ``spark-submit`` points."""
-    builder = SparkSession.builder.appName("leadloom").config(map=_DEFAULTS)
+    """Start a session tuned for `local_cores` cores, or else as ``spark-submit`` has set it up."""
+    builder = SparkSession.builder.appName("leadloom")
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config(map=_LOCAL_DEFAULTS)
+        builder = builder.master(f"local[{local_cores}]").config(map=_LOCAL_OPTIONS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=options or {}).getOrCreate()

@@ -4,7 +4,7 @@
 
     <prefix>/models/         one folder per model id
     <prefix>/master_list/    the entries that gave the weights their meaning
-    <prefix>/json/           one coefficient file per model
+    <prefix>/json/           one coefficient file per model, if exported
     <prefix>/reports/        accuracy, strongest variables, lines set aside
     <prefix>/_PUBLISHED      written last; scoring refuses a release without it
 

@@ -1,16 +1,15 @@
 """Output tables that a stopped or repeated job cannot damage.
 
 Every write is an ordinary Parquet write into a new folder ``<table>/version=N``, followed by a
-marker file. Readers ignore folders without the marker, so they see a write whole or not at all.
-Nothing is ever overwritten or deleted: `superseded` names the folders that a retention policy
-may expire. A table takes one writer at a time.
+marker file that lists the folders which make up the table from then on. Readers go by the newest
+marker, so they see a write whole or not at all. Nothing is ever overwritten or deleted:
+`Table.superseded` names the folders that may be expired. A table takes one writer at a time.
 """
 
 import json
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,16 +23,8 @@ _VERSION = "version"
 _MARKER = "_COMPLETE"
 
 
-class _Write(NamedTuple):
-    """One completed write, and what its job noted about it."""
-
-    folder: StoragePath
-    schema: StructType
-    notes: dict
-
-
-class _Table:
-    """What all kinds of table share. They differ in which writes make up the content."""
+class Table:
+    """What all kinds of table share. They differ in which earlier folders a write keeps."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -41,134 +32,120 @@ class _Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return next(self._writes(), None) is not None
+        return "schema" in self._marker()
 
     def read(self) -> DataFrame:
         """The table's present content."""
-        return self._scan([write.folder for write in self._current()])
+        return self._scan(self._marker())
 
     def notes(self) -> dict:
         """The notes of the last completed write, by which a restarted job finds its place."""
-        return next((write.notes for write in self._writes()), {})
+        return self._marker()["notes"]
 
     def superseded(self) -> list[str]:
-        """The folders of completed writes that are no longer part of the content."""
-        in_use = {write.folder.uri for write in self._current()}
-        return [write.folder.uri for write in self._writes() if write.folder.uri not in in_use]
-
-    def _current(self) -> list[_Write]:
-        return list(self._writes())
+        """The folders of earlier writes, completed or not, that hold nothing of the content."""
+        marker = self._marker()
+        in_use = {folder.partition("/")[0] for folder in marker["folders"]}
+        earlier = (f"{_VERSION}={n}" for n in self._numbers() if n < marker[_VERSION])
+        return [(self.path / name).uri for name in earlier if name not in in_use]
 
     def _numbers(self) -> list[int]:
         names = (child.name.partition("=") for child in self.path.children())
-        return sorted((int(number) for key, _, number in names if key == _VERSION), reverse=True)
+        return sorted(int(number) for key, _, number in names if key == _VERSION)
 
-    def _writes(self) -> Iterator[_Write]:
-        """The completed writes, newest first."""
-        for number in self._numbers():
-            folder = self.path / f"{_VERSION}={number}"
-            marker = folder / _MARKER
+    def _marker(self) -> dict:
+        for number in reversed(self._numbers()):
+            marker = self.path / f"{_VERSION}={number}" / _MARKER
             if marker.exists():
-                record = json.loads(marker.read_text())
-                yield _Write(folder, StructType.fromJson(record["schema"]), record["notes"])
-
-    def _write(self, frame: DataFrame, partition_by: Sequence[str], notes: dict) -> StoragePath:
-        folder = self.path / f"{_VERSION}={max(self._numbers(), default=0) + 1}"
-        frame.write.parquet(folder.uri, partitionBy=list(partition_by) or None)
-        record = {"schema": frame.schema.jsonValue(), "notes": notes}
-        (folder / _MARKER).create_text(json.dumps(record))
-        logger.info("wrote %s", folder.uri)
-        return folder
-
-    def _scan(self, folders: Sequence[StoragePath], *extra: str) -> DataFrame:
-        newest = next(self._writes(), None)
-        if newest is None:
+                return json.loads(marker.read_text()) | {_VERSION: number}
+        return {_VERSION: 0, "folders": [], "notes": {}}
+
+    def _write(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Write a new folder that is not yet part of the table, and return its name."""
+        name = f"{_VERSION}={max(self._numbers(), default=0) + 1}"
+        frame.write.parquet((self.path / name).uri, partitionBy=list(partition_by) or None)
+        return name
+
+    def _complete(self, name: str, frame: DataFrame, folders: list[str], notes: dict) -> dict:
+        """Finish the write `name`, after which the table consists of `folders`."""
+        marker = {"schema": frame.schema.jsonValue(), "folders": folders, "notes": notes}
+        (self.path / name / _MARKER).create_text(json.dumps(marker))
+        logger.info("wrote %s", (self.path / name).uri)
+        return marker
+
+    def _scan(self, marker: dict, *extra: str) -> DataFrame:
+        if "schema" not in marker:
             raise FileNotFoundError(f"no completed write under {self.path.uri}")
-        reader = self.spark.read.schema(newest.schema).option("basePath", self.path.uri)
-        scan = reader.parquet(*(folder.uri for folder in folders))
-        return scan.select(*newest.schema.names, *extra)
+        schema = StructType.fromJson(marker["schema"])
+        reader = self.spark.read.schema(schema).option("basePath", self.path.uri)
+        scan = reader.parquet(*((self.path / folder).uri for folder in marker["folders"]))
+        return scan.select(*schema.names, *extra)
 
 
-class SnapshotTable(_Table):
+class SnapshotTable(Table):
     """A table that each write replaces as a whole."""
 
     def replace(self, frame: DataFrame, partition_by: Sequence[str] = (), **notes) -> DataFrame:
         """Make `frame` the table's content, and return that content as it was stored."""
-        return self._scan([self._write(frame, partition_by, notes)])
-
-    def _current(self) -> list[_Write]:
-        newest = next(self._writes(), None)
-        return [newest] if newest else []
+        name = self._write(frame, partition_by)
+        return self._scan(self._complete(name, frame, [name], notes))
 
 
-class AppendTable(_Table):
+class AppendTable(Table):
     """A table that each write adds rows to."""
 
     def append(self, frame: DataFrame, partition_by: Sequence[str] = (), **notes) -> None:
         """Add all rows of `frame`, or none if the job is stopped."""
-        self._write(frame, partition_by, notes)
+        name = self._write(frame, partition_by)
+        self._complete(name, frame, [*self._marker()["folders"], name], notes)
 
 
-class DailyTable(_Table):
+class DailyTable(Table):
     """A table with one folder per ``log_day``, where writing a day replaces that day alone."""
 
     def replace_days(self, frame: DataFrame, days: Sequence[date]) -> None:
         """Make `frame` the content of the given days."""
-        self._write(frame, ["log_day"], {"days": [day.isoformat() for day in days]})
+        name = self._write(frame, ["log_day"])
+        replaced = {f"log_day={day}" for day in days}
+        kept = [old for old in self._marker()["folders"] if old.partition("/")[2] not in replaced]
+        written = replaced & {child.name for child in (self.path / name).children()}
+        folders = kept + [f"{name}/{day_folder}" for day_folder in sorted(written)]
+        self._complete(name, frame, folders, {"days": sorted(map(str, {*self.days(), *days}))})
 
     def days(self) -> list[date]:
         """The days that have been written, ascending."""
-        return sorted(date.fromisoformat(day) for day in self._write_of_day())
+        return [date.fromisoformat(day) for day in self.notes().get("days", [])]
 
-    def read(self) -> DataFrame:
-        """The rows of all days."""
-        folders = (write.folder / f"log_day={day}" for day, write in self._write_of_day().items())
-        return self._scan([folder for folder in folders if folder.exists()])
-
-    def _current(self) -> list[_Write]:
-        return list(self._write_of_day().values())
-
-    def _write_of_day(self) -> dict[str, _Write]:
-        oldest_first = reversed(list(self._writes()))
-        return {day: write for write in oldest_first for day in write.notes["days"]}
 
+class UpsertTable(Table):
+    """A table with one current row per key, where a write stores only the changed rows.
 
-class UpsertTable(_Table):
-    """A table with one current row per key, for frequent small changes.
-
-    A write stores only the changed rows, and reading keeps each key's newest. After `max_changes`
-    writes they are folded into one full copy, which bounds both the folders to read and the rows
-    per key.
+    Reading keeps each key's newest row. After `max_changes` writes they are folded into one full
+    copy, which bounds both the folders to read and the rows per key.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 24
+        self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 12
     ) -> None:
         super().__init__(spark, path)
         self.key = list(key)
         self.max_changes = max_changes
 
-    def upsert(self, changes: DataFrame) -> DataFrame:
+    def upsert(self, changes: DataFrame, **notes) -> DataFrame:
         """Insert or replace rows, one per key, and return them as they were stored."""
-        folder = self._write(changes, (), {"full": False})
-        if len(self._current()) > self.max_changes:
-            self._write(self.read(), (), {"full": True})
-        return self._scan([folder])
+        name = self._write(changes)
+        marker = self._complete(name, changes, [*self._marker()["folders"], name], notes)
+        if len(marker["folders"]) > self.max_changes:
+            folded = self._write(self.read())
+            self._complete(folded, changes, [folded], notes)
+        return self._scan(marker | {"folders": [name]})
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
         return (
-            self._scan([write.folder for write in self._current()], _VERSION)
+            self._scan(self._marker(), _VERSION)
             .withColumn("age", F.row_number().over(newest_first))
             .where(F.col("age") == 1)
             .drop("age", _VERSION)
         )
-
-    def _current(self) -> list[_Write]:
-        writes = []
-        for write in self._writes():
-            writes.append(write)
-            if write.notes["full"]:
-                break
-        return writes

@@ -54,7 +54,7 @@ def live_scores(
 
 
 def first_leads(impressions: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
-    """Per ``user_tag``: its earliest sighting in a lead segment, and how many kinds it has shown."""
+    """Per ``user_tag``: its earliest sighting in a lead segment, and its number of lead kinds."""
     sightings = (
         explode_tokens(with_profile(impressions.where(shows_lead("audience_segment_ids", rules))))
         .where(F.col("token").isin(rules.lead_tokens) & (F.col("user_tag") != ""))

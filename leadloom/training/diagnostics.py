@@ -35,8 +35,9 @@ def held_out_accuracy(members: DataFrame, models: DataFrame) -> DataFrame:
     `members` are points with ``model_id, train_copies, test_copies``.
     """
     right = (predicted_label(F.col("total")) == F.col("label")).cast("int")
+    model_if_tested = F.when(F.col("test_copies") > 0, F.col("model_id"))
     return (
-        with_weight_sum(members, models, "total")
+        with_weight_sum(members, models, "total", model_if_tested)
         .groupBy("model_id")
         .agg(
             *class_sizes(),

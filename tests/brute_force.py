@@ -74,7 +74,8 @@ def of_model(all_points: Sequence[Point], model_id: str) -> list[Point]:
 
 def listed_metros(folder: str) -> set[str]:
     names = [row["metro_name"] for row in table(folder, "major_metros")]
-    spellings = {(row["metro_id"] or "", row["metro"] or "") for row in table(folder, "impressions")}
+    rows = table(folder, "impressions")
+    spellings = {(row["metro_id"] or "", row["metro"] or "") for row in rows}
     return {
         metro_id
         for metro_id, metro in spellings

@@ -55,16 +55,22 @@ def file_contents(folder: Path) -> dict[Path, bytes]:
 
 
 @contextmanager
-def configured(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
-    """Set session options for the length of a block."""
-    before = {key: spark.conf.get(key) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, value)
+def configured(spark: SparkSession, options: dict[str, str | None]) -> Iterator[None]:
+    """Set session options, or unset them with None, for the length of a block."""
+
+    def apply(values: dict[str, str | None]) -> None:
+        for key, value in values.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+    before = {key: spark.conf.get(key, None) for key in options}
+    apply(options)
     try:
         yield
     finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        apply(before)
 
 
 def _sorted_rows(rows: DataFrame | Iterable) -> list[list]:

@@ -2,11 +2,11 @@
 
 import pytest
 
-from leadloom.cli import main
+from leadloom.cli import STATE_STORE, main
 from leadloom.sources.releases import Release
-from leadloom.sources.tables import AppendTable, DailyTable, SnapshotTable
+from leadloom.sources.tables import DailyTable, SnapshotTable, Table
 from tests import odd_tables
-from tests.helpers import write_files
+from tests.helpers import configured, file_contents, write_files
 
 
 @pytest.fixture
@@ -36,8 +36,9 @@ def test_train_then_predict(spark, logs, master, tmp_path, capsys):
     assert run(train) == 1
 
     scores = SnapshotTable(spark, f"{tmp_path}/out/scores")
+    predict = f"predict {logs} --prefix {tmp_path}/models --output {tmp_path}/out"
     for option, model_ids in (("", {"0", "502"}), ("--national-only", {"0"})):
-        assert run(f"predict {logs} --prefix {tmp_path}/models --output {tmp_path}/out {option}") == 0
+        assert run(f"{predict} {option}") == 0
         assert {row.model_id for row in scores.read().collect()} == model_ids
 
 
@@ -60,10 +61,26 @@ def test_features_and_imported_models(spark, logs, master, tmp_path):
 def test_queries_and_backfill_read_a_folder_of_tables(spark, odd, tmp_path, capsys):
     assert run(f"query class_balance --tables {odd}") == 0
     assert "lead_copies" in capsys.readouterr().out
-    assert run(f"backfill --tables {odd} --output {tmp_path} --last-day {odd_tables.FIRST_DAY}") == 0
+    assert run(f"backfill --tables {odd} --output {tmp_path} --last-day 2024-02-25") == 0
     assert DailyTable(spark, str(tmp_path)).days() == [odd_tables.FIRST_DAY]
 
 
+@pytest.mark.parametrize("store", ["profiles", "scores", "reach"])
+def test_a_store_that_is_up_to_date_stays_untouched(spark, tmp_path, store):
+    two_days = [row for row in odd_tables.impressions() if row[1].month == 2]
+    command = f"store {store} --tables {odd_tables.write(tmp_path, impressions=two_days)}"
+    assert run(f"{command} --output {tmp_path}/out") == 0
+    stored = file_contents(tmp_path / "out")
+    assert run(f"{command} --output {tmp_path}/out") == 0
+    assert stored and file_contents(tmp_path / "out") == stored
+
+
+@pytest.mark.parametrize("method", ["fresh", "warm", "promote"])
+def test_retraining_publishes_a_release(spark, odd, tmp_path, method):
+    assert run(f"retrain {method} --tables {odd} --prefix {tmp_path} --max-steps 1") == 0
+    assert {"0", "501"} <= dict(Release(spark, str(tmp_path)).models().collect()).keys()
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [
@@ -78,5 +95,7 @@ def test_queries_and_backfill_read_a_folder_of_tables(spark, odd, tmp_path, caps
 def test_streams_stop_when_caught_up(spark, odd, logs, tmp_path, job, table):
     landing = logs if job == "logs" else f"{odd}/impressions.*"
     tables = f"--tables {odd}" if job in ("scores", "model") else ""
-    assert run(f"stream {job} {landing} --output {tmp_path}/out {tables}") == 0
-    assert not AppendTable(spark, f"{tmp_path}/out/{table}").read().isEmpty()
+    with configured(spark, {STATE_STORE: None}):
+        assert run(f"stream {job} {landing} --output {tmp_path}/out {tables}") == 0
+        assert "RocksDB" in spark.conf.get(STATE_STORE)
+    assert not Table(spark, f"{tmp_path}/out/{table}").read().isEmpty()

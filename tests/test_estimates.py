@@ -1,6 +1,7 @@
 """Sketched results stay within their stated error of the exact ones."""
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from leadloom.queries.scores import user_scores
 from leadloom.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.brute_force import LEADS, tag_of, tokens_of
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, configured
 
 
 @pytest.fixture(params=["odd", "medium"])
@@ -79,7 +80,7 @@ def test_score_cutoffs(spark, folder):
     for row in user_scores(spark, folder).collect():
         scores[row.model_id].append(row.score)
     rows = sorted(estimates.approx_score_quantiles(spark, folder).collect())
-    assert [row[:2] for row in rows] == [(m, pct) for m in sorted(scores) for pct in sketches.PERCENTS]
+    assert [row[:2] for row in rows] == sorted(product(scores, (10, 25, 50, 75, 90, 95, 99)))
     for model_id, pct, n_users, cutoff in rows:
         own = np.array(scores[model_id])
         assert n_users == len(own) and cutoff in own
@@ -98,3 +99,11 @@ def test_heavy_tags_among_far_more_tags_than_counters(spark):
     views = spark.range(400_000, numPartitions=9).select(tag.cast("string").alias("tag"))
     heavy = sketches.heavy_tags(views.withColumn("custom_targeting", F.concat(F.lit("jy="), "tag")))
     assert_heavy_tags(heavy.collect(), Counter(views.toArrow()["tag"].to_pylist()))
+
+
+def test_heavy_tags_bear_tasks_without_rows(spark, odd):
+    impressions = Warehouse(spark, odd).impressions
+    assert sketches.heavy_tags(impressions.where("log_hour > 23")).collect() == []
+    expected = sketches.heavy_tags(impressions).collect()
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_rows(sketches.heavy_tags(impressions), expected)

@@ -27,7 +27,7 @@ def test_a_failed_write_leaves_the_last_content(spark, tmp_path):
     assert table.notes() == {"stage": "first"}
 
     assert_rows(table.replace(spark.range(5, 6)), [(5,)])
-    assert table.superseded() == [f"{tmp_path}/version=1"]
+    assert table.superseded() == [f"{tmp_path}/version={number}" for number in (1, 2)]
 
 
 def test_data_without_its_marker_is_not_part_of_a_table(spark, tmp_path):

@@ -30,9 +30,8 @@ def test_profile_store_carries_on_after_a_stop_in_any_order(spark, odd, tmp_path
     assert_rows(store.read(), before)
 
     restarted = ProfileStore(spark, str(tmp_path))
-    assert restarted.missing(days) == days[:3] + days[4:]
-    for day in [*reversed(restarted.missing(days)), days[3]]:
-        restarted.merge_day(impressions, day)
+    assert restarted.catch_up(impressions) == days[:3] + days[4:]
+    restarted.merge_day(impressions, days[1])
     assert_matches_sql(restarted.read(), odd, PROFILE_STORE_MERGE_SQL)
 
 

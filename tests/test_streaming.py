@@ -59,10 +59,11 @@ def test_profiles_grow_across_restarts(spark, tmp_path, deliver):
         return table.start(views.live_profiles(stream))
 
     deliver(start, [view(1, NOON, "a", "2,1"), view(2, None, "b", None, None)])
-    assert_rows(table.read(), [("a", "501", ["1", "2"], 0, NOON, NOON), ("b", "", [""], 0, None, None)])
+    bare = ("b", "", [""], 0, None, None)
+    assert_rows(table.read(), [("a", "501", ["1", "2"], 0, NOON, NOON), bare])
     deliver(start, [view(3, LONG_AGO, "a", f"1|{LEAD}")])
     grown = ("a", "501", ["1", LEAD, "2"], 1, LONG_AGO, NOON)
-    assert_rows(table.read(), [grown, ("b", "", [""], 0, None, None)])
+    assert_rows(table.read(), [grown, bare])
 
 
 def test_scores_reflect_all_rows_so_far(spark, odd, tmp_path, deliver):
@@ -83,7 +84,8 @@ def test_an_earlier_sighting_replaces_the_recorded_lead(spark, tmp_path, deliver
     def start(stream):
         return table.start(views.first_leads(stream))
 
-    deliver(start, [view(1, None, "a", LEAD, "1"), view(2, NOON, "a", LEAD), view(3, NOON, "", LEAD)])
+    untimed, untagged = view(1, None, "a", LEAD, "1"), view(3, NOON, "", LEAD)
+    deliver(start, [untimed, view(2, NOON, "a", LEAD), untagged])
     assert_rows(table.read(), [("a", NOON, int(LEAD), "501", 1)])
     deliver(start, [view(4, LONG_AGO, "a", f"{LEAD},{OTHER_LEAD}", "7")])
     assert_rows(table.read(), [("a", LONG_AGO, int(OTHER_LEAD), "7", 2)])
