@@ -8,6 +8,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,13 +44,18 @@ _SHOWN_MODELS = 1000
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the process's exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        args.settings = _settings(args)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("leadloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.local)
     try:
         args.run(spark, args)
-    except (LogError, FileExistsError, FileNotFoundError) as error:
+    except (LogError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         logger.error(error)
         return 1
     return 0
@@ -68,8 +74,8 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train and publish models from raw logs."""
-    names, settings = _metro_names(spark, args.metros), _settings(args)
-    report = train_from_logs(spark, args.logs, args.master_list, names, args.prefix, settings)
+    names = _metro_names(spark, args.metros)
+    report = train_from_logs(spark, args.logs, args.master_list, names, args.prefix, args.settings)
     report.drop("weights").orderBy(F.desc("n_users")).show(_SHOWN_MODELS)
     variables = Release(spark, args.prefix).report("top_variables").read()
     variables.orderBy("model_id", "place").show(15 * _SHOWN_MODELS, truncate=False)
@@ -79,19 +85,19 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the visitors in raw logs."""
     names = _metro_names(spark, args.metros) if args.metros or args.national_only else None
     scores = predict_from_logs(
-        spark, args.logs, args.prefix, args.output, args.master_list, names, _settings(args)
+        spark, args.logs, args.prefix, args.output, args.master_list, names, args.settings
     )
     scores.show(truncate=False)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the rows of raw logs as a table."""
-    ingest_logs(spark, args.logs, args.output, _settings(args))
+    ingest_logs(spark, args.logs, args.output, args.settings)
 
 
 def _features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the features of raw logs."""
-    store_features(spark, args.logs, args.master_list, args.output, _settings(args))
+    store_features(spark, args.logs, args.master_list, args.output, args.settings)
 
 
 def _import_json(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,7 +115,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish models trained on the archive."""
     tables, release = Warehouse(spark, args.tables), Release(spark, args.prefix)
-    impressions, master, settings = tables.impressions, materialize(tables.master), _settings(args)
+    impressions, master, settings = tables.impressions, materialize(tables.master), args.settings
     points = build_points(impressions, master)
     match args.method:
         case "fresh":

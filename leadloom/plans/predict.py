@@ -15,7 +15,6 @@ from leadloom.plans.prepare import find_metros, load_log_rows
 from leadloom.plans.train import train_on_rows
 from leadloom.sources.master_list import load_master_list
 from leadloom.sources.releases import Release
-from leadloom.sources.scratch import materialize
 from leadloom.sources.tables import DailyTable, SnapshotTable
 from leadloom.sources.text_files import Paths
 
@@ -51,7 +50,7 @@ def predict_from_logs(
     rows = load_log_rows(spark, logs, reports, settings)
     if metro_names is not None:
         metros = find_metros(rows, metro_names, SnapshotTable(spark, f"{reports}/metros"), models)
-        models = materialize(models.join(with_national_id(metros), "model_id", "left_semi"))
+        models = models.join(with_national_id(metros), "model_id", "left_semi")
     return _store_scores(rows, master, models, output, settings.segments)
 
 

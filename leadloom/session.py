@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 _LOCAL_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.log.level": "ERROR",
+    "spark.driver.memory": "4g",
     # What fits on one machine is so small that Spark's usual minimum sizes leave cores idle.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadloom.functions.fields import or_empty
 from leadloom.sources.coefficients import write_coefficient_files
 from leadloom.sources.paths import StoragePath
+from leadloom.sources.scratch import materialize
 from leadloom.sources.tables import AppendTable, SnapshotTable
 
 
@@ -81,7 +82,8 @@ class Release:
         """The ``model_id, weights`` of a published release."""
         if not self.is_published():
             raise FileNotFoundError(f"{self.prefix} holds no published release")
-        return self.saved_so_far().select("model_id", "weights")
+        # Scoring joins the models twice; gathering them first opens each model's file only once.
+        return materialize(self.saved_so_far().select("model_id", "weights"))
 
     def master_list(self) -> DataFrame:
         """The entries of the master list as they were when the models were trained."""

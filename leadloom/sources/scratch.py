@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.sources.paths import StoragePath
 
 _application_folders: dict[tuple[str, str], StoragePath] = {}
+_stored: WeakSet[DataFrame] = WeakSet()
 _scope: ContextVar[StoragePath | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -26,9 +28,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage, spares later branches another pass over the logs, and tells the planner
     the frame's true size, on which it bases the choice to broadcast.
     """
+    if frame in _stored:
+        return frame
     path = scratch_path(frame.sparkSession, "table")
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    copy = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _stored.add(copy)
+    return copy
 
 
 @contextmanager

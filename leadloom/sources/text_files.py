@@ -57,19 +57,16 @@ def number_lines(placed: DataFrame) -> DataFrame:
     to what is needed beforehand means that the files are decompressed once and little is kept.
     """
     kept = [name for name in placed.columns if name not in ("file_path", "place")]
-    stored = materialize(placed.select("file_path", "place.*", *kept))
+    file_name, split = base_name("file_path").alias("file_name"), ["file_path", "split_start"]
+    stored = materialize(placed.select("file_path", file_name, "place.*", *kept))
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    splits = (
-        stored.groupBy("file_path", "split_start")
+    shifts = materialize(
+        stored.groupBy(*split)
         .agg(F.count("*").alias("n_lines"), F.max("running_id").alias("last_id"))
-        .select(
-            "file_path",
-            "split_start",
-            base_name("file_path").alias("file_name"),
-            (lines_so_far - F.col("last_id")).alias("shift"),
-        )
+        .select(*split, (lines_so_far - F.col("last_id")).alias("shift"))
     )
-    return stored.join(materialize(splits), ["file_path", "split_start"]).select(
+    # Knowing that each split has one shift, Spark drops the join from plans without `line_no`.
+    return stored.join(shifts.dropDuplicates(split), split, "left").select(
         "file_name", (F.col("running_id") + F.col("shift")).alias("line_no"), *kept
     )
 
@@ -82,7 +79,8 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 def base_name(file_path: Column | str) -> Column:
     """The file's own name in the percent-encoded path that Spark reports."""
     encoded = F.substring_index(file_path, "/", -1)
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
 def write_named_files(lines: DataFrame, folder: str, compression: str | None = None) -> None:

@@ -16,6 +16,7 @@ from leadloom.operators.profiles import (
     label_of,
     points_from_tokens,
     segments_of,
+    tagged_rows,
     with_profile,
 )
 from leadloom.operators.scoring import score_points, with_feature_count
@@ -56,8 +57,8 @@ def live_scores(
 def first_leads(impressions: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
     """Per ``user_tag``: its earliest sighting in a lead segment, and its number of lead kinds."""
     sightings = (
-        explode_tokens(with_profile(impressions.where(shows_lead("audience_segment_ids", rules))))
-        .where(F.col("token").isin(rules.lead_tokens) & (F.col("user_tag") != ""))
+        explode_tokens(tagged_rows(impressions.where(shows_lead("audience_segment_ids", rules))))
+        .where(F.col("token").isin(rules.lead_tokens))
         .withColumn("lead_id", F.col("token").try_cast("bigint"))
     )
     earliest_first = F.struct(

@@ -38,11 +38,12 @@ FIT_SCHEMA = pa.schema(
 )
 
 TASK_SIZE = 2_000_000
-"""The examples plus their features that one task holds at a time: some tens of megabytes."""
+"""The greatest size, in examples plus their features, of a model that is fitted in one task."""
 
 _MAX_TASK_SHARE = 0.25
-# With less than this to add up in a step, a task takes longer to start than to run.
-_MIN_WORK_PER_TASK = 250_000
+# A spread task with less to add up takes longer to start than to run; one with more would cache
+# over a quarter of a gigabyte in one piece.
+_SPREAD_TASK_MIN, _SPREAD_TASK_MAX = 250_000, 50_000_000
 _TREE_FAN_IN = 64
 
 
@@ -50,7 +51,7 @@ class _Batch(NamedTuple):
     """Models that are fitted together."""
 
     model_ids: list[str]
-    n_tasks: int
+    size: int
     width: int
     penalties: list[float]
     descent: Descent
@@ -90,16 +91,10 @@ def fit_models(
     small = sorted(model_id for model_id, size in sizes.items() if size <= limit)
     large = sorted(sizes.keys() - small)
 
-    n_cores = spark.sparkContext.defaultParallelism
-    work_per_step = len(penalties) * sum(sizes[model_id] for model_id in large)
-    worth_starting = max(math.ceil(work_per_step / _MIN_WORK_PER_TASK), 2)
-    for fit, model_ids, min_tasks in (
-        (_fit_within_tasks, small, n_cores),
-        (_fit_spread, large, min(n_cores, worth_starting)),
-    ):
+    for fit, model_ids in ((_fit_within_tasks, small), (_fit_spread, large)):
         if model_ids:
-            n_tasks = math.ceil(sum(sizes[model_id] for model_id in model_ids) / task_size)
-            batch = _Batch(model_ids, max(n_tasks, min_tasks), width, penalties, descent)
+            size = sum(sizes[model_id] for model_id in model_ids)
+            batch = _Batch(model_ids, size, width, penalties, descent)
             chosen = F.col("model_id").isin(model_ids)
             fits = fits.unionByName(fit(examples.where(chosen), starts.where(chosen), batch))
     return materialize(fits)
@@ -122,11 +117,12 @@ def _fit_within_tasks(examples: DataFrame, starts: DataFrame, batch: _Batch) ->
         records = descend(lambda w: block_sums(block, w), start, batch.penalties, batch.descent)
         return pa.Table.from_pylist(records, FIT_SCHEMA)
 
-    def by_model(frame: DataFrame):
-        return frame.repartition(batch.n_tasks, "model_id").groupBy("model_id")
-
-    schema = fit_table(examples.sparkSession, []).schema
-    return by_model(examples).cogroup(by_model(starts)).applyInArrow(fit, schema)
+    spark = examples.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(batch.size / TASK_SIZE))
+    grouped_examples, grouped_starts = (
+        frame.repartition(n_tasks, "model_id").groupBy("model_id") for frame in (examples, starts)
+    )
+    return grouped_examples.cogroup(grouped_starts).applyInArrow(fit, fit_table(spark, []).schema)
 
 
 def _fit_spread(examples: DataFrame, starts: DataFrame, batch: _Batch) -> DataFrame:
@@ -136,15 +132,16 @@ def _fit_spread(examples: DataFrame, starts: DataFrame, batch: _Batch) -> DataFr
             arrays = tuple(pack(chunk, model, batch.width))
             yield pa.record_batch({"arrays": [pickle.dumps(arrays)]})
 
+    n_tasks = _spread_tasks(batch, examples.sparkSession.sparkContext.defaultParallelism)
     # The steps differ only in their weights. On an RDD they skip a hundred plannings of the same
     # query and can reduce in a tree. A lost executor's blocks are packed again from the lineage.
     blocks = (
-        examples.repartition(batch.n_tasks)
+        examples.repartition(n_tasks)
         .mapInArrow(pack_all, "arrays BINARY")
         .rdd.map(lambda row: pickle.loads(row.arrays))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    depth = max(math.ceil(math.log(batch.n_tasks, _TREE_FAN_IN)), 1)
+    depth = max(math.ceil(math.log(n_tasks, _TREE_FAN_IN)), 1)
 
     def measure(weights: np.ndarray) -> np.ndarray:
         shares = blocks.map(lambda arrays: block_sums(Block(*arrays), weights))
@@ -158,6 +155,12 @@ def _fit_spread(examples: DataFrame, starts: DataFrame, batch: _Batch) -> DataFr
     return fit_table(examples.sparkSession, records)
 
 
+def _spread_tasks(batch: _Batch, n_cores: int) -> int:
+    """One task per core, unless that makes them too small or too large."""
+    worth_starting = max(math.ceil(batch.size * len(batch.penalties) / _SPREAD_TASK_MIN), 2)
+    return max(min(n_cores, worth_starting), math.ceil(batch.size / _SPREAD_TASK_MAX))
+
+
 def _start_weights(model_ids: list[str], starts: pa.Table, width: int) -> dict[str, np.ndarray]:
     weights = {model_id: np.zeros(width) for model_id in model_ids}
     for row in starts.to_pylist():

@@ -12,17 +12,12 @@ from tests import odd_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     options = {
-        "spark.driver.memory": "4g",
-        # Queries this short end before the JVM's thorough compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with a half-hour offset exposes anything that depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
-    session = build_session(local_cores=4, options=options)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return build_session(local_cores=4, options=options)
 
 
 @pytest.fixture(scope="session")

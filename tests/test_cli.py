@@ -45,7 +45,11 @@ def test_train_then_predict(spark, logs, master, tmp_path, capsys):
 def test_faults_end_in_a_message_and_a_status(spark, logs, tmp_path, caplog):
     assert run(f"ingest {logs} --output {tmp_path}/out --stop-on-malformed") == 1
     assert run(f"predict {logs} --prefix {tmp_path}/none --output {tmp_path}/out") == 1
-    assert "malformed_log_lines" in caplog.text and "no published release" in caplog.text
+    assert run(f"ingest {tmp_path}/none/* --output {tmp_path}/out") == 1
+    for message in ("malformed_log_lines", "no published release", "Path does not exist"):
+        assert message in caplog.text
+    with pytest.raises(SystemExit):
+        run(f"train {logs} --master-list list.csv --prefix {tmp_path}/v1 --train-share 7")
 
 
 def test_features_and_imported_models(spark, logs, master, tmp_path):
