@@ -187,12 +187,12 @@ def _metro_names(spark: SparkSession, path: str | None) -> DataFrame:
 def _settings(args: argparse.Namespace) -> Settings:
     """Options are named after the settings' fields; those not given keep their defaults."""
 
-    def part(kind: type):
+    def build(kind: type, *parts):
         fields = inspect.signature(kind).parameters
-        return kind(**{name: value for name, value in vars(args).items() if name in fields})
+        given = {name: vars(args)[name] for name in list(fields)[len(parts) :] if name in args}
+        return kind(*parts, **given)
 
-    parts = (part(kind) for kind in (SegmentRules, Sampling, Descent, LogOptions))
-    return Settings(*parts, drop_untagged="drop_untagged" in args)
+    return build(Settings, *map(build, (SegmentRules, Sampling, Descent, LogOptions)))
 
 
 def _ids(text: str) -> tuple[int, ...]:
@@ -285,6 +285,7 @@ def _add_logs(parser: argparse.ArgumentParser) -> None:
         help="go on when a header lacks a needed name",
     )
     options.add_argument("--drop-untagged", action="store_true", help="skip rows without a tag")
+    options.add_argument("--prefer-exact-names", action="store_true", help="in finding metros")
     options.add_argument("--lead-ids", type=_ids, help="the segments that mark a lead: ID,ID")
     options.add_argument("--ignored-ids", type=_ids, help="other segments that are no features")
 

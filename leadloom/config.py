@@ -98,6 +98,8 @@ class Settings:
     Attributes:
         drop_untagged: leave out rows without a visitor tag. By default they form one
             anonymous profile per metro.
+        prefer_exact_names: look a major metro up by a row with exactly its name, if the log has
+            one. By default the first row that contains the name decides.
     """
 
     segments: SegmentRules = SegmentRules()
@@ -105,3 +107,4 @@ class Settings:
     descent: Descent = Descent()
     logs: LogOptions = LogOptions()
     drop_untagged: bool = False
+    prefer_exact_names: bool = False

@@ -27,14 +27,13 @@ def best_per_visitor(scores: DataFrame) -> DataFrame:
 
 def prospects(scores: DataFrame, per_metro: int = 25) -> DataFrame:
     """Each metro's highest-scoring visitors above one half who have sent no lead anywhere."""
-    relevant = (F.col("user_tag") != "") & ((F.col("margin") > 0) | (F.col("label") == 1))
     scores = materialize(scores.select(*PROFILE, "label", "model_id", "margin", "score"))
-    scores = scores.where(relevant)
     lead_tags = scores.where(F.col("label") == 1).select("user_tag").distinct()
     # Spark applies a limit on the rank before the shuffle too, so large metros stay cheap.
     best_first = Window.partitionBy("metro_id").orderBy(F.desc("margin"), "user_tag")
     return (
-        scores.join(lead_tags, "user_tag", "left_anti")
+        scores.where((F.col("user_tag") != "") & (F.col("margin") > 0))
+        .join(lead_tags, "user_tag", "left_anti")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= per_metro)
         .select("metro_id", "place", "user_tag", "model_id", "score")

@@ -29,12 +29,14 @@ def match_names(spellings: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def look_up_metros(log_rows: DataFrame, names: DataFrame) -> DataFrame:
-    """Give each name the id of the first log row that shows it.
+def look_up_metros(log_rows: DataFrame, names: DataFrame, prefer_exact: bool = False) -> DataFrame:
+    """Give each name the id of the first log row that contains it, or by preference equals it.
 
     Returns ``metro_name, metro_id, matched_metro, n_ids``. A name that the log lacks has no id,
     and one with ``n_ids`` above 1 is ambiguous.
     """
+    second_choice = F.lit(prefer_exact) & (F.col("metro") != F.col("metro_name"))
+    best_first = F.struct(second_choice, "first_seen")
     spellings = (
         log_rows.groupBy("metro", "metro_id", "file_name")
         .agg(F.min("line_no").alias("line_no"))
@@ -46,8 +48,8 @@ def look_up_metros(log_rows: DataFrame, names: DataFrame) -> DataFrame:
         match_names(spellings, names)
         .groupBy("metro_name")
         .agg(
-            F.min_by("number", "first_seen").cast("string").alias("metro_id"),
-            F.min_by("metro", "first_seen").alias("matched_metro"),
+            F.min_by("number", best_first).cast("string").alias("metro_id"),
+            F.min_by("metro", best_first).alias("matched_metro"),
             F.count_distinct("number").alias("n_ids"),
         )
     )

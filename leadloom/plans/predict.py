@@ -49,7 +49,8 @@ def predict_from_logs(
     master = load_master_list(spark, master_list, reports) if master_list else release.master_list()
     rows = load_log_rows(spark, logs, reports, settings)
     if metro_names is not None:
-        metros = find_metros(rows, metro_names, SnapshotTable(spark, f"{reports}/metros"), models)
+        report = SnapshotTable(spark, f"{reports}/metros")
+        metros = find_metros(rows, metro_names, report, settings, models)
         models = models.join(with_national_id(metros), "model_id", "left_semi")
     return _store_scores(rows, master, models, output, settings.segments)
 

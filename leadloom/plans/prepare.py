@@ -62,13 +62,17 @@ def store_features(
 
 
 def find_metros(
-    log_rows: DataFrame, names: DataFrame, report: SnapshotTable, models: DataFrame | None = None
+    log_rows: DataFrame,
+    names: DataFrame,
+    report: SnapshotTable,
+    settings: Settings = Settings(),
+    models: DataFrame | None = None,
 ) -> DataFrame:
     """Look the major metros up in the log, and store each one's ``status`` in `report`.
 
     The status is ``found``, ``not_in_log``, or ``no_model`` if `models` is given and lacks it.
     """
-    metros = look_up_metros(log_rows, names)
+    metros = look_up_metros(log_rows, names, settings.prefer_exact_names)
     status = F.when(F.col("metro_id").isNull(), "not_in_log")
     if models is not None:
         status = status.when(F.col("model_id").isNull(), "no_model")

@@ -91,46 +91,43 @@ class ScoreStore(_ProfileKeyedStore):
     """Every profile's latest daily score. Replaying an old day never displaces a newer score."""
 
     schema = (
-        "user_tag STRING, metro_id STRING, score_day DATE, model_id STRING, score DOUBLE,"
-        " previous_day DATE, previous_score DOUBLE, first_day DATE"
+        "user_tag STRING, metro_id STRING, first_day DATE,"
+        " last_two ARRAY<STRUCT<log_day DATE, model_id STRING, score DOUBLE>>"
     )
 
     def catch_up(self, daily_scores: DailyTable) -> list[date]:
         """Upsert the days that the store lacks, oldest first, and return them."""
         days = self.missing(daily_scores.days())
+        scores = daily_scores.read() if days else None
         for day in days:
-            self.upsert_day(daily_scores.read(), day)
+            self.upsert_day(scores, day)
         return days
 
     def upsert_day(self, daily_scores: DataFrame, day: date) -> None:
         """Take over the scores whose ``log_day`` is `day`."""
-        new_day, old_day = F.col("new.log_day"), F.col("old.score_day")
-        is_latest = old_day.isNull() | (new_day > old_day)
-        # A day that comes out of order may still be the profile's last but one.
-        is_previous = (new_day < old_day) & F.coalesce(
-            new_day > F.col("old.previous_day"), F.lit(True)
+        news = daily_scores.where(F.col("log_day") == day).select(
+            *PROFILE, "log_day", F.array(F.struct("log_day", "model_id", "score")).alias("entry")
         )
-
-        def latest(new: str, old: str) -> Column:
-            return F.when(is_latest, F.col(f"new.{new}")).otherwise(F.col(f"old.{old}"))
-
-        def previous(new: str, old: str, kept: str) -> Column:
-            displaced = F.when(is_latest, F.col(f"old.{old}"))
-            return displaced.when(is_previous, F.col(f"new.{new}")).otherwise(F.col(f"old.{kept}"))
-
+        known = F.col("old.last_two")
+        newest_first = F.sort_array(F.coalesce(F.concat(known, "entry"), "entry"), asc=False)
+        is_replay = F.array_contains(known.log_day, F.col("log_day"))
         columns = {
-            "score_day": latest("log_day", "score_day"),
-            "model_id": latest("model_id", "model_id"),
-            "score": latest("score", "score"),
-            "previous_day": previous("log_day", "score_day", "previous_day"),
-            "previous_score": previous("score", "score", "previous_score"),
-            "first_day": F.least("old.first_day", new_day),
+            "first_day": F.least("old.first_day", "log_day"),
+            "last_two": F.when(is_replay, known).otherwise(F.slice(newest_first, 1, 2)),
         }
-        self._merge(day, daily_scores.where(F.col("log_day") == day), columns)
+        self._merge(day, news, columns)
 
     def read(self) -> DataFrame:
         """The profiles with their latest score, the one before it, and their first day."""
-        return self._stored().drop("previous_day")
+        latest, previous = F.get("last_two", 0), F.get("last_two", 1)
+        return self._stored().select(
+            *PROFILE,
+            latest.log_day.alias("score_day"),
+            latest.model_id.alias("model_id"),
+            latest.score.alias("score"),
+            previous.score.alias("previous_score"),
+            "first_day",
+        )
 
 
 class ReachStore:

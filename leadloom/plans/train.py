@@ -55,7 +55,7 @@ def train_on_rows(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """`train_from_logs` for rows that are already parsed."""
-    metros = find_metros(log_rows, metro_names, release.report("metros"))
+    metros = find_metros(log_rows, metro_names, release.report("metros"), settings)
     points = build_points(log_rows, master, settings.segments)
     return train_release(points, master, with_national_id(metros), release, settings)
 

@@ -26,7 +26,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and continue from a written copy of it.
 
     This cuts the lineage, spares later branches another pass over the logs, and tells the planner
-    the frame's true size, on which it bases the choice to broadcast.
+    the frame's true size, on which it bases the choice to broadcast. A copy is not copied again.
     """
     if frame in _stored:
         return frame

@@ -83,10 +83,11 @@ def base_name(file_path: Column | str) -> Column:
     return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
-def write_named_files(lines: DataFrame, folder: str, compression: str | None = None) -> None:
+def write_named_files(lines: DataFrame, folder: str, **options) -> None:
     """Write ``file_name, line_no, raw_line`` rows as new files of exactly those names.
 
     Tasks write the files in a hidden folder, and each gets its name only once it is complete.
+    The `options`, such as ``compression``, go to Spark's text writer.
 
     Raises:
         FileExistsError: if the folder already has a file of one of the names.
@@ -101,7 +102,7 @@ def write_named_files(lines: DataFrame, folder: str, compression: str | None = N
     with target.temporary_folder("_drafts") as hidden:
         drafts = hidden / "files"
         writer = ordered.write.partitionBy("file_name").option("maxRecordsPerFile", 0)
-        writer.text(drafts.uri, compression=compression)
+        writer.options(**options).text(drafts.uri)
         for partition in drafts.children():
             key, _, name = partition.name.partition("=")
             if key == "file_name":

@@ -36,3 +36,9 @@ def medium() -> str:
 def odd(tmp_path_factory) -> str:
     """Hand-made tables in which nearly every row is odd in some way."""
     return odd_tables.write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def folder(request) -> str:
+    """One of the folders above, named by an indirect parameter."""
+    return request.getfixturevalue(request.param)

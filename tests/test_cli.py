@@ -24,20 +24,20 @@ def run(command: str) -> int:
 
 
 def test_train_then_predict(spark, logs, master, tmp_path, capsys):
-    metros = write_files(tmp_path / "metros", {"metros.txt": ["Ashby", ""]})
+    metros = write_files(tmp_path / "metros", {"metros.txt": ["Ash", ""]})
     train = f"train {logs} --master-list {master} --metros {metros} --prefix {tmp_path}/models/v1"
-    assert run(f"{train} --max-steps 2 --ignored-ids 101,102 --split-by-visitor") == 0
+    assert run(f"{train} --max-steps 2 --ignored-ids 101,102 --prefer-exact-names") == 0
     assert "accuracy" in capsys.readouterr().out
     saved = Release(spark, f"{tmp_path}/models/v1").saved_so_far().collect()
     assert {(row.model_id, row.n_steps, row.weights[1]) for row in saved} == {
         ("0", 2, 0),
-        ("502", 2, 0),
+        ("501", 2, 0),
     }
     assert run(train) == 1
 
     scores = SnapshotTable(spark, f"{tmp_path}/out/scores")
     predict = f"predict {logs} --prefix {tmp_path}/models --output {tmp_path}/out"
-    for option, model_ids in (("", {"0", "502"}), ("--national-only", {"0"})):
+    for option, model_ids in (("", {"0", "501"}), ("--national-only", {"0"})):
         assert run(f"{predict} {option}") == 0
         assert {row.model_id for row in scores.read().collect()} == model_ids
 

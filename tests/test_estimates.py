@@ -16,11 +16,6 @@ from tests.brute_force import LEADS, tag_of, tokens_of
 from tests.helpers import assert_rows, configured
 
 
-@pytest.fixture(params=["odd", "medium"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 def tagged_views(folder):
     for row in brute_force.table(folder, "impressions"):
         if tag := tag_of(row["custom_targeting"]):
@@ -44,6 +39,7 @@ def assert_heavy_tags(rows, counts: Counter):
         assert row.total_rows == total
 
 
+@pytest.mark.parametrize("folder", ["odd", "medium"], indirect=True)
 def test_segment_reach(spark, folder):
     visitors = defaultdict(set)
     for tag, tokens, _ in tagged_views(folder):
@@ -60,6 +56,7 @@ def test_repeated_and_reordered_rows_leave_the_reach_as_it_is(spark, medium):
     assert_rows(sketches.segment_reach(twice, tables.master), expected)
 
 
+@pytest.mark.parametrize("folder", ["odd", "medium"], indirect=True)
 def test_weekly_reach(spark, folder):
     days = {row["log_day"] for row in brute_force.table(folder, "impressions")}
     visitors, leads = defaultdict(set), defaultdict(set)
@@ -75,6 +72,7 @@ def test_weekly_reach(spark, folder):
         assert_estimates({row[:3]: row[name] for row in rows}, exact)
 
 
+@pytest.mark.parametrize("folder", ["odd", "medium"], indirect=True)
 def test_score_cutoffs(spark, folder):
     scores = defaultdict(list)
     for row in user_scores(spark, folder).collect():
@@ -88,6 +86,7 @@ def test_score_cutoffs(spark, folder):
         assert (own <= cutoff).sum() >= (pct / 100 - 0.001) * n_users - 1
 
 
+@pytest.mark.parametrize("folder", ["odd", "medium"], indirect=True)
 def test_heavy_tags(spark, folder):
     tags = (tag_of(row["custom_targeting"]) for row in brute_force.table(folder, "impressions"))
     assert_heavy_tags(estimates.approx_heavy_tags(spark, folder).collect(), Counter(tags))

@@ -20,16 +20,14 @@ def training_problem(sample, width):
     return Problem([Point("", "", r.label, r.features, r.train_copies) for r in sample], width)
 
 
-@pytest.mark.parametrize("tables", ["odd", "medium"])
-def test_national_fit(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("folder", ["odd", "medium"], indirect=True)
+def test_national_fit(spark, folder):
     weights, n_steps = brute_force.national(folder).fit()
     assert_rows(fits.fit_national(spark, folder), ((*pair, n_steps) for pair in used(weights)))
 
 
-@pytest.mark.parametrize("tables", ["odd", "small"])
-def test_metro_fits(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("folder", ["odd", "small"], indirect=True)
+def test_metro_fits(spark, folder):
     points, expected = brute_force.points(folder), []
     for metro_id in brute_force.listed_metros(folder):
         weights, n_steps = Problem(of_model(points, metro_id), brute_force.width(folder)).fit()
@@ -48,19 +46,19 @@ def test_training_curve(spark, odd):
     assert_rows(fits.training_curve(spark, odd), expected)
 
 
-def test_penalty_path(spark, small):
-    problem, expected = brute_force.national(small), []
+@pytest.mark.parametrize("folder", ["odd", "small"], indirect=True)
+def test_penalty_path(spark, folder):
+    problem, expected = brute_force.national(folder), []
     for penalty in PENALTIES:
         weights, n_steps = problem.fit(penalty=penalty)
         sizes = {column: abs(weight) for column, weight in used(weights)}
         l1_norm = float(sum(sizes.values()))
         expected.append((penalty, n_steps, list(sizes), l1_norm, problem.loss(weights)))
-    assert_rows(fits.penalty_path(spark, small), expected)
+    assert_rows(fits.penalty_path(spark, folder), expected)
 
 
-@pytest.mark.parametrize("tables", ["odd", "small", "medium"])
-def test_optimum_meets_the_conditions_of_a_minimum(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("folder", ["odd", "small", "medium"], indirect=True)
+def test_optimum_meets_the_conditions_of_a_minimum(spark, folder):
     rows = sorted(fits.fit_to_optimum(spark, folder).collect())
     assert [row.column_no for row in rows] == list(range(1, brute_force.width(folder) + 1))
     problem, weights = brute_force.national(folder), np.array([row.weight for row in rows])
@@ -125,9 +123,8 @@ def test_split_leakage(spark, odd):
     assert expected[0][3] > 0 == expected[1][3]
 
 
-@pytest.mark.parametrize("tables", ["odd", "small"])
-def test_walk_forward(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("folder", ["odd", "small"], indirect=True)
+def test_walk_forward(spark, folder):
     rows, width = brute_force.table(folder, "impressions"), brute_force.width(folder)
     days, week = sorted({row["log_day"] for row in rows}), timedelta(days=7)
     expected = []
@@ -141,9 +138,8 @@ def test_walk_forward(spark, request, tables):
     assert_rows(fits.walk_forward_eval(spark, folder), expected)
 
 
-@pytest.mark.parametrize("tables", ["odd", "medium"])
-def test_recalibration_maximises_the_likelihood(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("folder", ["odd", "medium"], indirect=True)
+def test_recalibration_maximises_the_likelihood(spark, folder):
     scored = sorted(scores.user_scores(spark, folder).collect())
     rows = sorted(scores.score_recalibration(spark, folder).collect())
     assert [row[:2] for row in rows] == [row[:2] for row in scored]

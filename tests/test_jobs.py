@@ -56,26 +56,51 @@ def expected_scores(points, models):
         yield *point[:3], len(point.features), model_id, 1 / (1 + math.exp(-margin))
 
 
+def expected_report(spark, points, width, model_ids):
+    """Each model's counts, accuracy and weights, worked out densely from the drawn copies."""
+    frame = spark.createDataFrame(points, POINTS)
+    sample = count_copies(frame, copy_rates(frame))
+    sample = sample.withColumn("weight", sample.train_copies).collect()
+    for model_id in sorted(model_ids):
+        own, weights, accuracy = of_model(sample, model_id), None, None
+        labels, test = np.array([p.label for p in own]), np.array([p.test_copies for p in own])
+        if n_train := sum(point.train_copies for point in own):
+            problem = Problem(own, width)
+            weights = problem.fit()[0].tolist()
+            right = (problem.matrix @ weights > 0) == labels
+            accuracy = right @ test / test.sum() if test.any() else None
+        yield model_id, len(own), labels.sum(), n_train, test.sum(), accuracy, weights
+
+
+def assert_report(report, expected):
+    close = [(*row[:5], *(pytest.approx(v, abs=1e-12) for v in row[5:])) for row in expected]
+    assert sorted(report) == close
+
+
 def test_training_fits_and_tests_each_model_on_its_copies(spark, odd, log_rows, trained):
     _, report = trained
-    assert report.keys() == {"0", "502", "503", "505", "507"}
     assert report["507"] == ("507", 0, 0, 0, 0, None, None)
+    points, model_ids = brute_force.points(odd, log_rows), {"0", "502", "503", "505", "507"}
+    expected = expected_report(spark, points, brute_force.width(odd), model_ids)
+    assert_report(report.values(), expected)
 
-    points = spark.createDataFrame(brute_force.points(odd, log_rows), POINTS)
-    sample = count_copies(points, copy_rates(points))
-    sample = sample.withColumn("weight", sample.train_copies).collect()
-    for model_id in report.keys() - {"507"}:
-        own, row = of_model(sample, model_id), report[model_id]
-        labels, train, test = np.array([(p.label, p.train_copies, p.test_copies) for p in own]).T
-        assert row[1:5] == (len(own), labels.sum(), train.sum(), test.sum())
-        if not train.any():
-            assert (row.accuracy, row.weights) == (None, None)
-            continue
-        problem = Problem(own, brute_force.width(odd))
-        weights, _ = problem.fit()
-        assert row.weights == pytest.approx(weights, abs=1e-12)
-        right = (problem.matrix @ weights > 0) == labels
-        assert row.accuracy == (pytest.approx(right @ test / test.sum()) if test.any() else None)
+
+def test_metro_models_from_the_archive(spark, odd):
+    points, model_ids = brute_force.points(odd), brute_force.listed_metros(odd)
+    expected = expected_report(spark, points, brute_force.width(odd), model_ids)
+    assert_report(releases.train_metros_job(spark, odd).collect(), expected)
+
+
+def test_national_variables_from_the_archive(spark, odd):
+    (report,) = expected_report(spark, brute_force.points(odd), brute_force.width(odd), {"0"})
+    *_, n_test, accuracy, weights = report
+    entries = Warehouse(spark, odd).master.collect()
+    ranked = sorted((-weights[entry.column_no - 1], *entry) for entry in entries)
+    expected = [
+        (place, *entry, -negated, int(n_test), accuracy)
+        for place, (negated, *entry) in enumerate((row for row in ranked if row[0]), 1)
+    ]
+    assert_rows(releases.train_national_job(spark, odd), expected)
 
 
 def test_training_leaves_a_complete_release(trained):
@@ -209,9 +234,8 @@ def test_a_restart_fits_only_what_was_not_completely_saved(spark, odd, tmp_path)
     assert file_contents(tmp_path) == finished
 
 
-@pytest.mark.parametrize("tables", ["odd", "small"])
-def test_warm_start(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("folder", ["odd", "small"], indirect=True)
+def test_warm_start(spark, folder):
     points, expected = brute_force.points(folder), []
     for model_id, start in brute_force.saved_weights(folder).items():
         own = of_model(points, model_id)

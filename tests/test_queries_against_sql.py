@@ -14,11 +14,10 @@ STATED = {
 }
 
 
-@pytest.mark.parametrize("tables", ["odd", "small"])
+@pytest.mark.parametrize("folder", ["odd", "small"], indirect=True)
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, tables):
+def test_query_matches_its_sql(spark, name, folder):
     query, sql = STATED[name]
-    folder = request.getfixturevalue(tables)
     assert_matches_sql(query(spark, folder), folder, sql)
 
 

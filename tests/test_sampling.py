@@ -45,10 +45,11 @@ def test_copy_rates(spark, n_users, n_leads, sampling, expected):
     assert (rates.lead, rates.other) == expected
 
 
-def test_sample_has_poisson_many_unchanged_copies(spark, medium):
-    points = {point[:2]: point for point in brute_force.points(medium)}
+@pytest.mark.parametrize("folder", ["odd", "medium"], indirect=True)
+def test_sample_has_poisson_many_unchanged_copies(spark, folder):
+    points = {point[:2]: point for point in brute_force.points(folder)}
     copies = defaultdict(list)
-    for row in visitors.balanced_sample(spark, medium).collect():
+    for row in visitors.balanced_sample(spark, folder).collect():
         assert (row.label, row.features) == points[row[:2]][2:4]
         copies[row[:2]].append(row.copy_no)
     assert all(sorted(numbers) == list(range(1, len(numbers) + 1)) for numbers in copies.values())
@@ -62,9 +63,10 @@ def test_sample_has_poisson_many_unchanged_copies(spark, medium):
             assert near(drawn.count(k), share * len(members))
 
 
-def test_copies_are_split_four_to_one(spark, medium):
-    rows = visitors.train_test_split(spark, medium).collect()
-    assert_rows((row[:4] for row in rows), visitors.balanced_sample(spark, medium).drop("features"))
+@pytest.mark.parametrize("folder", ["odd", "medium"], indirect=True)
+def test_copies_are_split_four_to_one(spark, folder):
+    rows = visitors.train_test_split(spark, folder).collect()
+    assert_rows((row[:4] for row in rows), visitors.balanced_sample(spark, folder).drop("features"))
     sides = defaultdict(set)
     for row in rows:
         sides[row[:2]].add(row.side)
@@ -118,10 +120,11 @@ def test_splitting_by_visitor_keeps_the_copies_together(spark):
     assert len(rows) == draw_sample(points).count()
 
 
-def test_a_visitor_keeps_one_side_whatever_else_is_in_the_logs(spark, medium):
-    split = visitors.user_level_split(spark, medium)
+@pytest.mark.parametrize("folder", ["odd", "medium"], indirect=True)
+def test_a_visitor_keeps_one_side_whatever_else_is_in_the_logs(spark, folder):
+    split = visitors.user_level_split(spark, folder)
     rows = split.collect()
-    assert_rows((row[:3] for row in rows), (point[:3] for point in brute_force.points(medium)))
+    assert_rows((row[:3] for row in rows), (point[:3] for point in brute_force.points(folder)))
     for chosen in (rows, [row for row in rows if row.label]):
         sides = {(row.user_tag, row.side) for row in chosen}
         assert len(sides) == len(dict(sides))

@@ -96,7 +96,8 @@ def test_a_scope_drops_only_its_own_working_tables(spark):
 
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
-        inside = materialize(outside)
+        assert materialize(outside) is outside
+        inside = materialize(outside.distinct())
         assert exists(inside)
     assert exists(outside) and not exists(inside)
 
