@@ -55,7 +55,13 @@ def daily_reach_sketches(impressions: DataFrame, rules: SegmentRules = SegmentRu
 def trailing_reach(sketches: DataFrame, last_days: Sequence[date], n_days: int = WEEK) -> DataFrame:
     """Distinct visitors and leads in trailing windows, per metro and over all, from sketches."""
     merged = [F.hll_union_agg(name).alias(name) for name in ("tags", "lead_tags")]
-    nationwide = sketches.groupBy("log_day", F.lit("").alias("metro_id")).agg(*merged)
+    # Every day gets a nationwide sketch, an empty one if nobody was seen.
+    days = F.explode(F.lit(list(last_days)).cast("array<date>")).alias("log_day")
+    nationwide = (
+        sketches.unionByName(sketches.sparkSession.range(1).select(days), allowMissingColumns=True)
+        .groupBy("log_day", F.lit("").alias("metro_id"))
+        .agg(*merged)
+    )
     scoped = sketches.withColumn("scope", F.lit("metro")).unionByName(
         nationwide.withColumn("scope", F.lit("all"))
     )

@@ -11,7 +11,7 @@ from leadloom.operators import sketches
 from leadloom.queries import estimates
 from leadloom.queries.scores import user_scores
 from leadloom.sources.warehouse import Warehouse
-from tests import brute_force
+from tests import brute_force, odd_tables
 from tests.brute_force import LEADS, tag_of, tokens_of
 from tests.helpers import assert_rows, configured
 
@@ -72,6 +72,12 @@ def test_weekly_reach(spark, folder):
         assert_estimates({row[:3]: row[name] for row in rows}, exact)
 
 
+def test_a_week_without_tagged_views_has_a_nationwide_reach_of_zero(spark, tmp_path):
+    untagged = [(1, odd_tables.FIRST_DAY, 0, None, "501", "Ash", "pos=top", odd_tables.LEAD)]
+    reach = estimates.approx_reach_rollup(spark, odd_tables.write(tmp_path, impressions=untagged))
+    assert_rows(reach, [(odd_tables.FIRST_DAY, "all", "", 0, 0)])
+
+
 @pytest.mark.parametrize("folder", ["odd", "medium"], indirect=True)
 def test_score_cutoffs(spark, folder):
     scores = defaultdict(list)
