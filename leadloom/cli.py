@@ -108,8 +108,8 @@ def _import_json(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the archive day by day."""
     tables, scores = Warehouse(spark, args.tables), DailyTable(spark, args.output)
-    inputs = (tables.impressions, tables.master, tables.saved_models)
-    list(backfill_scores(*inputs, scores, args.first_day, args.last_day, args.redo))
+    inputs = (tables.impressions, tables.master, _models(tables, args))
+    backfill_scores(*inputs, scores, args.first_day, args.last_day, args.redo)
 
 
 def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,11 +120,11 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     match args.method:
         case "fresh":
             model_ids = with_national_id(listed_metros(impressions, tables.major_metros))
-            list(train_in_stages(points, master, model_ids, release, settings))
+            train_in_stages(points, master, model_ids, release, settings)
         case "warm":
-            refit_from_saved(points, master, tables.saved_models, release, settings)
+            refit_from_saved(points, master, _models(tables, args), release, settings)
         case "promote":
-            models = tables.saved_models
+            models = _models(tables, args)
             report = promote_better_models(impressions, master, models, release, settings)
             report.orderBy(F.desc("n_test")).show(_SHOWN_MODELS)
 
@@ -139,7 +139,7 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> None:
             ReachStore(spark, args.output).catch_up(tables.impressions)
         case "scores":
             daily = DailyTable(spark, f"{args.output}/daily")
-            list(backfill_scores(tables.impressions, tables.master, tables.saved_models, daily))
+            backfill_scores(tables.impressions, tables.master, _models(tables, args), daily)
             ScoreStore(spark, f"{args.output}/latest").catch_up(daily)
 
 
@@ -165,7 +165,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
             query = ModelRefresh(spark, args.output).start(impressions, master, args.every)
         case "scores":
             tables = Warehouse(spark, args.tables)
-            scores = views.live_scores(impressions, materialize(tables.master), tables.saved_models)
+            master, models = materialize(tables.master), _models(tables, args)
+            scores = views.live_scores(impressions, master, models)
             query = LiveTable(spark, args.output, PROFILE).start(scores, args.every)
         case "profiles":
             profiles = views.live_profiles(impressions)
@@ -178,6 +179,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _models(tables: Warehouse, args: argparse.Namespace) -> DataFrame:
+    if args.models is None:
+        return tables.saved_models
+    return Release.in_service(tables.spark, args.models).models()
+
+
 def _metro_names(spark: SparkSession, path: str | None) -> DataFrame:
     if path is None:
         return spark.createDataFrame([], "metro_name STRING")
@@ -232,19 +239,19 @@ def _parser() -> argparse.ArgumentParser:
     imported.add_argument("--master-list", required=True, help="the segment master list file")
     imported.add_argument("--prefix", required=True, help="a new folder for the release")
 
-    retrain = command("retrain", _retrain, _add_tables, _add_fitting)
+    retrain = command("retrain", _retrain, _add_tables, _add_models, _add_fitting)
     retrain.add_argument(
         "method",
         choices=["fresh", "warm", "promote"],
         help="from zero and resumable; from the saved weights; or kept only where they do better",
     )
 
-    backfill = command("backfill", _backfill, _add_tables, _add_output)
+    backfill = command("backfill", _backfill, _add_tables, _add_models, _add_output)
     backfill.add_argument("--first-day", type=date.fromisoformat)
     backfill.add_argument("--last-day", type=date.fromisoformat)
     backfill.add_argument("--redo", action="store_true", help="replace days that have scores")
 
-    store = command("store", _store, _add_tables, _add_output)
+    store = command("store", _store, _add_tables, _add_models, _add_output)
     store.add_argument("store", choices=["profiles", "scores", "reach"])
 
     query = command("query", _query, _add_tables)
@@ -262,6 +269,8 @@ def _parser() -> argparse.ArgumentParser:
         _add_output(job)
         if name in ("scores", "model"):
             _add_tables(job)
+        if name == "scores":
+            _add_models(job)
     return parser
 
 
@@ -269,6 +278,10 @@ def _add_tables(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--tables", required=True, help="the folder of input tables")
 
 
+def _add_models(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--models", help="a release, or a folder of them, instead of saved_models")
+
+
 def _add_output(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="the folder that the job writes in")
 

@@ -1,7 +1,7 @@
 """Scoring runs over raw log files and over the archive."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,11 +98,13 @@ def backfill_scores(
     redo: bool = False,
     days_per_write: int = WEEK,
     rules: SegmentRules = SegmentRules(),
-) -> Iterator[list[date]]:
-    """Write the `daily_scores` of a range of days, by default all, yielding the days as they land.
+    should_stop: Callable[[], bool] | None = None,
+) -> list[date]:
+    """Write the `daily_scores` of a range of days, by default all; return the days it scored.
 
     Days that `table` already has are skipped, or replaced if `redo` is set. Several days share one
-    Spark job, and a stopped run loses no more than those.
+    write, and a run that dies loses no more than those. `should_stop` is asked after every write,
+    for a run that has to end by a deadline.
     """
     if first_day:
         impressions = impressions.where(F.col("log_day") >= first_day)
@@ -115,7 +117,9 @@ def backfill_scores(
         rows = impressions.where(F.col("log_day").isin(days))
         table.replace_days(daily_scores(rows, master, models, rules), days)
         logger.info("scored %s to %s", days[0], days[-1])
-        yield days
+        if should_stop and should_stop():
+            return missing[: start + days_per_write]
+    return missing
 
 
 def export_scores(scores: DataFrame, folder: str) -> DataFrame:

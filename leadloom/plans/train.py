@@ -1,7 +1,7 @@
 """Training runs: each ends in a published release."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,28 +98,32 @@ def train_in_stages(
     release: Release,
     settings: Settings = Settings(),
     n_stages: int = 2,
-) -> Iterator[list[str]]:
-    """Fit class-weighted models in stages, yielding the ids of each stage once it is saved.
+    should_stop: Callable[[], bool] | None = None,
+) -> list[str]:
+    """Fit and save class-weighted models stage by stage, then publish; return the ids it fitted.
 
-    A run that is stopped at any moment loses at most one stage: started again with the same
-    arguments, it fits only the missing models. Class weights leave nothing to chance, so the
-    release comes out the same. It is published when the iterator is exhausted.
+    A run that dies loses at most one stage: started again, it fits only the missing models. Class
+    weights leave nothing to chance, so the release comes out the same. `should_stop` is asked
+    after every save, for a run that has to end by a deadline.
     """
     if release.is_published():
-        return
+        logger.info("%s is complete already", release.prefix)
+        return []
     examples = assign_points(with_class_weights(points, settings.sampling), model_ids)
     wanted = sorted(_model_ids(examples))
     saved = _model_ids(release.saved_so_far()) if release.has_models() else set()
-    width = model_width(master)
+    width, fitted = model_width(master), []
 
     for stage in range(n_stages):
         missing = [model_id for model_id in wanted[stage::n_stages] if model_id not in saved]
         if missing or not release.has_models():
             own_examples = examples.where(F.col("model_id").isin(missing))
             release.save(fit_models(own_examples, width, settings.descent).select(*SAVED_COLUMNS))
-            logger.info("saved %d of %d models in %s", len(missing), len(wanted), release.prefix)
-            yield missing
+            fitted += missing
+            if should_stop and should_stop():
+                return fitted
     release.publish(master)
+    return fitted
 
 
 def _model_ids(frame: DataFrame) -> set[str]:

@@ -34,7 +34,7 @@ def train_metros_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """A recovery drill: give a training run up after its first stage, and start it again.
+    """A recovery drill: stop a training run after its first stage, and start it again.
 
     Returns each model of the finished release, with the number of times that it was saved.
     """
@@ -43,8 +43,8 @@ def train_resume(spark: SparkSession, folder: str) -> DataFrame:
     model_ids = with_national_id(listed_metros(tables.impressions, tables.major_metros))
     release = _new_release(spark)
     arguments = (materialize(points), master, model_ids, release)
-    next(train_in_stages(*arguments))
-    list(train_in_stages(*arguments))
+    train_in_stages(*arguments, should_stop=lambda: True)
+    train_in_stages(*arguments)
     return (
         with_sparsity(release.saved_so_far())
         .groupBy("model_id")

@@ -127,13 +127,13 @@ def score_recalibration(spark: SparkSession, folder: str) -> DataFrame:
 def predict_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Score each day of the archive into a folder of its own, and read the folders back.
 
-    This doubles as a recovery drill: the run is given up after its first write and started again.
+    This doubles as a recovery drill: the run is stopped after its first write and started again.
     """
     tables = Warehouse(spark, folder)
     inputs = (tables.impressions, tables.master, tables.saved_models)
     scores = DailyTable(spark, scratch_path(spark, "daily-scores"))
-    next(backfill_scores(*inputs, scores), None)
-    list(backfill_scores(*inputs, scores))
+    backfill_scores(*inputs, scores, should_stop=lambda: True)
+    backfill_scores(*inputs, scores)
     return scores.read() if scores.exists() else daily_scores(*inputs)
 
 
@@ -150,7 +150,7 @@ def score_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = Warehouse(spark, folder)
     scores = DailyTable(spark, scratch_path(spark, "daily-scores"))
-    list(backfill_scores(tables.impressions, tables.master, tables.saved_models, scores))
+    backfill_scores(tables.impressions, tables.master, tables.saved_models, scores)
     store = ScoreStore(spark, scratch_path(spark, "latest-scores"))
     if days := store.catch_up(scores):
         store.upsert_day(scores.read(), days[0])

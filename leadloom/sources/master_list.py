@@ -12,28 +12,36 @@ from pyspark.sql import functions as F
 from leadloom.functions.fields import padded_number
 from leadloom.sources.scratch import materialize
 from leadloom.sources.tables import SnapshotTable
-from leadloom.sources.text_files import Paths, read_lines, write_named_files
+from leadloom.sources.text_files import (
+    Paths,
+    first_line,
+    number_lines,
+    open_text,
+    with_place,
+    write_named_files,
+)
 
 ENTRY = ("column_no", "segment_id", "segment_name")
 _HEADER = "ColumnNo,SegmentId,SegmentName"
 
 
-def master_entries(lines: DataFrame) -> DataFrame:
-    """The distinct entries among numbered lines."""
-    return _classify(lines).where(F.col("status") == "valid").select(*ENTRY).distinct()
+def master_entries(lines: DataFrame, header: str | None = None) -> DataFrame:
+    """The distinct entries among numbered lines, whose `header` is by default the first."""
+    return _classify(lines, header).where(F.col("status") == "valid").select(*ENTRY).distinct()
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
+def rejected_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
     """The lines that give no entry, headers aside, with a ``reason``: retired or malformed."""
-    rejected = _classify(lines).where(F.col("status").isin("retired", "malformed"))
+    rejected = _classify(lines, header).where(F.col("status").isin("retired", "malformed"))
     return rejected.select(*lines.columns, F.col("status").alias("reason"))
 
 
 def load_master_list(spark: SparkSession, paths: Paths, rejects: str) -> DataFrame:
     """The sorted entries of the list's file. Its other lines are stored in the folder `rejects`."""
-    lines = read_lines(spark, paths)
-    SnapshotTable(spark, f"{rejects}/rejected_master_lines").replace(rejected_lines(lines))
-    return materialize(master_entries(lines)).orderBy(*ENTRY)
+    text = open_text(spark, paths)
+    lines, header = number_lines(with_place(text)), first_line(text)
+    SnapshotTable(spark, f"{rejects}/rejected_master_lines").replace(rejected_lines(lines, header))
+    return materialize(master_entries(lines, header)).orderBy(*ENTRY)
 
 
 def write_master_list(master: DataFrame, path: str) -> None:
@@ -62,9 +70,9 @@ def _width(master: DataFrame) -> DataFrame:
     return master.agg(F.coalesce(F.max("column_no"), F.lit(0)))
 
 
-def _classify(lines: DataFrame) -> DataFrame:
-    order = F.struct(*lines.drop("raw_line").columns)
-    header = lines.agg(F.min_by("raw_line", order)).scalar()
+def _classify(lines: DataFrame, header: Column | str | None) -> DataFrame:
+    if header is None:
+        header = lines.agg(F.min_by("raw_line", "line_no")).scalar()
     number, segment_id, name = (F.get(F.split("raw_line", ","), index) for index in range(3))
     complete = (F.col("column_no") > 0) & F.col("segment_id").isNotNull() & name.isNotNull()
     status = (

@@ -71,11 +71,6 @@ def number_lines(placed: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Every line of the named files as ``file_name, line_no, raw_line``."""
-    return number_lines(with_place(open_text(spark, paths)))
-
-
 def base_name(file_path: Column | str) -> Column:
     """The file's own name in the percent-encoded path that Spark reports."""
     encoded = F.substring_index(file_path, "/", -1)

@@ -52,7 +52,7 @@ def test_faults_end_in_a_message_and_a_status(spark, logs, tmp_path, caplog):
         run(f"train {logs} --master-list list.csv --prefix {tmp_path}/v1 --train-share 7")
 
 
-def test_features_and_imported_models(spark, logs, master, tmp_path):
+def test_features_and_imported_models(spark, odd, logs, master, tmp_path):
     assert run(f"features {logs} --master-list {master} --output {tmp_path} --drop-untagged") == 0
     tags = {row.user_tag for row in SnapshotTable(spark, f"{tmp_path}/points").read().collect()}
     assert "proxy" in tags and "" not in tags
@@ -60,6 +60,9 @@ def test_features_and_imported_models(spark, logs, master, tmp_path):
     files = write_files(tmp_path / "json", {"0.json": ['[0, {"102": 0.5, "999": 1}]']})
     assert run(f"import-json {files} --master-list {master} --prefix {tmp_path}/v1") == 0
     assert Release(spark, f"{tmp_path}/v1").models().collect() == [("0", [0, 0.5] + [0] * 11)]
+    assert run(f"backfill --tables {odd} --models {tmp_path}/v1 --output {tmp_path}/daily") == 0
+    scores = {round(row.score, 4) for row in Table(spark, f"{tmp_path}/daily").read().collect()}
+    assert scores == {0.5, 0.6225}
 
 
 def test_queries_and_backfill_read_a_folder_of_tables(spark, odd, tmp_path, capsys):

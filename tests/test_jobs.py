@@ -222,15 +222,15 @@ def test_a_restart_fits_only_what_was_not_completely_saved(spark, odd, tmp_path)
     release, master = Release(spark, str(tmp_path)), Warehouse(spark, odd).master
     arguments = (labeled_points(spark, odd), master, model_ids, release, FEW_STEPS, 3)
 
-    stopped = train_in_stages(*arguments)
-    assert [next(stopped), next(stopped)] == [["0"], ["501"]]
+    assert train_in_stages(*arguments, should_stop=lambda: True) == ["0"]
+    assert train_in_stages(*arguments, should_stop=lambda: True) == ["501"]
     (tmp_path / "models/version=2/_COMPLETE").unlink()
     assert not release.is_published()
 
-    assert list(train_in_stages(*arguments)) == [["501"], ["502"]]
+    assert train_in_stages(*arguments) == ["501", "502"]
     assert sorted(row.model_id for row in release.models().collect()) == ["0", "501", "502"]
     finished = file_contents(tmp_path)
-    assert list(train_in_stages(*arguments)) == []
+    assert train_in_stages(*arguments) == []
     assert file_contents(tmp_path) == finished
 
 
@@ -278,12 +278,12 @@ def test_backfill_does_only_missing_days_and_replaces_only_those_asked_for(spark
     inputs = (tables.impressions, tables.master, tables.saved_models)
     days = sorted({row["log_day"] for row in brute_force.table(odd, "impressions")})
 
-    assert next(backfill_scores(*inputs, scores, days_per_write=2)) == days[:2]
-    assert list(backfill_scores(*inputs, scores)) == [days[2:]]
-    assert list(backfill_scores(*inputs, scores)) == []
+    assert backfill_scores(*inputs, scores, days_per_write=2, should_stop=lambda: True) == days[:2]
+    assert backfill_scores(*inputs, scores) == days[2:]
+    assert backfill_scores(*inputs, scores) == []
     assert_matches_sql(scores.read(), odd, PREDICT_BACKFILL_SQL)
 
     before, no_models = scores.read().collect(), tables.saved_models.limit(0)
-    list(backfill_scores(*inputs[:2], no_models, scores, days[1], days[1], redo=True))
+    backfill_scores(*inputs[:2], no_models, scores, days[1], days[1], redo=True)
     redone = [(*row[:3], "0", row.n_features, 0.5) if row[0] == days[1] else row for row in before]
     assert_rows(scores.read(), redone)
