@@ -66,6 +66,23 @@ def test_profiles_grow_across_restarts(spark, tmp_path, deliver):
     assert_rows(table.read(), [grown, bare])
 
 
+def test_a_running_stream_picks_up_what_lands_later(spark, tmp_path):
+    landing, table = tmp_path / "landing", LiveTable(spark, str(tmp_path), PROFILE)
+    landing.mkdir()
+    query = table.start(views.live_profiles(impression_stream(spark, str(landing))), "1 second")
+    try:
+        for segment in ("1", "2"):
+            rows = spark.createDataFrame([view(1, None, "a", segment)], SCHEMAS["impressions"])
+            rows.write.parquet(f"{tmp_path}/{segment}")
+            (tmp_path / segment).rename(landing / segment)
+            # A look at the folder that began before the move may end the first wait.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(table.read(), [("a", "501", ["1", "2"], 0, None, None)])
+
+
 def test_scores_reflect_all_rows_so_far(spark, odd, tmp_path, deliver):
     tables, table = Warehouse(spark, odd), LiveTable(spark, str(tmp_path), PROFILE)
 
