@@ -26,6 +26,11 @@ class StoragePath:
         """The last part of the path."""
         return self.uri.rstrip("/").rpartition("/")[2]
 
+    @property
+    def qualified(self) -> str:
+        """The path as a full URI, which means the same to every process."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether a file or folder lies here."""
         return self._file_system.exists(self._path)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.sources.paths import StoragePath
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], StoragePath] = {}
 _stored: WeakSet[DataFrame] = WeakSet()
 _scope: ContextVar[StoragePath | None] = ContextVar("scratch_scope", default=None)
@@ -31,7 +33,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     if frame in _stored:
         return frame
     path = scratch_path(frame.sparkSession, "table")
-    frame.write.parquet(path)
+    with _shuffle_files_freed(frame.sparkSession):
+        frame.write.parquet(path)
     copy = frame.sparkSession.read.schema(frame.schema).parquet(path)
     _stored.add(copy)
     return copy
@@ -48,6 +51,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+@contextmanager
+def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files at its end, not when they happen to be collected."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _application_folder(spark: SparkSession) -> StoragePath:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
