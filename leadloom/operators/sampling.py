@@ -16,6 +16,7 @@ from leadloom.operators.profiles import PROFILE
 from leadloom.sources.scratch import materialize
 
 _COPIES_PER_CHUNK = 10_000
+_SIDES = ("train", "test")
 
 
 @dataclass(frozen=True)
@@ -76,26 +77,21 @@ def count_copies(
     points: DataFrame, rates: CopyRates, sampling: Sampling = Sampling(), *by: str
 ) -> DataFrame:
     """Draw each point's ``train_copies`` and ``test_copies``, anew for each value of `by`."""
-    drawn = points.withColumns(
-        {
-            f"{side}_draw": uniform(f"{side} copies", sampling.seed, *by, *PROFILE)
-            for side in ("train", "test")
-        }
-    )
-    if rates.n_leads:
-        train = _draw_copies(rates, sampling.train_share, F.col("train_draw"))
-        test = _draw_copies(rates, 1 - sampling.train_share, F.col("test_draw"))
-    else:
-        train = (F.col("train_draw") < sampling.train_share).cast("int")
-        test = 1 - train
+    drawn = points.withColumns({f"{side}_draw": _draw(side, sampling, *by) for side in _SIDES})
+    train, test = _copies(rates, sampling, F.col("train_draw"), F.col("test_draw"))
     counted = drawn.withColumns({"train_copies": train, "test_copies": test})
-    if sampling.split_by_visitor:
-        copies = F.col("train_copies") + F.col("test_copies")
-        train = F.when(_visitor_trains(sampling), copies).otherwise(0)
-        counted = counted.withColumns({"train_copies": train, "test_copies": copies - train})
     return counted.drop("train_draw", "test_draw")
 
 
+def train_copies_by_run(rates: CopyRates, sampling: Sampling, n_runs: int) -> Column:
+    """A point's training copies in each of `n_runs` independent samples, as a list."""
+
+    def copies(run: Column) -> Column:
+        return _copies(rates, sampling, *(_draw(side, sampling, run) for side in _SIDES))[0]
+
+    return F.transform(F.lit([str(run) for run in range(n_runs)]), copies)
+
+
 def draw_sample(points: DataFrame, sampling: Sampling = Sampling()) -> DataFrame:
     """The sample that training uses, one row per copy: ``copy_no, side, on_both_sides`` added."""
     points = materialize(points)
@@ -135,6 +131,25 @@ def with_folds(profiles: DataFrame, n_folds: int, seed: int) -> DataFrame:
     return profiles.withColumn("fold", fold.cast("int"))
 
 
+def _draw(side: str, sampling: Sampling, *by: Column | str) -> Column:
+    return uniform(f"{side} copies", sampling.seed, *by, *PROFILE)
+
+
+def _copies(
+    rates: CopyRates, sampling: Sampling, train_draw: Column, test_draw: Column
+) -> tuple[Column, Column]:
+    if rates.n_leads:
+        train = _draw_copies(rates, sampling.train_share, train_draw)
+        test = _draw_copies(rates, 1 - sampling.train_share, test_draw)
+    else:
+        train = (train_draw < sampling.train_share).cast("int")
+        test = 1 - train
+    if not sampling.split_by_visitor:
+        return train, test
+    trains = _visitor_trains(sampling)
+    return F.when(trains, train + test).otherwise(0), F.when(trains, 0).otherwise(train + test)
+
+
 def _draw_copies(rates: CopyRates, share: float, draw: Column) -> Column:
     of_lead, of_other = poisson(rates.lead * share, draw), poisson(rates.other * share, draw)
     return F.when(F.col("label") == 1, of_lead).otherwise(of_other)

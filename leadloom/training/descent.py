@@ -1,14 +1,17 @@
 """The arithmetic of one training step; `trainer` decides where on the cluster it runs.
 
-Weights are arrays of the shape (penalty, model, column), so that one pass over the examples
-serves all models under all penalties.
+An example may have several weights, one for each *sample* that it is part of. A *variant* is one
+sample under one penalty. Models' weights are arrays of the shape (variant, model, column), so that
+one pass over a single copy of the examples serves all variants of all models.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from leadloom.config import NEGLIGIBLE, Descent
 
@@ -22,64 +25,73 @@ class Block(NamedTuple):
     model: np.ndarray
     label: np.ndarray
     weight: np.ndarray
+    """One row per sample."""
     n_features: np.ndarray
     cell: np.ndarray
     """For every feature of every example in turn, its place among all models' weights."""
 
 
 def pack(examples: pa.Table | pa.RecordBatch, model: np.ndarray, width: int) -> Block:
-    """Flatten ``label, weight, features`` rows, given the number of each row's model."""
-    features = examples["features"]
-    if isinstance(features, pa.ChunkedArray):
-        features = features.combine_chunks()
-    n_features = features.value_lengths().to_numpy()
-    held = features.flatten().to_numpy()
+    """Flatten rows of ``label`` and the lists ``weight, features``, given their models' numbers."""
+    n_features = pc.list_value_length(examples["features"]).to_numpy()
+    held = pc.list_flatten(examples["features"]).to_numpy()
+    weight = pc.list_flatten(examples["weight"]).to_numpy().reshape(len(examples), -1).T.copy()
     if len(held) and not 0 <= held.min() <= held.max() < width:
         raise ValueError(f"features must lie from 0 to {width - 1}")
     return Block(
         _narrowed(model),
         _narrowed(examples["label"].to_numpy()),
-        examples["weight"].to_numpy(),
+        weight if (weight % 1).any() else _narrowed(weight.astype(np.int64)),
         _narrowed(n_features),
         _narrowed(np.repeat(model.astype(np.int64) * width, n_features) + held),
     )
 
 
-def block_sums(block: Block, weights: np.ndarray) -> np.ndarray:
-    """A block's share of each model's gradient, loss and example weight. Shares simply add up."""
-    n_penalties, n_models, width = weights.shape
+def block_sums(block: Block, weights: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """A block's share of the gradient, loss and example weight of the `wanted` fits.
+
+    Shares simply add up. Fits that are not wanted cost nothing and get zeros.
+    """
+    n_variants, n_models, width = weights.shape
+    sums = np.zeros((n_variants, n_models, width + 2))
+    if not wanted.any(axis=0).all():
+        block = _only(block, wanted.any(axis=0)[block.model])
     n_examples = len(block.label)
     example = np.repeat(np.arange(n_examples), block.n_features)
     cell = block.cell.astype(np.intp)
-    sums = np.empty((n_penalties, n_models, width + 2))
-    for own_sums, own_weights in zip(sums, weights):
-        margin = np.bincount(example, own_weights.ravel()[cell], n_examples)
+    for variant in np.flatnonzero(wanted.any(axis=1)):
+        weight, own_sums = block.weight[variant % len(block.weight)], sums[variant]
+        margin = np.bincount(example, weights[variant].ravel()[cell], n_examples)
         softplus = np.maximum(margin, 0) + np.log1p(np.exp(-np.abs(margin)))
-        residual = block.weight * (np.exp(margin - softplus) - block.label)
+        residual = weight * (np.exp(margin - softplus) - block.label)
         gradient = np.bincount(cell, residual[example], n_models * width)
         own_sums[:, :_LOSS] = gradient.reshape(n_models, width)
-        loss = block.weight * (softplus - block.label * margin)
+        loss = weight * (softplus - block.label * margin)
         own_sums[:, _LOSS] = np.bincount(block.model, loss, n_models)
-    sums[..., _MASS] = np.bincount(block.model, block.weight, n_models)
+        own_sums[:, _MASS] = np.bincount(block.model, weight, n_models)
     return sums
 
 
 def descend(
-    measure: Callable[[np.ndarray], np.ndarray],
+    measure: Callable[[np.ndarray, np.ndarray], np.ndarray],
     starts: dict[str, np.ndarray],
     penalties: Sequence[float],
+    n_samples: int,
     descent: Descent,
 ) -> list[dict]:
-    """Fit the models from their start weights; each stops on its own.
+    """Fit the models from their start weights; each fit stops on its own.
 
     `measure` gives the `block_sums` over all examples. The result has one record per model and
-    penalty, in the form of `trainer.FIT_SCHEMA`.
+    variant with any example weight, in the form of `trainer.FIT_SCHEMA`.
     """
-    weights = np.stack([np.stack(list(starts.values()))] * len(penalties))
-    penalty = np.reshape(penalties, (-1, 1, 1))
-    running = np.ones(weights.shape[:2], bool)
+    variants = list(product(penalties, range(n_samples)))
+    weights = np.stack([np.stack(list(starts.values()))] * len(variants))
+    penalty = np.repeat(penalties, n_samples).reshape(-1, 1, 1)
+    sums = measure(weights, np.ones(weights.shape[:2], bool))
+    has_examples = sums[..., _MASS] > 0
+    sums[~has_examples, _MASS] = 1
+    running = has_examples.copy()
     n_steps = np.zeros(running.shape, int)
-    sums = measure(weights)
     history = [_describe(weights, sums, np.zeros(running.shape))]
 
     for step in range(1, descent.max_steps + 1):
@@ -89,7 +101,7 @@ def descend(
         change = np.linalg.norm(shrunk - weights, axis=2)
         weights = np.where(running[..., None], shrunk, weights)
         n_steps += running
-        sums = measure(weights)
+        sums = np.where(running[..., None], measure(weights, running), sums)
         history.append(_describe(weights, sums, change))
         if step > 1:
             running &= change >= descent.tolerance * np.maximum(np.linalg.norm(weights, axis=2), 1)
@@ -101,15 +113,22 @@ def descend(
         {
             "model_id": model_id,
             "penalty": float(value),
-            "n_steps": int(n_steps[p, m]),
-            "weights": weights[p, m],
-            "curve": list(map(tuple, curves[p, m, : n_steps[p, m] + 1].tolist())),
+            "n_steps": int(n_steps[v, m]),
+            "weights": weights[v, m],
+            "curve": list(map(tuple, curves[v, m, : n_steps[v, m] + 1].tolist())),
+            "sample_no": sample_no,
         }
-        for p, value in enumerate(penalties)
+        for v, (value, sample_no) in enumerate(variants)
         for m, model_id in enumerate(starts)
+        if has_examples[v, m]
     ]
 
 
+def _only(block: Block, kept: np.ndarray) -> Block:
+    per_example = (values[..., kept] for values in block[:-1])
+    return Block(*per_example, block.cell[np.repeat(kept, block.n_features)])
+
+
 def _narrowed(values: np.ndarray) -> np.ndarray:
     """Whole numbers in the smallest type that holds them, since every step reads them anew."""
     return values.astype(np.min_scalar_type(values.max(initial=0)))

@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 from leadloom.config import NATIONAL, Descent
 from leadloom.functions.vectors import sparse_vector
 from leadloom.operators.scoring import with_weight_sum
-from leadloom.training.diagnostics import mean_loss
-from leadloom.training.trainer import fit_table
+from leadloom.training.diagnostics import first_step, mean_loss
+from leadloom.training.trainer import as_national, fit_table
 
 _MAX_ITERATIONS = 1000
 _TOLERANCE = 1e-7
+_MAX_SLOPE = 2e-4
 
 
 def fit_optimum(weighted_points: DataFrame, width: int, descent: Descent = Descent()) -> DataFrame:
     """The national ``weights`` that minimise the objective which `descent` only approaches.
 
     Returns one row of ``model_id, weights, objective``, or none without points or columns.
+
+    Raises:
+        ArithmeticError: if the solver stops at weights from which the objective still falls.
     """
     spark = weighted_points.sparkSession
     mass = weighted_points.agg(F.sum("weight")).first()[0]
@@ -42,6 +46,19 @@ def fit_optimum(weighted_points: DataFrame, width: int, descent: Descent = Desce
     weights = fitted.coefficients.toArray() + 0.0
 
     model = fit_table(spark, [{"model_id": NATIONAL, "weights": weights}])
+    _require_minimum(weighted_points, model, width, descent)
     totals = with_weight_sum(weighted_points, model, "total", F.lit(NATIONAL))
     objective = totals.agg(mean_loss("total")).first()[0] + descent.penalty * abs(weights).sum()
     return model.select("model_id", "weights", F.lit(float(objective)).alias("objective"))
+
+
+def _require_minimum(points: DataFrame, model: DataFrame, width: int, descent: Descent) -> None:
+    """At a minimum the penalty cancels the gradient of a used weight, and outweighs that of a 0."""
+    weight, gradient = F.col("old_weight"), F.col("gradient")
+    slope = F.when(weight == 0, F.abs(gradient) - descent.penalty).otherwise(
+        F.abs(gradient + descent.penalty * F.signum(weight))
+    )
+    steps = first_step(as_national(points), model.select("model_id", "weights"), width, descent)
+    steepest = steps.agg(F.max(slope)).first()[0] or 0.0
+    if not steepest <= _MAX_SLOPE:
+        raise ArithmeticError(f"the fit did not converge: a slope of {steepest:.2g} remains")

@@ -13,7 +13,13 @@ from leadloom.functions.logistic import as_margin
 from leadloom.operators.evaluation import auc
 from leadloom.operators.explanations import weight_rows, with_sparsity
 from leadloom.operators.periods import WEEK, log_days, trailing_points
-from leadloom.operators.sampling import copy_rates, count_copies, with_class_weights, with_folds
+from leadloom.operators.sampling import (
+    copy_rates,
+    count_copies,
+    train_copies_by_run,
+    with_class_weights,
+    with_folds,
+)
 from leadloom.operators.scoring import with_weight_sum
 from leadloom.sources.scratch import materialize
 from leadloom.training.diagnostics import held_out_accuracy, mean_loss
@@ -48,10 +54,10 @@ def cross_validate(
     points = with_class_weights(points, settings.sampling)
     points = with_folds(points, n_folds, settings.sampling.seed)
 
-    held_out_by = F.explode(F.array_remove(folds, F.col("fold")).cast("array<string>"))
-    examples = points.withColumn("model_id", held_out_by)
-    fits = fit_models(examples, width, settings.descent, penalties=penalties)
-    fits = fits.withColumn("model_id", F.concat_ws("/", "model_id", "penalty"))
+    outside = F.transform(folds, lambda fold: (fold != F.col("fold")).cast("int") * F.col("weight"))
+    examples = as_national(points.withColumn("weight", outside))
+    fits = fit_models(examples, width, settings.descent, penalties=penalties, n_samples=n_folds)
+    fits = fits.withColumn("model_id", F.concat_ws("/", F.col("sample_no") + 1, "penalty"))
 
     trials = points.withColumn("penalty", each_penalty)
     has_training = F.col("fold").cast("string").isin(fits.select(F.split("model_id", "/")[0]))
@@ -81,10 +87,9 @@ def stability(
 ) -> DataFrame:
     """How each feature's weight varies over `n_runs` independent samples."""
     points = materialize(points)
-    runs = points.withColumn("model_id", F.explode(F.lit([str(run) for run in range(n_runs)])))
-    drawn = count_copies(runs, copy_rates(points, settings.sampling), settings.sampling, "model_id")
-    examples = drawn.select("model_id", "label", F.col("train_copies").alias("weight"), "features")
-    fits = fit_models(materialize(examples.where(F.col("weight") > 0)), width, settings.descent)
+    copies = train_copies_by_run(copy_rates(points, settings.sampling), settings.sampling, n_runs)
+    examples = as_national(points.withColumn("weight", copies))
+    fits = fit_models(examples, width, settings.descent, n_samples=n_runs)
 
     # Zero weights, and runs that drew nothing to train on, have no rows and enter by their number.
     weight, n_used = F.col("weight"), F.count("*")

@@ -11,6 +11,7 @@ import math
 import operator
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,7 @@ FIT_SCHEMA = pa.schema(
         "n_steps": pa.int32(),
         "weights": pa.list_(pa.float64()),
         "curve": pa.list_(_CURVE_POINT),
+        "sample_no": pa.int32(),
     }
 )
 
@@ -54,6 +56,7 @@ class _Batch(NamedTuple):
     size: int
     width: int
     penalties: list[float]
+    n_samples: int
     descent: Descent
 
 
@@ -64,17 +67,20 @@ def fit_models(
     starts: DataFrame | None = None,
     penalties: Sequence[float] | None = None,
     task_size: int = TASK_SIZE,
+    n_samples: int | None = None,
 ) -> DataFrame:
     """Fit one model per ``model_id`` that has examples of positive weight.
 
     Args:
-        examples: ``model_id, label, weight, features``. They are read up to three times, so they
-            should come from a stored table.
+        examples: ``model_id, label, weight, features``. They are read once, and equal ones become
+            a single example with their summed weight.
         width: the number of weights in a model.
         descent: the fitting rule.
         starts: ``model_id, weights`` to start from, cut or filled to the width; zeros otherwise.
         penalties: fit every model under each of these, instead of under the rule's own.
         task_size: see `TASK_SIZE`.
+        n_samples: if given, ``weight`` is a list of so many, and every model is fitted under each
+            of them, as its ``sample_no`` from 0. The features are still kept only once.
 
     Returns:
         A stored table in the form of `FIT_SCHEMA`. ``curve`` describes the start and every step.
@@ -83,9 +89,7 @@ def fit_models(
     penalties = list(penalties or [descent.penalty])
     fits = fit_table(spark, [])
     starts = (fits if starts is None else starts).select("model_id", "weights")
-    examples = examples.where(F.col("weight") > 0).select(
-        "model_id", "label", F.col("weight").cast("double").alias("weight"), "features"
-    )
+    examples = materialize(_merge_equal(examples, n_samples))
     sizes = dict(examples.groupBy("model_id").agg(F.sum(F.size("features") + 1)).collect())
     limit = min(task_size, _MAX_TASK_SHARE * sum(sizes.values()))
     small = sorted(model_id for model_id, size in sizes.items() if size <= limit)
@@ -94,7 +98,7 @@ def fit_models(
     for fit, model_ids in ((_fit_within_tasks, small), (_fit_spread, large)):
         if model_ids:
             size = sum(sizes[model_id] for model_id in model_ids)
-            batch = _Batch(model_ids, size, width, penalties, descent)
+            batch = _Batch(model_ids, size, width, penalties, n_samples or 1, descent)
             chosen = F.col("model_id").isin(model_ids)
             fits = fits.unionByName(fit(examples.where(chosen), starts.where(chosen), batch))
     return materialize(fits)
@@ -110,11 +114,24 @@ def fit_table(spark: SparkSession, records: list[dict]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, FIT_SCHEMA))
 
 
+def _merge_equal(examples: DataFrame, n_samples: int | None) -> DataFrame:
+    """The distinct examples of any weight, with ``weight`` as a list."""
+    weights = (F.col("weight") if n_samples else F.array("weight")).cast("array<double>")
+    sums = (F.sum(F.col("weight")[sample_no]) for sample_no in range(n_samples or 1))
+    return (
+        examples.withColumn("weight", weights)
+        .groupBy("model_id", "label", "features")
+        .agg(F.array(*sums).alias("weight"))
+        .where(F.array_max("weight") > 0)
+    )
+
+
 def _fit_within_tasks(examples: DataFrame, starts: DataFrame, batch: _Batch) -> DataFrame:
     def fit(key: tuple[pa.Scalar], own_examples: pa.Table, own_start: pa.Table) -> pa.Table:
         block = pack(own_examples, np.zeros(own_examples.num_rows, np.int32), batch.width)
         start = _start_weights([key[0].as_py()], own_start, batch.width)
-        records = descend(lambda w: block_sums(block, w), start, batch.penalties, batch.descent)
+        measure = partial(block_sums, block)
+        records = descend(measure, start, batch.penalties, batch.n_samples, batch.descent)
         return pa.Table.from_pylist(records, FIT_SCHEMA)
 
     spark = examples.sparkSession
@@ -143,13 +160,13 @@ def _fit_spread(examples: DataFrame, starts: DataFrame, batch: _Batch) -> DataFr
     )
     depth = max(math.ceil(math.log(n_tasks, _TREE_FAN_IN)), 1)
 
-    def measure(weights: np.ndarray) -> np.ndarray:
-        shares = blocks.map(lambda arrays: block_sums(Block(*arrays), weights))
+    def measure(weights: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        shares = blocks.map(lambda arrays: block_sums(Block(*arrays), weights, wanted))
         return shares.treeReduce(operator.add, depth)
 
     start = _start_weights(batch.model_ids, starts.toArrow(), batch.width)
     try:
-        records = descend(measure, start, batch.penalties, batch.descent)
+        records = descend(measure, start, batch.penalties, batch.n_samples, batch.descent)
     finally:
         blocks.unpersist()
     return fit_table(examples.sparkSession, records)
@@ -157,7 +174,8 @@ def _fit_spread(examples: DataFrame, starts: DataFrame, batch: _Batch) -> DataFr
 
 def _spread_tasks(batch: _Batch, n_cores: int) -> int:
     """One task per core, unless that makes them too small or too large."""
-    worth_starting = max(math.ceil(batch.size * len(batch.penalties) / _SPREAD_TASK_MIN), 2)
+    work = batch.size * len(batch.penalties) * batch.n_samples
+    worth_starting = max(math.ceil(work / _SPREAD_TASK_MIN), 2)
     return max(min(n_cores, worth_starting), math.ceil(batch.size / _SPREAD_TASK_MAX))
 
 

@@ -1,11 +1,14 @@
 """The trainer against dense matrices and against Spark MLlib's gradient descent."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.mllib.classification import LogisticRegressionWithSGD
 from pyspark.mllib.regression import LabeledPoint
 
 from leadloom.config import Descent
+from leadloom.training import optimum
+from leadloom.training.descent import block_sums, descend, pack
 from leadloom.training.optimum import fit_optimum
 from leadloom.training.recalibration import fit_scale
 from leadloom.training.trainer import TASK_SIZE, fit_models
@@ -85,6 +88,29 @@ def test_more_models_take_no_more_jobs(spark):
     assert 0 < jobs_for(60) == jobs_for(6) < 10
 
 
+def test_samples_share_their_examples_and_stopped_fits_are_not_measured_again():
+    points = made_up_points("0", 60, seed=1)
+    rows = [{**point._asdict(), "weight": [point.weight, 0, 0.5]} for point in points]
+    block, asked = pack(pa.Table.from_pylist(rows), np.zeros(60, int), WIDTH), []
+    assert len(block.cell) == sum(len(point.features) for point in points)
+
+    def measure(weights, wanted):
+        asked.append(wanted.sum())
+        return block_sums(block, weights, wanted)
+
+    fits = descend(measure, {"0": np.zeros(WIDTH)}, [0.005, 0.9], 3, Descent())
+    assert [fit["sample_no"] for fit in fits] == [0, 2, 0, 2]
+    assert sum(asked[1:]) == sum(fit["n_steps"] for fit in fits) and fits[-1]["n_steps"] == 2
+    even = Problem([point._replace(weight=1) for point in points], WIDTH)
+    assert fits[1]["weights"] == pytest.approx(even.fit()[0])
+
+
+def test_a_fit_that_stops_short_of_the_optimum_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(optimum, "_MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_optimum(spark.createDataFrame(made_up_points("0", 60, seed=1), EXAMPLES), WIDTH)
+
+
 def test_a_feature_beyond_the_width_is_refused(spark):
     examples = spark.createDataFrame([Point("v", "0", 1, [WIDTH], 1.0)], EXAMPLES)
     with pytest.raises(Exception, match="features must lie from 0 to 7"):
