@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -16,15 +17,31 @@ from leadloom import queries
 from leadloom.config import Descent, LogOptions, Sampling, SegmentRules, Settings
 from leadloom.operators.metros import listed_metros
 from leadloom.operators.profiles import PROFILE, build_points
+from leadloom.operators.quality import extend_master_list
 from leadloom.operators.scoring import with_national_id
-from leadloom.plans.predict import backfill_scores, predict_from_logs
-from leadloom.plans.prepare import ingest_logs, release_from_json, store_features
-from leadloom.plans.retrain import promote_better_models, refit_from_saved
+from leadloom.operators.segments import carry_weights
+from leadloom.plans.archive import Archive
+from leadloom.plans.predict import (
+    backfill_scores,
+    deliver_score_list,
+    predict_from_json,
+    predict_from_logs,
+    rescore_profiles,
+)
+from leadloom.plans.prepare import ingest_logs, store_features
+from leadloom.plans.publish import publish_models, release_from_json
+from leadloom.plans.retrain import (
+    promote_better_models,
+    refit_from_saved,
+    retrain_with_new_segments,
+)
 from leadloom.plans.stores import ProfileStore, ReachStore, ScoreStore
 from leadloom.plans.train import train_from_logs, train_in_stages
 from leadloom.session import build_session
+from leadloom.sources.coefficients import write_coefficient_files
 from leadloom.sources.logs import LogError
-from leadloom.sources.releases import Release
+from leadloom.sources.master_list import write_master_list
+from leadloom.sources.releases import ModelSet, Release
 from leadloom.sources.scratch import materialize
 from leadloom.sources.tables import DailyTable, SnapshotTable
 from leadloom.sources.warehouse import Warehouse
@@ -40,6 +57,7 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # Streams keep every profile ever seen, which soon outgrows the executors' heaps.
 _OFF_HEAP_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SHOWN_MODELS = 1000
+_RELEASE_HELP = "a release, or a folder of them, for the weights, master list and segment rules"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -83,13 +101,32 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the visitors in raw logs."""
-    names = _metro_names(spark, args.metros) if args.metros or args.national_only else None
-    scores = predict_from_logs(
-        spark, args.logs, args.prefix, args.output, args.master_list, names, args.settings
-    )
+    served = _served_metros(spark, args), args.settings
+    if args.json:
+        scores = predict_from_json(spark, args.json, args.prefix, args.logs, args.output, *served)
+    else:
+        paths = args.logs, args.prefix, args.output, args.master_list
+        scores = predict_from_logs(spark, *paths, *served)
     scores.show(truncate=False)
 
 
+def _score_list(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Deliver the tags and scores of raw logs as text, with the models used."""
+    names = _served_metros(spark, args)
+    deliver_score_list(spark, args.logs, args.prefix, args.output, names, args.settings)
+
+
+def _rescore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score all stored profiles with the release in service."""
+    store = ProfileStore(spark, args.profiles)
+    rescore_profiles(store.table.read(), args.prefix, args.output)
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add new raw log files to the archive."""
+    logger.info("loaded %d new files", len(Archive(spark, args.archive).load(args.logs)))
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the rows of raw logs as a table."""
     ingest_logs(spark, args.logs, args.output, args.settings)
@@ -102,44 +139,77 @@ def _features(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import_json(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish JSON coefficient files as a release."""
-    release_from_json(spark, args.files, args.master_list, args.prefix)
+    release_from_json(spark, args.files, args.prefix, args.settings.segments)
+
+
+def _export_json(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the models as JSON coefficient files."""
+    master, models, _ = _model_set(spark, args)
+    write_coefficient_files(models, master, args.output)
+
+
+def _extend_list(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a master list that also has the ids newly seen in the archive."""
+    tables = Warehouse(spark, args.tables)
+    write_master_list(extend_master_list(tables.master, tables.impressions), args.output)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the saved models and their master list as a release."""
+    publish_models(Release(spark, args.prefix), _model_set(spark, args))
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a release out of service."""
+    Release(spark, args.prefix).withdraw()
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the archive day by day."""
-    tables, scores = Warehouse(spark, args.tables), DailyTable(spark, args.output)
-    inputs = (tables.impressions, tables.master, _models(tables, args))
-    backfill_scores(*inputs, scores, args.first_day, args.last_day, args.redo)
+    master, models, rules = _model_set(spark, args)
+    impressions, scores = Warehouse(spark, args.tables).impressions, DailyTable(spark, args.output)
+    days = args.first_day, args.last_day
+    backfill_scores(impressions, master, models, scores, *days, args.redo, rules=rules)
 
 
 def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish models trained on the archive."""
     tables, release = Warehouse(spark, args.tables), Release(spark, args.prefix)
-    impressions, master, settings = tables.impressions, materialize(tables.master), args.settings
-    points = build_points(impressions, master)
-    match args.method:
-        case "fresh":
-            model_ids = with_national_id(listed_metros(impressions, tables.major_metros))
-            train_in_stages(points, master, model_ids, release, settings)
-        case "warm":
-            refit_from_saved(points, master, _models(tables, args), release, settings)
-        case "promote":
-            models = _models(tables, args)
-            report = promote_better_models(impressions, master, models, release, settings)
-            report.orderBy(F.desc("n_test")).show(_SHOWN_MODELS)
+    impressions, settings = tables.impressions, replace(args.settings, segments=_rules(spark, args))
+    if args.method == "promote":
+        master, models, _ = _model_set(spark, args)
+        report = promote_better_models(impressions, master, models, release, settings)
+        report.orderBy(F.desc("n_test")).show(_SHOWN_MODELS)
+        return
+    master = materialize(tables.master)
+    points = build_points(impressions, master, settings.segments)
+    if args.method == "fresh":
+        model_ids = with_national_id(listed_metros(impressions, tables.major_metros))
+        train_in_stages(points, master, model_ids, release, settings)
+    else:
+        old = _model_set(spark, args)
+        starts = carry_weights(old.models, old.master, master) if args.models else old.models
+        refit_from_saved(points, master, starts, release, settings)
+
+
+def _extend(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Retrain a release with the segments newly seen in the archive."""
+    impressions = Warehouse(spark, args.tables).impressions
+    retrain_with_new_segments(impressions, args.models, args.prefix, args.settings)
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the archive's new days to a store."""
-    tables = Warehouse(spark, args.tables)
+    impressions = Warehouse(spark, args.tables).impressions
     match args.store:
         case "profiles":
-            ProfileStore(spark, args.output).catch_up(tables.impressions)
+            ProfileStore(spark, args.output).catch_up(impressions, _rules(spark, args))
         case "reach":
-            ReachStore(spark, args.output).catch_up(tables.impressions)
+            ReachStore(spark, args.output).catch_up(impressions, _rules(spark, args))
         case "scores":
+            master, models, rules = _model_set(spark, args)
             daily = DailyTable(spark, f"{args.output}/daily")
-            backfill_scores(tables.impressions, tables.master, _models(tables, args), daily)
+            backfill_scores(impressions, master, models, daily, rules=rules)
             ScoreStore(spark, f"{args.output}/latest").catch_up(daily)
 
 
@@ -162,27 +232,36 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     match args.job:
         case "model":
             master = materialize(Warehouse(spark, args.tables).master)
-            query = ModelRefresh(spark, args.output).start(impressions, master, args.every)
+            job = ModelRefresh(spark, args.output, args.settings)
+            query = job.start(impressions, master, args.every)
         case "scores":
-            tables = Warehouse(spark, args.tables)
-            master, models = materialize(tables.master), _models(tables, args)
-            scores = views.live_scores(impressions, master, models)
+            scores = views.live_scores(impressions, *_model_set(spark, args))
             query = LiveTable(spark, args.output, PROFILE).start(scores, args.every)
         case "profiles":
-            profiles = views.live_profiles(impressions)
+            profiles = views.live_profiles(impressions, _rules(spark, args))
             query = LiveTable(spark, args.output, PROFILE).start(profiles, args.every)
         case "first-leads":
-            leads = views.first_leads(impressions)
+            leads = views.first_leads(impressions, _rules(spark, args))
             query = LiveTable(spark, args.output, ["user_tag"]).start(leads, args.every)
         case "traffic":
             query = HourlyTraffic(spark, args.output).start(impressions, args.every)
     query.awaitTermination()
 
 
-def _models(tables: Warehouse, args: argparse.Namespace) -> DataFrame:
-    if args.models is None:
-        return tables.saved_models
-    return Release.in_service(tables.spark, args.models).models()
+def _model_set(spark: SparkSession, args: argparse.Namespace) -> ModelSet:
+    """Weights, master list and rules from one source: a release, or else the input tables."""
+    if args.models:
+        return Release.in_service(spark, args.models).load()
+    tables = Warehouse(spark, args.tables)
+    return ModelSet(materialize(tables.master), tables.saved_models, args.settings.segments)
+
+
+def _rules(spark: SparkSession, args: argparse.Namespace) -> SegmentRules:
+    return Release.in_service(spark, args.models).rules() if args.models else args.settings.segments
+
+
+def _served_metros(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    return _metro_names(spark, args.metros) if args.metros or args.national_only else None
 
 
 def _metro_names(spark: SparkSession, path: str | None) -> DataFrame:
@@ -199,6 +278,8 @@ def _settings(args: argparse.Namespace) -> Settings:
         given = {name: vars(args)[name] for name in list(fields)[len(parts) :] if name in args}
         return kind(*parts, **given)
 
+    if getattr(args, "models", None) and ("lead_ids" in args or "ignored_ids" in args):
+        raise ValueError("a release brings its own lead and ignored ids")
     return build(Settings, *map(build, (SegmentRules, Sampling, Descent, LogOptions)))
 
 
@@ -218,34 +299,49 @@ def _parser() -> argparse.ArgumentParser:
             add_options(sub)
         return sub
 
-    train = command("train", _train, _add_logs, _add_fitting, _add_sampling)
+    train = command("train", _train, _add_logs, _add_rules, _add_prefix, _add_fitting, _add_sampling)
     train.add_argument("--master-list", required=True, help="the segment master list file")
     train.add_argument("--metros", help="a file with one major metro's name per line")
 
-    predict = command("predict", _predict, _add_logs, _add_output)
-    predict.add_argument("--prefix", required=True, help="a release, or a folder of releases")
-    predict.add_argument("--master-list", help="use this list instead of the release's own")
-    served = predict.add_mutually_exclusive_group()
-    served.add_argument("--metros", help="use only the models of the metros named in this file")
-    served.add_argument("--national-only", action="store_true", help="use no metro's model")
+    predict = command("predict", _predict, _add_logs, _add_serving, _add_metro_choice)
+    source = predict.add_mutually_exclusive_group()
+    source.add_argument("--master-list", help="report the segments that this list has moved")
+    source.add_argument("--json", help="first publish these coefficient files under the prefix")
+
+    command("score-list", _score_list, _add_logs, _add_serving, _add_metro_choice)
+
+    rescore = command("rescore", _rescore, _add_serving)
+    rescore.add_argument("--profiles", required=True, help="the folder of a profile store")
+
+    load = command("load", _load)
+    load.add_argument("logs", nargs="+", help="log files or patterns")
+    load.add_argument("--archive", required=True, help="a Parquet folder divided by log_day")
 
     command("ingest", _ingest, _add_logs, _add_output)
 
-    features = command("features", _features, _add_logs, _add_output)
+    features = command("features", _features, _add_logs, _add_rules, _add_output)
     features.add_argument("--master-list", required=True, help="the segment master list file")
 
-    imported = command("import-json", _import_json)
+    imported = command("import-json", _import_json, _add_rules, _add_prefix)
     imported.add_argument("files", help="a folder or a pattern")
-    imported.add_argument("--master-list", required=True, help="the segment master list file")
-    imported.add_argument("--prefix", required=True, help="a new folder for the release")
+    command("export-json", _export_json, _add_model_source, _add_output)
+
+    extended = command("extend-list", _extend_list, _add_tables)
+    extended.add_argument("--output", required=True, help="the new file")
+
+    command("publish", _publish, _add_model_source, _add_prefix)
+    command("withdraw", _withdraw).add_argument("prefix", help="the release")
 
-    retrain = command("retrain", _retrain, _add_tables, _add_models, _add_fitting)
+    retrain = command("retrain", _retrain, _add_tables, _add_models, _add_prefix, _add_fitting)
     retrain.add_argument(
         "method",
         choices=["fresh", "warm", "promote"],
         help="from zero and resumable; from the saved weights; or kept only where they do better",
     )
 
+    extend = command("extend", _extend, _add_tables, _add_prefix, _add_fitting)
+    extend.add_argument("--models", required=True, help=_RELEASE_HELP)
+
     backfill = command("backfill", _backfill, _add_tables, _add_models, _add_output)
     backfill.add_argument("--first-day", type=date.fromisoformat)
     backfill.add_argument("--last-day", type=date.fromisoformat)
@@ -262,15 +358,20 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream)
     jobs = stream.add_subparsers(required=True, dest="job")
-    for name in ("logs", "profiles", "first-leads", "traffic", "scores", "model"):
+    for name, option_sets in {
+        "logs": [],
+        "profiles": [_add_models],
+        "first-leads": [_add_models],
+        "traffic": [],
+        "scores": [_add_model_source],
+        "model": [_add_tables, _add_rules, _add_fitting],
+    }.items():
         job = jobs.add_parser(name)
         job.add_argument("landing", help="the folder to watch")
         job.add_argument("--every", help="such as '5 minutes'; by default stop when caught up")
         _add_output(job)
-        if name in ("scores", "model"):
-            _add_tables(job)
-        if name == "scores":
-            _add_models(job)
+        for add_options in option_sets:
+            add_options(job)
     return parser
 
 
@@ -279,7 +380,36 @@ def _add_tables(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_models(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--models", help="a release, or a folder of them, instead of saved_models")
+    parser.add_argument("--models", help=_RELEASE_HELP)
+    _add_rules(parser)
+
+
+def _add_model_source(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="the folder with saved_models and master_lines")
+    source.add_argument("--models", help=_RELEASE_HELP)
+    _add_rules(parser)
+
+
+def _add_rules(parser: argparse.ArgumentParser) -> None:
+    options = parser.add_argument_group("segments", argument_default=argparse.SUPPRESS)
+    options.add_argument("--lead-ids", type=_ids, help="the segments that mark a lead: ID,ID")
+    options.add_argument("--ignored-ids", type=_ids, help="other segments that are no features")
+
+
+def _add_prefix(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--prefix", required=True, help="a new folder for the release")
+
+
+def _add_serving(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--prefix", required=True, help=_RELEASE_HELP)
+    _add_output(parser)
+
+
+def _add_metro_choice(parser: argparse.ArgumentParser) -> None:
+    served = parser.add_mutually_exclusive_group()
+    served.add_argument("--metros", help="use only the models of the metros named in this file")
+    served.add_argument("--national-only", action="store_true", help="use no metro's model")
 
 
 def _add_output(parser: argparse.ArgumentParser) -> None:
@@ -299,12 +429,9 @@ def _add_logs(parser: argparse.ArgumentParser) -> None:
     )
     options.add_argument("--drop-untagged", action="store_true", help="skip rows without a tag")
     options.add_argument("--prefer-exact-names", action="store_true", help="in finding metros")
-    options.add_argument("--lead-ids", type=_ids, help="the segments that mark a lead: ID,ID")
-    options.add_argument("--ignored-ids", type=_ids, help="other segments that are no features")
 
 
 def _add_fitting(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--prefix", required=True, help="a new folder for the release")
     options = parser.add_argument_group("fitting", argument_default=argparse.SUPPRESS)
     options.add_argument("--penalty", type=float, help=f"L1 penalty ({Descent.penalty})")
     options.add_argument("--max-steps", type=int, help=f"steps per fit ({Descent.max_steps})")

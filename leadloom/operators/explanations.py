@@ -42,9 +42,15 @@ def with_sparsity(models: DataFrame) -> DataFrame:
     )
 
 
-def rank_variables(models: DataFrame, master: DataFrame, limit: int | None = 15) -> DataFrame:
-    """Each model's entries with a weight other than 0, the highest signed weight first."""
-    highest_first = Window.partitionBy("model_id").orderBy(F.desc("weight"), *ENTRY)
+def rank_variables(
+    models: DataFrame, master: DataFrame, limit: int | None = 15, decimals: int | None = None
+) -> DataFrame:
+    """Each model's entries with a weight other than 0, the highest signed weight first.
+
+    With `decimals`, weights that agree to so many places tie, and their entries decide.
+    """
+    weight = F.col("weight") if decimals is None else F.round("weight", decimals)
+    highest_first = Window.partitionBy("model_id").orderBy(weight.desc(), *ENTRY)
     ranked = (
         weight_rows(models.select("model_id", "weights"))
         .where(F.col("weight") != 0)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from leadloom.config import SegmentRules
 from leadloom.functions.fields import or_empty, segment_tokens, shows_lead, user_tag
+from leadloom.operators.joins import look_up
 from leadloom.operators.segments import token_index
 
 PROFILE = ("user_tag", "metro_id")
@@ -84,6 +85,26 @@ def build_points(
     return points_from_tokens(profile_tokens(rows, by), master, rules, by)
 
 
+def points_with_evidence(
+    rows: DataFrame, master: DataFrame, rules: SegmentRules = SegmentRules()
+) -> DataFrame:
+    """`build_points` with the ``n_lines`` behind each point and the ``n_files`` they come from."""
+    lists = with_profile(rows).groupBy(*PROFILE, "file_name", "audience_segment_ids").count()
+    tokens = lists.select(
+        *PROFILE,
+        "file_name",
+        "count",
+        F.posexplode(segment_tokens("audience_segment_ids")).alias("place", "token"),
+    )
+    once_per_list = F.col("place") == 0
+    evidence = [
+        F.sum(F.when(once_per_list, F.col("count"))).alias("n_lines"),
+        F.size(F.collect_set(F.when(once_per_list, F.col("file_name")))).alias("n_files"),
+    ]
+    points = points_from_tokens(tokens, master, rules, extra=evidence)
+    return points.withColumn("n_files", F.col("n_files").cast("bigint"))
+
+
 def points_from_tokens(
     tokens: DataFrame,
     master: DataFrame,
@@ -93,7 +114,7 @@ def points_from_tokens(
 ) -> DataFrame:
     """The points of `profile_tokens`, with `extra` aggregates over them and `token_index`."""
     return (
-        tokens.join(token_index(master, rules), "token", "left")
+        look_up(tokens, token_index(master, rules), "token")
         .groupBy(*by, *PROFILE)
         .agg(label_of(rules), features_of(), *extra)
     )

@@ -8,7 +8,7 @@ from leadloom.operators.ordering import with_running_totals
 from leadloom.operators.profiles import PROFILE, explode_tokens, with_profile
 from leadloom.operators.segments import token_index
 from leadloom.sources.logs import NEEDED_FIELDS, file_layouts
-from leadloom.sources.master_list import ENTRY, width_column
+from leadloom.sources.master_list import width_column, with_tokens
 
 _MICROS_PER_HOUR = 3_600_000_000
 _WELL_FORMED_ID = r"^[1-9][0-9]{0,17}\z"
@@ -141,4 +141,5 @@ def extend_master_list(master: DataFrame, impressions: DataFrame) -> DataFrame:
         F.lit("").alias("segment_name"),
         F.lit(True).alias("is_new"),
     )
-    return master.select(*ENTRY, F.lit(False).alias("is_new")).unionByName(new)
+    old = master.withColumn("is_new", F.lit(False))
+    return old.unionByName(with_tokens(new).select(*old.columns))

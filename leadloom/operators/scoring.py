@@ -1,7 +1,7 @@
 """Applying models, rows of ``model_id, weights``, to points.
 
-No join here forces a broadcast. Spark broadcasts the models when their stored size allows it,
-so that scoring adds no shuffle, and otherwise falls back on a shuffled join.
+Models that are small enough are broadcast, so that scoring adds no shuffle. Larger ones are joined
+with a salt, because the national model alone serves a large share of the points.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from leadloom.config import NATIONAL
 from leadloom.functions.logistic import as_margin, sigmoid, weight_sum
+from leadloom.operators.joins import look_up
 
 
 def route(points: DataFrame, models: DataFrame, name: str = "model_id") -> DataFrame:
     """Add the column `name`: the ``metro_id`` if a model has that id, else the national id."""
     own = models.select(F.col("model_id").alias("metro_id"), F.col("model_id").alias(name))
-    return points.join(own, "metro_id", "left").fillna({name: NATIONAL})
+    return look_up(points, own, "metro_id").fillna({name: NATIONAL})
 
 
 def with_weights(points: DataFrame, models: DataFrame, model_id: Column | None = None) -> DataFrame:
@@ -22,8 +23,7 @@ def with_weights(points: DataFrame, models: DataFrame, model_id: Column | None =
     # A key that is not constant keeps the join a hash join when all rows want the same model.
     key = F.col("model_id") if model_id is None else F.explode(F.array(model_id))
     lookup = models.select(F.col("model_id").alias("weights_of"), "weights")
-    keyed = points.withColumn("weights_of", key)
-    return keyed.join(lookup, "weights_of", "left").drop("weights_of")
+    return look_up(points.withColumn("weights_of", key), lookup, "weights_of").drop("weights_of")
 
 
 def with_weight_sum(
@@ -69,6 +69,5 @@ def assign_points(points: DataFrame, model_ids: DataFrame) -> DataFrame:
     The national model learns from all points, any other from those of its own metro.
     """
     candidates = F.array_distinct(F.array(F.lit(NATIONAL), "metro_id"))
-    return points.withColumn("model_id", F.explode(candidates)).join(
-        model_ids.select("model_id"), "model_id", "left_semi"
-    )
+    offered = points.withColumn("model_id", F.explode(candidates))
+    return look_up(offered, model_ids.select("model_id"), "model_id", "left_semi")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leadloom.config import SegmentRules
 from leadloom.operators.evaluation import class_sizes
+from leadloom.operators.joins import look_up
 from leadloom.operators.profiles import (
     PROFILE,
     explode_tokens,
@@ -52,8 +53,7 @@ def leak_suspects(
     is_lead, is_feature = F.col("token").isin(rules.lead_tokens), F.col("feature").isNotNull()
     # At most one row per listed segment is left of a profile, however many views it has.
     firsts = (
-        explode_tokens(lists)
-        .join(token_index(master, rules), "token", "left")
+        look_up(explode_tokens(lists), token_index(master, rules), "token")
         .where(is_lead | is_feature)
         .groupBy(*PROFILE, F.when(is_feature, F.col("segment_id")).alias("segment_id"))
         .agg(F.min("since").alias("since"))

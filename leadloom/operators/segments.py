@@ -4,22 +4,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.config import SegmentRules
-from leadloom.sources.master_list import width_column
+from leadloom.operators.ordering import with_running_totals
+from leadloom.sources.master_list import model_width, width_column, with_tokens
+from leadloom.sources.scratch import materialize
+
+_PLAIN_ID = r"^(0|[1-9][0-9]{0,17})\z"
 
 
 def token_index(master: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
     """One ``token, segment_id, feature`` row per listed id.
 
-    The token is the id in plain decimal text. The feature is the id's greatest column number less
-    one, or null if the id is excluded.
+    The feature is the id's greatest column number less one, or null if the id is excluded.
     """
-    token = F.col("segment_id").cast("string")
-    feature = F.when(~token.isin(rules.excluded_tokens), F.col("column_no") - 1)
-    return (
-        master.groupBy("segment_id")
-        .agg(F.max("column_no").alias("column_no"))
-        .select(token.alias("token"), "segment_id", feature.alias("feature"))
+    feature = F.when(~F.col("token").isin(rules.excluded_tokens), F.col("column_no") - 1)
+    return _last_columns(master).select("token", "segment_id", feature.alias("feature"))
+
+
+def own_columns(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A master list and models for ``model_id, segment_keys, weights``, with a column per key.
+
+    A key is its entry's token and name. It is also its id if it is one in plain decimal text.
+    """
+    pairs = F.inline(F.arrays_zip("segment_keys", "weights")).alias("token", "weight")
+    weights = files.select("model_id", pairs)
+    keys = weights.select("token", F.lit(1).alias("n")).distinct()
+    master = materialize(
+        with_running_totals(keys, F.asc("token"), "n").select(
+            F.col("n_so_far").cast("int").alias("column_no"),
+            F.regexp_substr("token", F.lit(_PLAIN_ID)).cast("bigint").alias("segment_id"),
+            F.col("token").alias("segment_name"),
+            "token",
+        )
+    )
+    return master, _dense_models(files, weights.join(master, "token"), model_width(master))
+
+
+def moved_segments(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``token, old_column_no, column_no`` of the ids that a newer list has moved or dropped."""
+    before = _last_columns(old).select("token", F.col("column_no").alias("old_column_no"))
+    both = before.join(_last_columns(new).drop("segment_id"), "token", "left")
+    return both.where(~F.col("old_column_no").eqNullSafe(F.col("column_no")))
+
+
+def carry_weights(models: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Move models from the columns of one master list to those of another, by segment id.
+
+    Ids that come to share a column start from the mean of their weights.
+    """
+    before = _last_columns(old).select("token", (F.col("column_no") - 1).alias("feature"))
+    weights = (
+        models.select("model_id", F.posexplode("weights").alias("feature", "weight"))
+        .join(before, "feature")
+        .join(_last_columns(new), "token")
+        .groupBy("model_id", "column_no")
+        .agg(F.avg("weight").alias("weight"))
     )
+    return _dense_models(models, weights, model_width(new))
 
 
 def resolve_segments(master: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
@@ -52,3 +92,20 @@ def segment_clashes(master: DataFrame, rules: SegmentRules = SegmentRules()) ->
         "role",
         width_column(master).alias("width"),
     )
+
+
+def _last_columns(master: DataFrame) -> DataFrame:
+    by_id = with_tokens(master).groupBy("token", "segment_id")
+    return by_id.agg(F.max("column_no").alias("column_no"))
+
+
+def _dense_models(model_ids: DataFrame, weights: DataFrame, width: int) -> DataFrame:
+    """``model_id, weights`` for all ids, from ``model_id, column_no, weight`` rows."""
+    by_column = F.map_from_entries(F.collect_list(F.struct("column_no", "weight")))
+    used = weights.where(F.col("weight") != 0).groupBy("model_id").agg(by_column.alias("used"))
+    dense = F.transform(
+        F.array_repeat(F.lit(0.0), width),
+        lambda zero, feature: F.coalesce(F.col("used")[feature + 1], zero),
+    )
+    all_models = model_ids.select("model_id").join(used, "model_id", "left")
+    return materialize(all_models.select("model_id", dense.alias("weights")))

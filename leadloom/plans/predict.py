@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from leadloom.config import SegmentRules, Settings
 from leadloom.operators.periods import WEEK, log_days
-from leadloom.operators.profiles import PROFILE, build_points
+from leadloom.operators.profiles import PROFILE, build_points, points_from_tokens
 from leadloom.operators.scoring import score_points, with_feature_count, with_national_id
+from leadloom.operators.segments import moved_segments
 from leadloom.plans.prepare import find_metros, load_log_rows
+from leadloom.plans.publish import release_from_json
 from leadloom.plans.train import train_on_rows
+from leadloom.sources.coefficients import write_coefficient_files
 from leadloom.sources.master_list import load_master_list
-from leadloom.sources.releases import Release
+from leadloom.sources.paths import StoragePath
+from leadloom.sources.releases import ModelSet, Release
+from leadloom.sources.scratch import scratch_scope
 from leadloom.sources.tables import DailyTable, SnapshotTable
 from leadloom.sources.text_files import Paths
 
@@ -37,22 +42,73 @@ def predict_from_logs(
     Args:
         spark: the session.
         logs: the log files.
-        prefix: a release, or a folder of releases of which the last published one is used.
+        prefix: a release, or a folder of releases of which the one in service is used.
         output: the folder for the scores, and for ``reports`` on faulty lines and on the metros.
-        master_list: the master list file; by default the list that the release was trained on.
+        master_list: today's master list file, to check it and to report the segments that it has
+            moved since the training. Scores always go by the release's own list and rules.
         metro_names: use a metro's model only if the metro is among these ``metro_name`` rows. By
             default all models are used; with no rows, only the national one.
-        settings: how to read the logs, and which segments are features.
+        settings: how to read the logs.
     """
     release, reports = Release.in_service(spark, prefix), f"{output}/reports"
-    models = release.models()
-    master = load_master_list(spark, master_list, reports) if master_list else release.master_list()
-    rows = load_log_rows(spark, logs, reports, settings)
-    if metro_names is not None:
-        report = SnapshotTable(spark, f"{reports}/metros")
-        metros = find_metros(rows, metro_names, report, settings, models)
-        models = models.join(with_national_id(metros), "model_id", "left_semi")
-    return _store_scores(rows, master, models, output, settings.segments)
+    with scratch_scope(spark):
+        if master_list:
+            _report_moves(release, load_master_list(spark, master_list, reports), reports)
+        scores, _ = _score_logs(logs, release, reports, metro_names, settings)
+        return _store_scores(scores, release, output)
+
+
+def predict_from_json(
+    spark: SparkSession,
+    files: str,
+    prefix: str,
+    logs: Paths,
+    output: str,
+    metro_names: DataFrame | None = None,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Publish JSON coefficient files under `prefix`, then `predict_from_logs` with that release.
+
+    A rerun finds the release published, leaves it as it is, and only replaces the scores.
+    """
+    if Release(spark, prefix).is_published():
+        logger.warning("%s is published already, so %s is not read again", prefix, files)
+    else:
+        release_from_json(spark, files, prefix, settings.segments)
+    return predict_from_logs(spark, logs, prefix, output, None, metro_names, settings)
+
+
+def deliver_score_list(
+    spark: SparkSession,
+    logs: Paths,
+    prefix: str,
+    output: str,
+    metro_names: DataFrame | None = None,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Score as `predict_from_logs` does, for other programs; return the list as it was written.
+
+    ``<output>/list`` gets the tags and scores as by `export_scores`, and ``<output>/models`` the
+    JSON files of the models in use. A rerun replaces both folders.
+    """
+    release, folder = Release.in_service(spark, prefix), StoragePath(spark, output)
+    with scratch_scope(spark), (folder / "models").replacement() as delivered:
+        scores, used = _score_logs(logs, release, f"{output}/reports", metro_names, settings)
+        write_coefficient_files(used.models, used.master, delivered.uri)
+        return export_scores(scores, output)
+
+
+def rescore_profiles(profiles: DataFrame, prefix: str, output: str) -> DataFrame:
+    """Replace ``<output>/scores`` by the scores of stored profiles, rows with their ``segments``.
+
+    The release in service at `prefix` scores them, and ``release_name`` says which that was.
+    """
+    release = Release.in_service(profiles.sparkSession, prefix)
+    with scratch_scope(release.spark):
+        master, models, rules = release.load()
+        tokens = profiles.select(*PROFILE, F.explode_outer("segments").alias("token"))
+        scores = _scores(points_from_tokens(tokens, master, rules), models)
+        return _store_scores(scores.withColumn("release_name", F.lit(release.name)), release, output)
 
 
 def train_and_score_newest_day(
@@ -66,15 +122,16 @@ def train_and_score_newest_day(
 ) -> DataFrame:
     """Publish a release from all files but the newest day's, then score that day with it."""
     release = Release(spark, prefix)
-    release.require_unused()
-    master = load_master_list(spark, master_list, release.reports_folder)
-    rows = load_log_rows(spark, logs, release.reports_folder, settings)
-    newest_day = rows.agg(F.max("file_day")).first()[0]
-    is_newest = F.coalesce(F.col("file_day") == F.lit(newest_day), F.lit(False))
-    train_on_rows(rows.where(~is_newest), master, metro_names, release, settings)
-    return _store_scores(
-        rows.where(is_newest), release.master_list(), release.models(), output, settings.segments
-    )
+    release.begin()
+    with scratch_scope(spark):
+        master = load_master_list(spark, master_list, release.reports_folder)
+        rows = load_log_rows(spark, logs, release.reports_folder, settings)
+        newest_day = rows.agg(F.max("file_day")).first()[0]
+        is_newest = F.coalesce(F.col("file_day") == F.lit(newest_day), F.lit(False))
+        train_on_rows(rows.where(~is_newest), master, metro_names, release, settings)
+        master, models, rules = release.load()
+        points = build_points(rows.where(is_newest), master, rules)
+        return _store_scores(_scores(points, models), release, output)
 
 
 def daily_scores(
@@ -110,6 +167,7 @@ def backfill_scores(
         impressions = impressions.where(F.col("log_day") >= first_day)
     if last_day:
         impressions = impressions.where(F.col("log_day") <= last_day)
+    table.tidy()
     done = set() if redo else set(table.days())
     missing = [day for day in log_days(impressions) if day not in done]
     for start in range(0, len(missing), days_per_write):
@@ -122,19 +180,42 @@ def backfill_scores(
     return missing
 
 
-def export_scores(scores: DataFrame, folder: str) -> DataFrame:
-    """Write ``user_tag, score`` as JSON lines into a new folder, and read them back.
+def export_scores(scores: DataFrame, output: str) -> DataFrame:
+    """Replace ``<output>/list`` by ``user_tag, score`` as JSON lines, and read them back.
 
     JSON, unlike CSV, keeps empty tags, spaces and delimiters without any agreement on options.
     """
     pairs = scores.select("user_tag", "score")
-    pairs.write.json(folder)
-    return scores.sparkSession.read.schema(pairs.schema).json(folder)
+    folder = StoragePath(scores.sparkSession, output) / "list"
+    with folder.replacement() as draft:
+        pairs.write.json(draft.uri)
+    return scores.sparkSession.read.schema(pairs.schema).json(folder.uri)
+
+
+def _score_logs(
+    logs: Paths, release: Release, reports: str, metro_names: DataFrame | None, settings: Settings
+) -> tuple[DataFrame, ModelSet]:
+    """The scores of the visitors in the logs, and the part of the release that gives them."""
+    master, models, rules = release.load()
+    rows = load_log_rows(release.spark, logs, reports, settings)
+    if metro_names is not None:
+        report = SnapshotTable(release.spark, f"{reports}/metros")
+        metros = find_metros(rows, metro_names, report, settings, models)
+        models = models.join(with_national_id(metros), "model_id", "left_semi")
+    return _scores(build_points(rows, master, rules), models), ModelSet(master, models, rules)
 
 
-def _store_scores(
-    rows: DataFrame, master: DataFrame, models: DataFrame, output: str, rules: SegmentRules
-) -> DataFrame:
-    scores = with_feature_count(score_points(build_points(rows, master, rules), models))
-    table = SnapshotTable(rows.sparkSession, f"{output}/scores")
-    return table.replace(scores.select(*SCORE_COLUMNS))
+def _report_moves(release: Release, master: DataFrame, reports: str) -> None:
+    report = SnapshotTable(release.spark, f"{reports}/moved_segments")
+    if not report.replace(moved_segments(release.master_list(), master)).isEmpty():
+        logger.warning("the master list has moved segments of the release: %s", report.path.uri)
+
+
+def _scores(points: DataFrame, models: DataFrame) -> DataFrame:
+    return with_feature_count(score_points(points, models)).select(*SCORE_COLUMNS)
+
+
+def _store_scores(scores: DataFrame, release: Release, output: str) -> DataFrame:
+    return SnapshotTable(release.spark, f"{output}/scores").replace(
+        scores, release=release.prefix, has_national_model=release.has_national_model()
+    )

@@ -6,17 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.config import Settings
+from leadloom.functions.fields import user_tag
 from leadloom.operators.metros import look_up_metros
-from leadloom.operators.profiles import PROFILE, build_points, tagged_rows, with_profile
-from leadloom.sources.coefficients import (
-    accepted_weights,
-    as_models,
-    check_coefficient_files,
-    read_coefficient_files,
-)
-from leadloom.sources.logs import read_log_files
-from leadloom.sources.master_list import load_master_list, model_width, width_column
-from leadloom.sources.releases import Release
+from leadloom.operators.profiles import points_with_evidence, tagged_rows, with_profile
+from leadloom.sources.logs import ROW_COLUMNS, ROW_PART, ParsedLog, read_log_files
+from leadloom.sources.master_list import load_master_list, width_column
+from leadloom.sources.scratch import materialize, scratch_scope
 from leadloom.sources.tables import SnapshotTable
 from leadloom.sources.text_files import Paths
 
@@ -28,18 +23,29 @@ _NAMES_IN_WARNING = 20
 def load_log_rows(
     spark: SparkSession, logs: Paths, rejects: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """The rows of raw log files, after setting their faults aside in the folder `rejects`."""
-    log = read_log_files(spark, logs, settings.logs.own_headers)
-    log.set_aside(rejects, settings.logs)
-    return tagged_rows(log.rows) if settings.drop_untagged else log.rows
+    """The rows of raw log files, after setting their faults aside in the folder `rejects`.
+
+    The files are read once, into a working table that has the ``user_tag`` of all the targeting.
+    """
+    lines = read_log_files(spark, logs, settings.logs.own_headers).lines
+    lines = materialize(with_profile(lines).drop("custom_targeting"))
+    ParsedLog(lines).set_aside(rejects, settings.logs)
+    rows = lines.where(F.col("kind") == "row")
+    return tagged_rows(rows) if settings.drop_untagged else rows
 
 
 def ingest_logs(
     spark: SparkSession, logs: Paths, output: str, settings: Settings = Settings()
 ) -> DataFrame:
     """Replace the table ``<output>/rows``, divided by ``file_day``, by the rows of log files."""
-    rows = load_log_rows(spark, logs, f"{output}/rejects", settings)
-    return SnapshotTable(spark, f"{output}/rows").replace(rows, partition_by=["file_day"])
+    lines = read_log_files(spark, logs, settings.logs.own_headers).lines
+    if settings.drop_untagged:
+        lines = lines.where((F.col("kind") != "row") | (user_tag("custom_targeting") != ""))
+    table = SnapshotTable(spark, f"{output}/rows")
+    with table.draft(lines, ["kind", "file_day"]) as draft:
+        ParsedLog(draft.read()).set_aside(f"{output}/rejects", settings.logs)
+        table.commit(draft.part(ROW_PART, ROW_COLUMNS))
+    return table.read()
 
 
 def store_features(
@@ -50,15 +56,13 @@ def store_features(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Replace the table ``<output>/points`` by the points of log files and their evidence."""
-    master = load_master_list(spark, master_list, f"{output}/rejects")
-    rows = load_log_rows(spark, logs, f"{output}/rejects", settings)
-    evidence = (
-        with_profile(rows)
-        .groupBy(*PROFILE)
-        .agg(F.count("*").alias("n_lines"), F.count_distinct("file_name").alias("n_files"))
-    )
-    points = build_points(rows, master, settings.segments).withColumn("width", width_column(master))
-    return SnapshotTable(spark, f"{output}/points").replace(points.join(evidence, list(PROFILE)))
+    with scratch_scope(spark):
+        master = load_master_list(spark, master_list, f"{output}/rejects")
+        rows = load_log_rows(spark, logs, f"{output}/rejects", settings)
+        points = points_with_evidence(rows, master, settings.segments)
+        *point, n_lines, n_files = points.columns
+        points = points.select(*point, width_column(master).alias("width"), n_lines, n_files)
+        return SnapshotTable(spark, f"{output}/points").replace(points)
 
 
 def find_metros(
@@ -84,29 +88,3 @@ def find_metros(
     if examples := dict(unserved.take(_NAMES_IN_WARNING)):
         logger.warning("metros left to the national model (%s): %s", report.path.uri, examples)
     return metros
-
-
-def import_coefficients(files: DataFrame, master: DataFrame, output: str) -> DataFrame:
-    """Replace ``<output>/weights`` by the weights of JSON coefficient files.
-
-    Invalid and superseded files go to ``<output>/rejected_files`` with their reason.
-    """
-    spark = files.sparkSession
-    checked = check_coefficient_files(files)
-    reasons = checked.where(F.col("status") != "accepted").select(
-        "file_name", F.col("status").alias("reason")
-    )
-    SnapshotTable(spark, f"{output}/rejected_files").replace(reasons.join(files, "file_name"))
-    return SnapshotTable(spark, f"{output}/weights").replace(accepted_weights(checked, master))
-
-
-def release_from_json(spark: SparkSession, files: str, master_list: Paths, prefix: str) -> Release:
-    """Publish JSON coefficient files as a release, so that models trained elsewhere can score."""
-    release = Release(spark, prefix)
-    release.require_unused()
-    master = load_master_list(spark, master_list, release.reports_folder)
-    texts = read_coefficient_files(spark, files)
-    weights = import_coefficients(texts, master, release.reports_folder)
-    release.save(as_models(weights, model_width(master)))
-    release.publish(master)
-    return release

@@ -1,16 +1,21 @@
 """Bringing the models in service up to date. The old release is only ever read."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.config import Settings
+from leadloom.config import NEGLIGIBLE, Settings
 from leadloom.functions.logistic import weight_at
 from leadloom.operators.periods import WEEK, with_early_flag
 from leadloom.operators.profiles import build_points
+from leadloom.operators.quality import extend_master_list
 from leadloom.operators.sampling import with_class_weights
 from leadloom.operators.scoring import assign_points, with_weight_sum
+from leadloom.plans.publish import publish_models
 from leadloom.sources.master_list import model_width
-from leadloom.sources.releases import Release
+from leadloom.sources.releases import ModelSet, Release
+from leadloom.sources.scratch import materialize, scratch_scope
 from leadloom.training.diagnostics import mean_loss
 from leadloom.training.trainer import fit_models
 
@@ -25,26 +30,46 @@ def refit_from_saved(
     """Train every model on from its weights, and publish the outcome as `release`.
 
     Returns ``model_id, n_steps, weights`` as saved. A model without points keeps its weights,
-    brought to the master list's present width.
+    brought to the master list's present width. Negligible weights are saved as 0.
     """
-    release.require_unused()
-    width = model_width(master)
-    examples = assign_points(with_class_weights(points, settings.sampling), models)
-    fits = fit_models(examples, width, settings.descent, starts=models)
-    widened = F.transform(F.array_repeat(F.lit(0), width), lambda _, i: weight_at("saved", i))
-    release.save(
-        models.select("model_id", F.col("weights").alias("saved"))
-        .join(fits, "model_id", "left")
-        .select(
-            "model_id",
-            F.coalesce("n_steps", F.lit(0)).alias("n_steps"),
-            F.coalesce("weights", widened).alias("weights"),
-        )
-    )
-    release.publish(master)
+
+    def settled(zero: Column, feature: Column) -> Column:
+        weight = weight_at("weights", feature)
+        return F.when(F.abs(weight) >= NEGLIGIBLE, weight).otherwise(zero)
+
+    release.begin()
+    with scratch_scope(release.spark):
+        width = model_width(master)
+        examples = assign_points(with_class_weights(points, settings.sampling), models)
+        fits = fit_models(examples, width, settings.descent, starts=models)
+        idle = models.join(fits, "model_id", "anti").withColumn("n_steps", F.lit(0))
+        weights = F.transform(F.array_repeat(F.lit(0.0), width), settled).alias("weights")
+        refitted = fits.unionByName(idle, allowMissingColumns=True)
+        refitted = materialize(refitted.select("model_id", "n_steps", weights))
+        publish_models(release, ModelSet(master, refitted, settings.segments))
     return release.saved_so_far()
 
 
+def retrain_with_new_segments(
+    impressions: DataFrame, old_prefix: str, new_prefix: str, settings: Settings = Settings()
+) -> Release:
+    """Give the ids that the old release's list lacks columns of their own, and `refit_from_saved`.
+
+    The new release has the extended list, and the old one's lead and ignored ids.
+    """
+    spark = impressions.sparkSession
+    old, new = Release.in_service(spark, old_prefix), Release(spark, new_prefix)
+    new.begin()
+    with scratch_scope(spark):
+        master, models, rules = old.load()
+        # A weight beyond the old list belongs to no segment, and must not fall to a new one.
+        starts = models.withColumn("weights", F.slice("weights", 1, model_width(master)))
+        extended = materialize(extend_master_list(master, impressions).drop("is_new"))
+        points = build_points(impressions, extended, rules)
+        refit_from_saved(points, extended, starts, new, replace(settings, segments=rules))
+    return new
+
+
 def promote_better_models(
     impressions: DataFrame,
     master: DataFrame,
@@ -59,7 +84,27 @@ def promote_better_models(
     `release` gets the rival wherever its loss is lower by more than `min_gain`, and the old
     weights elsewhere. Returns its report ``promotions``.
     """
-    release.require_unused()
+    release.begin()
+    with scratch_scope(release.spark):
+        rivals, trial = _trial(impressions, master, models, settings, n_days, min_gain)
+        report = release.report("promotions").replace(trial)
+        promoted = report.where(F.col("promoted"))
+        winners = rivals.join(promoted, "model_id", "semi").select("model_id", "weights")
+        holders = models.join(promoted, "model_id", "anti").select("model_id", "weights")
+        chosen = materialize(winners.union(holders))
+        publish_models(release, ModelSet(master, chosen, settings.segments))
+    return report
+
+
+def _trial(
+    impressions: DataFrame,
+    master: DataFrame,
+    models: DataFrame,
+    settings: Settings,
+    n_days: int,
+    min_gain: float,
+) -> tuple[DataFrame, DataFrame]:
+    """The rivals, and how each did against the model in service."""
     rows = with_early_flag(impressions, n_days)
     points = build_points(rows, master, settings.segments, by=["early"])
     members = assign_points(with_class_weights(points, settings.sampling, by="early"), models)
@@ -76,7 +121,7 @@ def promote_better_models(
         )
     )
     better = F.col("old_loss") - F.col("new_loss") > min_gain
-    report = release.report("promotions").replace(
+    return rivals, (
         models.select("model_id")
         .join(early.groupBy("model_id").agg(F.count("*").alias("n_train")), "model_id", "left")
         .join(losses, "model_id", "left")
@@ -84,12 +129,3 @@ def promote_better_models(
         .withColumn("new_loss", F.when(F.col("n_train") > 0, F.col("new_loss")))
         .withColumn("promoted", F.coalesce(better, F.lit(False)))
     )
-
-    promoted = report.where(F.col("promoted"))
-    release.save(
-        rivals.join(promoted, "model_id", "left_semi")
-        .select("model_id", "weights")
-        .union(models.join(promoted, "model_id", "left_anti").select("model_id", "weights"))
-    )
-    release.publish(master)
-    return report

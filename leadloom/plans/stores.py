@@ -1,7 +1,7 @@
 """Tables that are kept current day by day, so that the archive is never read twice.
 
-A day's merge reads only that day's rows and the store, and writes only that day's profiles. Each
-store notes the days that it holds, which is where `catch_up` carries on after a stop.
+A day's merge reads only that day's rows and the store, and ranks and writes only that day's
+profiles. Each store notes the days that it holds, which is where `catch_up` carries on after a stop.
 """
 
 from collections.abc import Iterable
@@ -14,6 +14,7 @@ from leadloom.config import SegmentRules
 from leadloom.operators.periods import WEEK, log_days
 from leadloom.operators.profiles import PROFILE, gather_segments
 from leadloom.operators.sketches import daily_reach_sketches, trailing_reach
+from leadloom.sources.scratch import materialize, scratch_scope
 from leadloom.sources.tables import DailyTable, UpsertTable
 
 
@@ -33,16 +34,18 @@ class _ProfileKeyedStore:
     def _merged_days(self) -> set[str]:
         return set(self.table.notes().get("days", []))
 
-    def _stored(self) -> DataFrame:
+    def _stored(self, profiles: DataFrame | None = None) -> DataFrame:
         if self.table.exists():
-            return self.table.read()
+            return self.table.read(keys=profiles)
         return self.table.spark.createDataFrame([], self.schema).limit(0)
 
     def _merge(self, day: date, news: DataFrame, columns: dict[str, Column]) -> None:
         """Store `columns`, expressions over a profile's ``new`` row and its ``old`` one, if any."""
-        both = news.alias("new").join(self._stored().alias("old"), list(PROFILE), "left")
-        merged = both.select(*PROFILE, *(value.alias(name) for name, value in columns.items()))
-        self.table.upsert(merged, days=sorted(self._merged_days() | {day.isoformat()}))
+        with scratch_scope(news.sparkSession):
+            news = materialize(news)
+            both = news.alias("new").join(self._stored(news).alias("old"), list(PROFILE), "left")
+            merged = both.select(*PROFILE, *(value.alias(name) for name, value in columns.items()))
+            self.table.upsert(merged, days=sorted(self._merged_days() | {day.isoformat()}))
 
 
 class ProfileStore(_ProfileKeyedStore):

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.config import Settings
-from leadloom.operators.explanations import rank_variables
 from leadloom.operators.profiles import build_points
 from leadloom.operators.sampling import copy_rates, count_copies, with_class_weights
 from leadloom.operators.scoring import assign_points, with_national_id
 from leadloom.plans.prepare import find_metros, load_log_rows
+from leadloom.plans.publish import publish_models, publish_saved
 from leadloom.sources.master_list import load_master_list, model_width
-from leadloom.sources.releases import Release
-from leadloom.sources.scratch import materialize
+from leadloom.sources.releases import ModelSet, Release
+from leadloom.sources.scratch import materialize, scratch_scope
 from leadloom.sources.text_files import Paths
 from leadloom.training.diagnostics import held_out_accuracy
 from leadloom.training.trainer import fit_models
@@ -35,16 +35,17 @@ def train_from_logs(
 ) -> DataFrame:
     """Train the national model and one per major metro from raw files, and publish them.
 
-    Returns the report of `train_release`.
+    Returns the report of `train_release`. A run that was stopped can be repeated under its prefix.
 
     Raises:
-        FileExistsError: if `prefix` already holds models.
+        FileExistsError: if `prefix` holds a published release.
     """
     release = Release(spark, prefix)
-    release.require_unused()
-    master = load_master_list(spark, master_list, release.reports_folder)
-    rows = load_log_rows(spark, logs, release.reports_folder, settings)
-    return train_on_rows(rows, master, metro_names, release, settings)
+    release.begin()
+    with scratch_scope(spark):
+        master = load_master_list(spark, master_list, release.reports_folder)
+        rows = load_log_rows(spark, logs, release.reports_folder, settings)
+        return train_on_rows(rows, master, metro_names, release, settings)
 
 
 def train_on_rows(
@@ -75,20 +76,18 @@ def train_release(
         Per ``model_id``: ``n_users, n_leads, n_train, n_test, accuracy, weights``. A model without
         training copies has null weights and is not saved, so the national one serves in its place.
     """
-    release.require_unused()
-    points, model_ids = materialize(points), materialize(model_ids)
-    sample = count_copies(points, copy_rates(points, settings.sampling), settings.sampling)
-    members = assign_points(materialize(sample), model_ids)
-    examples = members.withColumn("weight", F.col("train_copies"))
-    models = fit_models(examples, model_width(master), settings.descent).select(*SAVED_COLUMNS)
-
-    results = model_ids.join(held_out_accuracy(members, models), "model_id", "left")
-    results = release.report("accuracy").replace(results.fillna(0, _COUNTS))
-    release.report("top_variables").replace(rank_variables(models, master))
-    release.save(models)
-    release.export_json(models, master)
-    release.publish(master)
-    return results.join(models.select("model_id", "weights"), "model_id", "left")
+    release.begin()
+    with scratch_scope(release.spark):
+        points, model_ids = materialize(points), materialize(model_ids)
+        sample = count_copies(points, copy_rates(points, settings.sampling), settings.sampling)
+        members = assign_points(materialize(sample), model_ids)
+        examples = members.withColumn("weight", F.col("train_copies"))
+        models = fit_models(examples, model_width(master), settings.descent).select(*SAVED_COLUMNS)
+
+        results = model_ids.join(held_out_accuracy(members, models), "model_id", "left")
+        results = release.report("accuracy").replace(results.fillna(0, _COUNTS))
+        publish_models(release, ModelSet(master, models, settings.segments))
+    return results.join(release.saved_so_far().select("model_id", "weights"), "model_id", "left")
 
 
 def train_in_stages(
@@ -109,20 +108,21 @@ def train_in_stages(
     if release.is_published():
         logger.info("%s is complete already", release.prefix)
         return []
-    examples = assign_points(with_class_weights(points, settings.sampling), model_ids)
-    wanted = sorted(_model_ids(examples))
-    saved = _model_ids(release.saved_so_far()) if release.has_models() else set()
-    width, fitted = model_width(master), []
-
-    for stage in range(n_stages):
-        missing = [model_id for model_id in wanted[stage::n_stages] if model_id not in saved]
-        if missing or not release.has_models():
-            own_examples = examples.where(F.col("model_id").isin(missing))
-            release.save(fit_models(own_examples, width, settings.descent).select(*SAVED_COLUMNS))
-            fitted += missing
-            if should_stop and should_stop():
-                return fitted
-    release.publish(master)
+    with scratch_scope(release.spark):
+        examples = assign_points(with_class_weights(points, settings.sampling), model_ids)
+        wanted = sorted(_model_ids(examples))
+        saved = _model_ids(release.saved_so_far()) if release.has_models() else set()
+        width, fitted = model_width(master), []
+
+        for stage in range(n_stages):
+            missing = [model_id for model_id in wanted[stage::n_stages] if model_id not in saved]
+            if missing or not release.has_models():
+                own = examples.where(F.col("model_id").isin(missing))
+                release.save(fit_models(own, width, settings.descent).select(*SAVED_COLUMNS))
+                fitted += missing
+                if should_stop and should_stop():
+                    return fitted
+    publish_saved(release, ModelSet(master, release.saved_so_far(), settings.segments))
     return fitted
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.operators.explanations import rank_variables
-from leadloom.plans.prepare import import_coefficients
+from leadloom.plans.publish import import_coefficients
 from leadloom.queries.shared_sql import IMPORTED_WEIGHTS, MASTER
 from leadloom.sources.coefficients import (
     accepted_weights,

@@ -1,17 +1,30 @@
-"""Training runs on the archive that end in a published release."""
+"""Runs on the archive that end in a published release, and taking a release back."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.operators.explanations import rank_variables, used_weight_rows, with_sparsity
 from leadloom.operators.metros import listed_metros
-from leadloom.operators.profiles import build_points
+from leadloom.operators.profiles import PROFILE, build_points, gather_segments
 from leadloom.operators.scoring import national_id, with_national_id
-from leadloom.plans.retrain import promote_better_models, refit_from_saved
+from leadloom.plans.predict import rescore_profiles
+from leadloom.plans.publish import publish_coefficients, publish_models
+from leadloom.plans.retrain import (
+    promote_better_models,
+    refit_from_saved,
+    retrain_with_new_segments,
+)
 from leadloom.plans.train import train_in_stages, train_release
-from leadloom.sources.master_list import ENTRY
+from leadloom.queries.shared_sql import IMPORTED_WEIGHTS, SCORES, imported_scores
+from leadloom.sources.coefficients import (
+    accepted_weights,
+    check_coefficient_files,
+    read_coefficient_files,
+)
+from leadloom.sources.master_list import ENTRY, load_master_list
 from leadloom.sources.releases import Release
 from leadloom.sources.scratch import materialize, scratch_path
+from leadloom.sources.tables import SnapshotTable
 from leadloom.sources.warehouse import Warehouse
 
 
@@ -70,6 +83,57 @@ def retrain_and_promote(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def extend_and_retrain(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain every saved model with the newly seen segments, and read the delivered files back.
+
+    Gives each weight of each JSON file with its column, and its place among the top variables.
+    """
+    tables, old = Warehouse(spark, folder), _new_release(spark)
+    publish_models(old, tables.model_set)
+    new = retrain_with_new_segments(tables.impressions, old.prefix, _new_release(spark).prefix)
+
+    extended = load_master_list(spark, new.master_file, scratch_path(spark, "rejects"))
+    files = check_coefficient_files(read_coefficient_files(spark, new.json_folder))
+    known = old.master_list().select("segment_id", F.lit(False).alias("is_new")).distinct()
+    places = new.report("top_variables").read().groupBy("model_id", "segment_id")
+    return (
+        accepted_weights(files, extended)
+        .withColumn("segment_id", F.col("segment_key").cast("bigint"))
+        .join(known, "segment_id", "left")
+        .fillna({"is_new": True})
+        .join(places.agg(F.min("place").alias("place")), ["model_id", "segment_id"], "left")
+        .select("model_id", "segment_id", "column_no", "is_new", "weight", "place")
+    )
+
+
+def release_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """A rollback drill: the saved models succeed the JSON release, and are withdrawn again.
+
+    Gives the scores of the stored profiles after each of the two stages.
+    """
+    tables, releases = Warehouse(spark, folder), scratch_path(spark, "releases")
+    output = scratch_path(spark, "serving")
+    profiles = SnapshotTable(spark, f"{output}/profiles").replace(gather_segments(tables.impressions))
+
+    def scores_after(stage: str) -> DataFrame:
+        scores = rescore_profiles(profiles, releases, output).withColumn("stage", F.lit(stage))
+        return materialize(scores.select("stage", *PROFILE, "release_name", "model_id", "score"))
+
+    successor = Release(spark, f"{releases}/v10")
+    publish_coefficients(tables.coefficient_files, Release(spark, f"{releases}/v9"))
+    publish_models(successor, tables.model_set)
+    rollout = scores_after("rollout")
+    successor.withdraw()
+    return rollout.union(scores_after("rollback"))
+
+
+RELEASE_ROLLBACK_SQL = f"""
+WITH {SCORES}, {IMPORTED_WEIGHTS}, {imported_scores("SELECT model_id FROM accepted")}
+SELECT 'rollout' AS stage, user_tag, metro_id, 'v10' AS release_name, model_id, score FROM scores
+UNION ALL SELECT 'rollback', user_tag, metro_id, 'v9', model_id, score FROM imported_scores
+"""
+
+
 def _points_and_master(tables: Warehouse) -> tuple[DataFrame, DataFrame]:
     # A release is written in several steps, all of which must see the same master list.
     master = materialize(tables.master)

@@ -59,6 +59,18 @@ def auc_of(name: str, rows: str, margin: str = "margin") -> str:
     GROUP BY model_id)"""
 
 
+def imported_scores(served: str) -> str:
+    """``imported_scores``: profiles scored by their tokens, where `served` selects model ids."""
+    return f"""
+imported_scores AS (
+    SELECT user_tag, metro_id, model_id, 1 / (1 + exp(-coalesce(sum(weight), 0))) AS score
+    FROM (SELECT user_tag, metro_id, if(metro_id IN ({served}), metro_id, '0') AS model_id,
+              unnest(segments) AS segment_key FROM profiles)
+    LEFT JOIN (FROM imported WHERE NOT list_contains({EXCLUDED_TOKENS}, segment_key))
+        USING (model_id, segment_key)
+    GROUP BY user_tag, metro_id, model_id)"""
+
+
 LOG_ROWS = log_rows_by("ORDER BY file_name, line_no")
 VIEWS = views_of("impressions")
 PROFILES = f"{VIEWS}, {profiles_of('views')}"
@@ -129,12 +141,14 @@ shaped AS (
     SELECT file_name, document ->> 0 AS model_id, document -> 1 AS body FROM documents_read
     WHERE json_array_length(document) = 2 AND json_type(document, '$[0]') LIKE '%BIGINT'
         AND json_type(document, '$[1]') = 'OBJECT'),
-pairs AS (SELECT file_name, item.* FROM shaped, json_each(body) AS item),
+pairs AS (
+    SELECT file_name, item.* FROM shaped, json_each(body) AS item
+    QUALIFY row_number() OVER (PARTITION BY file_name, key ORDER BY id DESC) = 1),
 accepted AS (
     SELECT model_id, max(file_name) AS file_name FROM shaped
     WHERE file_name NOT IN (
         SELECT file_name FROM pairs WHERE type NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT'))
     GROUP BY model_id),
 imported AS (
-    SELECT model_id, key AS segment_key, arg_max(try_cast(value AS DOUBLE), id) AS weight
-    FROM accepted JOIN pairs USING (file_name) GROUP BY model_id, key)"""
+    SELECT model_id, key AS segment_key, try_cast(value AS DOUBLE) AS weight
+    FROM accepted JOIN pairs USING (file_name))"""

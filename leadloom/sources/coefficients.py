@@ -4,14 +4,16 @@ They are keyed by segment id instead of column, so other systems can score witho
 """
 
 import json
+import posixpath
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.functions.logistic import weight_at
+from leadloom.sources.master_list import with_tokens
 from leadloom.sources.scratch import materialize
-from leadloom.sources.text_files import base_name, write_named_files
+from leadloom.sources.text_files import common_folder, plain_path, write_named_files
 
 _PARSED = "model_id STRING, segment_keys ARRAY<STRING>, weights ARRAY<DOUBLE>, fault STRING"
 
@@ -49,8 +51,15 @@ def write_coefficient_files(models: DataFrame, master: DataFrame, folder: str) -
 
 def read_coefficient_files(spark: SparkSession, path: str) -> DataFrame:
     """The files in a folder, or matching a pattern, as ``file_name, json_text``."""
-    return spark.read.text(path, wholetext=True).select(
-        base_name("_metadata.file_path").alias("file_name"), F.col("value").alias("json_text")
+    texts = spark.read.text(path, wholetext=True)
+    # Spark lists an empty file but reads no row from it.
+    uris = texts.inputFiles()
+    root = common_folder(uris)
+    names = [(uri, posixpath.relpath(plain_path(uri), root)) for uri in uris]
+    return (
+        spark.createDataFrame(names, "uri STRING, file_name STRING")
+        .join(texts.withColumn("uri", F.input_file_name()), "uri", "left")
+        .select("file_name", F.coalesce("value", F.lit("")).alias("json_text"))
     )
 
 
@@ -86,29 +95,9 @@ def accepted_weights(checked: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
-def as_models(weights: DataFrame, width: int) -> DataFrame:
-    """`accepted_weights` as ``model_id, weights`` rows.
-
-    Keys without a column are left out, and of two that share one the stronger weight counts.
-    """
-    strongest = F.max_by("weight", F.struct(F.abs("weight"), "weight"))
-    entry = F.when(F.col("column_no").isNotNull(), F.struct("column_no", "weight"))
-    dense = F.transform(
-        F.array_repeat(F.lit(0.0), width),
-        lambda zero, feature: F.coalesce(F.col("by_column")[feature + 1], zero),
-    )
-    return (
-        weights.groupBy("model_id", "column_no")
-        .agg(strongest.alias("weight"))
-        .groupBy("model_id")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_column"))
-        .select("model_id", dense.alias("weights"))
-    )
-
-
 def _columns_by_key(master: DataFrame) -> DataFrame:
-    key = F.col("segment_id").cast("string").alias("segment_key")
-    return master.groupBy(key).agg(F.max("column_no").alias("column_no"))
+    key = F.col("token").alias("segment_key")
+    return with_tokens(master).groupBy(key).agg(F.max("column_no").alias("column_no"))
 
 
 def _parse_batch(texts: pd.Series) -> pd.DataFrame:
@@ -126,12 +115,12 @@ def _parse_file(text: str) -> tuple:
         return None, None, None, "not_json"
     match document:
         case list([_Integer() as model_id, tuple() as pairs]):
-            if not all(isinstance(value, float | _Integer) for _, value in pairs):
-                return None, None, None, "weight_not_a_number"
             # A key may escape half a surrogate pair, which no table can hold.
-            weights = {key.encode(errors="replace").decode(): float(value) for key, value in pairs}
+            weights = {key.encode(errors="replace").decode(): value for key, value in pairs}
+            if not all(isinstance(value, float | _Integer) for value in weights.values()):
+                return None, None, None, "weight_not_a_number"
             plain_id = "0" if model_id == "-0" else str(model_id)
-            return plain_id, list(weights), list(weights.values()), None
+            return plain_id, list(weights), list(map(float, weights.values())), None
     return None, None, None, "wrong_shape"
 
 

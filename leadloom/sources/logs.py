@@ -1,16 +1,20 @@
 """Raw ad logs: delimited text whose header gives the delimiter and the order of the fields."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.config import LogOptions
 from leadloom.functions.fields import file_day, literal_pattern
 from leadloom.sources.scratch import materialize
 from leadloom.sources.tables import SnapshotTable
-from leadloom.sources.text_files import Paths, first_line, number_lines, open_text, with_place
+from leadloom.sources.text_files import Paths, first_line, number_lines, open_text
 
 logger = logging.getLogger(__name__)
 
@@ -21,6 +25,10 @@ NEEDED_FIELDS = {
     "custom_targeting": "CustomTargeting",
     "audience_segment_ids": "AudienceSegmentIds",
 }
+ROW_COLUMNS = ("file_name", "line_no", "file_day", *NEEDED_FIELDS)
+ROW_PART = "kind=row"
+"""Where the accepted lines lie when parsed lines are written divided by their ``kind``."""
+
 # A header starts with a four-letter name, so the character after it is the delimiter.
 _DELIMITER_POSITION = 5
 _MATCHES_NOTHING = "(?!)"
@@ -32,16 +40,14 @@ class LogError(ValueError):
 
 @dataclass(frozen=True)
 class ParsedLog:
-    """Stored log lines, each marked by its ``kind`` as a row, a header or one of two faults."""
+    """Log lines, each marked by its ``kind`` as a row, a header or one of two faults."""
 
     lines: DataFrame
 
     @property
     def rows(self) -> DataFrame:
         """The accepted lines: ``file_name, line_no, file_day`` and the needed fields."""
-        return self.lines.where(F.col("kind") == "row").select(
-            "file_name", "line_no", file_day("file_name").alias("file_day"), *NEEDED_FIELDS
-        )
+        return self.lines.where(F.col("kind") == "row").select(*ROW_COLUMNS)
 
     @property
     def malformed(self) -> DataFrame:
@@ -53,12 +59,14 @@ class ParsedLog:
     @property
     def bad_headers(self) -> DataFrame:
         """The files read by a header that lacks needed names: ``file_name, missing_names``."""
-        lacking = self.lines.where(F.col("missing_names") != "")
+        lacking = self.lines.where((F.col("kind") != "row") & (F.col("missing_names") != ""))
         return lacking.select("file_name", "missing_names").distinct()
 
     def set_aside(self, folder: str, options: LogOptions = LogOptions()) -> None:
         """Store the faults as the tables ``malformed_log_lines`` and ``bad_headers``.
 
+        This reads the lines twice, so they are best stored.
+
         Raises:
             LogError: after storing them, if `options` does not tolerate a fault that occurs.
         """
@@ -77,30 +85,47 @@ class ParsedLog:
 
 def read_log_files(spark: SparkSession, paths: Paths, own_headers: bool = False) -> ParsedLog:
     """Parse log files, by the first file's header or else by each file's own."""
-    text = open_text(spark, paths)
-    if own_headers:
-        return parse_delivery(text)
-    return ParsedLog(number_lines(_parse_by_one_header(with_place(text), first_line(text))))
+    return parse_text(open_text(spark, paths), own_headers)
+
 
+def parse_text(
+    text: DataFrame,
+    own_headers: bool,
+    root: str | None = None,
+    further: Mapping[str, str] | None = None,
+) -> ParsedLog:
+    """Parse a scan of whole files in one pass, without storing anything.
 
-def parse_delivery(text: DataFrame) -> ParsedLog:
-    """Parse a scan of whole files (see `text_files.with_origin`), each by its own header."""
-    return ParsedLog(number_lines(_parse_by_own_headers(with_place(text), "file_path", "place")))
+    A file is named by its path below `root`, and its ``file_day`` comes from its own name alone.
+    `further` maps more columns to their names in a header; they are null where a line lacks them.
+    """
+    fields = {**NEEDED_FIELDS, **(further or {})}
+    describe = partial(_describe, list(fields.values()))
+    if own_headers:
+        lines = _parse(number_lines(text, root, describe), fields)
+    else:
+        lines = number_lines(_parse_by_one_header(text, first_line(text), fields), root)
+    return ParsedLog(lines.withColumn("file_day", file_day(F.substring_index("file_name", "/", -1))))
 
 
 def parse_log_lines(lines: DataFrame, own_headers: bool = False) -> ParsedLog:
-    """Parse logs that are already kept as ``file_name, line_no, raw_line``."""
+    """Parse logs that are already kept as ``file_name, line_no, raw_line``, without a copy."""
     if own_headers:
-        return ParsedLog(materialize(_parse_by_own_headers(lines, "file_name", "line_no")))
-    return ParsedLog(materialize(_parse_by_one_header(lines, _first_stored_line(lines))))
+        layouts = file_layouts(lines).drop("pattern", "n_fields")
+        is_header = F.col("raw_line") == F.col("header")
+        described = lines.join(layouts, "file_name").withColumn("is_header", is_header)
+        parsed = _parse(described.drop("header"), NEEDED_FIELDS)
+    else:
+        parsed = _parse_by_one_header(lines, _first_stored_line(lines), NEEDED_FIELDS)
+    return ParsedLog(parsed.withColumn("file_day", file_day("file_name")))
 
 
-def file_layouts(lines: DataFrame, file: str = "file_name", order: str = "line_no") -> DataFrame:
-    """One row per `file`, with its first line by `order` described as in `with_layout`."""
+def file_layouts(lines: DataFrame) -> DataFrame:
+    """One row per ``file_name``, with its first line described as in `with_layout`."""
     # With `mode` among the aggregates Spark hashes the few files of a task; `min_by` alone would
     # make it sort every line.
-    headers = lines.groupBy(F.col(file).alias("group")).agg(
-        F.mode(file).alias(file), F.min_by("raw_line", order).alias("header")
+    headers = lines.groupBy(F.col("file_name").alias("group")).agg(
+        F.mode("file_name").alias("file_name"), F.min_by("raw_line", "line_no").alias("header")
     )
     return materialize(with_layout(headers.drop("group")))
 
@@ -134,37 +159,43 @@ def _first_stored_line(lines: DataFrame) -> str | None:
     return own_lines.agg(F.min_by("raw_line", "line_no")).first()[0]
 
 
-def _parse_by_one_header(lines: DataFrame, header: str | None) -> DataFrame:
-    described = with_layout(lines.withColumn("header", F.lit(header).cast("string")))
-    return _parse(described, lines.drop("raw_line").columns)
+def _layout(wanted: list[str], header: str) -> dict:
+    """The ``delimiter``, ``positions`` and ``missing_names`` of a single header."""
+    delimiter = header[_DELIMITER_POSITION - 1 : _DELIMITER_POSITION]
+    names = header.split(delimiter) if delimiter else [header]
+    return {
+        "delimiter": delimiter,
+        "positions": [names.index(name) + 1 if name in names else 0 for name in wanted],
+        "missing_names": ",".join(name for name in NEEDED_FIELDS.values() if name not in names),
+    }
+
+
+def _describe(wanted: list[str], header: str, lines: pa.Array) -> pa.RecordBatch:
+    layout = {name: pa.repeat(value, len(lines)) for name, value in _layout(wanted, header).items()}
+    return pa.record_batch({"is_header": pc.equal(lines, header), **layout})
 
 
-def _parse_by_own_headers(lines: DataFrame, file: str, order: str) -> DataFrame:
-    return _parse(lines.join(file_layouts(lines, file, order), file), [file, order])
+def _parse_by_one_header(lines: DataFrame, header: str | None, fields: dict[str, str]) -> DataFrame:
+    layout = _layout(list(fields.values()), header or "")
+    described = lines.withColumns({name: F.lit(value) for name, value in layout.items()})
+    return _parse(described.withColumn("is_header", F.col("raw_line") == F.lit(header)), fields)
 
 
-def _parse(described: DataFrame, keys: list[str]) -> DataFrame:
-    """Classify each line and keep only its needed fields, or its text if it is faulty."""
+def _parse(described: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """Classify each line and keep only the named fields, or its text if it is faulty."""
+    positions = F.col("positions").cast("array<int>")
     kind = (
-        F.when(F.col("raw_line") == F.col("header"), "header")
+        F.when(F.col("is_header"), "header")
         .when(F.col("missing_names") != "", "bad_header")
-        .when(F.size("fields") < F.array_max("positions"), "too_short")
+        .when(F.size("fields") < F.array_max(F.slice(positions, 1, len(NEEDED_FIELDS))), "too_short")
         .otherwise("row")
     )
-    # Whatever follows the last needed field stays in one piece.
-    fields = F.split("raw_line", F.col("pattern"), F.array_max("positions") + 1)
+    # Whatever follows the last wanted field stays in one piece.
+    split = F.split("raw_line", literal_pattern(F.col("delimiter")), F.array_max(positions) + 1)
     return (
-        described.withColumn("fields", fields)
+        described.withColumn("fields", split)
         .withColumn("kind", kind)
-        .select(
-            *keys,
-            "kind",
-            "missing_names",
-            *(_field(index).alias(name) for index, name in enumerate(NEEDED_FIELDS)),
-            F.when(F.col("kind") != "row", F.col("raw_line")).alias("raw_line"),
-        )
+        .withColumns({name: F.get("fields", positions[i] - 1) for i, name in enumerate(fields)})
+        .withColumn("raw_line", F.when(F.col("kind") != "row", F.col("raw_line")))
+        .drop("is_header", "delimiter", "positions", "fields")
     )
-
-
-def _field(index: int) -> Column:
-    return F.get("fields", F.col("positions")[index] - 1)

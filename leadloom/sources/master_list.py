@@ -1,7 +1,8 @@
 """The segment master list, a hand-kept file that gives each segment its model column and name.
 
 Its lines are ``column number,segment id,name``, split at every comma. The valid ones make the
-*entries* ``column_no, segment_id, segment_name``; an id or a column may have several.
+*entries* ``column_no, segment_id, segment_name``; an id or a column may have several. The logs name
+an entry by its ``token``, which is the id in plain decimal text unless the entries have such a column.
 """
 
 import posixpath
@@ -17,7 +18,6 @@ from leadloom.sources.text_files import (
     first_line,
     number_lines,
     open_text,
-    with_place,
     write_named_files,
 )
 
@@ -39,16 +39,27 @@ def rejected_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
 def load_master_list(spark: SparkSession, paths: Paths, rejects: str) -> DataFrame:
     """The sorted entries of the list's file. Its other lines are stored in the folder `rejects`."""
     text = open_text(spark, paths)
-    lines, header = number_lines(with_place(text)), first_line(text)
-    SnapshotTable(spark, f"{rejects}/rejected_master_lines").replace(rejected_lines(lines, header))
-    return materialize(master_entries(lines, header)).orderBy(*ENTRY)
+    header = first_line(text) or ""
+    rejected = rejected_lines(number_lines(text), header)
+    SnapshotTable(spark, f"{rejects}/rejected_master_lines").replace(rejected)
+    return materialize(master_entries(text, header)).orderBy(*ENTRY)
+
+
+def with_tokens(master: DataFrame) -> DataFrame:
+    """The entries with their ``token``."""
+    if "token" in master.columns:
+        return master
+    return master.withColumn("token", F.col("segment_id").cast("string"))
 
 
 def write_master_list(master: DataFrame, path: str) -> None:
-    """Write entries as a new file with a header, in the order of their columns."""
+    """Write entries as a new file with a header, in the order of their columns.
+
+    Imported keys that are no plain ids cannot be stated in this format and have no line.
+    """
     folder, name = posixpath.split(path)
     header = master.sparkSession.range(1).select(F.lit(_HEADER).alias("raw_line"))
-    body = master.select(
+    body = master.where(F.col("segment_id").isNotNull()).select(
         F.struct(*ENTRY).alias("line_no"), F.concat_ws(",", *ENTRY).alias("raw_line")
     )
     # The header has a null for its place, which sorts first.

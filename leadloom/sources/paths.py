@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +11,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+SUPERSEDED = "_superseded"
+"""The folder that keeps replaced output. Readers of Parquet and text folders skip such a name."""
+
 
 @dataclass(frozen=True)
 class StoragePath:
@@ -26,6 +30,11 @@ class StoragePath:
         """The last part of the path."""
         return self.uri.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> StoragePath:
+        """The folder that holds this path."""
+        return StoragePath(self.spark, posixpath.dirname(self.uri.rstrip("/")) or ".")
+
     @property
     def qualified(self) -> str:
         """The path as a full URI, which means the same to every process."""
@@ -42,6 +51,19 @@ class StoragePath:
         names = [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
         return [self / name for name in sorted(names)]
 
+    def files_ending(self, suffix: str) -> Iterator[str]:
+        """The paths, from this folder on, of the files at any depth whose names end so."""
+        for entry in self._file_system.listStatus(self._path):
+            name = entry.getPath().getName()
+            if name.endswith(suffix) and entry.isFile():
+                yield name
+            elif entry.isDirectory():
+                yield from (f"{name}/{file}" for file in (self / name).files_ending(suffix))
+
+    def make_folder(self) -> None:
+        """Make this folder and those above it, where they are missing."""
+        self._file_system.mkdirs(self._path)
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._file_system.open(self._path)
@@ -64,9 +86,23 @@ class StoragePath:
         """Give this file or folder a name that is still free."""
         if target.exists():
             raise FileExistsError(target.uri)
+        self._file_system.mkdirs(target._path.getParent())
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
+    def set_aside(self) -> None:
+        """Keep whatever lies here in the folder `SUPERSEDED` beside it, and so free the name."""
+        if self.exists():
+            self.move_to(self.parent / SUPERSEDED / f"{self.name}-{uuid.uuid4().hex}")
+
+    @contextmanager
+    def replacement(self) -> Iterator[StoragePath]:
+        """A hidden path to write at, which takes this one's place if the block succeeds."""
+        with self.parent.temporary_folder("_draft") as hidden:
+            yield hidden / self.name
+            self.set_aside()
+            (hidden / self.name).move_to(self)
+
     def application_folder(self, label: str) -> StoragePath:
         """Make a uniquely named subfolder that goes away when the application ends."""
         folder = self._new_folder(label)
@@ -84,7 +120,7 @@ class StoragePath:
 
     def _new_folder(self, label: str) -> StoragePath:
         folder = self / f"{label}-{uuid.uuid4().hex}"
-        self._file_system.mkdirs(folder._path)
+        folder.make_folder()
         return folder
 
     @cached_property

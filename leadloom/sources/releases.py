@@ -2,25 +2,43 @@
 
 ::
 
-    <prefix>/models/         one folder per model id
-    <prefix>/master_list/    the entries that gave the weights their meaning
-    <prefix>/json/           one coefficient file per model, if exported
-    <prefix>/reports/        accuracy, strongest variables, lines set aside
-    <prefix>/_PUBLISHED      written last; scoring refuses a release without it
-
-A model is never saved over, so reusing a prefix by mistake cannot destroy an older release.
+    <prefix>/models/          one folder per model id
+    <prefix>/master_list/     the entries that give the weights their meaning
+    <prefix>/master_list.csv  the same for people and other systems
+    <prefix>/json/            one coefficient file per model
+    <prefix>/reports/         strongest variables, accuracy, lines set aside
+    <prefix>/_PUBLISHED       written last, with the time and the lead and ignored ids
+    <prefix>/_WITHDRAWN       takes the release out of service
+
+Scoring refuses a release that is not published, and nothing changes one that is.
 """
 
 from __future__ import annotations
 
+import json
+import logging
+import time
+from dataclasses import asdict
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
+from leadloom.config import NATIONAL, SegmentRules
 from leadloom.functions.fields import or_empty
-from leadloom.sources.coefficients import write_coefficient_files
 from leadloom.sources.paths import StoragePath
 from leadloom.sources.scratch import materialize
 from leadloom.sources.tables import AppendTable, SnapshotTable
 
+logger = logging.getLogger(__name__)
+
+
+class ModelSet(NamedTuple):
+    """Weights together with the master list and the rules without which they mean nothing."""
+
+    master: DataFrame
+    models: DataFrame
+    rules: SegmentRules = SegmentRules()
+
 
 class Release:
     """The models under one prefix."""
@@ -28,60 +46,85 @@ class Release:
     def __init__(self, spark: SparkSession, prefix: str) -> None:
         self.spark = spark
         self.prefix = prefix.rstrip("/")
+        self.folder = StoragePath(spark, self.prefix)
+        self.name = self.folder.name
         self.json_folder = f"{self.prefix}/json"
+        self.master_file = f"{self.prefix}/master_list.csv"
         self.reports_folder = f"{self.prefix}/reports"
         self._models = AppendTable(spark, f"{self.prefix}/models")
         self._master = SnapshotTable(spark, f"{self.prefix}/master_list")
-        self._marker = StoragePath(spark, f"{self.prefix}/_PUBLISHED")
+        self._published = self.folder / "_PUBLISHED"
+        self._withdrawn = self.folder / "_WITHDRAWN"
 
     @classmethod
     def in_service(cls, spark: SparkSession, path: str) -> Release:
-        """The published release at `path`, or else the one of the greatest name directly in it."""
-        folders = [StoragePath(spark, path), *reversed(StoragePath(spark, path).children())]
-        for folder in folders:
-            release = cls(spark, folder.uri)
-            if release.is_published():
-                return release
-        raise FileNotFoundError(f"no published release at or in {path}")
+        """The published release at `path`, or else the last published in it that still stands."""
+        if cls(spark, path).is_published():
+            return cls(spark, path)
+        inside = (cls(spark, folder.uri) for folder in StoragePath(spark, path).children())
+        standing = [own for own in inside if own.is_published() and not own.is_withdrawn()]
+        if not standing:
+            raise FileNotFoundError(f"no published release at or in {path}")
+        return max(standing, key=lambda own: (own._record().get("published_ns", 0), own.name))
 
     def is_published(self) -> bool:
         """Whether the release is complete."""
-        return self._marker.exists()
+        return self._published.exists()
+
+    def is_withdrawn(self) -> bool:
+        """Whether the release has been taken out of service."""
+        return self._withdrawn.exists()
 
     def has_models(self) -> bool:
         """Whether any save has completed."""
         return self._models.exists()
 
-    def require_unused(self) -> None:
-        """Fail early, before any training, if the prefix already holds models."""
-        if self.has_models():
-            raise FileExistsError(f"{self.prefix} already holds models; choose a new prefix")
+    def has_national_model(self) -> bool:
+        """Whether there is a model for the metros that have none of their own."""
+        return (self._models.path / f"model_id={NATIONAL}").exists()
+
+    def begin(self) -> None:
+        """Refuse a published prefix, and set aside the models of a run that did not get so far."""
+        self._require_unpublished()
+        self._models.path.set_aside()
 
     def save(self, models: DataFrame) -> None:
         """Save ``model_id, weights`` rows and any further columns, all of them or none."""
-        if self.is_published():
-            raise FileExistsError(f"{self.prefix} is published and cannot change")
+        self._require_unpublished()
         spread = models.repartition(self.spark.sparkContext.defaultParallelism, "model_id")
         self._models.append(spread, partition_by=["model_id"])
 
-    def export_json(self, models: DataFrame, master: DataFrame) -> None:
-        """Write the coefficient file of each of the models."""
-        write_coefficient_files(models, master, self.json_folder)
-
-    def publish(self, master: DataFrame) -> None:
-        """Store the master list that the models were trained on, and open them to scoring."""
+    def publish(self, master: DataFrame, rules: SegmentRules = SegmentRules()) -> None:
+        """Store the list and the rules that the models were trained on, and open them to scoring."""
+        self._require_unpublished()
+        self._models.recover()
         self._master.replace(master)
-        self._marker.create_text("")
+        record = {"published_ns": time.time_ns(), "rules": asdict(rules)}
+        self._published.create_text(json.dumps(record))
+
+    def withdraw(self) -> None:
+        """Let the release before it serve again. This one stays loadable by its own prefix."""
+        self._record()
+        if not self.is_withdrawn():
+            self._withdrawn.create_text("")
+
+    def load(self) -> ModelSet:
+        """All that scoring needs. A missing national model is reported."""
+        loaded = ModelSet(self.master_list(), self.models(), self.rules())
+        if not self.has_national_model():
+            logger.warning("%s has no national model: metros without one score 0.5", self.prefix)
+        return loaded
 
     def saved_so_far(self) -> DataFrame:
         """One row per completed save of a model, whether or not the release is complete."""
+        if not self.is_published():
+            self._models.recover()
         # An empty id names no folder and is read back as null.
         return self._models.read().withColumn("model_id", or_empty("model_id"))
 
     def models(self) -> DataFrame:
         """The ``model_id, weights`` of a published release."""
-        if not self.is_published():
-            raise FileNotFoundError(f"{self.prefix} holds no published release")
+        self._record()
         # Scoring joins the models twice; gathering them first opens each model's file only once.
         return materialize(self.saved_so_far().select("model_id", "weights"))
 
@@ -89,6 +132,20 @@ class Release:
         """The entries of the master list as they were when the models were trained."""
         return self._master.read()
 
+    def rules(self) -> SegmentRules:
+        """The lead and ignored ids that the models were trained with."""
+        saved = self._record().get("rules", {})
+        return SegmentRules(**{name: tuple(ids) for name, ids in saved.items()})
+
     def report(self, name: str) -> SnapshotTable:
         """The table that holds one of the release's reports."""
         return SnapshotTable(self.spark, f"{self.reports_folder}/{name}")
+
+    def _record(self) -> dict:
+        if not self.is_published():
+            raise FileNotFoundError(f"{self.prefix} holds no published release")
+        return json.loads(self._published.read_text() or "{}")
+
+    def _require_unpublished(self) -> None:
+        if self.is_published():
+            raise FileExistsError(f"{self.prefix} is published and cannot change; choose a new one")

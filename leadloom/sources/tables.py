@@ -1,26 +1,49 @@
 """Output tables that a stopped or repeated job cannot damage.
 
-Every write is an ordinary Parquet write into a new folder ``<table>/version=N``, followed by a
-marker file that lists the folders which make up the table from then on. Readers go by the newest
-marker, so they see a write whole or not at all. Nothing is ever overwritten or deleted:
-`Table.superseded` names the folders that may be expired. A table takes one writer at a time.
+Every write is an ordinary Parquet write into a hidden draft. The draft then becomes the folder
+``<table>/version=N`` and gets a marker file that lists the folders which make up the table from
+then on. This library reads by the newest marker, and so sees a write whole or not at all. What a
+write replaces is kept in ``<table>/_superseded``, which Parquet readers skip, so they too find each
+row once. Nothing is overwritten or deleted. A table takes one writer at a time.
 """
 
+from __future__ import annotations
+
 import json
 import logging
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadloom.sources.paths import StoragePath
+from leadloom.sources.paths import SUPERSEDED, StoragePath
 
 logger = logging.getLogger(__name__)
 
 _VERSION = "version"
 _MARKER = "_COMPLETE"
+_HASHED_PARTS = 6
+
+
+class Draft(NamedTuple):
+    """Rows that are written, but not yet part of a table."""
+
+    folder: StoragePath
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        """The rows as they were stored."""
+        return self.folder.spark.read.schema(self.schema).parquet(self.folder.uri)
+
+    def part(self, name: str, columns: Sequence[str]) -> Draft:
+        """One partition, such as ``kind=row``, as a draft with only some of the columns."""
+        (self.folder / name).make_folder()
+        return Draft(self.folder / name, StructType([self.schema[column] for column in columns]))
 
 
 class Table:
@@ -36,18 +59,32 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's present content."""
-        return self._scan(self._marker())
+        marker = self._marker()
+        return self._scan(marker, marker["folders"]).drop(_VERSION)
 
     def notes(self) -> dict:
         """The notes of the last completed write, by which a restarted job finds its place."""
         return self._marker()["notes"]
 
     def superseded(self) -> list[str]:
-        """The folders of earlier writes, completed or not, that hold nothing of the content."""
+        """The folders that hold nothing of the content any more, for a retention job to expire."""
+        return [folder.uri for folder in (self.path / SUPERSEDED).children()]
+
+    @contextmanager
+    def draft(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[Draft]:
+        """Write rows out of readers' sight. What the block does not commit is dropped."""
+        with self.path.temporary_folder("_draft") as hidden:
+            frame.write.parquet((hidden / "rows").uri, partitionBy=list(partition_by) or None)
+            yield Draft(hidden / "rows", frame.schema)
+
+    def tidy(self) -> None:
+        """Put what the last write replaced out of readers' sight, should it still be there."""
         marker = self._marker()
         in_use = {folder.partition("/")[0] for folder in marker["folders"]}
-        earlier = (f"{_VERSION}={n}" for n in self._numbers() if n < marker[_VERSION])
-        return [(self.path / name).uri for name in earlier if name not in in_use]
+        earlier = {f"{_VERSION}={n}" for n in self._numbers() if n < marker[_VERSION]}
+        for folder in [*(earlier - in_use), *marker.get("replaced", [])]:
+            if (self.path / folder).exists():
+                (self.path / folder).move_to(self.path / SUPERSEDED / folder.replace("/", "-"))
 
     def _numbers(self) -> list[int]:
         names = (child.name.partition("=") for child in self.path.children())
@@ -60,26 +97,30 @@ class Table:
                 return json.loads(marker.read_text()) | {_VERSION: number}
         return {_VERSION: 0, "folders": [], "notes": {}}
 
-    def _write(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Write a new folder that is not yet part of the table, and return its name."""
+    def _commit(self, draft: Draft, replaced: list[str], notes: dict, by_part: bool) -> list[str]:
+        """Put a draft, whole or partition by partition, in the place of some folders."""
+        self.tidy()
         name = f"{_VERSION}={max(self._numbers(), default=0) + 1}"
-        frame.write.parquet((self.path / name).uri, partitionBy=list(partition_by) or None)
-        return name
-
-    def _complete(self, name: str, frame: DataFrame, folders: list[str], notes: dict) -> dict:
-        """Finish the write `name`, after which the table consists of `folders`."""
-        marker = {"schema": frame.schema.jsonValue(), "folders": folders, "notes": notes}
+        parts = [f"{name}/{child.name}" for child in draft.folder.children() if "=" in child.name]
+        added = parts if by_part else [name]
+        kept = [folder for folder in self._marker()["folders"] if folder not in replaced]
+        marker = {
+            "schema": draft.schema.jsonValue(),
+            "folders": kept + added,
+            "replaced": replaced,
+            "notes": notes,
+        }
+        draft.folder.move_to(self.path / name)
         (self.path / name / _MARKER).create_text(json.dumps(marker))
         logger.info("wrote %s", (self.path / name).uri)
-        return marker
+        return added
 
-    def _scan(self, marker: dict, *extra: str) -> DataFrame:
+    def _scan(self, marker: dict, folders: list[str]) -> DataFrame:
         if "schema" not in marker:
             raise FileNotFoundError(f"no completed write under {self.path.uri}")
-        schema = StructType.fromJson(marker["schema"])
+        schema = StructType.fromJson(marker["schema"]).add(_VERSION, "long")
         reader = self.spark.read.schema(schema).option("basePath", self.path.uri)
-        scan = reader.parquet(*((self.path / folder).uri for folder in marker["folders"]))
-        return scan.select(*schema.names, *extra)
+        return reader.parquet(*((self.path / name).uri for name in folders)).select(*schema.names)
 
 
 class SnapshotTable(Table):
@@ -87,30 +128,65 @@ class SnapshotTable(Table):
 
     def replace(self, frame: DataFrame, partition_by: Sequence[str] = (), **notes) -> DataFrame:
         """Make `frame` the table's content, and return that content as it was stored."""
-        name = self._write(frame, partition_by)
-        return self._scan(self._complete(name, frame, [name], notes))
+        with self.draft(frame, partition_by) as draft:
+            self.commit(draft, **notes)
+        return self.read()
 
+    def commit(self, draft: Draft, **notes) -> None:
+        """Make a draft the table's content."""
+        self._commit(draft, self._marker()["folders"], notes, by_part=False)
+        self.tidy()
 
-class AppendTable(Table):
-    """A table that each write adds rows to."""
+
+class AppendTable:
+    """A plain Parquet folder that each write adds rows to, exactly once.
+
+    A write completes in the table ``_journal``, from where its files are moved into the folder.
+    After a stop, `recover` moves the rest. The journal only ever holds the last write.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = StoragePath(spark, path)
+        self._journal = SnapshotTable(spark, (self.path / "_journal").uri)
+        self.exists = self._journal.exists
+        self.notes = self._journal.notes
+        self.draft = self._journal.draft
 
     def append(self, frame: DataFrame, partition_by: Sequence[str] = (), **notes) -> None:
-        """Add all rows of `frame`, or none if the job is stopped."""
-        name = self._write(frame, partition_by)
-        self._complete(name, frame, [*self._marker()["folders"], name], notes)
+        """Add all rows of `frame`, or none if the job is stopped while it writes them."""
+        with self.draft(frame, partition_by) as draft:
+            self.commit(draft, **notes)
+
+    def commit(self, draft: Draft, **notes) -> None:
+        """Add the Parquet files of a draft, each at its own place below the folder."""
+        self.recover()
+        self._journal.commit(draft, **notes)
+        self.recover()
+
+    def recover(self) -> None:
+        """Finish the last write, if it was stopped after it had completed in the journal."""
+        for name in self._journal._marker()["folders"]:
+            written = self._journal.path / name
+            for file in written.files_ending(".parquet"):
+                (written / file).move_to(self.path / file)
+
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        schema = self._journal.read().schema
+        return Draft(self.path, schema).read().select(*schema.names)
 
 
 class DailyTable(Table):
     """A table with one folder per ``log_day``, where writing a day replaces that day alone."""
 
     def replace_days(self, frame: DataFrame, days: Sequence[date]) -> None:
-        """Make `frame` the content of the given days."""
-        name = self._write(frame, ["log_day"])
-        replaced = {f"log_day={day}" for day in days}
-        kept = [old for old in self._marker()["folders"] if old.partition("/")[2] not in replaced]
-        written = replaced & {child.name for child in (self.path / name).children()}
-        folders = kept + [f"{name}/{day_folder}" for day_folder in sorted(written)]
-        self._complete(name, frame, folders, {"days": sorted(map(str, {*self.days(), *days}))})
+        """Make `frame`, which must have no other days, the content of the given days."""
+        names = {f"log_day={day}" for day in days}
+        replaced = [old for old in self._marker()["folders"] if old.partition("/")[2] in names]
+        notes = {"days": sorted(map(str, {*self.days(), *days}))}
+        with self.draft(frame, ["log_day"]) as draft:
+            self._commit(draft, replaced, notes, by_part=True)
+        self.tidy()
 
     def days(self) -> list[date]:
         """The days that have been written, ascending."""
@@ -120,32 +196,63 @@ class DailyTable(Table):
 class UpsertTable(Table):
     """A table with one current row per key, where a write stores only the changed rows.
 
-    Reading keeps each key's newest row. After `max_changes` writes they are folded into one full
-    copy, which bounds both the folders to read and the rows per key.
+    The table is divided by `part`, a whole number that the key determines, by default by its hash.
+    A part's oldest folder is its *base*; only the changes after it are ranked by age. The parts
+    take turns, each once in `max_changes` writes, at having their changes folded into a new base.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 12
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        max_changes: int = 12,
+        part: Column | None = None,
     ) -> None:
         super().__init__(spark, path)
         self.key = list(key)
         self.max_changes = max_changes
-
-    def upsert(self, changes: DataFrame, **notes) -> DataFrame:
-        """Insert or replace rows, one per key, and return them as they were stored."""
-        name = self._write(changes)
-        marker = self._complete(name, changes, [*self._marker()["folders"], name], notes)
-        if len(marker["folders"]) > self.max_changes:
-            folded = self._write(self.read())
-            self._complete(folded, changes, [folded], notes)
-        return self._scan(marker | {"folders": [name]})
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
-        return (
-            self._scan(self._marker(), _VERSION)
-            .withColumn("age", F.row_number().over(newest_first))
-            .where(F.col("age") == 1)
-            .drop("age", _VERSION)
-        )
+        self.part = F.pmod(F.xxhash64(*key), F.lit(_HASHED_PARTS)) if part is None else part
+
+    def upsert(self, changes: DataFrame, **notes) -> set[int]:
+        """Insert or replace rows, one per key, and return the parts that they lie in."""
+        notes["n_upserts"] = self.notes().get("n_upserts", 0) + 1
+        written = self._write(changes, [], notes)
+        due = {
+            part: folders
+            for part, folders in _by_part(self._marker()["folders"]).items()
+            if len(folders) > 1 and (notes["n_upserts"] + part) % self.max_changes == 0
+        }
+        if due:
+            self._write(self.read(due), sum(due.values(), []), notes)
+        return set(_by_part(written))
+
+    def read(self, parts: Collection[int] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or only of those in some `parts` or among some `keys`."""
+        marker = self._marker()
+        folders = _by_part(marker["folders"])
+        chosen = [own for part, own in folders.items() if parts is None or part in parts]
+        base = self._scan(marker, [own[0] for own in chosen]).drop(_VERSION)
+        changes = self._scan(marker, [folder for own in chosen for folder in own[1:]])
+        columns = base.columns
+        if keys is not None:
+            base, changes = (self._matching(rows, keys, "semi") for rows in (base, changes))
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
+        newest = changes.withColumn("age", age).where(F.col("age") == 1).select(*columns)
+        return self._matching(base, changes, "anti").unionByName(newest)
+
+    def _matching(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        wanted = keys.select(*(F.col(name).alias(f"wanted_{name}") for name in self.key))
+        same = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in self.key]
+        return rows.join(wanted, same, how)
+
+    def _write(self, rows: DataFrame, replaced: list[str], notes: dict) -> list[str]:
+        with self.draft(rows.withColumn("part", self.part), ["part"]) as draft:
+            return self._commit(draft._replace(schema=rows.schema), replaced, notes, by_part=True)
+
+
+def _by_part(folders: list[str]) -> dict[int, list[str]]:
+    by_part = defaultdict(list)
+    for folder in folders:
+        by_part[int(folder.rpartition("=")[2])].append(folder)
+    return by_part

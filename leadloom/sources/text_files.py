@@ -1,81 +1,104 @@
 """Text files, plain or compressed, read with line numbers and written under chosen names."""
 
+import posixpath
 import re
-from collections.abc import Sequence
-from urllib.parse import unquote, urlparse
+from collections.abc import Callable, Iterator, Sequence
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from leadloom.sources.paths import StoragePath
-from leadloom.sources.scratch import materialize
 
 Paths = str | Sequence[str]
 """A path or pattern, a list of them, or several joined by commas."""
 
 _COMMA_OUTSIDE_BRACES = re.compile(r",(?![^{]*\})")
+_PATTERN_CHARACTER = re.compile(r"[][{}*?\\]")
+_SPLIT = ["file_path", "split_start"]
 
 
 def open_text(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The lines of the named files, in the form of `with_origin`."""
+    """The lines of the named files as ``file_path, split_start, raw_line``."""
     joined = paths if isinstance(paths, str) else ",".join(paths)
-    return with_origin(spark.read.text(_COMMA_OUTSIDE_BRACES.split(joined)))
+    return _with_origin(spark.read.text(_COMMA_OUTSIDE_BRACES.split(joined)))
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """A batch or streaming text scan as ``file_path, split_start, raw_line``."""
-    return text.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("raw_line"),
-    )
+def open_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """`open_text` for exactly the files that Spark has listed under these URIs."""
+    literal = [_PATTERN_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in uris]
+    return _with_origin(spark.read.text(literal))
 
 
-def first_line(text: DataFrame) -> str | None:
-    """The first line of the first file by name that has any. No other file is read."""
-    paths = [urlparse(uri).path for uri in text.inputFiles()]
-    for path in sorted(paths, key=lambda path: (unquote(path.rpartition("/")[2]), path)):
-        row = text.where(F.col("file_path").endswith(path) & (F.col("split_start") == 0)).first()
-        if row:
-            return row.raw_line
-    return None
+def plain_path(uri: str) -> str:
+    """The path in a URI that Spark reports, without percent-encoding."""
+    return unquote(urlsplit(uri).path)
 
 
-def with_place(text: DataFrame) -> DataFrame:
-    """Give each line a ``place`` that orders it within its file, without a shuffle.
+def common_folder(uris: Sequence[str]) -> str:
+    """The `plain_path` of the deepest folder that holds all the files."""
+    return posixpath.commonpath([posixpath.dirname(plain_path(uri)) for uri in uris] or ["/"])
 
-    A task reads its part of a file in order, so the running id counts that part's lines.
-    """
-    place = F.struct("split_start", F.monotonically_increasing_id().alias("running_id"))
-    return text.select("file_path", place.alias("place"), "raw_line")
 
+def fixed_folder(spark: SparkSession, pattern: str) -> str:
+    """The `plain_path` of a folder, or of the part of a pattern before its first wildcard."""
+    fixed, *wild = _PATTERN_CHARACTER.split(plain_path(StoragePath(spark, pattern).qualified))
+    return posixpath.dirname(fixed) if wild else fixed
 
-def number_lines(placed: DataFrame) -> DataFrame:
-    """Turn ``file_path`` and ``place`` into ``file_name`` and ``line_no``, counted from 1.
 
-    `placed` must still have a row for every line. It is stored first, so cutting the lines down
-    to what is needed beforehand means that the files are decompressed once and little is kept.
-    """
-    kept = [name for name in placed.columns if name not in ("file_path", "place")]
-    file_name, split = base_name("file_path").alias("file_name"), ["file_path", "split_start"]
-    stored = materialize(placed.select("file_path", file_name, "place.*", *kept))
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    shifts = materialize(
-        stored.groupBy(*split)
-        .agg(F.count("*").alias("n_lines"), F.max("running_id").alias("last_id"))
-        .select(*split, (lines_so_far - F.col("last_id")).alias("shift"))
-    )
-    # Knowing that each split has one shift, Spark drops the join from plans without `line_no`.
-    return stored.join(shifts.dropDuplicates(split), split, "left").select(
-        "file_name", (F.col("running_id") + F.col("shift")).alias("line_no"), *kept
-    )
+def first_line(text: DataFrame) -> str | None:
+    """The first line of the first file by path that has any. No other file is read."""
+    for uri in sorted(text.inputFiles(), key=plain_path):
+        own_lines = text.where(F.col("file_path").endswith(urlsplit(uri).path))
+        if row := own_lines.where(F.col("split_start") == 0).first():
+            return row.raw_line
+    return None
+
+
+def number_lines(
+    text: DataFrame,
+    root: str | None = None,
+    describe: Callable[[str, pa.Array], pa.RecordBatch] | None = None,
+) -> DataFrame:
+    """Turn ``file_path, split_start`` into ``file_name, line_no`` while the files are read.
 
+    A gzip file is read by one task, which counts its lines in passing. Other files may be split
+    between tasks, so their lines are counted once beforehand.
 
-def base_name(file_path: Column | str) -> Column:
-    """The file's own name in the percent-encoded path that Spark reports."""
-    encoded = F.substring_index(file_path, "/", -1)
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+    Args:
+        text: a scan by `open_text`, with other columns if need be, but with all its rows.
+        root: a file's name is its path below this folder; by default the deepest that holds all.
+        describe: given a file's first line and some of its lines, further columns for those.
+    """
+    files = text.inputFiles()
+    root = root or common_folder(files)
+    unsplit = all(uri.endswith(".gz") for uri in files)
+    starts = {} if unsplit else _split_starts(text, with_first_line=describe is not None)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, n_before, first = None, 0, None
+        for lines in _split_by_split(batches):
+            if (own := tuple(lines[name][0].as_py() for name in _SPLIT)) != split:
+                split = own
+                n_before, first = starts.get(split, (0, describe and lines["raw_line"][0].as_py()))
+            name = posixpath.relpath(plain_path(split[0]), root)
+            numbers = np.arange(n_before, n_before + len(lines)) + 1
+            n_before += len(lines)
+            parts = [
+                pa.record_batch({"file_name": pa.repeat(name, len(lines)), "line_no": numbers}),
+                lines.drop_columns(_SPLIT),
+                *([describe(first, lines["raw_line"])] if describe else []),
+            ]
+            yield pa.record_batch({key: part[key] for part in parts for key in part.column_names})
+
+    place = StructType().add("file_name", "string").add("line_no", "long")
+    further = from_arrow_schema(describe("", pa.array([""])).schema) if describe else []
+    return text.mapInArrow(number, StructType([*place, *text.drop(*_SPLIT).schema, *further]))
 
 
 def write_named_files(lines: DataFrame, folder: str, **options) -> None:
@@ -103,3 +126,34 @@ def write_named_files(lines: DataFrame, folder: str, **options) -> None:
             if key == "file_name":
                 (part,) = (file for file in partition.children() if file.name.startswith("part-"))
                 part.move_to(target / unquote(name))
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.make_valid_utf8("value").alias("raw_line"),
+    )
+
+
+def _split_starts(text: DataFrame, with_first_line: bool) -> dict[tuple[str, int], tuple]:
+    """For every split but a file's first, the number of lines before it and the file's first."""
+    line = F.col("raw_line") if with_first_line else F.lit("")
+    placed = text.select(*_SPLIT, line.alias("line"), F.monotonically_increasing_id().alias("place"))
+    first = F.when(F.col("split_start") == 0, F.min_by("line", "place"))
+    splits = placed.groupBy(*_SPLIT).agg(F.count("*"), first).collect()
+    starts, so_far = {}, {}
+    for path, start, n_lines, line in sorted(splits):
+        n_before, header = so_far.get(path, (0, line))
+        if n_before:
+            starts[path, start] = n_before, header
+        so_far[path] = n_before + n_lines, header
+    return starts
+
+
+def _split_by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches wherever a task goes on to another file or another part of one."""
+    for batch in batches:
+        ends = {end for name in _SPLIT for end in pc.run_end_encode(batch[name]).run_ends.tolist()}
+        for start, stop in zip([0, *sorted(ends)], sorted(ends)):
+            yield batch[start:stop]

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.sources.master_list import master_entries
+from leadloom.sources.releases import ModelSet
 
 SCHEMAS = {
     "impressions": (
@@ -17,6 +18,8 @@ SCHEMAS = {
     "saved_models": "model_id STRING, weights ARRAY<DOUBLE>",
     "coefficient_files": "file_name STRING, json_text STRING",
 }
+ARCHIVE_SCHEMA = f"{SCHEMAS['impressions']}, creative_size STRING, device STRING"
+"""All columns of ``impressions``, including those that no job reads."""
 
 
 @dataclass(frozen=True)
@@ -56,6 +59,11 @@ class Warehouse:
         """The models in service, with one weight per column number."""
         return self._read("saved_models")
 
+    @property
+    def model_set(self) -> ModelSet:
+        """The models in service together with the master list."""
+        return ModelSet(self.master, self.saved_models)
+
     @property
     def coefficient_files(self) -> DataFrame:
         """The JSON files of an earlier release."""

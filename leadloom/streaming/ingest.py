@@ -1,13 +1,17 @@
 """Parsing raw log files as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from leadloom.sources.logs import parse_delivery
+from leadloom.sources.logs import ROW_COLUMNS, ROW_PART, ParsedLog, parse_text
 from leadloom.sources.tables import AppendTable
-from leadloom.sources.text_files import with_origin
+from leadloom.sources.text_files import fixed_folder, open_files
 from leadloom.streaming.runner import file_source_options, start_batches
 
+_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 class LogIngest:
     """Appends each landed file's lines to the tables ``rows`` and ``malformed``, exactly once.
@@ -25,15 +29,23 @@ class LogIngest:
     def start(
         self, landing: str, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
-        """Watch the folder `landing`, in which files must appear whole."""
-        text = self.spark.readStream.options(**file_source_options(files_per_batch)).text(landing)
-        return start_batches(with_origin(text), self._append, self.folder, every)
-
-    def _append(self, text: DataFrame, batch_id: int) -> None:
-        log = parse_delivery(text)
-        for table, lines, partition_by in (
-            (self.malformed, log.malformed, []),
-            (self.rows, log.rows, ["file_day"]),
-        ):
-            if table.notes().get("batch_id") != batch_id:
-                table.append(lines, partition_by, batch_id=batch_id)
+        """Watch the folder `landing`, in which files must appear whole.
+
+        A file's name is its path below that folder. The stream itself carries only these paths.
+        """
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE)
+        files = reader.options(**file_source_options(files_per_batch)).load(landing)
+        append = partial(self._append, fixed_folder(self.spark, landing))
+        return start_batches(files.select("_metadata.file_path"), append, self.folder, every)
+
+    def _append(self, root: str, files: DataFrame, batch_id: int) -> None:
+        self.malformed.recover()
+        self.rows.recover()
+        if self.rows.notes().get("batch_id") == batch_id:
+            return
+        text = open_files(self.spark, [row.file_path for row in files.collect()])
+        log = parse_text(text, own_headers=True, root=root)
+        with self.rows.draft(log.lines, ["kind", "file_day"]) as draft:
+            if self.malformed.notes().get("batch_id") != batch_id:
+                self.malformed.append(ParsedLog(draft.read()).malformed, batch_id=batch_id)
+            self.rows.commit(draft.part(ROW_PART, ROW_COLUMNS), batch_id=batch_id)

@@ -6,19 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leadloom.config import Descent, Settings
+from leadloom.config import Settings
 from leadloom.operators.profiles import PROFILE
 from leadloom.operators.sampling import copy_rates
 from leadloom.sources.master_list import model_width
-from leadloom.sources.scratch import materialize
 from leadloom.sources.tables import SnapshotTable, UpsertTable
 from leadloom.streaming.runner import start_batches
 from leadloom.streaming.views import live_points
 from leadloom.training.trainer import as_national, fit_models
 
-# Each batch goes on from the last weights with fresh, long steps, so a few of them are enough.
-_PER_BATCH = Settings(descent=Descent(max_steps=25))
-
 
 class ModelRefresh:
     """After each batch, updates the table ``points`` and adds a version to the table ``model``.
@@ -26,7 +22,7 @@ class ModelRefresh:
     A version is one row of ``model_id, weights, n_users, n_leads``, which scoring takes as it is.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = _PER_BATCH) -> None:
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = Settings()) -> None:
         self.folder = folder
         self.settings = settings
         self.points = UpsertTable(spark, f"{folder}/points", PROFILE)
@@ -44,7 +40,7 @@ class ModelRefresh:
         self.points.upsert(changes)
         if self.model.notes().get("batch_id") == batch_id:
             return
-        points = materialize(self.points.read())
+        points = self.points.read()
         rates = copy_rates(points, self.settings.sampling)
         examples = as_national(points.withColumn("weight", rates.expected_copies))
         starts = self.model.read() if self.model.exists() else None

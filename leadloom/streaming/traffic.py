@@ -3,6 +3,11 @@
 Telling a resent view from a new one takes remembering its id. The state does so per *block* of
 consecutive ids, as sets of small offsets. A block has a fixed greatest size however busy its hour
 is, repeats collapse before the shuffle, and as no id is in two blocks, their counts add up.
+
+The state is compact only if ids of one hour lie close together. With scattered ids, such as hashes,
+it has about one row per view, and should be bounded by closing old hours.
+
+Both tables are divided by event day, and a batch reads only the days that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadloom.functions.fields import has_segments
 from leadloom.operators.profiles import with_profile
-from leadloom.sources.scratch import materialize
 from leadloom.sources.tables import UpsertTable
 from leadloom.streaming.runner import start_batches
 
@@ -31,8 +35,9 @@ class HourlyTraffic:
     def __init__(self, spark: SparkSession, folder: str, close_after: str | None = None) -> None:
         self.folder = folder
         self.close_after = close_after
-        self.hours = UpsertTable(spark, f"{folder}/hours", _HOUR)
-        self._blocks = UpsertTable(spark, f"{folder}/blocks", [*_HOUR, "block"])
+        day = F.floor(F.unix_seconds("hour_start") / (24 * _SECONDS_PER_HOUR))
+        self.hours = UpsertTable(spark, f"{folder}/hours", _HOUR, part=day)
+        self._blocks = UpsertTable(spark, f"{folder}/blocks", [*_HOUR, "block"], part=day)
 
     def start(self, impressions: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of impressions."""
@@ -55,10 +60,6 @@ class HourlyTraffic:
         )
 
     def _recount(self, changed_blocks: DataFrame, _batch_id: int) -> None:
-        touched = materialize(self._blocks.upsert(changed_blocks).select(*_HOUR).distinct())
-        self.hours.upsert(
-            self._blocks.read()
-            .join(touched, _HOUR, "left_semi")
-            .groupBy(*_HOUR)
-            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        )
+        blocks = self._blocks.read(parts=self._blocks.upsert(changed_blocks))
+        sums = (F.sum(name).alias(name) for name in _COUNTS)
+        self.hours.upsert(blocks.groupBy(*_HOUR).agg(*sums))

@@ -7,6 +7,7 @@ import pytest
 
 from leadloom.session import build_session
 from tests import odd_tables
+from tests.helpers import configured
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +43,16 @@ def odd(tmp_path_factory) -> str:
 def folder(request) -> str:
     """One of the folders above, named by an indirect parameter."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def plan_of(capsys):
+    """A function that gives the physical plan of a frame as text."""
+
+    def explain(frame):
+        capsys.readouterr()
+        with configured(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+            frame.explain()
+        return capsys.readouterr().out
+
+    return explain

@@ -4,12 +4,14 @@ import gzip
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from leadloom.sources.paths import StoragePath
 from leadloom.sources.warehouse import SCHEMAS
 
 
@@ -73,6 +75,21 @@ def configured(spark: SparkSession, options: dict[str, str | None]) -> Iterator[
         apply(before)
 
 
+@contextmanager
+def stopped_before(name: str, spared: int = 0) -> Iterator[None]:
+    """Expect the block to die when a path with `name` in it is to appear, bar the first `spared`."""
+    move_to, met = StoragePath.move_to, count()
+
+    def move_or_die(source: StoragePath, target: StoragePath) -> None:
+        if name in target.uri and next(met) >= spared:
+            raise OSError("stopped by the test")
+        move_to(source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(StoragePath, "move_to", move_or_die)
+        yield
+
+
 def _sorted_rows(rows: DataFrame | Iterable) -> list[list]:
     if isinstance(rows, DataFrame):
         rows = rows.collect()

@@ -120,7 +120,7 @@ COEFFICIENT_FILES = [
     ("a_501.json", '[501, {"101": 9.0}]'),
     ("b_501.json", ' [501,\n {"0101": 0.5, "": 0.25, "103": 0.0}] '),
     ("c_501.json", '[501, {"101": 7.0'),
-    ("a_502.json", '[502, {"104": 0.0}]'),
+    ("a_502.json", '[502, {"104": null, "104": 0.0}]'),
     ("empty.json", ""),
     ("trailing.json", '[503, {"101": 1.0}] x'),
     ("three.json", '[503, {"101": 1.0}, 1]'),

@@ -4,9 +4,9 @@ import pytest
 
 from leadloom.cli import STATE_STORE, main
 from leadloom.sources.releases import Release
-from leadloom.sources.tables import DailyTable, SnapshotTable, Table
+from leadloom.sources.tables import AppendTable, DailyTable, SnapshotTable, Table
 from tests import odd_tables
-from tests.helpers import configured, file_contents, write_files
+from tests.helpers import assert_rows, configured, file_contents, write_files
 
 
 @pytest.fixture
@@ -57,12 +57,50 @@ def test_features_and_imported_models(spark, odd, logs, master, tmp_path):
     tags = {row.user_tag for row in SnapshotTable(spark, f"{tmp_path}/points").read().collect()}
     assert "proxy" in tags and "" not in tags
 
-    files = write_files(tmp_path / "json", {"0.json": ['[0, {"102": 0.5, "999": 1}]']})
-    assert run(f"import-json {files} --master-list {master} --prefix {tmp_path}/v1") == 0
-    assert Release(spark, f"{tmp_path}/v1").models().collect() == [("0", [0, 0.5] + [0] * 11)]
+    files = write_files(tmp_path / "json", {"0.json": ['[0, {"102": 0.5, "900": 1}]']})
+    assert run(f"import-json {files} --prefix {tmp_path}/v1") == 0
+    assert Release(spark, f"{tmp_path}/v1").models().collect() == [("0", [0.5, 1])]
     assert run(f"backfill --tables {odd} --models {tmp_path}/v1 --output {tmp_path}/daily") == 0
     scores = {round(row.score, 4) for row in Table(spark, f"{tmp_path}/daily").read().collect()}
-    assert scores == {0.5, 0.6225}
+    assert scores == {0.5, 0.6225, 0.7311, 0.8176}
+
+
+def test_a_release_scores_by_its_own_list_and_rules(spark, odd, tmp_path):
+    rules, release = "--ignored-ids 103", f"--models {tmp_path}/v1"
+    assert run(f"publish --tables {odd} --prefix {tmp_path}/v1 {rules}") == 0
+    assert run(f"backfill --tables {odd} --output {tmp_path}/before {rules}") == 0
+    moved = list(enumerate([*odd_tables.MASTER_LINES, "14,102,Listed again"], 1))
+    tables = f"--tables {odd_tables.write(tmp_path, master_lines=moved)}"
+    assert run(f"backfill {tables} {release} --output {tmp_path}/after") == 0
+    assert_rows(*(Table(spark, f"{tmp_path}/{name}").read() for name in ("after", "before")))
+    with pytest.raises(SystemExit):
+        run(f"backfill {tables} {release} --output {tmp_path}/after {rules}")
+
+    assert run(f"retrain warm {tables} {release} --prefix {tmp_path}/v2 --max-steps 0") == 0
+    carried = Release(spark, f"{tmp_path}/v2")
+    weights = dict(carried.models().collect())["0"]
+    assert (weights[1], weights[13], carried.rules().ignored_ids) == (0, 0.1, (103,))
+
+
+def test_files_are_delivered_where_the_user_says(spark, odd, logs, tmp_path):
+    assert run(f"export-json --tables {odd} --output {tmp_path}/json") == 0
+    assert run(f"extend-list --tables {odd} --output {tmp_path}/new.csv") == 0
+    assert (tmp_path / "new.csv").read_text().endswith("17,175320100,\n")
+    serving = f"--prefix {tmp_path}/releases/v1 --output {tmp_path}/out"
+    assert run(f"predict {logs} --json {tmp_path}/json {serving}") == 0
+    assert run(f"score-list {logs} {serving} --national-only") == 0
+    assert [file.name for file in tmp_path.glob("out/models/*.json")] == ["0.json"]
+    n_scores = Table(spark, f"{tmp_path}/out/scores").read().count()
+    assert spark.read.json(f"{tmp_path}/out/list").count() == n_scores
+
+    one_day = [row for row in odd_tables.impressions() if row[1] == odd_tables.FIRST_DAY]
+    tables = odd_tables.write(tmp_path, impressions=one_day)
+    assert run(f"store profiles --tables {tables} --output {tmp_path}/store") == 0
+    rescore = f"rescore --profiles {tmp_path}/store --prefix {tmp_path}/releases --output {tmp_path}"
+    assert run(rescore) == 0
+    assert run(f"withdraw {tmp_path}/releases/v1") == 0
+    assert run(rescore) == 1
+    assert run(f"load {logs} --archive {tmp_path}/archive") == 0
 
 
 def test_queries_and_backfill_read_a_folder_of_tables(spark, odd, tmp_path, capsys):
@@ -86,6 +124,8 @@ def test_a_store_that_is_up_to_date_stays_untouched(spark, tmp_path, store):
 def test_retraining_publishes_a_release(spark, odd, tmp_path, method):
     assert run(f"retrain {method} --tables {odd} --prefix {tmp_path} --max-steps 1") == 0
     assert {"0", "501"} <= dict(Release(spark, str(tmp_path)).models().collect()).keys()
+    assert (tmp_path / "json/501.json").exists() and (tmp_path / "master_list.csv").exists()
+    assert not Release(spark, str(tmp_path)).report("top_variables").read().isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -101,8 +141,9 @@ def test_retraining_publishes_a_release(spark, odd, tmp_path, method):
 )
 def test_streams_stop_when_caught_up(spark, odd, logs, tmp_path, job, table):
     landing = logs if job == "logs" else f"{odd}/impressions.*"
-    tables = f"--tables {odd}" if job in ("scores", "model") else ""
+    options = {"scores": f"--tables {odd}", "model": f"--tables {odd} --max-steps 2"}.get(job, "")
     with configured(spark, {STATE_STORE: None}):
-        assert run(f"stream {job} {landing} --output {tmp_path}/out {tables}") == 0
+        assert run(f"stream {job} {landing} --output {tmp_path}/out {options}") == 0
         assert "RocksDB" in spark.conf.get(STATE_STORE)
-    assert not Table(spark, f"{tmp_path}/out/{table}").read().isEmpty()
+    kind = AppendTable if job == "logs" else Table
+    assert not kind(spark, f"{tmp_path}/out/{table}").read().isEmpty()

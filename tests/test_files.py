@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from leadloom.config import LogOptions
 from leadloom.operators.quality import extend_master_list
-from leadloom.plans.prepare import import_coefficients
+from leadloom.plans.prepare import ingest_logs, store_features
+from leadloom.plans.publish import import_coefficients
 from leadloom.queries.logs import LOG_ROWS_MIXED_LAYOUTS_SQL, MALFORMED_LOG_LINES_SQL
 from leadloom.queries.models import coefficient_file_audit
 from leadloom.queries.shared_sql import LOG_ROWS
@@ -47,8 +48,25 @@ def test_lines_keep_their_numbers_when_tasks_share_a_file(spark, tmp_path, own_h
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         assert open_text(spark, patterns).rdd.getNumPartitions() > 8
         rows = read_log_files(spark, patterns, own_headers).rows
-    expected = [(number, str(number)) for number in range(2, 600)]
-    assert_rows(rows.select("line_no", "metro_id"), expected * 2)
+        expected = [(f"{day}/hour.log", n, str(n)) for day in ("mon", "tue") for n in range(2, 600)]
+        assert_rows(rows.select("file_name", "line_no", "metro_id"), expected)
+
+
+def test_files_of_one_name_stay_apart_and_reruns_replace_for_any_reader(spark, tmp_path):
+    name, view = "ads_20250101_07.gz", "t^501^Ash^jy=a^101"
+    write_files(tmp_path / "19990101", {name: [HEADER, view, view, "t^501^Ash^jy=b^102,103"]})
+    write_files(tmp_path / "c1", {name: [HEADER, "t^501^Ash^jy=a^", "cut"]})
+    master = write_files(tmp_path / "list", {"master.csv": odd_tables.MASTER_LINES})
+    for _ in range(2):
+        ingest_logs(spark, f"{tmp_path}/*/*.gz", f"{tmp_path}/out")
+        store_features(spark, f"{tmp_path}/*/*.gz", master, f"{tmp_path}/out")
+
+    rows = spark.read.parquet(f"{tmp_path}/out/rows").select("file_name", "line_no", "file_day")
+    places = [*((f"19990101/{name}", number) for number in (2, 3, 4)), (f"c1/{name}", 2)]
+    assert_rows(rows, [(*place, 20250101) for place in places])
+    points = spark.read.parquet(f"{tmp_path}/out/points")
+    evidence = points.select("user_tag", "features", "n_lines", "n_files")
+    assert_rows(evidence, [("a", [4], 3, 2), ("b", [1, 2], 1, 1)])
 
 
 def test_paths_may_be_patterns_or_joined_by_commas(spark, tmp_path):

@@ -4,14 +4,20 @@ import json
 import math
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
 from leadloom.config import Descent, LogOptions, Settings
 from leadloom.operators.sampling import copy_rates, count_copies
-from leadloom.plans.predict import backfill_scores, predict_from_logs, train_and_score_newest_day
-from leadloom.plans.prepare import release_from_json
+from leadloom.plans.predict import (
+    backfill_scores,
+    predict_from_json,
+    predict_from_logs,
+    train_and_score_newest_day,
+)
 from leadloom.plans.retrain import promote_better_models
 from leadloom.plans.train import train_from_logs, train_in_stages
 from leadloom.queries import releases
@@ -20,11 +26,19 @@ from leadloom.queries.shared_sql import LOG_ROWS
 from leadloom.queries.visitors import labeled_points
 from leadloom.sources.logs import LogError
 from leadloom.sources.releases import Release
+from leadloom.sources.scratch import scratch_path
 from leadloom.sources.tables import DailyTable, SnapshotTable
 from leadloom.sources.warehouse import Warehouse
 from tests import brute_force, odd_tables
 from tests.brute_force import Problem, of_model, used
-from tests.helpers import assert_matches_sql, assert_rows, file_contents, run_sql, write_files
+from tests.helpers import (
+    assert_matches_sql,
+    assert_rows,
+    file_contents,
+    run_sql,
+    stopped_before,
+    write_files,
+)
 
 FEW_STEPS = Settings(descent=Descent(max_steps=5))
 POINTS = "user_tag STRING, metro_id STRING, label INT, features ARRAY<INT>, weight DOUBLE"
@@ -155,9 +169,23 @@ def test_an_unreadable_header_ends_scoring_before_anything_is_replaced(spark, tr
     assert not SnapshotTable(spark, f"{tmp_path}/scores").exists()
 
 
-def test_json_files_make_the_same_release_again(spark, files, trained, tmp_path):
-    copy = release_from_json(spark, trained[0].json_folder, files[1], str(tmp_path))
-    assert_rows(copy.models(), trained[0].models())
+def test_json_files_make_a_release_that_scores_the_same(spark, trained, tmp_path):
+    views = [f"t^{metro}^Ash^jy={n}^{n},113" for metro in (502, 9) for n in range(101, 106)]
+    logs = write_files(tmp_path / "logs", {"a.gz": [odd_tables.HEADER, *views]})
+    copy = predict_from_json(spark, trained[0].json_folder, f"{tmp_path}/v1", logs, f"{tmp_path}/a")
+    assert_rows(copy, predict_from_logs(spark, logs, trained[0].prefix, f"{tmp_path}/b"))
+
+
+def test_training_stopped_before_publishing_finishes_under_its_prefix(spark, odd, files, tmp_path):
+    arguments = (spark, *files, Warehouse(spark, odd).major_metros, str(tmp_path), FEW_STEPS)
+    scratch = Path(urlparse(scratch_path(spark, "any")).path).parent
+    working_tables = set(scratch.iterdir())
+    with stopped_before("_PUBLISHED"):
+        train_from_logs(*arguments)
+    report = train_from_logs(*arguments).where("weights IS NOT NULL").select("model_id", "weights")
+    assert set(scratch.iterdir()) == working_tables
+    assert_rows(Release.in_service(spark, str(tmp_path)).models(), report)
+    assert len(list(tmp_path.glob("json/*.json"))) == report.count()
 
 
 def test_the_scored_day_has_no_part_in_training(spark, odd, files, log_rows, tmp_path):
@@ -223,8 +251,8 @@ def test_a_restart_fits_only_what_was_not_completely_saved(spark, odd, tmp_path)
     arguments = (labeled_points(spark, odd), master, model_ids, release, FEW_STEPS, 3)
 
     assert train_in_stages(*arguments, should_stop=lambda: True) == ["0"]
-    assert train_in_stages(*arguments, should_stop=lambda: True) == ["501"]
-    (tmp_path / "models/version=2/_COMPLETE").unlink()
+    with stopped_before("_COMPLETE"):
+        train_in_stages(*arguments)
     assert not release.is_published()
 
     assert train_in_stages(*arguments) == ["501", "502"]
@@ -287,3 +315,4 @@ def test_backfill_does_only_missing_days_and_replaces_only_those_asked_for(spark
     backfill_scores(*inputs[:2], no_models, scores, days[1], days[1], redo=True)
     redone = [(*row[:3], "0", row.n_features, 0.5) if row[0] == days[1] else row for row in before]
     assert_rows(scores.read(), redone)
+    assert spark.read.parquet(str(tmp_path)).count() == len(redone)

@@ -14,7 +14,7 @@ from leadloom.sources.scratch import materialize, scratch_path, scratch_scope
 from leadloom.sources.tables import AppendTable, DailyTable, SnapshotTable, UpsertTable
 from leadloom.sources.warehouse import Warehouse
 from tests import odd_tables
-from tests.helpers import assert_rows, file_contents
+from tests.helpers import assert_rows, file_contents, stopped_before
 
 
 def test_a_failed_write_leaves_the_last_content(spark, tmp_path):
@@ -27,18 +27,34 @@ def test_a_failed_write_leaves_the_last_content(spark, tmp_path):
     assert table.notes() == {"stage": "first"}
 
     assert_rows(table.replace(spark.range(5, 6)), [(5,)])
-    assert table.superseded() == [f"{tmp_path}/version={number}" for number in (1, 2)]
+    assert table.superseded() == [f"{tmp_path}/_superseded/version=1"]
+    assert_rows(spark.read.parquet(str(tmp_path)).select("id"), [(5,)])
 
 
 def test_data_without_its_marker_is_not_part_of_a_table(spark, tmp_path):
-    spark.range(3).write.parquet(f"{tmp_path}/version=1")
-    table = AppendTable(spark, str(tmp_path))
+    table = SnapshotTable(spark, str(tmp_path))
+    with stopped_before("_COMPLETE"):
+        table.replace(spark.range(3))
     assert not table.exists()
     with pytest.raises(FileNotFoundError):
         table.read()
-    table.append(spark.range(7, 8))
-    table.append(spark.range(8, 9))
-    assert_rows(table.read(), [(7,), (8,)])
+    table.replace(spark.range(7, 8))
+    assert_rows(spark.read.parquet(str(tmp_path)).select("id"), [(7,)])
+
+
+def test_an_append_happens_whole_or_not_at_all_and_its_journal_stays_short(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path))
+    with stopped_before("_COMPLETE"):
+        table.append(spark.range(50, 60), batch=0)
+    assert not table.exists()
+    with stopped_before(".parquet", spared=1):
+        table.append(spark.range(0, 3, numPartitions=3), batch=1)
+    assert table.notes() == {"batch": 1}
+    for number in range(3, 6):
+        table.append(spark.range(number, number + 1))
+    assert_rows(table.read(), spark.range(6))
+    assert_rows(spark.read.parquet(str(tmp_path)), spark.range(6))
+    assert len(list(tmp_path.glob("_journal/version=*"))) == 1
 
 
 def test_divided_tables_keep_their_types_even_when_empty(spark, tmp_path):
@@ -57,24 +73,37 @@ def test_writing_a_day_replaces_that_day_alone(spark, tmp_path):
     table.replace_days(spark.createDataFrame([(days[1], 2)], schema), days[1:])
     assert table.days() == days
     assert_rows(table.read(), [(days[0], 1), (days[1], 2)])
+    assert_rows(spark.read.parquet(str(tmp_path)).select("log_day", "run"), table.read())
 
 
 def test_upserts_are_folded_without_changing_the_content(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["id"], max_changes=2)
+    table = UpsertTable(spark, str(tmp_path), ["id"], max_changes=3, part=F.col("id") % 2)
     expected = {}
-    for run in range(5):
-        table.upsert(spark.range(run, run + 3).withColumn("run", F.lit(run)))
+    for run in range(7):
+        assert table.upsert(spark.range(run, run + 3).withColumn("run", F.lit(run))) == {0, 1}
         expected |= dict.fromkeys(range(run, run + 3), run)
         assert_rows(table.read(), expected.items())
-    assert len(list(tmp_path.glob("version=*"))) - len(table.superseded()) <= 2
+    assert_rows(table.read(parts=[1], keys=spark.range(5)), [(1, 1), (3, 3)])
+    for part in 0, 1:
+        assert len({Path(file).parent for file in table.read([part]).inputFiles()}) <= 3
+
+
+def test_only_the_changes_are_ranked_when_an_upserted_table_is_read(spark, tmp_path, plan_of):
+    table = UpsertTable(spark, str(tmp_path), ["id"], part=F.lit(0))
+    for rows in spark.range(1000), spark.range(3), spark.sql("SELECT CAST(NULL AS BIGINT) AS id"):
+        table.upsert(rows)
+    before_window, _, under_window = plan_of(table.read()).partition("Window")
+    assert "version=1" in before_window and "version=1" not in under_window
+    assert "hashpartitioning" not in before_window
+    assert table.read().count() == 1001
 
 
 def test_scoring_sees_a_release_only_once_it_is_published(spark, odd, tmp_path):
     tables = Warehouse(spark, odd)
-    old, new = Release(spark, f"{tmp_path}/2024-01"), Release(spark, f"{tmp_path}/2024-02")
+    old, new = Release(spark, f"{tmp_path}/v9"), Release(spark, f"{tmp_path}/v10")
     old.save(tables.saved_models)
     old.publish(tables.master)
-    before = file_contents(tmp_path / "2024-01")
+    before = file_contents(tmp_path / "v9")
 
     new.save(tables.saved_models.limit(1))
     with pytest.raises(FileNotFoundError):
@@ -82,10 +111,13 @@ def test_scoring_sees_a_release_only_once_it_is_published(spark, odd, tmp_path):
     assert Release.in_service(spark, str(tmp_path)).prefix == old.prefix
     new.publish(tables.master)
     assert Release.in_service(spark, str(tmp_path)).prefix == new.prefix
+    new.withdraw()
+    assert Release.in_service(spark, str(tmp_path)).prefix == old.prefix
+    assert Release.in_service(spark, new.prefix).models().count() == 1
 
     with pytest.raises(FileExistsError):
         old.save(tables.saved_models)
-    assert file_contents(tmp_path / "2024-01") == before
+    assert file_contents(tmp_path / "v9") == before
     assert_rows(old.models(), odd_tables.SAVED_MODELS)
     assert_rows(old.master_list(), tables.master)
 

@@ -18,7 +18,7 @@ from leadloom.streaming.runner import LiveTable, impression_stream
 from leadloom.streaming.traffic import HourlyTraffic
 from tests import brute_force, odd_tables
 from tests.brute_force import Point, Problem
-from tests.helpers import assert_matches_sql, assert_rows, write_files
+from tests.helpers import assert_matches_sql, assert_rows, stopped_before, write_files
 from tests.odd_tables import LEAD, OTHER_LEAD
 
 NOON = datetime(2024, 3, 1, 12, tzinfo=timezone.utc)
@@ -124,6 +124,16 @@ def test_late_rows_correct_their_hour_unless_it_is_closed(
     )
 
 
+def test_a_traffic_batch_reads_only_the_days_that_it_touches(spark, tmp_path, deliver):
+    job = HourlyTraffic(spark, str(tmp_path))
+    deliver(job.start, [view(1, LONG_AGO, "a", "1")])
+    for file in tmp_path.glob("blocks/*/*/*.parquet"):
+        # Deliberately corrupted for the test: a batch that read this day would fail.
+        file.write_bytes(b"unreadable")
+    deliver(job.start, [view(2, NOON, "a", "1")])
+    assert_rows(job.hours.read(), [(hour, "501", 1, 1, 1) for hour in (LONG_AGO, NOON)])
+
+
 def test_each_batch_trains_on_from_the_last_version_once(spark, odd, tmp_path, deliver):
     job = ModelRefresh(spark, str(tmp_path), Settings(descent=Descent(max_steps=3)))
     master, width = Warehouse(spark, odd).master, brute_force.width(odd)
@@ -150,11 +160,22 @@ def test_every_landed_file_is_taken_exactly_once(spark, odd, tmp_path):
     job.start(str(landing), files_per_batch=3).awaitTermination()
 
     lose_last_commit(tmp_path)
-    (tmp_path / "rows/version=2/_COMPLETE").unlink()
     write_files(landing, dict(files[:2]))
     os.utime(landing / files[0][0], (LONG_AGO.timestamp(),) * 2)
+    for moment in "rows/_journal/version=3/_COMPLETE", "rows/file_day=":
+        with stopped_before(moment):
+            job.start(str(landing)).awaitTermination()
     job.start(str(landing)).awaitTermination()
 
     assert_matches_sql(job.rows.read(), odd, LOG_ROWS_MIXED_LAYOUTS_SQL)
     at_once = parse_log_lines(Warehouse(spark, odd).log_lines, own_headers=True)
     assert_rows(job.malformed.read(), at_once.malformed)
+
+
+def test_landed_files_of_one_name_keep_their_folders(spark, tmp_path):
+    job, landing = LogIngest(spark, str(tmp_path)), tmp_path / "landing"
+    for collector in "c[0]", "c1":
+        write_files(landing / collector, {"ads_20250101.gz": [odd_tables.HEADER, "t^1^Ash^jy=a^1"]})
+        job.start(str(landing)).awaitTermination()
+    expected = [(f"{collector}/ads_20250101.gz", 2, "20250101") for collector in ("c[0]", "c1")]
+    assert_rows(job.rows.read().select("file_name", "line_no", "file_day"), expected)
