@@ -244,7 +244,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
             leads = views.first_leads(impressions, _rules(spark, args))
             query = LiveTable(spark, args.output, ["user_tag"]).start(leads, args.every)
         case "traffic":
-            query = HourlyTraffic(spark, args.output).start(impressions, args.every)
+            job = HourlyTraffic(spark, args.output, args.close_after)
+            query = job.start(impressions, args.every)
     query.awaitTermination()
 
 
@@ -299,7 +300,8 @@ def _parser() -> argparse.ArgumentParser:
             add_options(sub)
         return sub
 
-    train = command("train", _train, _add_logs, _add_rules, _add_prefix, _add_fitting, _add_sampling)
+    train = command("train", _train, _add_logs, _add_rules, _add_fitting, _add_sampling)
+    _add_prefix(train)
     train.add_argument("--master-list", required=True, help="the segment master list file")
     train.add_argument("--metros", help="a file with one major metro's name per line")
 
@@ -362,7 +364,7 @@ def _parser() -> argparse.ArgumentParser:
         "logs": [],
         "profiles": [_add_models],
         "first-leads": [_add_models],
-        "traffic": [],
+        "traffic": [_add_closing],
         "scores": [_add_model_source],
         "model": [_add_tables, _add_rules, _add_fitting],
     }.items():
@@ -412,6 +414,10 @@ def _add_metro_choice(parser: argparse.ArgumentParser) -> None:
     served.add_argument("--national-only", action="store_true", help="use no metro's model")
 
 
+def _add_closing(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--close-after", help="such as '10 days': ignore rows that come later")
+
+
 def _add_output(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="the folder that the job writes in")
 

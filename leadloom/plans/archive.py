@@ -4,6 +4,7 @@ The archive is a Parquet folder divided by ``log_day``. Beside its days, out of
 ``_loaded_files`` and ``_rejected_lines``. A load adds to all three in one write.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ class Archive:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._table = AppendTable(spark, path)
+        self._empty = spark.createDataFrame([], ARCHIVE_SCHEMA)
 
     def load(self, logs: Paths) -> list[str]:
         """Add the files, known by their whole path, that are not loaded yet, and return them.
@@ -45,9 +47,9 @@ class Archive:
         text = open_files(self.spark, new_files)
         lines = _typed(parse_text(text, own_headers=True, root="/", further=_FURTHER_FIELDS).lines)
         with self._table.draft(lines, ["kind", "log_day"]) as draft:
-            rows = draft.part(ROW_PART, self._empty(ARCHIVE_SCHEMA).columns)
-            rejected = draft.read().where(F.col("kind") != "row").withColumnRenamed("kind", "reason")
-            rejected = rejected.select("file_name", "line_no", "reason", "raw_line")
+            rows = draft.part(ROW_PART, self._empty.columns)
+            faults = draft.read().where(F.col("kind") != "row").withColumnRenamed("kind", "reason")
+            rejected = faults.select("file_name", "line_no", "reason", "raw_line")
             rejected.write.parquet((rows.folder / _REJECTED).uri)
             self._as_frame(new_files).coalesce(1).write.parquet((rows.folder / _LOADED).uri)
             self._table.commit(rows)
@@ -55,11 +57,10 @@ class Archive:
 
     def read(self) -> DataFrame:
         """All rows, in the form of the table ``impressions``."""
-        empty = self._empty(ARCHIVE_SCHEMA)
         if not self._table.path.exists():
-            return empty
+            return self._empty
         stored = self.spark.read.schema(ARCHIVE_SCHEMA).parquet(self._table.path.uri)
-        return stored.select(*empty.columns)
+        return stored.select(*self._empty.columns)
 
     def rejected_lines(self) -> DataFrame:
         """The lines that gave no row: ``file_name, line_no, reason, raw_line``."""
@@ -73,10 +74,7 @@ class Archive:
         return sorted(row.uri for row in new.collect())
 
     def _as_frame(self, files: list[str]) -> DataFrame:
-        return self.spark.createDataFrame([(uri,) for uri in files], "uri STRING")
-
-    def _empty(self, schema: str) -> DataFrame:
-        return self.spark.createDataFrame([], schema)
+        return self.spark.createDataFrame(pa.table({"uri": pa.array(files, pa.string())}))
 
 
 def _typed(lines: DataFrame) -> DataFrame:

@@ -108,7 +108,8 @@ def rescore_profiles(profiles: DataFrame, prefix: str, output: str) -> DataFrame
         master, models, rules = release.load()
         tokens = profiles.select(*PROFILE, F.explode_outer("segments").alias("token"))
         scores = _scores(points_from_tokens(tokens, master, rules), models)
-        return _store_scores(scores.withColumn("release_name", F.lit(release.name)), release, output)
+        named = scores.withColumn("release_name", F.lit(release.name))
+        return _store_scores(named, release, output)
 
 
 def train_and_score_newest_day(

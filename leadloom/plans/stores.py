@@ -1,7 +1,7 @@
 """Tables that are kept current day by day, so that the archive is never read twice.
 
 A day's merge reads only that day's rows and the store, and ranks and writes only that day's
-profiles. Each store notes the days that it holds, which is where `catch_up` carries on after a stop.
+profiles. Each store notes the days that it holds, so that `catch_up` can carry on after a stop.
 """
 
 from collections.abc import Iterable

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from leadloom.config import LogOptions
 from leadloom.operators import quality
 from leadloom.queries.shared_sql import LOG_ROWS, VIEWS, log_rows_by
-from leadloom.sources.logs import parse_log_lines
-from leadloom.sources.scratch import scratch_path
+from leadloom.sources.logs import ParsedLog, parse_log_lines
+from leadloom.sources.scratch import materialize, scratch_path
 from leadloom.sources.warehouse import Warehouse
 
 
@@ -59,7 +59,8 @@ FROM headers GROUP BY header, delimiter, names
 def log_rows_mixed_layouts(spark: SparkSession, folder: str) -> DataFrame:
     """The log's rows with each file read by its own header, for periods with a layout change."""
     log = parse_log_lines(Warehouse(spark, folder).log_lines, own_headers=True)
-    log.set_aside(scratch_path(spark, "rejects"), LogOptions(stop_on_bad_header=False))
+    faults = ParsedLog(materialize(log.lines.where("kind <> 'row'")))
+    faults.set_aside(scratch_path(spark, "rejects"), LogOptions(stop_on_bad_header=False))
     return log.rows
 
 

@@ -113,7 +113,8 @@ def release_rollback(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables, releases = Warehouse(spark, folder), scratch_path(spark, "releases")
     output = scratch_path(spark, "serving")
-    profiles = SnapshotTable(spark, f"{output}/profiles").replace(gather_segments(tables.impressions))
+    store = SnapshotTable(spark, f"{output}/profiles")
+    profiles = store.replace(gather_segments(tables.impressions))
 
     def scores_after(stage: str) -> DataFrame:
         scores = rescore_profiles(profiles, releases, output).withColumn("stage", F.lit(stage))

@@ -105,7 +105,8 @@ def parse_text(
         lines = _parse(number_lines(text, root, describe), fields)
     else:
         lines = number_lines(_parse_by_one_header(text, first_line(text), fields), root)
-    return ParsedLog(lines.withColumn("file_day", file_day(F.substring_index("file_name", "/", -1))))
+    own_name = F.substring_index("file_name", "/", -1)
+    return ParsedLog(lines.withColumn("file_day", file_day(own_name)))
 
 
 def parse_log_lines(lines: DataFrame, own_headers: bool = False) -> ParsedLog:
@@ -184,10 +185,11 @@ def _parse_by_one_header(lines: DataFrame, header: str | None, fields: dict[str,
 def _parse(described: DataFrame, fields: dict[str, str]) -> DataFrame:
     """Classify each line and keep only the named fields, or its text if it is faulty."""
     positions = F.col("positions").cast("array<int>")
+    last_needed = F.array_max(F.slice(positions, 1, len(NEEDED_FIELDS)))
     kind = (
         F.when(F.col("is_header"), "header")
         .when(F.col("missing_names") != "", "bad_header")
-        .when(F.size("fields") < F.array_max(F.slice(positions, 1, len(NEEDED_FIELDS))), "too_short")
+        .when(F.size("fields") < last_needed, "too_short")
         .otherwise("row")
     )
     # Whatever follows the last wanted field stays in one piece.

@@ -2,7 +2,7 @@
 
 Its lines are ``column number,segment id,name``, split at every comma. The valid ones make the
 *entries* ``column_no, segment_id, segment_name``; an id or a column may have several. The logs name
-an entry by its ``token``, which is the id in plain decimal text unless the entries have such a column.
+an entry by its ``token``: the id in plain decimal text, unless the entries have such a column.
 """
 
 import posixpath

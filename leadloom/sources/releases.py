@@ -95,7 +95,7 @@ class Release:
         self._models.append(spread, partition_by=["model_id"])
 
     def publish(self, master: DataFrame, rules: SegmentRules = SegmentRules()) -> None:
-        """Store the list and the rules that the models were trained on, and open them to scoring."""
+        """Store the list and rules that the models were trained on, and open them to scoring."""
         self._require_unpublished()
         self._models.recover()
         self._master.replace(master)

@@ -227,7 +227,9 @@ class UpsertTable(Table):
             self._write(self.read(due), sum(due.values(), []), notes)
         return set(_by_part(written))
 
-    def read(self, parts: Collection[int] | None = None, keys: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, parts: Collection[int] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
         """The current row of every key, or only of those in some `parts` or among some `keys`."""
         marker = self._marker()
         folders = _by_part(marker["folders"])

@@ -139,7 +139,7 @@ def _with_origin(text: DataFrame) -> DataFrame:
 def _split_starts(text: DataFrame, with_first_line: bool) -> dict[tuple[str, int], tuple]:
     """For every split but a file's first, the number of lines before it and the file's first."""
     line = F.col("raw_line") if with_first_line else F.lit("")
-    placed = text.select(*_SPLIT, line.alias("line"), F.monotonically_increasing_id().alias("place"))
+    placed = text.withColumns({"line": line, "place": F.monotonically_increasing_id()})
     first = F.when(F.col("split_start") == 0, F.min_by("line", "place"))
     splits = placed.groupBy(*_SPLIT).agg(F.count("*"), first).collect()
     starts, so_far = {}, {}

@@ -77,7 +77,7 @@ def configured(spark: SparkSession, options: dict[str, str | None]) -> Iterator[
 
 @contextmanager
 def stopped_before(name: str, spared: int = 0) -> Iterator[None]:
-    """Expect the block to die when a path with `name` in it is to appear, bar the first `spared`."""
+    """Make the block die when a path with `name` in it is to appear, bar the first `spared`."""
     move_to, met = StoragePath.move_to, count()
 
     def move_or_die(source: StoragePath, target: StoragePath) -> None:
@@ -85,7 +85,7 @@ def stopped_before(name: str, spared: int = 0) -> Iterator[None]:
             raise OSError("stopped by the test")
         move_to(source, target)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(StoragePath, "move_to", move_or_die)
         yield
 

@@ -1,4 +1,4 @@
-"""Loading log files into the archive. All lines, broken ones included, are made up for the tests."""
+"""Loading log files into the archive. All lines, also the broken ones, are made up here."""
 
 from datetime import date, datetime, timezone
 
@@ -47,9 +47,8 @@ def test_fields_get_their_types_and_faults_their_reasons(spark, tmp_path):
         ],
     )
     assert Warehouse(spark, str(tmp_path)).impressions.count() == 7
-    rejected = [(row[0].rpartition("/")[2], *row[1:3]) for row in archive.rejected_lines().collect()]
     assert_rows(
-        rejected,
+        [(row[0].rpartition("/")[2], *row[1:3]) for row in archive.rejected_lines().collect()],
         [
             *(("ads_20250519_07.gz", number, "bad_impression_id") for number in range(8, 12)),
             ("ads_20250519_07.gz", 13, "too_short"),

@@ -96,7 +96,7 @@ def test_files_are_delivered_where_the_user_says(spark, odd, logs, tmp_path):
     one_day = [row for row in odd_tables.impressions() if row[1] == odd_tables.FIRST_DAY]
     tables = odd_tables.write(tmp_path, impressions=one_day)
     assert run(f"store profiles --tables {tables} --output {tmp_path}/store") == 0
-    rescore = f"rescore --profiles {tmp_path}/store --prefix {tmp_path}/releases --output {tmp_path}"
+    rescore = f"rescore --profiles {tmp_path}/store {serving.replace('/v1', '')}"
     assert run(rescore) == 0
     assert run(f"withdraw {tmp_path}/releases/v1") == 0
     assert run(rescore) == 1

@@ -98,8 +98,8 @@ def test_retraining_with_new_segments(spark, odd, tmp_path):
         ranked = sorted((-round(weights[e[0] - 1], 9), *e) for e in entries if weights[e[0] - 1])
         places = {entry[2]: place for place, entry in reversed(list(enumerate(ranked[:15], 1)))}
         expected += [
-            (model_id, segment_id, column_no, is_new, weights[column_no - 1], places.get(segment_id))
-            for segment_id, (column_no, is_new) in columns.items()
+            (model_id, segment_id, column, is_new, weights[column - 1], places.get(segment_id))
+            for segment_id, (column, is_new) in columns.items()
             if model_id.isdigit()
         ]
     assert any(row[3] and row[4] for row in expected)
