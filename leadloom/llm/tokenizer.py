@@ -15,10 +15,12 @@ from tokenizers import Tokenizer
 from leadloom.llm.corpus import BLOCK_BYTES, Batches, text_blocks, texts
 
 _IDS = pa.large_list(pa.uint32())
-_REMEMBERED_WORDS = 1 << 20
-_WORD_BLOCK_BYTES = 1 << 23
-_PROBE = " It's one\ttext,  with 12 words\r\n\nand (three) lines. "
+_REMEMBERED_WORDS, _REMEMBERED_STEMS = 1 << 16, 1 << 20
+_WORD_BLOCK_BYTES = 1 << 22
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_PROBE = " It's one\ttext,  with 12 words;\r\n\nand (three) lines. Voilà!? "
 
+Encode = Callable[[pa.Array], pa.Array]
 Encoded = Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]
 
 
@@ -26,8 +28,8 @@ Encoded = Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]
 class Vocabulary:
     """A tokenizer's JSON file, readable where the application starts, and the id that ends a text.
 
-    Set `by_word` for a tokenizer that drops white space and never looks across it. A task then
-    encodes each distinct word once, which gives the same ids several times faster.
+    Set `by_word` for a tokenizer that drops white space, never looks across it, and ends a word
+    at punctuation. A task then encodes each distinct word once, for the same ids in far less time.
     """
 
     path: str
@@ -40,7 +42,7 @@ class Vocabulary:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         probe = pa.array([_PROBE])
-        if self.by_word and _WordEncoder(tokenizer)(probe) != _encode(tokenizer, probe):
+        if self.by_word and _by_word(tokenizer)(probe) != _encode(tokenizer, probe):
             raise ValueError(f"{self.path} encodes white space, so it cannot work word by word")
         return tokenizer
 
@@ -56,7 +58,7 @@ class Vocabulary:
         def encode_blocks(batches: Batches) -> Encoded:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             if self.by_word:
-                encode, block_bytes = _WordEncoder(shipped.value), _WORD_BLOCK_BYTES
+                encode, block_bytes = _by_word(shipped.value), _WORD_BLOCK_BYTES
             else:
                 encode, block_bytes = partial(_encode, shipped.value), BLOCK_BYTES
             for block in text_blocks(batches, block_bytes):
@@ -64,6 +66,7 @@ class Vocabulary:
                 counts = ids.value_lengths().to_numpy()
                 ended = np.insert(ids.flatten().to_numpy(), np.cumsum(counts), self.end_id)
                 yield block, ended, counts + 1
+                pa.default_memory_pool().release_unused()
 
         return encode_blocks
 
@@ -85,21 +88,52 @@ def _encode(tokenizer: Tokenizer, strings: pa.Array) -> pa.Array:
     return pa.array([encoding.ids for encoding in encodings], _IDS)
 
 
-class _WordEncoder:
-    """Encodes texts from a bounded memory of the words that it has met."""
+def _by_word(tokenizer: Tokenizer) -> Encode:
+    """Encode texts by their words, and new words by their stem and the punctuation after it."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ()
+    vocabulary = tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    by_stem = _WordMemory(partial(_encode_words, tokenizer, ends_word), _REMEMBERED_STEMS)
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+    def encode_apart(words: pa.Array) -> pa.Array:
+        return by_stem(pc.replace_substring_regex(words, f"({_LETTER})([.,:;!?]+)$", r"\1 \2"))
+
+    return _WordMemory(encode_apart, _REMEMBERED_WORDS)
+
+
+def _encode_words(tokenizer: Tokenizer, ends_word: np.ndarray, words: pa.Array) -> pa.Array:
+    """Words of letters alone are encoded as one text, if its tokens show where each of them ends."""
+
+    def together(some: pa.Array) -> pa.Array:
+        ids = _encode(tokenizer, pa.array([" ".join(some.to_pylist())])).flatten()
+        ends = np.flatnonzero(ends_word[ids.to_numpy()]) + 1
+        if len(ends) != len(some):
+            return _encode(tokenizer, some)
+        return pa.LargeListArray.from_arrays(np.append(0, ends), ids)
+
+    is_plain = np.asarray(pc.match_substring_regex(words, f"^{_LETTER}+$"))
+    encoded = [pa.array([], _IDS)]
+    for chosen, encode in (is_plain, together), (~is_plain, partial(_encode, tokenizer)):
+        lots = text_blocks([pa.record_batch({"text": words.filter(chosen)})], block_bytes=2048)
+        encoded += [encode(lot["text"]) for lot in lots]
+    places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
+    return pa.concat_arrays(encoded).take(places)
+
+
+class _WordMemory:
+    """Encodes texts from a memory of up to `size` words, and all other words with `encode`."""
+
+    def __init__(self, encode: Encode, size: int):
+        self._encode, self._size = encode, size
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
     def __call__(self, strings: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(strings.cast(pa.large_string()))
         n_known = len(self._words)
         coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        new_words = pa.record_batch({"text": coded.dictionary[n_known:]})
-        new_ids = [_encode(self._tokenizer, some["text"]) for some in text_blocks([new_words], 4096)]
-        known_ids = pa.concat_arrays([self._ids, *new_ids])
+        known_ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[n_known:])])
         # Frequent words are met early, so the first words are the ones worth remembering.
-        self._words, self._ids = coded.dictionary[:_REMEMBERED_WORDS], known_ids[:_REMEMBERED_WORDS]
+        self._words, self._ids = coded.dictionary[: self._size], known_ids[: self._size]
         by_word = known_ids.take(coded.indices[n_known:])
         return pa.LargeListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)

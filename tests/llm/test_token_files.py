@@ -31,7 +31,7 @@ def encoded(texts: dict[int, str], vocabulary: Vocabulary) -> list[tuple[int, in
 @pytest.mark.parametrize("id_type", ["<u2", "<u4"])
 def test_round_trip(spark, tmp_path, id_type):
     vocabulary = word_vocabulary() if id_type == "<u2" else byte_vocabulary(70_000)
-    rows = [*odd_rows(), (20, "ΟΔΟΣ e ́ it 's x<|endoftext|>y\u0085z İ")]
+    rows = [*odd_rows(), (20, "ΟΔΟΣ e ́ it 's x<|endoftext|>y\u0085z İ. é., it's. 't! ÿ?! a.b,")]
     folder = tmp_path / "with space"
     manifest = write_token_files(corpus(spark, rows), str(folder), vocabulary, shard_documents=8)
     expected = encoded(settled(rows), vocabulary)
