@@ -60,6 +60,15 @@ def unique_rows(frame: DataFrame, key: str = "doc_id", rank: str = "text") -> Da
     return _with_columns_of(unique, frame)
 
 
+def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join documents to a small row each, by hashing those rows so that no text is sorted.
+
+    Findings grow with the corpus and unpack to many times their stored size, so they are never
+    broadcast. Several such joins in one plan share a single shuffle of the texts.
+    """
+    return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ids are not among the unwanted, with all their columns."""
     kept = unique_rows(docs).join(materialize(unwanted.select("doc_id")), "doc_id", "anti")

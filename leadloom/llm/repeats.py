@@ -58,7 +58,7 @@ def candidate_runs(
 def covered_spans(candidates: DataFrame, cleared: DataFrame, window: int) -> DataFrame:
     """``(doc_id, spans)``: the units under any candidate window that has not been cleared."""
     repeated = subtract_spans(candidates, cleared)
-    return materialize(merge_spans(repeated.withColumn("stop", F.col("stop") + (window - 1))))
+    return merge_spans(repeated.withColumn("stop", F.col("stop") + (window - 1)))
 
 
 def bucket_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Batches:

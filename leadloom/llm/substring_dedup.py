@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.llm.corpus import WHITE_SPACE, Batches, let, text_blocks, texts, utf8
+from leadloom.llm.corpus import WHITE_SPACE, Batches, let, text_blocks, texts, utf8, with_findings
 from leadloom.llm.minimisers import Words, byte_table
 from leadloom.llm.repeats import (
     bucket_blocks,
@@ -50,20 +50,24 @@ def remove_repeated_words(
     wanted = materialize(
         runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", bucket)).alias("runs"))
     )
-    packed = corpus.join(wanted, "doc_id").mapInArrow(
-        partial(_pack, window=window), "bucket BIGINT, text STRING, doc_id BIGINT, start INT"
-    )
-    pieces = materialize(_merge_equal(packed.withColumn("copies", F.lit(1))))
-    crowded = _merge_equal(_single_windows(pieces.where("bucket IS NULL"), window))
+
+    def pieces(crowded: bool) -> DataFrame:
+        own_runs = F.filter("runs", lambda run: run.bucket.isNull() == crowded)
+        chosen = wanted.withColumn("runs", own_runs).where(F.size("runs") > 0)
+        packed = with_findings(corpus, chosen, "inner").mapInArrow(
+            partial(_pack, window=window), "bucket BIGINT, text STRING, doc_id BIGINT, start INT"
+        )
+        return _merge_equal(packed.withColumn("copies", F.lit(1)))
+
     unique = (
-        pieces.where("bucket IS NOT NULL")
-        .unionByName(crowded)
+        pieces(crowded=False)
+        .unionByName(_merge_equal(_single_windows(pieces(crowded=True), window)))
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_unique_windows, window=window), "doc_id BIGINT, start INT, stop INT")
     )
     removed = covered_spans(wanted.select("doc_id", F.inline("runs")), unique, window)
-    marked = corpus.join(removed, "doc_id", "left").withColumn("spans", or_no_spans("spans"))
+    marked = with_findings(corpus, removed).withColumn("spans", or_no_spans("spans"))
     spans_type = marked.schema["spans"].dataType.simpleString()
     return marked.mapInArrow(
         _cut_out, f"doc_id BIGINT, n_words BIGINT, removed {spans_type}, text STRING"
