@@ -40,13 +40,20 @@ def texts(docs: DataFrame, **extra: Column) -> DataFrame:
     return unique_rows(narrow)
 
 
-def unique_rows(frame: DataFrame, key: str = "doc_id", rank: str = "text") -> DataFrame:
+def repeated_keys(frame: DataFrame, key: str) -> DataFrame:
+    """The values of `key` that more than one row has, as a stored table."""
+    return materialize(frame.groupBy(key).count().where(F.col("count") > 1).select(key).dropna())
+
+
+def unique_rows(
+    frame: DataFrame, key: str = "doc_id", rank: str = "text", repeated: DataFrame | None = None
+) -> DataFrame:
     """Per `key` that is not null, the row with the greatest `rank`; the other columns break ties.
 
-    Only the keys are shuffled, unless some of them repeat.
+    Only the rows of `repeated_keys` are shuffled. A caller that has those keys can pass them.
     """
     frame = frame.where(F.col(key).isNotNull())
-    repeated = materialize(frame.groupBy(key).count().where(F.col("count") > 1).select(key))
+    repeated = repeated_keys(frame, key) if repeated is None else repeated
     if repeated.isEmpty():
         return frame
     row = F.struct("*")

@@ -5,10 +5,12 @@ earlier full response for the same address, provided that the validators agree,
 brought up to date. Both follow the rules for HTTP caches (RFC 9111, sections 3.2 and 4.3.4).
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.llm.corpus import let, unique_rows
+from leadloom.llm.corpus import let, repeated_keys, unique_rows
 from leadloom.sources.scratch import materialize
 
 # Headers that a 304 never updates: those about one connection, and those about the stored bytes.
@@ -46,11 +48,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     Of responses at the same instant, the greatest id is the latest. Records without an id are left
     out, and those that share one count once. Missing headers are none, and other columns are
-    ignored. One address may hold any share of the records.
+    ignored. One address may hold any share of the records. They are read twice, and only the second
+    time with their payloads.
     """
     is_response = (F.col("type") == "response") & (F.col("status") == 200) & F.isnull("truncated")
     not_modified = F.col("profile").contains("/server-not-modified") | (F.col("status") == 304)
-    relevant = records.where(is_response | ((F.col("type") == "revisit") & not_modified)).select(
+    captures = records.where(is_response | ((F.col("type") == "revisit") & not_modified)).select(
         "record_id",
         (F.col("type") == "response").alias("is_response"),
         "url",
@@ -59,11 +62,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.coalesce("headers", F.array()).alias("headers"),
         "payload",
     )
-    captures = unique_rows(relevant, key="record_id", rank="date")
     own = F.when(~F.col("is_response"), F.struct("url", "payload_digest", "headers")).alias("own")
     key = canonical_url(F.col("url")).alias("canonical_url")
     events = materialize(captures.select(key, "date", "is_response", "record_id", own))
-    originals = captures.where("is_response").select(
+    repeated = repeated_keys(events, "record_id")
+    once = partial(unique_rows, key="record_id", rank="date", repeated=repeated)
+    originals = once(captures.where("is_response")).select(
         F.col("record_id").alias("original_id"),
         F.struct("date", "payload_digest", "headers", "payload").alias("original"),
     )
@@ -71,7 +75,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     revisit, original = F.col("own"), F.col("original")
     resolved = F.col("outcome") == "resolved"
     return (
-        _revisits_as_of(events)
+        _revisits_as_of(once(events))
         .join(originals, "original_id", "left")
         .withColumn("outcome", _outcome(revisit, original))
         .select(
@@ -96,17 +100,22 @@ def canonical_url(url: Column) -> Column:
     Anything but an HTTP address stays as it is.
     """
 
-    def canonical(address: Column) -> Column:
-        scheme, host, path, query = (F.regexp_extract(address, _WEB_ADDRESS, n) for n in range(1, 5))
-        default_port = F.when(F.lower(scheme) == "https", r":(443)?$").otherwise(r":(80)?$")
-        host = F.regexp_replace(F.lower(host), default_port, F.lit(""))
-        host = F.regexp_replace(host, r"^www\.|\.(?=:|$)", "")
-        parameters = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(_TRACKING_PARAMETER))
-        query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
-        whole = F.concat_ws("?", F.concat(host, F.lit("/"), _plain_path(path)), query)
-        return F.when(scheme == "", address).otherwise(_upper_case_escapes(whole))
-
-    return F.when(url.isNotNull(), let(F.trim(url), canonical))
+    def split(address: Column) -> Column:
+        names = enumerate(("scheme", "host", "path", "query"), 1)
+        return F.struct(*(F.regexp_extract(address, _WEB_ADDRESS, n).alias(own) for n, own in names))
+
+    def is_telling(parameter: Column) -> Column:
+        return (parameter != "") & ~parameter.rlike(_TRACKING_PARAMETER)
+
+    def join(parts: Column) -> Column:
+        host, is_secure = F.lower(parts.host), F.lower(parts.scheme) == "https"
+        on_443, on_80 = (F.regexp_replace(host, f":({port})?$", "") for port in (443, 80))
+        host = F.regexp_replace(F.when(is_secure, on_443).otherwise(on_80), r"^www\.|\.(?=:|$)", "")
+        query = F.array_join(F.sort_array(F.filter(F.split(parts.query, "&"), is_telling)), "&")
+        whole = F.concat(host, F.lit("/"), _plain_path(parts.path), F.lit("?"), query)
+        return F.when(parts.scheme != "", _upper_case_escapes(F.rtrim(whole, F.lit("?"))))
+
+    return F.coalesce(let(split(F.trim(url)), join), url)
 
 
 def merge_headers(stored: Column, fresh: Column) -> Column:

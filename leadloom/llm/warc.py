@@ -11,7 +11,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.llm.corpus import Batches, let
+from leadloom.llm.corpus import Batches
 
 _BLANK_LINE = "\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
@@ -36,15 +36,13 @@ def parse_records(records: DataFrame) -> DataFrame:
     headers, payload``. `headers` lists ``(name, value)`` in their order, and `payload` is as it
     was sent, with any transfer coding. What is missing or unreadable is null.
     """
-    split = records.select(_split_message(F.col("record")).alias("warc"))
-    head = F.make_valid_utf8("warc.head")
 
     def field(name: str) -> Column:
-        value = F.regexp_extract(head, rf"(?i)\n{name}:[ \t]*([^\r\n]*)", 1)
-        return F.nullif(F.trim(value), F.lit(""))
+        line = F.regexp_substr("head", F.lit(rf"\n(?i:{name}):[ \t]*\S[^\r\n]*"))
+        return F.btrim(F.substr(line, F.lit(len(name) + 3)), F.lit(" \t"))
 
-    length = F.coalesce(field("Content-Length").try_cast("int"), F.length("warc.body"))
-    fields = split.select(
+    length = F.coalesce(field("Content-Length").try_cast("int"), F.length("body"))
+    fields = records.select(_split_message(F.col("record"))).select(
         field("WARC-Record-ID").alias("record_id"),
         F.lower(field("WARC-Type")).alias("type"),
         F.btrim(field("WARC-Target-URI"), F.lit("<>")).alias("url"),
@@ -52,29 +50,32 @@ def parse_records(records: DataFrame) -> DataFrame:
         field("WARC-Profile").alias("profile"),
         field("WARC-Payload-Digest").alias("payload_digest"),
         field("WARC-Truncated").alias("truncated"),
-        _split_message(F.substring("warc.body", 1, length)).alias("http"),
+        _split_message(F.substring("body", 1, length)),
     )
-    http_head = F.make_valid_utf8("http.head")
+    http_head = F.col("head")
     status = F.regexp_extract(http_head, r"^HTTP/[\d.]+ +(\d{3})", 1).try_cast("int")
     is_http = http_head.startswith("HTTP/")
     return fields.withColumns(
         {
             "status": status,
             "headers": F.when(is_http, _header_list(http_head)),
-            "payload": F.when(is_http, F.col("http.body")),
+            "payload": F.when(is_http, F.col("body")),
         }
-    ).drop("http")
+    ).drop("head", "body")
 
 
 def _split_message(message: Column) -> Column:
-    """The bytes before and after the first blank line. The cast leaves them as they are."""
+    """The columns ``head`` and ``body``: the text before the first blank line, the bytes after it.
+
+    They come from a generator, since Spark would repeat a plain expression in every later filter.
+    """
 
     def split(whole: Column) -> Column:
         head = F.substring_index(whole.cast("string"), _BLANK_LINE, 1)
         body = F.substr(whole, F.octet_length(head) + (len(_BLANK_LINE) + 1))
-        return F.struct(head.alias("head"), body.alias("body"))
+        return F.struct(F.make_valid_utf8(head).alias("head"), body.alias("body"))
 
-    return let(message, split)
+    return F.inline(F.transform(F.array(message), split))
 
 
 def _header_list(head: Column) -> Column:
