@@ -13,6 +13,8 @@ import numpy as np
 from leadloom.llm.minimisers import changes
 
 END = 0
+# So many symbols fit one 64-bit number.
+_STRIDE = 8
 
 
 class Merged(NamedTuple):
@@ -28,11 +30,11 @@ class Merged(NamedTuple):
 
 def transform(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A shard's transform, which is the symbol before each row, and the place where each starts."""
-    padded = np.concatenate([symbols, np.full(7, END, np.uint8)])
+    padded = np.concatenate([symbols, np.full(_STRIDE - 1, END, np.uint8)])
     keys = np.ndarray(len(symbols), ">u8", padded, strides=1).astype(np.uint64)
     suffixes, tied = np.arange(len(symbols)), np.arange(len(symbols))
     ranks = np.zeros(len(symbols) + 1, np.int64)
-    depth = 8
+    depth = _STRIDE
     while tied.size:
         order = np.argsort(keys)
         suffixes[tied] = suffixes[tied[order]]
@@ -47,31 +49,49 @@ def transform(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def merge(transforms: Sequence[np.ndarray], depth: int) -> Merged:
     """Interleave the shards' rows by their first `depth` symbols, from their transforms alone.
 
-    An interleave that is right for ``h`` symbols becomes right for ``h + 1`` when its rows are
-    dealt out by the symbol before them. Rows that are still equal form a block, and the pass in
-    which two neighbours' block comes apart gives their common prefix. No suffixes are compared.
+    An interleave that is right for ``h`` symbols becomes right for ``h + 8`` when its rows are
+    dealt onto piles by the eight symbols before them. Rows that are still equal form a block. The
+    pass in which two neighbours' block comes apart, and the last eight symbols of their blocks,
+    give their common prefix. No suffixes are compared.
     """
-    before = np.concatenate(transforms)
-    bases = np.cumsum([0, *map(len, transforms)])
-    one_longer = np.empty(len(before), np.intp)
-    for base, own in zip(bases, transforms):
-        one_longer[base + np.argsort(own, kind="stable")] = np.arange(base, base + len(own))
-
-    totals = np.bincount(before)
-    n_strings, first_of_symbol = totals[END], np.cumsum(totals)[:-1]
-    ends = one_longer[before == END]
-    rows, blocks = np.arange(len(before)), np.zeros(len(before), np.int32)
-    common_prefix = np.zeros(len(before), np.min_scalar_type(depth))
-    opens = np.ones(len(before), bool)
-    for _ in range(depth):
-        dealt = np.argsort(before.take(rows, mode="wrap"), kind="stable")
-        rows = one_longer.take(rows.take(dealt, mode="wrap"), mode="wrap")
-        rows[:n_strings] = ends
-        blocks = blocks.take(dealt, mode="wrap")
-        np.not_equal(blocks[1:], blocks[:-1], out=opens[1:])
-        opens[:n_strings] = opens[first_of_symbol] = True
+    heads, longer = _heads_and_steps(transforms)
+    slots = np.arange(len(heads))
+    by_head = np.argsort(heads, kind="stable")
+    spelled = heads[by_head].astype(">u8").view(np.uint8).reshape(-1, _STRIDE)
+    opens, pile = changes(heads[by_head]), np.empty_like(slots)
+    pile[by_head] = np.cumsum(opens) << 32
+    ended = np.flatnonzero(spelled[:, -1] == END)
+    opens[ended] = True
+
+    rows, last_symbols, settled = by_head, slots, slots == 0
+    common_prefix = np.where(settled, 0, depth)
+    for known in range(0, depth, _STRIDE):
+        if known:
+            rows = longer[rows]
+            dealt = np.sort(pile[rows] | slots) & 0xFFFFFFFF
+            rows, last_symbols = rows[dealt], last_symbols[dealt]
+            rows[ended] = by_head[ended]
+            settled, opens = opens, opens | changes(np.cumsum(opens, dtype=np.int32)[dealt])
+        fresh = np.flatnonzero(opens & ~settled)
+        above, below = (spelled.take(last_symbols[fresh - up], axis=0) for up in (1, 0))
+        common_prefix[fresh] = known + np.argmin((above == below) & (below != END), axis=1)
         if opens.all():
             break
-        common_prefix += ~opens
-        np.cumsum(opens, out=blocks, dtype=np.int32)
-    return Merged(rows, common_prefix)
+    return Merged(rows, np.minimum(common_prefix, depth))
+
+
+def _heads_and_steps(transforms: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's first eight symbols, up to an END, and the row that is eight symbols longer."""
+    before = np.concatenate(transforms)
+    bases = np.cumsum([0, *map(len, transforms)])
+    shorter = np.concatenate(
+        [base + np.argsort(own, kind="stable") for base, own in zip(bases, transforms)]
+    )
+    first = before[shorter].astype(np.uint64) << np.uint64(56)
+    heads, reached = first, shorter
+    for _ in range(_STRIDE - 1):
+        heads = first | (heads[shorter] >> np.uint64(8)) * (first != END)
+        reached = shorter[reached]
+    longer = np.empty_like(reached)
+    longer[reached] = np.arange(len(reached))
+    return heads, longer
