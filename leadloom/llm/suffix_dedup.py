@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.llm import bwt
-from leadloom.llm.corpus import Batches, let, texts, utf8
+from leadloom.llm.corpus import Batches, let, texts, utf8, with_findings
 from leadloom.llm.repeats import (
     STRETCH,
     bucket_blocks,
@@ -56,9 +56,9 @@ def remove_repeated_bytes(
     runs = candidate_runs(corpus, _byte_units, length, gram, home)
     wanted = materialize(merge_spans(runs.withColumn("stretch", stretch), "home", "stretch"))
 
-    pieces = materialize(_earliest(_cut_pieces(corpus.join(wanted, "doc_id"), length), "home"))
+    pieces = _cut_pieces(with_findings(corpus, wanted, "inner"), length)
     firsts = materialize(
-        _into_buckets(pieces, bucket_bytes)
+        _into_buckets(materialize(_earliest(pieces, "home")), bucket_bytes)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(
@@ -70,7 +70,7 @@ def remove_repeated_bytes(
     cleared = cleared.unionByName(_across_parts(firsts.where("text IS NOT NULL"), length))
     removed = covered_spans(wanted.select("doc_id", F.inline("spans")), cleared, length)
 
-    marked = corpus.join(removed, "doc_id", "left").withColumn("removed", or_no_spans("spans"))
+    marked = with_findings(corpus, removed).withColumn("removed", or_no_spans("spans"))
     return marked.select(
         "doc_id",
         F.length("text").cast("bigint").alias("n_bytes"),
@@ -100,9 +100,9 @@ def _earliest(pieces: DataFrame, *keys: str) -> DataFrame:
 
 
 def _into_buckets(pieces: DataFrame, bucket_bytes: int) -> DataFrame:
-    """Give each home a bucket, or as many salted ones as its size asks for."""
-    n_parts = F.ceil(F.sum(F.length("text")) / bucket_bytes).alias("n_parts")
-    large = materialize(pieces.groupBy("home").agg(n_parts).where("n_parts > 1"))
+    """Give each home a bucket or, if it is too large, salted ones of a quarter of the limit."""
+    n_parts = F.ceil(4 * F.sum(F.length("text")) / bucket_bytes).alias("n_parts")
+    large = materialize(pieces.groupBy("home").agg(n_parts).where("n_parts > 4"))
     return pieces.join(large, "home", "left").select(
         F.xxhash64("home", F.pmod(F.xxhash64("doc_id", "start"), "n_parts")).alias("bucket"),
         F.col("n_parts").isNotNull().alias("is_part"),
