@@ -60,23 +60,21 @@ class Words:
 
 
 def minimiser_runs(units: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> Runs:
-    """Divide all windows into runs, given 64-bit units and the place at which each text begins."""
+    """Divide all windows into runs, given unsigned units and the place at which each text begins."""
     long_enough = np.flatnonzero(np.diff(offsets) >= window)
     if not long_enough.size:
         return Runs(*[long_enough] * 5)
     firsts, limits = offsets[long_enough], offsets[long_enough + 1] - window + 1
-    hashes = _gram_hashes(units, gram)
-    chosen = _least_places(hashes, window - gram + 1)
+    turns, places, keys = _minimisers(units, window, gram)
 
-    is_edge = np.append(changes(chosen), True)
-    is_edge[firsts] = is_edge[limits] = True
-    edges = np.flatnonzero(is_edge)
+    edges = np.sort(np.concatenate([turns, firsts, limits]))
+    edges = edges[changes(edges)]
     owner = np.searchsorted(firsts, edges[:-1], "right") - 1
     within = (owner >= 0) & (edges[:-1] < limits[owner])
     start, stop, owner = edges[:-1][within], edges[1:][within], owner[within]
-    place, origin = chosen[start], firsts[owner]
-    key = _mixed(hashes[place]).view(np.int64)
-    return Runs(long_enough[owner], start - origin, stop - origin, place - origin, key)
+    turn, origin = np.searchsorted(turns, start, "right") - 1, firsts[owner]
+    in_text = (values - origin for values in (start, stop, places[turn]))
+    return Runs(long_enough[owner], *in_text, _mixed(keys[turn]).view(np.int64))
 
 
 def changes(*columns: np.ndarray) -> np.ndarray:
@@ -93,26 +91,31 @@ def check_window(window: int, gram: int) -> None:
 
 
 def _gram_hashes(units: np.ndarray, gram: int) -> np.ndarray:
-    hashes = units * np.uint64(_MULTIPLIER)
+    hashes = np.multiply(units, np.uint64(_MULTIPLIER), dtype=np.uint64)
     for step in _doubling_steps(gram):
         longer = hashes[:-step] * np.uint64(pow(_MULTIPLIER, step, 1 << 64))
         hashes = np.add(longer, hashes[step:], out=longer)
     return hashes
 
 
-def _least_places(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Where the leftmost least of every `width` hashes in a row lies, going by their top 16 bits.
+def _minimisers(units: np.ndarray, window: int, gram: int) -> list[np.ndarray]:
+    """The windows at which a new minimiser takes over, with its place and its hash.
 
-    The place rides in the lower half of a 32-bit number, so a plain minimum finds it.
+    Grams are ranked by the top 16 bits of their hash, leftmost first. The place rides in the lower
+    half of a 32-bit number, so a plain minimum finds it, for one stretch of the units at a time.
     """
-    places = np.empty(len(hashes) - width + 1, np.int64)
-    for base in range(0, len(places), _PLACES - width + 1):
-        least = (hashes[base : base + _PLACES] >> np.uint64(48)).astype(np.uint32) << 16
+    found = []
+    for base in range(0, len(units) - window + 1, _PLACES - window + 1):
+        hashes = _gram_hashes(units[base : base + _PLACES], gram)
+        least = (hashes >> np.uint64(48)).astype(np.uint32) << 16
         least |= np.arange(len(least), dtype=np.uint32)
-        for step in _doubling_steps(width):
+        for step in _doubling_steps(window - gram + 1):
             least = np.minimum(least[:-step], least[step:])
-        places[base : base + len(least)] = (least & (_PLACES - 1)) + base
-    return places
+        turns = np.flatnonzero(changes(least))
+        places = (least[turns] % _PLACES).astype(np.int64)
+        found.append((base + turns, base + places, hashes[places]))
+    turns, places, keys = map(np.concatenate, zip(*found))
+    return [values[changes(places)] for values in (turns, places, keys)]
 
 
 def _doubling_steps(width: int) -> list[int]:

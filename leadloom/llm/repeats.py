@@ -29,7 +29,7 @@ def candidate_runs(
     """The runs of windows whose minimiser is picked at more than one place.
 
     Rows are ``(key, doc_id, start, stop, n_places)`` and the aggregates `per_minimiser`.
-    `units_of` turns texts into one array of 64-bit units and the offsets at which they begin.
+    `units_of` turns texts into one array of unsigned units and the offsets at which they begin.
     Counts are summed within tasks first, and Spark can split the join for a frequent minimiser.
     """
     check_window(window, gram)

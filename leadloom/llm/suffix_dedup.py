@@ -80,8 +80,7 @@ def remove_repeated_bytes(
 
 
 def _byte_units(block_texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    units = np.frombuffer(b"".join(block_texts), np.uint8).astype(np.uint64)
-    return units, np.cumsum([0, *map(len, block_texts)])
+    return np.frombuffer(b"".join(block_texts), np.uint8), np.cumsum([0, *map(len, block_texts)])
 
 
 def _cut_pieces(marked: DataFrame, length: int) -> DataFrame:
