@@ -62,6 +62,8 @@ _COPYRIGHT_LINE = re.compile(
 _LIST_MARKER = re.compile(r"\(?(\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=\s+\S)")
 _COMMENT_MARKS = " \t#*/;%>-"
 _RIGHTS_RESERVED = "allrightsreserved"
+# With their names, so many digests take about 20 MB.
+_MOST_BROADCAST_DIGESTS = 200_000
 
 
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -73,14 +75,16 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     A text that is null, or empty in canonical form, matches nothing. Of licences with the same
     digest the first by name counts. Repeated ids and other odd rows are settled as
-    `leadloom.llm.corpus` describes. Only digests leave the tasks, and Spark broadcasts those of the
-    licences as long as their stored size allows it.
+    `leadloom.llm.corpus` describes. Only digests leave the tasks. The licences' are broadcast
+    unless they are very many, in which case both sides are hashed by partition.
     """
+    licences = materialize(licence_digests(known))
+    strategy = "broadcast" if licences.count() <= _MOST_BROADCAST_DIGESTS else "shuffle_hash"
     digests = texts(docs).mapInArrow(_digest_documents, "doc_id BIGINT, digests ARRAY<BINARY>")
     entire = F.col("part") == 0
     return (
         digests.select("doc_id", F.posexplode("digests").alias("part", "digest"))
-        .join(materialize(licence_digests(known)), "digest", "left")
+        .join(licences.hint(strategy), "digest", "left")
         .where(entire | F.col("licence").isNotNull())
         .groupBy("doc_id")
         .agg(
