@@ -1,5 +1,8 @@
 """A Spark session for the command line, tests and notebooks. Any other session works as well."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _LOCAL_OPTIONS = {
@@ -26,3 +29,14 @@ def build_session(local_cores: int | None = None, options: dict | None = None) -
         builder = builder.master(f"local[{local_cores}]").config(map=_LOCAL_OPTIONS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=options or {}).getOrCreate()
+
+
+@contextmanager
+def option_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session option another value for the actions that run within the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

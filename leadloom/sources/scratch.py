@@ -9,8 +9,10 @@ from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadloom.session import option_set
 from leadloom.sources.paths import StoragePath
 
+# Frees a write's shuffle files at its end, and not only when they happen to be collected.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], StoragePath] = {}
@@ -33,7 +35,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     if frame in _stored:
         return frame
     path = scratch_path(frame.sparkSession, "table")
-    with _shuffle_files_freed(frame.sparkSession):
+    with option_set(frame.sparkSession, _SHUFFLE_CLEANUP, "true"):
         frame.write.parquet(path)
     copy = frame.sparkSession.read.schema(frame.schema).parquet(path)
     _stored.add(copy)
@@ -51,17 +53,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-@contextmanager
-def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a write's shuffle files at its end, not when they happen to be collected."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def _application_folder(spark: SparkSession) -> StoragePath:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
