@@ -2,7 +2,7 @@
 
 Only hashes are shuffled. They are range-partitioned together with their document and position, so
 that a very common line spreads over many tasks and each line's first occurrence comes first in the
-sorted stream. The verdict goes back as one small bitmap per document.
+sorted stream. The outcome goes back as one small bitmap per document.
 """
 
 import zlib
@@ -40,10 +40,10 @@ def keep_bitmaps(
         )
     )
     lines = hashed.select("doc_id", F.posexplode("hashes").alias("line", "hash")).dropna()
-    dropped = _dropped_lines(lines, min_documents, keep_first)
+    dropped = _dropped_lines(lines, min_documents, keep_first).groupBy("doc_id")
     return (
         hashed.select("doc_id", F.size("hashes").cast("bigint").alias("n_lines"))
-        .join(dropped.groupBy("doc_id").agg(F.collect_list("line").alias("lines")), "doc_id", "left")
+        .join(dropped.agg(F.collect_list("line").alias("lines")), "doc_id", "left")
         .mapInArrow(_to_bitmaps, "doc_id BIGINT, n_lines BIGINT, n_dropped BIGINT, keep BINARY")
     )
 
@@ -121,8 +121,8 @@ def _stream(batches: Batches, min_documents: int, keep_first: bool) -> Batches:
         is_open = ((run == 0) | (run == run[-1])) & (rank < min_documents)
         goes = (n_documents >= min_documents) & ~(is_first & keep_first)
         open_hash = batch["hash"].take(pa.array(np.arange(len(batch)), mask=~is_open))
-        verdicts = batch.select(["doc_id", "line"]).append_column("open_hash", open_hash)
-        yield verdicts.filter(is_open | goes)
+        lines = batch.select(["doc_id", "line"]).append_column("open_hash", open_hash)
+        yield lines.filter(is_open | goes)
 
 
 def _to_bitmaps(batches: Batches) -> Batches:

@@ -60,7 +60,7 @@ class Words:
 
 
 def minimiser_runs(units: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> Runs:
-    """Divide all windows into runs, given unsigned units and the place at which each text begins."""
+    """Divide all windows into runs, given unsigned units and where each text begins."""
     long_enough = np.flatnonzero(np.diff(offsets) >= window)
     if not long_enough.size:
         return Runs(*[long_enough] * 5)

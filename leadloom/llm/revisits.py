@@ -101,8 +101,9 @@ def canonical_url(url: Column) -> Column:
     """
 
     def split(address: Column) -> Column:
-        names = enumerate(("scheme", "host", "path", "query"), 1)
-        return F.struct(*(F.regexp_extract(address, _WEB_ADDRESS, n).alias(own) for n, own in names))
+        groups = enumerate(("scheme", "host", "path", "query"), 1)
+        parts = (F.regexp_extract(address, _WEB_ADDRESS, n).alias(name) for n, name in groups)
+        return F.struct(*parts)
 
     def is_telling(parameter: Column) -> Column:
         return (parameter != "") & ~parameter.rlike(_TRACKING_PARAMETER)

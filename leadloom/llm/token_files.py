@@ -18,13 +18,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.llm.corpus import Batches, texts
 from leadloom.llm.minimisers import changes
+from leadloom.llm.storage import open_storage
 from leadloom.llm.tokenizer import Encoded, Vocabulary
 from leadloom.operators.ordering import with_running_totals
 from leadloom.sources.paths import StoragePath
@@ -82,7 +83,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def map_array(uri: str, dtype: str) -> np.ndarray:
     """One of a shard's files: mapped into memory if it is on a mounted disk, else fetched."""
-    files, path = FileSystem.from_uri(uri)
+    files, path = open_storage(uri)
     if isinstance(files, LocalFileSystem):
         return np.memmap(path, dtype, "r")
     with files.open_input_file(path) as source:
@@ -118,7 +119,7 @@ def _write_shard(
 
 @contextmanager
 def _new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    files, parent = FileSystem.from_uri(folder)
+    files, parent = open_storage(folder)
     files.create_dir(parent)
     draft = f"{parent}/.{uuid.uuid4().hex}.draft"
     with files.open_output_stream(draft) as stream:

@@ -103,7 +103,7 @@ def _by_word(tokenizer: Tokenizer) -> Encode:
 
 
 def _encode_words(tokenizer: Tokenizer, ends_word: np.ndarray, words: pa.Array) -> pa.Array:
-    """Words of letters alone are encoded as one text, if its tokens show where each of them ends."""
+    """Words of letters alone are encoded as one text, if its tokens show where each ends."""
 
     def together(some: pa.Array) -> pa.Array:
         ids = _encode(tokenizer, pa.array([" ".join(some.to_pylist())])).flatten()

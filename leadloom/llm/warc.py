@@ -7,11 +7,11 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.llm.corpus import Batches
+from leadloom.llm.storage import open_storage
 
 _BLANK_LINE = "\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
@@ -90,7 +90,7 @@ def _header_list(head: Column) -> Column:
 
 def _read_files(batches: Batches) -> Batches:
     for uri in (uri for batch in batches for uri in batch.column(0).to_pylist()):
-        files, path = FileSystem.from_uri(uri)
+        files, path = open_storage(uri)
         with io.BufferedReader(files.open_input_stream(path, compression=None)) as raw:
             stream = gzip.open(raw) if raw.peek(2).startswith(_GZIP_MAGIC) else raw
             for records in _in_lots(_records(stream, uri)):

@@ -29,7 +29,7 @@ def prose(seed: int, n_words: int) -> str:
 
 
 def odd_rows() -> Rows:
-    """Nulls, empty and long texts, copies, shared passages, periods, and repeated or extreme ids."""
+    """Nulls, empty and long texts, copies, shared passages, periods, repeated and extreme ids."""
     passage, footer, original = prose(1, 60), prose(2, 9), prose(3, 150)
     edited = original.split()
     edited[70] = "changed"

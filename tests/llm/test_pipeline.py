@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from leadloom.sources.scratch import materialize
-from tests.llm.corpora import by_id, corpus, prose
+from tests.llm.corpora import by_id, corpus, odd_rows, prose, settled
+from tests.llm.test_simhash import fingerprint, least_reachable
 
 FOOTER = "Read the terms of use"
 
@@ -46,5 +47,18 @@ def test_each_stage_removes_what_it_should(spark, tmp_path):
     assert kept == {n: (text, len(text)) for n, text in clean.items()}
 
 
+def test_every_stage_settles_odd_rows_by_itself(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, odd_rows())
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = docs.withColumn("source", F.nullif("source", F.lit("site0")))
+    texts = settled(odd_rows())
+    prints = {doc_id: fingerprint(text) for doc_id, text in texts.items()}
+    kept = {"near_dedup": set(least_reachable(prints, 4).values())}
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        result = materialize(stage(spark, docs, folder))
+        first_rows = result.where("start = 0") if name == "packing" else result
+        assert by_id(first_rows).keys() == kept.get(name, texts.keys())
+
+
 def test_a_corpus_without_good_documents_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [(1, None)])).collect() == []

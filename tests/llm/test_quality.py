@@ -40,7 +40,7 @@ def test_each_rule_catches_its_fault(spark):
         "length": sentences(4),
         "word_length": sentences(6, "{} " + "x" * 90),
         "symbols": sentences(6, "{} ##"),
-        "stop_words": prose(1, 60).replace("on", "no"),
+        "stop_words": " ".join(f"item{number}" for number in range(60)),
         "repeated_words": " ".join([sentences(1)] * 6),
         "repeated_lines": "\n".join(f"{line}\nhome\nnext" for line in sentences(6).split("\n")),
         "bullet_lines": sentences(6, " • {}"),
@@ -65,7 +65,7 @@ def test_report_is_one_projection_that_agrees_with_the_labels(spark, medium):
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert not any(step in plan for step in ("Exchange", "Python", "Arrow", "Generate"))
     found, texts = by_id(report), stored_texts(medium)
-    assert {k: row[1:6] for k, row in found.items()} == {k: base_counts(t) for k, t in texts.items()}
+    assert [found[doc_id][1:6] for doc_id in sorted(found)] == [*map(base_counts, texts.values())]
     for label in queries.read_table(spark, medium, "labels").collect():
         row = found[label.doc_id]
         assert row.kept == (label.quality == 1 and not row.base_failed)

@@ -35,7 +35,8 @@ def response(name, site, minute, *headers, status=200, payload=b"page", **more)
 
 def revisit(name, site, minute, *headers, **more) -> bytes:
     head = "\r\n".join(["HTTP/1.1 304 Not Modified", *headers, "", ""]).encode() if headers else b""
-    return record("revisit", name, site, minute, head, Profile=f"{PROFILE}server-not-modified", **more)
+    profile = f"{PROFILE}server-not-modified"
+    return record("revisit", name, site, minute, head, Profile=profile, **more)
 
 
 def resolve(spark, records: list[bytes | None]) -> dict:
@@ -76,7 +77,8 @@ def test_canonical_addresses(spark):
 
 
 def test_outcomes_and_merged_headers(spark):
-    stored = ['ETag: "1"', "Last-Modified: Monday", "Content-Length: 3", "Vary: a", "vary: b", "X: 1"]
+    stored = ['ETag: "1"', "Last-Modified: Monday", "Content-Length: 3"]
+    stored += ["Vary: a", "vary: b", "X: 1"]
     fresh = ['etag: "1"', "VARY: c", "Content-Length: 0", "Connection: close, x", "X: 2", "Age: 5"]
     records = [
         *[response("old", "a.example", 10, *stored, payload=b"old", Payload_Digest="sha1:A")] * 2,
