@@ -4,8 +4,12 @@ Each stage takes ``(spark, docs, sf_dir)``, where `sf_dir` is the folder of inpu
 but the last return the columns that they were given. The first judges rows one by one; from the
 second on, rows without a ``doc_id`` are gone and those that share one are a single document. Null
 texts fail the quality rules, and an empty table stays empty.
+
+Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,8 @@ from leadloom.llm.presets import pack_sequences
 from leadloom.llm.quality import keep_good
 from leadloom.llm.queries import read_table
 from leadloom.llm.simhash import drop_near_duplicates
-from leadloom.sources.scratch import materialize
+from leadloom.session import build_session
+from leadloom.sources.scratch import materialize, scratch_path, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +61,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``; each reads what the one before has written as Parquet."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``; each reads what the one before has written as Parquet.
+
+    The results go to ``<output>/<stage>``, by default in a folder that ends with the application.
+    """
+    docs, output = read_table(spark, sf_dir), output or scratch_path(spark, "pipeline")
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a text corpus.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session(), args.tables, args.output)
+
+
+if __name__ == "__main__":
+    main()
