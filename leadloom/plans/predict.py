@@ -69,12 +69,9 @@ def predict_from_json(
 ) -> DataFrame:
     """Publish JSON coefficient files under `prefix`, then `predict_from_logs` with that release.
 
-    A rerun finds the release published, leaves it as it is, and only replaces the scores.
+    A rerun with the same files finds the release published, and only replaces the scores.
     """
-    if Release(spark, prefix).is_published():
-        logger.warning("%s is published already, so %s is not read again", prefix, files)
-    else:
-        release_from_json(spark, files, prefix, settings.segments)
+    release_from_json(spark, files, prefix, settings.segments)
     return predict_from_logs(spark, logs, prefix, output, None, metro_names, settings)
 
 

@@ -62,11 +62,18 @@ def publish_coefficients(
     """Publish JSON coefficient files, so that models trained elsewhere score as their files say.
 
     The release gets a master list of its own with one column per key, and so loses no weight.
-    Invalid and superseded files go to its report ``rejected_files`` with their reason.
+    Invalid and superseded files go to its report ``rejected_files`` with their reason. Publishing
+    the same files again changes nothing.
+
+    Raises:
+        FileExistsError: if the release was published from anything else.
     """
+    digest = files.agg(F.bit_xor(F.xxhash64("file_name", "json_text"))).first()[0]
+    if release.is_published() and release.report("rejected_files").notes() == {"digest": digest}:
+        return
     release.begin()
     with scratch_scope(release.spark):
-        checked = _set_faulty_aside(files, release.reports_folder)
+        checked = _set_faulty_aside(files, release.reports_folder, digest=digest)
         master, models = own_columns(checked.where(F.col("status") == "accepted"))
         publish_models(release, ModelSet(master, models, rules))
 
@@ -81,11 +88,11 @@ def import_coefficients(files: DataFrame, master: DataFrame, output: str) -> Dat
         return SnapshotTable(files.sparkSession, f"{output}/weights").replace(weights)
 
 
-def _set_faulty_aside(files: DataFrame, output: str) -> DataFrame:
+def _set_faulty_aside(files: DataFrame, output: str, **notes) -> DataFrame:
     checked = check_coefficient_files(files)
     reasons = checked.where(F.col("status") != "accepted").select(
         "file_name", F.col("status").alias("reason")
     )
     rejected = SnapshotTable(files.sparkSession, f"{output}/rejected_files")
-    rejected.replace(reasons.join(files, "file_name"))
+    rejected.replace(reasons.join(files, "file_name"), **notes)
     return checked

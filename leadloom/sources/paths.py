@@ -91,13 +91,19 @@ class StoragePath:
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
     def set_aside(self) -> None:
-        """Keep whatever lies here in the folder `SUPERSEDED` beside it, and so free the name."""
+        """Free this name, keeping what an earlier run wrote here in `SUPERSEDED` beside it.
+
+        Raises:
+            FileExistsError: if something lies here for which no earlier run has freed the name.
+        """
+        kept = self._claim()
         if self.exists():
-            self.move_to(self.parent / SUPERSEDED / f"{self.name}-{uuid.uuid4().hex}")
+            self.move_to(kept / uuid.uuid4().hex)
 
     @contextmanager
     def replacement(self) -> Iterator[StoragePath]:
-        """A hidden path to write at, which takes this one's place if the block succeeds."""
+        """A hidden path to write at. If the block succeeds, it is put here after `set_aside`."""
+        self._claim()
         with self.parent.temporary_folder("_draft") as hidden:
             yield hidden / self.name
             self.set_aside()
@@ -118,6 +124,14 @@ class StoragePath:
         finally:
             self._file_system.delete(folder._path, True)
 
+    def _claim(self) -> StoragePath:
+        """The folder for this path's earlier contents, which also marks the name as a job's own."""
+        kept = self.parent / SUPERSEDED / self.name
+        if self.exists() and not kept.exists():
+            raise FileExistsError(f"{self.uri} is in the way, and is not an earlier run's output")
+        kept.make_folder()
+        return kept
+
     def _new_folder(self, label: str) -> StoragePath:
         folder = self / f"{label}-{uuid.uuid4().hex}"
         folder.make_folder()

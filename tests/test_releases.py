@@ -4,6 +4,7 @@ import json
 import math
 
 import numpy as np
+import pytest
 
 from leadloom.config import SegmentRules, Settings
 from leadloom.plans.predict import deliver_score_list, predict_from_json, predict_from_logs
@@ -54,6 +55,8 @@ def test_imported_models_lose_no_weight(spark, odd, tmp_path):
     new = retrain_with_new_segments(impressions.limit(0), f"{tmp_path}/v1", f"{tmp_path}/v2")
     assert json.loads((tmp_path / "v2/json/0.json").read_text()) == [0, weights]
     assert new.rules() == settings.segments and file_contents(tmp_path / "v1") == before
+    with pytest.raises(FileExistsError):
+        predict_from_json(spark, new.json_folder, f"{tmp_path}/v1", logs, str(tmp_path))
 
 
 def test_a_missing_national_model_and_moved_segments_are_reported(spark, odd, tmp_path, caplog):
@@ -84,6 +87,17 @@ def test_a_delivered_list_replaces_the_earlier_one_for_any_program(spark, odd, t
     assert {file.name for file in tmp_path.glob("out/models/*.json")} == {"0.json", "501.json"}
 
 
+def test_what_no_job_wrote_is_never_set_aside(spark, odd, tmp_path):
+    model_set, releases_folder = Warehouse(spark, odd).model_set, tmp_path / "models"
+    publish_models(Release(spark, f"{releases_folder}/v1"), model_set)
+    logs, before = log_of(tmp_path / "logs", ("a", "9", "")), file_contents(releases_folder)
+    with pytest.raises(FileExistsError, match="in the way"):
+        deliver_score_list(spark, logs, str(releases_folder), str(tmp_path))
+    with pytest.raises(FileExistsError, match="in the way"):
+        publish_models(Release(spark, str(tmp_path)), model_set)
+    assert file_contents(releases_folder) == before
+
+
 def test_retraining_with_new_segments(spark, odd, tmp_path):
     entries = [tuple(row.values()) for row in run_sql(odd, MASTER_LIST_EXTEND_SQL)]
     lines = ["header", *(",".join(map(str, entry[:3])) for entry in entries)]

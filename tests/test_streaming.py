@@ -18,7 +18,7 @@ from leadloom.streaming.runner import LiveTable, impression_stream
 from leadloom.streaming.traffic import HourlyTraffic
 from tests import brute_force, odd_tables
 from tests.brute_force import Point, Problem
-from tests.helpers import assert_matches_sql, assert_rows, stopped_before, write_files
+from tests.helpers import assert_matches_sql, assert_rows, configured, stopped_before, write_files
 from tests.odd_tables import LEAD, OTHER_LEAD
 
 NOON = datetime(2024, 3, 1, 12, tzinfo=timezone.utc)
@@ -91,7 +91,8 @@ def test_scores_reflect_all_rows_so_far(spark, odd, tmp_path, deliver):
 
     deliver(start, [view(1, NOON, "a", "101,103")])
     assert table.read().first().score == pytest.approx(0.4378235)
-    deliver(start, [view(2, None, "a", "103,104,105"), view(3, None, "b", "", "9")])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        deliver(start, [view(2, None, "a", "103,104,105"), view(3, None, "b", "", "9")])
     assert_rows(table.read(), [("a", "501", 0, "501", 3, 0.5), ("b", "9", 0, "0", 0, 0.5)])
 
 
