@@ -15,7 +15,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.llm.corpus import Batches, text_blocks, texts, unique_rows, utf8, whole_text
+from leadloom.llm.corpus import (
+    Batches,
+    text_blocks,
+    texts,
+    unique_rows,
+    utf8,
+    whole_text,
+    with_findings,
+)
 from leadloom.llm.minimisers import changes
 from leadloom.sources.scratch import materialize
 
@@ -55,7 +63,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """
     edits = bitmaps.where("n_dropped > 0").select("doc_id", "keep")
     rows = unique_rows(docs).select("doc_id", F.struct("*").alias("row"))
-    marked = rows.join(edits, "doc_id", "left").withColumn("text", F.col("row.text"))
+    marked = with_findings(rows, edits).withColumn("text", F.col("row.text"))
     edited = F.arrow_udf(_kept_texts, "string")(F.when(F.isnotnull("keep"), whole_text()), "keep")
     text = F.coalesce(edited, "text")
     return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
