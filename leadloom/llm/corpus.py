@@ -26,6 +26,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # Array operations on this much text stay within the processor's cache.
 BLOCK_BYTES = 1 << 17
+# As a hash table, so many ids take about 100 MB.
+_MOST_BROADCAST_IDS = 2_000_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -76,10 +78,16 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
     return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
 
 
+def hashed_side(frame: DataFrame, most_broadcast_rows: int) -> DataFrame:
+    """Store short rows for a hash join: broadcast up to a number of them, by partition beyond."""
+    stored = materialize(frame)
+    return stored.hint("broadcast" if stored.count() <= most_broadcast_rows else "shuffle_hash")
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ids are not among the unwanted, with all their columns."""
-    kept = unique_rows(docs).join(materialize(unwanted.select("doc_id")), "doc_id", "anti")
-    return _with_columns_of(kept, docs)
+    ids = hashed_side(unwanted.select("doc_id"), _MOST_BROADCAST_IDS)
+    return _with_columns_of(unique_rows(docs).join(ids, "doc_id", "anti"), docs)
 
 
 def whole_text() -> Column:
@@ -100,9 +108,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Batches:
     """Cut batches between rows, into blocks with about `block_bytes` of ``text``."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
-        starts = np.flatnonzero(np.diff(ends // block_bytes, prepend=-1)).tolist()
-        for start, stop in zip(starts, [*starts[1:], len(ends)]):
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        block_of_row = (np.cumsum(sizes) - sizes) // block_bytes
+        starts = np.flatnonzero(np.diff(block_of_row, prepend=-1)).tolist()
+        for start, stop in zip(starts, [*starts[1:], len(batch)]):
             yield batch[start:stop]
 
 

@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.llm.corpus import Batches, text_blocks, texts, whole_text
-from leadloom.sources.scratch import materialize
+from leadloom.llm.corpus import Batches, hashed_side, text_blocks, texts, whole_text
 
 # Words with more than one spelling in licence texts, and the spelling that stands for them all.
 SPELLINGS = {
@@ -78,13 +77,11 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     `leadloom.llm.corpus` describes. Only digests leave the tasks. The licences' are broadcast
     unless they are very many, in which case both sides are hashed by partition.
     """
-    licences = materialize(licence_digests(known))
-    strategy = "broadcast" if licences.count() <= _MOST_BROADCAST_DIGESTS else "shuffle_hash"
     digests = texts(docs).mapInArrow(_digest_documents, "doc_id BIGINT, digests ARRAY<BINARY>")
     entire = F.col("part") == 0
     return (
         digests.select("doc_id", F.posexplode("digests").alias("part", "digest"))
-        .join(licences.hint(strategy), "digest", "left")
+        .join(hashed_side(licence_digests(known), _MOST_BROADCAST_DIGESTS), "digest", "left")
         .where(entire | F.col("licence").isNotNull())
         .groupBy("doc_id")
         .agg(
