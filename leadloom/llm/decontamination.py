@@ -4,6 +4,9 @@ Both sides keep, for every window of words, the gram with the least hash. Equal
 same gram, so joining on these *fingerprints* finds every shared window. Each fingerprint takes the
 few words around it along; a hit is extended over them in both directions and counts if it grows to
 a whole window. Words decide, not hashes, and no document is shuffled.
+
+A stock phrase gives one fingerprint to many items. Such a fingerprint is joined window by window,
+so that a document which has the phrase does not meet every one of those items.
 """
 
 from collections.abc import Iterator
@@ -37,6 +40,8 @@ _DOCUMENTS = pa.schema(
 )
 # The sieve has at most this many 64-bit cells, or 16 MB, whatever the size of the benchmark.
 _MOST_SIEVE_CELLS = 1 << 21
+# A fingerprint with more different surroundings in the benchmark counts as a stock phrase.
+_MOST_CONTEXTS = 8
 
 
 def find_contamination(
@@ -54,13 +59,10 @@ def find_contamination(
     """
     check_window(window, _gram(window))
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
-    tests = materialize(
-        benchmark.select(item_id, whole_text().alias("text"))
-        .mapInArrow(partial(_winnow_items, window=window), from_arrow_schema(_ITEMS))
-        .select("item_id", F.inline("fingerprints"))
-        .groupBy("key", "window", "backward", "forward")
-        .agg(F.collect_set("item_id").alias("item_ids"))
+    winnowed_items = benchmark.select(item_id, whole_text().alias("text")).mapInArrow(
+        partial(_winnow_items, window=window), from_arrow_schema(_ITEMS)
     )
+    tests = materialize(winnowed_items.select("item_id", F.inline("fingerprints")))
     windows = [row.window for row in tests.select("window").distinct().collect()]
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(tests))
     winnowed = materialize(
@@ -155,11 +157,35 @@ def _extend(training: DataFrame, tests: DataFrame) -> DataFrame:
         same = F.zip_with(f"doc.{direction}", f"test.{direction}", lambda a, b: a.eqNullSafe(b))
         return F.array_position(F.array_append(same, False), False).cast("int") - 1
 
+    n_contexts = tests.groupBy("key").agg(F.count_distinct("backward", "forward").alias("n"))
+    stock = materialize(n_contexts.where(F.col("n") > _MOST_CONTEXTS).select("key"))
+    contexts = materialize(
+        _split_stock_phrases(tests, stock)
+        .groupBy("key", "window", "backward", "forward")
+        .agg(F.collect_set("item_id").alias("item_ids"))
+    )
     return (
-        training.alias("doc")
-        .join(tests.alias("test"), ["key", "window"])
+        _split_stock_phrases(training, stock)
+        .alias("doc")
+        .join(contexts.alias("test"), ["key", "window"])
         .withColumn("start", F.col("place") - agreeing("backward"))
         .withColumn("stop", F.col("place") + agreeing("forward"))
         .where(F.col("stop") - F.col("start") >= F.col("window"))
         .select("doc_id", "start", "stop", "item_ids")
     )
+
+
+def _split_stock_phrases(fingerprints: DataFrame, stock: DataFrame) -> DataFrame:
+    """Give each window around a stock phrase a fingerprint of its own, keyed by all its words."""
+    reach, window = F.col("reach"), F.col("window")
+    one_window = {
+        "backward": F.slice("backward", 1, reach),
+        "forward": F.slice("forward", 1, window - reach),
+    }
+    windows = (
+        fingerprints.join(stock, "key", "semi")
+        .withColumn("reach", F.explode(F.sequence(window - F.size("forward"), F.size("backward"))))
+        .withColumns(one_window)
+        .withColumn("key", F.xxhash64("key", "reach", *one_window))
+    )
+    return fingerprints.join(stock, "key", "anti").unionByName(windows.drop("reach"))

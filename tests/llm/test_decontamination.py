@@ -5,13 +5,14 @@ from collections import defaultdict
 
 import pytest
 
-from leadloom.llm import queries
+from leadloom.llm import decontamination, queries
 from leadloom.llm.decontamination import drop_contaminated, find_contamination
 from tests.helpers import configured
 from tests.llm.corpora import as_spans, assert_matches_sql, by_id, corpus, odd_rows, prose, settled
 
 SCHEMA = "item_id BIGINT, text STRING"
 QUESTION = prose(50, 40).split()
+STOCK = prose(51, 14)
 ITEMS = [
     (2, " ".join(QUESTION)),
     (10, " ".join(QUESTION[:20])),
@@ -23,6 +24,7 @@ ITEMS = [
     (13, None),
     (14, "?!"),
     (15, "sameheadXsametail"),
+    *((n, f"before{n % 5} {STOCK} after{n} {prose(n, 3)}") for n in range(20, 60)),
 ]
 ROWS = [
     *odd_rows(),
@@ -31,6 +33,8 @@ ROWS = [
     (341, " ".join([*QUESTION[:13], *["x"] * 247])),
     (342, " ".join([*QUESTION[:13], *["x"] * 248])),
     (343, "sameheadYsametail"),
+    (344, f"other {STOCK} other"),
+    *((350 + n, " ".join(f"before1 {STOCK} after21 x".split()[n : n + 13])) for n in range(5)),
 ]
 
 
@@ -63,6 +67,20 @@ def test_hits_of_odd_rows(spark, broadcast_limit):
     assert found[341].item_ids == ["10", "2"]
 
 
+def test_a_stock_phrase_does_not_pair_a_document_with_every_item(spark, monkeypatch):
+    extend, n_hits = decontamination._extend, []
+
+    def counting_extend(*sides):
+        n_hits.append(extend(*sides).count())
+        return extend(*sides)
+
+    monkeypatch.setattr(decontamination, "_extend", counting_extend)
+    phrase = prose(51, 13)
+    benchmark = spark.createDataFrame([(n, f"a{n} {phrase} z{n}") for n in range(200)], SCHEMA)
+    found = find_contamination(corpus(spark, [(1, phrase)]), benchmark).first()
+    assert (found.n_hit, len(found.item_ids), n_hits) == (13, 200, [1])
+
+
 def test_empty_tables(spark):
     docs, benchmark = corpus(spark, [(1, "one"), (2, None)]), spark.createDataFrame(ITEMS, SCHEMA)
     assert sorted(drop_contaminated(docs, benchmark.limit(0)).collect()) == sorted(docs.collect())
