@@ -28,9 +28,13 @@ from leadloom.llm.minimisers import changes
 from leadloom.llm.storage import open_storage
 from leadloom.llm.tokenizer import Encoded, Vocabulary
 from leadloom.operators.ordering import with_running_totals
+from leadloom.session import option_set
 from leadloom.sources.paths import StoragePath
 from leadloom.sources.scratch import materialize
 
+_SHARD = "name STRING, first_doc_id BIGINT, n_docs BIGINT, n_tokens BIGINT"
+# Small batches leave a task's memory to the sort before it and to the encoder's words.
+_WRITE_BATCH = "4m"
 _READ_TOKENS = 1 << 20
 
 
@@ -50,11 +54,9 @@ def write_token_files(
     corpus, id_type = texts(docs), vocabulary.id_type()
     n_shards = max(-(-corpus.count() // shard_documents), spark.sparkContext.defaultParallelism)
     write = partial(_write_shard, folder.qualified, vocabulary.encoder(spark), id_type)
-    shards = materialize(
-        corpus.repartitionByRange(n_shards, "doc_id")
-        .sortWithinPartitions("doc_id")
-        .mapInArrow(write, "name STRING, first_doc_id BIGINT, n_docs BIGINT, n_tokens BIGINT")
-    )
+    in_order = corpus.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id")
+    with option_set(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _WRITE_BATCH):
+        shards = materialize(in_order.mapInArrow(write, _SHARD))
     with_running_totals(shards, F.col("first_doc_id"), "n_docs", "n_tokens").select(
         *shards.columns,
         (F.col("n_docs_so_far") - F.col("n_docs")).alias("doc_base"),
