@@ -1,9 +1,13 @@
-"""Joining a large table to a lookup whose keys are far from equally common in it."""
+"""Joining a large table to a smaller one that may still be too large to broadcast."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MOST_SALTS = 256
+# A sieve has at most this many rows of 64 bits, which tell some ten million keys from the rest.
+_SIEVE_CELLS = 1 << 20
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -20,6 +24,21 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") ->
     return rows.withColumn("salt", salt).join(repeated, [key, "salt"], how).drop("salt")
 
 
+def sieved(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All rows that agree with one of the `keys`, and few others, for a join with those keys.
+
+    Where that join has to shuffle, a bit per hashed key keeps most other rows out of it.
+    """
+    if _is_broadcast(keys.select(*columns)):
+        return rows
+    hashed = F.xxhash64(*columns)
+    cell = F.shiftright(hashed, 6).bitwiseAND(_SIEVE_CELLS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    sieve = keys.groupBy(cell.alias("sieve_cell")).agg(F.bit_or(bit).alias("sieve_bits"))
+    passes = (cell == F.col("sieve_cell")) & (bit.bitwiseAND(F.col("sieve_bits")) != 0)
+    return rows.join(F.broadcast(sieve), passes, "semi")
+
+
 def _is_broadcast(frame: DataFrame) -> bool:
     """The planner's own test, which PySpark does not expose."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadloom.operators.joins import sieved
 from leadloom.sources.paths import SUPERSEDED, StoragePath
 
 logger = logging.getLogger(__name__)
@@ -238,6 +239,7 @@ class UpsertTable(Table):
         changes = self._scan(marker, [folder for own in chosen for folder in own[1:]])
         columns = base.columns
         if keys is not None:
+            base = sieved(base, keys, self.key)
             base, changes = (self._matching(rows, keys, "semi") for rows in (base, changes))
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
         newest = changes.withColumn("age", age).where(F.col("age") == 1).select(*columns)

@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from leadloom.operators.joins import sieved
 from leadloom.sources.releases import Release
 from leadloom.sources.scratch import materialize, scratch_path, scratch_scope
 from leadloom.sources.tables import AppendTable, DailyTable, SnapshotTable, UpsertTable
 from leadloom.sources.warehouse import Warehouse
 from tests import odd_tables
-from tests.helpers import assert_rows, file_contents, stopped_before
+from tests.helpers import assert_rows, configured, file_contents, stopped_before
 
 
 def test_a_failed_write_leaves_the_last_content(spark, tmp_path):
@@ -98,6 +99,16 @@ def test_only_the_changes_are_ranked_when_an_upserted_table_is_read(spark, tmp_p
     assert table.read().count() == 1001
 
 
+def test_an_increment_too_large_to_broadcast_does_not_shuffle_the_base(spark, tmp_path, plan_of):
+    table, keys = UpsertTable(spark, str(tmp_path), ["id"]), spark.range(0, 50_000, 100)
+    table.upsert(spark.range(50_000))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(table.read(keys=keys), keys)
+        above_base = plan_of(table.read(keys=keys)).partition("FileScan")[0]
+        assert "sieve_bits" in above_base.rpartition("Exchange")[2]
+        assert 500 <= sieved(spark.range(50_000), keys, ["id"]).count() < 510
+
+
 def test_scoring_sees_a_release_only_once_it_is_published(spark, odd, tmp_path):
     tables = Warehouse(spark, odd)
     old, new = Release(spark, f"{tmp_path}/v9"), Release(spark, f"{tmp_path}/v10")
