@@ -258,5 +258,8 @@ class UpsertTable(Table):
 def _by_part(folders: list[str]) -> dict[int, list[str]]:
     by_part = defaultdict(list)
     for folder in folders:
-        by_part[int(folder.rpartition("=")[2])].append(folder)
+        _, divided, part = folder.partition("/part=")
+        if not divided:
+            raise ValueError(f"{folder} is not divided into parts; build the table anew")
+        by_part[int(part)].append(folder)
     return by_part

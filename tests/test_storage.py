@@ -89,6 +89,12 @@ def test_upserts_are_folded_without_changing_the_content(spark, tmp_path):
         assert len({Path(file).parent for file in table.read([part]).inputFiles()}) <= 3
 
 
+def test_a_table_without_parts_is_not_taken_for_an_upserted_one(spark, tmp_path):
+    SnapshotTable(spark, str(tmp_path)).replace(spark.range(1))
+    with pytest.raises(ValueError, match="not divided"):
+        UpsertTable(spark, str(tmp_path), ["id"]).read()
+
+
 def test_only_the_changes_are_ranked_when_an_upserted_table_is_read(spark, tmp_path, plan_of):
     table = UpsertTable(spark, str(tmp_path), ["id"], part=F.lit(0))
     for rows in spark.range(1000), spark.range(3), spark.sql("SELECT CAST(NULL AS BIGINT) AS id"):

@@ -99,6 +99,11 @@ EXPECTED = {
         ("c", "þ", 2, False, False, 3, 1, 0, 1, 0, 1),
         ("d", None, 1, False, False, 2, 1, 0, 0, 0, 1),
     ],
+    "log_layouts": [
+        (odd_tables.HEADER, "^", 6, 2, 3, 4, 5, 2, "a", "b"),
+        ("TimeþMetro", "þ", 2, None, 2, None, None, 1, "c", "c"),
+        ("Time", None, 1, None, None, None, None, 1, "d", "d"),
+    ],
     "daily_log_quality": [
         (FIRST, 5, 2, 4, 1, 1, 0, 1, 1),
         (SECOND, 3, 1, 2, 0, 0, 1, 0, 0),
