@@ -16,7 +16,7 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") ->
     A lookup within Spark's broadcast threshold needs no shuffle. A larger one is repeated once per
     salt, and the rows pick their salt by hash. This holds in streams too, which Spark cannot adapt.
     """
-    if _is_broadcast(lookup):
+    if is_broadcast(lookup):
         return rows.join(lookup, key, how)
     n_salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_SALTS)
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(n_salts))
@@ -29,7 +29,7 @@ def sieved(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFram
 
     Where that join has to shuffle, a bit per hashed key keeps most other rows out of it.
     """
-    if _is_broadcast(keys.select(*columns)):
+    if is_broadcast(keys.select(*columns)):
         return rows
     hashed = F.xxhash64(*columns)
     cell = F.shiftright(hashed, 6).bitwiseAND(_SIEVE_CELLS - 1)
@@ -39,7 +39,7 @@ def sieved(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFram
     return rows.join(F.broadcast(sieve), passes, "semi")
 
 
-def _is_broadcast(frame: DataFrame) -> bool:
-    """The planner's own test, which PySpark does not expose."""
+def is_broadcast(frame: DataFrame) -> bool:
+    """Whether a join would broadcast the frame: the planner's own test, which PySpark hides."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
