@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.llm.hot_keys import join_salted
 from leadloom.sources.scratch import materialize
 
 
@@ -13,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` are ``(node, other)`` with ``node > other``. This alternates the large-star and
     small-star steps of Kiveris et al. (2014), which never add links and flatten even a long chain
     in a logarithmic number of passes. Each pass is written out, and neighbours are only ever
-    aggregated or joined, so a node may have any number of them.
+    aggregated or joined with a salt, so a node may have any number of them.
     """
     links = materialize(links.select("node", "other").distinct())
     while True:
@@ -21,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         around = _least_neighbours(links.union(upward))
         if around.where("least < node AND degree > 1").isEmpty():
             return links.withColumnRenamed("other", "component")
-        lowered = upward.join(around, "node").select(
+        lowered = _with_least(upward, around).select(
             F.col("other").alias("node"), F.least("node", "least").alias("other")
         )
         links = _small_star(materialize(lowered.distinct()))
@@ -47,8 +48,13 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
     )
 
 
+def _with_least(links: DataFrame, neighbours: DataFrame) -> DataFrame:
+    degrees = neighbours.select("node", "degree")
+    return join_salted(links, neighbours.drop("degree"), "node", ["other"], counts=degrees)
+
+
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the least of them."""
-    below = _least_neighbours(links).drop("degree")
-    moved = links.join(below, "node").where("other <> least").select("other", "least")
-    return materialize(below.union(moved).toDF("node", "other").distinct())
+    below = _least_neighbours(links)
+    moved = _with_least(links, below).where("other <> least").select("other", "least")
+    return materialize(below.drop("degree").union(moved).toDF("node", "other").distinct())

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from leadloom.llm.corpus import Batches, text_blocks, texts, utf8, whole_text, without
+from leadloom.llm.hot_keys import join_salted
 from leadloom.llm.minimisers import Runs, Words, byte_table, check_window, minimiser_runs
 from leadloom.llm.spans import merge_spans, or_no_spans, total_length
 from leadloom.sources.scratch import materialize
@@ -154,20 +155,21 @@ def _extend(training: DataFrame, tests: DataFrame) -> DataFrame:
     """The spans, of at least a window, over which matching fingerprints agree word for word."""
 
     def agreeing(direction: str) -> Column:
-        same = F.zip_with(f"doc.{direction}", f"test.{direction}", lambda a, b: a.eqNullSafe(b))
+        same = F.zip_with(direction, f"test.{direction}", lambda a, b: a.eqNullSafe(b))
         return F.array_position(F.array_append(same, False), False).cast("int") - 1
 
     n_contexts = tests.groupBy("key").agg(F.count_distinct("backward", "forward").alias("n"))
     stock = materialize(n_contexts.where(F.col("n") > _MOST_CONTEXTS).select("key"))
     contexts = materialize(
-        _split_stock_phrases(tests, stock)
+        _split_stock_phrases(tests, stock, "item_id")
         .groupBy("key", "window", "backward", "forward")
         .agg(F.collect_set("item_id").alias("item_ids"))
     )
+    test = F.struct("window", "backward", "forward").alias("test")
+    training = _split_stock_phrases(training, stock, "doc_id")
     return (
-        _split_stock_phrases(training, stock)
-        .alias("doc")
-        .join(contexts.alias("test"), ["key", "window"])
+        join_salted(training, contexts.select("key", test, "item_ids"), "key", ["doc_id", "place"])
+        .where("window = test.window")
         .withColumn("start", F.col("place") - agreeing("backward"))
         .withColumn("stop", F.col("place") + agreeing("forward"))
         .where(F.col("stop") - F.col("start") >= F.col("window"))
@@ -175,17 +177,18 @@ def _extend(training: DataFrame, tests: DataFrame) -> DataFrame:
     )
 
 
-def _split_stock_phrases(fingerprints: DataFrame, stock: DataFrame) -> DataFrame:
+def _split_stock_phrases(fingerprints: DataFrame, stock: DataFrame, owner: str) -> DataFrame:
     """Give each window around a stock phrase a fingerprint of its own, keyed by all its words."""
     reach, window = F.col("reach"), F.col("window")
     one_window = {
         "backward": F.slice("backward", 1, reach),
         "forward": F.slice("forward", 1, window - reach),
     }
+    against_stock = partial(join_salted, fingerprints, stock, "key", [owner, "place"])
     windows = (
-        fingerprints.join(stock, "key", "semi")
+        against_stock("semi")
         .withColumn("reach", F.explode(F.sequence(window - F.size("forward"), F.size("backward"))))
         .withColumns(one_window)
         .withColumn("key", F.xxhash64("key", "reach", *one_window))
     )
-    return fingerprints.join(stock, "key", "anti").unionByName(windows.drop("reach"))
+    return against_stock("anti").unionByName(windows.drop("reach"))

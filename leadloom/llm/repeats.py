@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.llm.corpus import BLOCK_BYTES, Batches, text_blocks, utf8
+from leadloom.llm.hot_keys import join_salted
 from leadloom.llm.minimisers import changes, check_window, minimiser_runs
 from leadloom.llm.spans import merge_spans, subtract_spans
 from leadloom.sources.scratch import materialize
@@ -30,7 +31,7 @@ def candidate_runs(
 
     Rows are ``(key, doc_id, start, stop, n_places)`` and the aggregates `per_minimiser`.
     `units_of` turns texts into one array of unsigned units and the offsets at which they begin.
-    Counts are summed within tasks first, and Spark can split the join for a frequent minimiser.
+    Counts are summed within tasks first, and a frequent minimiser is salted on the way back.
     """
     check_window(window, gram)
 
@@ -52,7 +53,9 @@ def candidate_runs(
     schema = "key BIGINT, doc_id BIGINT, start INT, stop INT, n_places BIGINT"
     runs = corpus.mapInArrow(find, schema)
     counted = runs.groupBy("key").agg(F.sum("n_places").alias("n_places"), *per_minimiser)
-    return runs.drop("n_places").join(materialize(counted.where("n_places > 1")), "key")
+    shared = materialize(counted.where("n_places > 1"))
+    counts = shared.select("key", "n_places")
+    return join_salted(runs.drop("n_places"), shared, "key", ["doc_id", "start"], counts=counts)
 
 
 def covered_spans(candidates: DataFrame, cleared: DataFrame, window: int) -> DataFrame:

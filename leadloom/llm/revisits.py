@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.llm.corpus import let, repeated_keys, unique_rows
+from leadloom.llm.hot_keys import join_salted
 from leadloom.sources.scratch import materialize
 
 # Headers that a 304 never updates: those about one connection, and those about the stored bytes.
@@ -48,8 +49,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     Of responses at the same instant, the greatest id is the latest. Records without an id are left
     out, and those that share one count once. Missing headers are none, and other columns are
-    ignored. One address may hold any share of the records. They are read twice, and only the second
-    time with their payloads.
+    ignored. One address, or one response, may have any share of the revisits. The records are read
+    twice, and only the second time with their payloads.
     """
     is_response = (F.col("type") == "response") & (F.col("status") == 200) & F.isnull("truncated")
     not_modified = F.col("profile").contains("/server-not-modified") | (F.col("status") == 304)
@@ -75,8 +76,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     revisit, original = F.col("own"), F.col("original")
     resolved = F.col("outcome") == "resolved"
     return (
-        _revisits_as_of(once(events))
-        .join(originals, "original_id", "left")
+        join_salted(_revisits_as_of(once(events)), originals, "original_id", ["record_id"], "left")
         .withColumn("outcome", _outcome(revisit, original))
         .select(
             "record_id",

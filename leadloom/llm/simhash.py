@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from leadloom.llm.components import connected_components, spanning_links
 from leadloom.llm.corpus import Batches, text_blocks, texts, utf8, without
+from leadloom.llm.hot_keys import join_salted
 from leadloom.llm.minimisers import changes
 from leadloom.sources.scratch import materialize
 
@@ -40,12 +41,16 @@ def near_duplicate_groups(
     texts, repeated ids and other odd rows are settled as `leadloom.llm.corpus` describes.
     """
     prints = materialize(fingerprints(docs, shingle))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    distinct = materialize(
+        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("size"))
+    )
     components = connected_components(close_links(distinct, radius, tile_size))
     labels = distinct.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    sizes = distinct.select("fingerprint", "size")
+    labelled = join_salted(prints, labels, "fingerprint", ["doc_id"], counts=sizes)
+    return labelled.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
