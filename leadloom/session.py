@@ -1,5 +1,6 @@
 """A Spark session for the command line, tests and notebooks. Any other session works as well."""
 
+import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -19,6 +20,8 @@ _LOCAL_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Over TCP a Python task waits some 40 ms longer, and a fit runs a hundred of them in a row.
+    "spark.python.unix.domain.socket.enabled": str(sys.platform == "linux").lower(),
 }
 
 
