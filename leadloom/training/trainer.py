@@ -2,9 +2,9 @@
 
 Models are measured first. The large ones, always including one that has most of the examples,
 are *spread*: their examples are dealt evenly over the cluster and cached there, and each step is
-one job whose tasks send back only gradient sums. A model that is both small and a small part of
-the work runs all its steps within one task, side by side with its like. Both ways give the same
-weights, up to the order in which floating-point numbers are added.
+one job that adds up the tasks' gradient sums before it sends them back. A model that is both small
+and a small part of the work runs all its steps within one task, side by side with its like. Both
+ways give the same weights, up to the order in which floating-point numbers are added.
 """
 
 import math
@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +47,8 @@ _MAX_TASK_SHARE = 0.25
 # over a quarter of a gigabyte in one piece.
 _SPREAD_TASK_MIN, _SPREAD_TASK_MAX = 250_000, 50_000_000
 _TREE_FAN_IN = 64
+# Fetching partial sums of up to so many bytes in all is cheaper than one more stage to add them.
+_FETCHED_BYTES = 256 * 1024
 
 
 class _Batch(NamedTuple):
@@ -158,11 +160,13 @@ def _fit_spread(examples: DataFrame, starts: DataFrame, batch: _Batch) -> DataFr
         .rdd.map(lambda row: pickle.loads(row.arrays))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    depth = max(math.ceil(math.log(n_tasks, _TREE_FAN_IN)), 1)
 
     def measure(weights: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        shares = blocks.map(lambda arrays: block_sums(Block(*arrays), weights, wanted))
-        return shares.treeReduce(operator.add, depth)
+        shares = blocks.map(lambda arrays: block_sums(Block(*arrays), weights, wanted)[wanted])
+        total = _add_up(shares, weights[wanted].nbytes)
+        sums = np.zeros((*wanted.shape, total.shape[-1]))
+        sums[wanted] = total
+        return sums
 
     start = _start_weights(batch.model_ids, starts.toArrow(), batch.width)
     try:
@@ -172,6 +176,23 @@ def _fit_spread(examples: DataFrame, starts: DataFrame, batch: _Batch) -> DataFr
     return fit_table(examples.sparkSession, records)
 
 
+def _add_up(shares: RDD, n_bytes: int) -> np.ndarray:
+    """The sum of arrays of about `n_bytes` each, added in a tree and always in the same order.
+
+    ``treeReduce`` would fetch its whole last level, an array per task at every step. This fetches
+    a single array, or as many as fit in `_FETCHED_BYTES`, however many tasks there are.
+    """
+
+    def add(task_no: int, numbered: Iterable[tuple]) -> list[tuple]:
+        return [(task_no, sum(share for _, share in sorted(numbered, key=operator.itemgetter(0))))]
+
+    n_fetched = min(max(_FETCHED_BYTES // max(n_bytes, 1), 1), _TREE_FAN_IN)
+    sums = shares.mapPartitionsWithIndex(lambda task_no, own: [(task_no, sum(own))])
+    while (n_sums := sums.getNumPartitions()) > n_fetched:
+        sums = sums.repartition(math.ceil(n_sums / _TREE_FAN_IN)).mapPartitionsWithIndex(add)
+    return sum(sums.values().collect())
+
+
 def _spread_tasks(batch: _Batch, n_cores: int) -> int:
     """One task per core, unless that makes them too small or too large."""
     work = batch.size * len(batch.penalties) * batch.n_samples
