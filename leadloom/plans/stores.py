@@ -36,16 +36,14 @@ class _ProfileKeyedStore:
 
     def _stored(self, profiles: DataFrame | None = None) -> DataFrame:
         if self.table.exists():
-            return self.table.read(keys=profiles)
+            return self.table.read() if profiles is None else self.table.read_for_join(profiles)
         return self.table.spark.createDataFrame([], self.schema).limit(0)
 
     def _merge(self, day: date, news: DataFrame, columns: dict[str, Column]) -> None:
         """Store `columns`, expressions over a profile's ``new`` row and its ``old`` one, if any."""
-        with scratch_scope(news.sparkSession):
-            news = materialize(news)
-            both = news.alias("new").join(self._stored(news).alias("old"), list(PROFILE), "left")
-            merged = both.select(*PROFILE, *(value.alias(name) for name, value in columns.items()))
-            self.table.upsert(merged, days=sorted(self._merged_days() | {day.isoformat()}))
+        both = news.alias("new").join(self._stored(news).alias("old"), list(PROFILE), "left")
+        merged = both.select(*PROFILE, *(value.alias(name) for name, value in columns.items()))
+        self.table.upsert(merged, days=sorted(self._merged_days() | {day.isoformat()}))
 
 
 class ProfileStore(_ProfileKeyedStore):
@@ -67,15 +65,16 @@ class ProfileStore(_ProfileKeyedStore):
     ) -> None:
         """Add what the rows delivered on `day` show."""
         is_lead = F.arrays_overlap("segments", F.lit(rules.lead_tokens))
-        news = gather_segments(impressions.where(F.col("log_day") == day)).withColumns(
-            {"days": F.lit([day]), "lead_day": F.when(is_lead, F.lit(day))}
-        )
+        sighting = {"days": F.lit([day]), "lead_day": F.when(is_lead, F.lit(day))}
         columns = {
             "segments": _united("segments"),
             "days": _united("days"),
             "lead_day": F.least("old.lead_day", "new.lead_day"),
         }
-        self._merge(day, news, columns)
+        with scratch_scope(impressions.sparkSession):
+            # These come divided by profile, as the merge needs them; a copy would lose that.
+            news = gather_segments(impressions.where(F.col("log_day") == day), read_once=True)
+            self._merge(day, news.withColumns(sighting), columns)
 
     def read(self) -> DataFrame:
         """The profiles with their segments and label, and the days on which they were seen."""
@@ -118,7 +117,8 @@ class ScoreStore(_ProfileKeyedStore):
             "first_day": F.least("old.first_day", "log_day"),
             "last_two": F.when(is_replay, known).otherwise(F.slice(newest_first, 1, 2)),
         }
-        self._merge(day, news, columns)
+        with scratch_scope(news.sparkSession):
+            self._merge(day, materialize(news), columns)
 
     def read(self) -> DataFrame:
         """The profiles with their latest score, the one before it, and their first day."""

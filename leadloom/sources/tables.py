@@ -198,7 +198,7 @@ class UpsertTable(Table):
     """A table with one current row per key, where a write stores only the changed rows.
 
     The table is divided by `part`, a whole number that the key determines, by default by its hash.
-    A part's oldest folder is its *base*; only the changes after it are ranked by age. The parts
+    A part's oldest folder is its *base*; a whole read ranks only the changes after it. The parts
     take turns, each once in `max_changes` writes, at having their changes folded into a new base.
     """
 
@@ -232,18 +232,31 @@ class UpsertTable(Table):
         self, parts: Collection[int] | None = None, keys: DataFrame | None = None
     ) -> DataFrame:
         """The current row of every key, or only of those in some `parts` or among some `keys`."""
+        if keys is not None:
+            return self._matching(self.read_for_join(keys, parts), keys, "semi")
+        base, changes = self._base_and_changes(parts)
+        unchanged = self._matching(base.drop(_VERSION), changes, "anti")
+        return unchanged.unionByName(self._newest(changes))
+
+    def read_for_join(self, keys: DataFrame, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows of all `keys`, and of a few others that a join with them will drop.
+
+        Base and changes are both sieved first. What passes is shuffled once, by the key, so that
+        the join need not shuffle it again.
+        """
+        base, changes = self._base_and_changes(parts)
+        return self._newest(sieved(base.unionByName(changes), keys, self.key))
+
+    def _base_and_changes(self, parts: Collection[int] | None) -> tuple[DataFrame, DataFrame]:
         marker = self._marker()
         folders = _by_part(marker["folders"])
         chosen = [own for part, own in folders.items() if parts is None or part in parts]
-        base = self._scan(marker, [own[0] for own in chosen]).drop(_VERSION)
-        changes = self._scan(marker, [folder for own in chosen for folder in own[1:]])
-        columns = base.columns
-        if keys is not None:
-            base = sieved(base, keys, self.key)
-            base, changes = (self._matching(rows, keys, "semi") for rows in (base, changes))
+        base = self._scan(marker, [own[0] for own in chosen])
+        return base, self._scan(marker, [folder for own in chosen for folder in own[1:]])
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
-        newest = changes.withColumn("age", age).where(F.col("age") == 1).select(*columns)
-        return self._matching(base, changes, "anti").unionByName(newest)
+        return rows.withColumn("age", age).where(F.col("age") == 1).drop("age", _VERSION)
 
     def _matching(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         wanted = keys.select(*(F.col(name).alias(f"wanted_{name}") for name in self.key))

@@ -115,6 +115,18 @@ def test_an_increment_too_large_to_broadcast_does_not_shuffle_the_base(spark, tm
         assert 500 <= sieved(spark.range(50_000), keys, ["id"]).count() < 510
 
 
+def test_changes_are_sieved_before_any_shuffle_as_the_base_is(spark, tmp_path, plan_of):
+    table = UpsertTable(spark, str(tmp_path), ["id"], part=F.lit(0))
+    null = spark.sql("SELECT CAST(NULL AS BIGINT) AS id")
+    for run, rows in enumerate([spark.range(900).union(null), spark.range(600), null]):
+        table.upsert(rows.withColumn("run", F.lit(run)))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = table.read(keys=spark.range(0, 1500, 400).union(null))
+        above_scans = plan_of(found).split("FileScan")[:-1]
+        assert_rows(found, [(0, 1), (400, 1), (800, 0), (None, 2)])
+    assert above_scans and all("sieve_bits" in s.rpartition("Exchange")[2] for s in above_scans)
+
+
 def test_scoring_sees_a_release_only_once_it_is_published(spark, odd, tmp_path):
     tables = Warehouse(spark, odd)
     old, new = Release(spark, f"{tmp_path}/v9"), Release(spark, f"{tmp_path}/v10")

@@ -11,7 +11,7 @@ from leadloom.queries.scores import SCORE_STORE_UPSERT_SQL
 from leadloom.queries.visitors import PROFILE_STORE_MERGE_SQL
 from leadloom.sources.scratch import materialize
 from leadloom.sources.warehouse import Warehouse
-from tests.helpers import assert_matches_sql, assert_rows
+from tests.helpers import assert_matches_sql, assert_rows, configured
 
 
 def failing(frame, name):
@@ -35,6 +35,23 @@ def test_profile_store_carries_on_after_a_stop_in_any_order(spark, odd, tmp_path
     assert_matches_sql(restarted.read(), odd, PROFILE_STORE_MERGE_SQL)
 
 
+def test_a_merge_shuffles_the_stored_rows_once(spark, odd, tmp_path, plan_of, monkeypatch):
+    store, plans = ProfileStore(spark, str(tmp_path)), []
+    upsert = store.table.upsert
+
+    def explain_and_upsert(rows, **notes):
+        plans.append(plan_of(rows))
+        return upsert(rows, **notes)
+
+    monkeypatch.setattr(store.table, "upsert", explain_and_upsert)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        store.catch_up(Warehouse(spark, odd).impressions)
+        assert_matches_sql(store.read(), odd, PROFILE_STORE_MERGE_SQL)
+    assert plans[-1].count("SortMergeJoin") == 1
+    # One shuffle gathers the day's profiles, and the other is that of the stored rows.
+    assert plans[-1].partition(str(tmp_path))[0].count("Exchange") == 2
+
+
 def test_score_store_carries_on_after_a_stop_in_any_order(spark, odd, tmp_path):
     tables = Warehouse(spark, odd)
     scores = materialize(daily_scores(tables.impressions, tables.master, tables.saved_models))
