score_store_upsert: read the store once for a week of days

Symptom: Catching up scanned the whole score store for every day, and copied each day's stored scores only to read them twice more.
Evidence: On 2.5M impressions the job read 12,716,493 rows, 5,410,538 of them from the store, in 104 scans and 135 stages.
Fix: Up to a week of scores is joined with the store once, each row carrying its profile's earlier days. Every day is still upserted and committed on its own, in order. The sieve is left out while the store holds no more days than are being merged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1331 -> 1100 s, shuffle 3.14 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 2.28 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4018 -> 3907 s, shuffle 18.90 -> 18.05 GB, spill 5.61 -> 5.75 GB, read 22.30 -> 13.32 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 277 -> 268 MB; with hot keys, at 1 GB of input CPU 1361 -> 1244 s, shuffle 4.02 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.80 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,22 +1,24 @@
 """Tables that are kept current day by day, so that the archive is never read twice.
 
-A day's merge reads only that day's rows and the store, and ranks and writes only that day's
-profiles. Each store notes the days that it holds, so that `catch_up` can carry on after a stop.
+A merge reads only its own days' rows and the store, and ranks only their profiles. Every day is a
+write of its own. Each store notes the days that it holds, so `catch_up` can carry on after a stop.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadloom.config import SegmentRules
 from leadloom.operators.periods import WEEK, log_days
 from leadloom.operators.profiles import PROFILE, gather_segments
 from leadloom.operators.sketches import daily_reach_sketches, trailing_reach
-from leadloom.sources.scratch import materialize, scratch_scope
+from leadloom.sources.scratch import materialize, materialize_by, scratch_scope
 from leadloom.sources.tables import DailyTable, UpsertTable
 
+_SCORE_ENTRY = ("log_day", "model_id", "score")
+
 
 class _ProfileKeyedStore:
     """One row per profile, into which whole days are merged."""
@@ -34,16 +36,30 @@ class _ProfileKeyedStore:
     def _merged_days(self) -> set[str]:
         return set(self.table.notes().get("days", []))
 
-    def _stored(self, profiles: DataFrame | None = None) -> DataFrame:
-        if self.table.exists():
-            return self.table.read() if profiles is None else self.table.read_for_join(profiles)
-        return self.table.spark.createDataFrame([], self.schema).limit(0)
-
-    def _merge(self, day: date, news: DataFrame, columns: dict[str, Column]) -> None:
-        """Store `columns`, expressions over a profile's ``new`` row and its ``old`` one, if any."""
-        both = news.alias("new").join(self._stored(news).alias("old"), list(PROFILE), "left")
-        merged = both.select(*PROFILE, *(value.alias(name) for name, value in columns.items()))
-        self.table.upsert(merged, days=sorted(self._merged_days() | {day.isoformat()}))
+    def _stored(self, profiles: DataFrame | None = None, n_days: int = 1) -> DataFrame:
+        if not self.table.exists():
+            return self.table.spark.createDataFrame([], self.schema).limit(0)
+        if profiles is None:
+            return self.table.read()
+        # A sieve of as many days as the store holds reads more rows than it could keep back.
+        sieve_pays = n_days < len(self._merged_days())
+        return self.table.read_for_join(profiles if sieve_pays else None)
+
+    def _merge(self, days: Sequence[date], news: DataFrame, columns: dict[str, Column]) -> None:
+        """Store `columns`, expressions over a profile's ``new`` row and its ``old`` one, if any.
+
+        The old rows are read once, as they are before the first of the `days`. The new ones are
+        then upserted by their ``log_day``, one day after another.
+        """
+        stored = self._stored(news, len(days))
+        both = news.alias("new").join(stored.alias("old"), list(PROFILE), "left")
+        values = (value.alias(name) for name, value in columns.items())
+        merged = both.select(*PROFILE, *values, "log_day")
+        if len(days) > 1:
+            merged = materialize_by(merged, "log_day", len(days))
+        for day in days:
+            changes = merged.where(F.col("log_day") == day).drop("log_day")
+            self.table.upsert(changes, days=sorted(self._merged_days() | {day.isoformat()}))
 
 
 class ProfileStore(_ProfileKeyedStore):
@@ -65,7 +81,11 @@ class ProfileStore(_ProfileKeyedStore):
     ) -> None:
         """Add what the rows delivered on `day` show."""
         is_lead = F.arrays_overlap("segments", F.lit(rules.lead_tokens))
-        sighting = {"days": F.lit([day]), "lead_day": F.when(is_lead, F.lit(day))}
+        sighting = {
+            "log_day": F.lit(day),
+            "days": F.lit([day]),
+            "lead_day": F.when(is_lead, F.lit(day)),
+        }
         columns = {
             "segments": _united("segments"),
             "days": _united("days"),
@@ -74,7 +94,7 @@ class ProfileStore(_ProfileKeyedStore):
         with scratch_scope(impressions.sparkSession):
             # These come divided by profile, as the merge needs them; a copy would lose that.
             news = gather_segments(impressions.where(F.col("log_day") == day), read_once=True)
-            self._merge(day, news.withColumns(sighting), columns)
+            self._merge([day], news.withColumns(sighting), columns)
 
     def read(self) -> DataFrame:
         """The profiles with their segments and label, and the days on which they were seen."""
@@ -98,27 +118,21 @@ class ScoreStore(_ProfileKeyedStore):
     )
 
     def catch_up(self, daily_scores: DailyTable) -> list[date]:
-        """Upsert the days that the store lacks, oldest first, and return them."""
+        """Upsert the days that the store lacks, oldest first, and return them.
+
+        Up to a week of days share one reading of the store.
+        """
         days = self.missing(daily_scores.days())
         scores = daily_scores.read() if days else None
-        for day in days:
-            self.upsert_day(scores, day)
+        for week in _weeks(days):
+            self._upsert(week, scores.where(F.col("log_day").isin(week)))
         return days
 
     def upsert_day(self, daily_scores: DataFrame, day: date) -> None:
         """Take over the scores whose ``log_day`` is `day`."""
-        news = daily_scores.where(F.col("log_day") == day).select(
-            *PROFILE, "log_day", F.array(F.struct("log_day", "model_id", "score")).alias("entry")
-        )
-        known = F.col("old.last_two")
-        newest_first = F.sort_array(F.coalesce(F.concat(known, "entry"), "entry"), asc=False)
-        is_replay = F.array_contains(known.log_day, F.col("log_day"))
-        columns = {
-            "first_day": F.least("old.first_day", "log_day"),
-            "last_two": F.when(is_replay, known).otherwise(F.slice(newest_first, 1, 2)),
-        }
-        with scratch_scope(news.sparkSession):
-            self._merge(day, materialize(news), columns)
+        scores = daily_scores.where(F.col("log_day") == day).select(*PROFILE, *_SCORE_ENTRY)
+        with scratch_scope(scores.sparkSession):
+            self._upsert([day], materialize(scores))
 
     def read(self) -> DataFrame:
         """The profiles with their latest score, the one before it, and their first day."""
@@ -132,6 +146,28 @@ class ScoreStore(_ProfileKeyedStore):
             "first_day",
         )
 
+    def _upsert(self, days: Sequence[date], scores: DataFrame) -> None:
+        """Upsert written scores of ascending days. Each row takes in the days before its own."""
+        history = Window.partitionBy(*PROFILE).orderBy(F.unix_date("log_day"))
+        earlier_days = history.rangeBetween(Window.unboundedPreceding, -1)
+        # A null key has no earlier days, just as it joins no stored row.
+        has_key = F.col("user_tag").isNotNull() & F.col("metro_id").isNotNull()
+        entry = F.struct(*_SCORE_ENTRY)
+        news = scores.withColumns(
+            {
+                "first_day": F.when(has_key, F.min("log_day").over(earlier_days)),
+                "previous": F.when(has_key, F.last(entry).over(earlier_days)),
+            }
+        )
+        known = F.coalesce("old.last_two", F.array())
+        added = (_unless_replayed(new, known) for new in (entry, F.col("previous")))
+        columns = {
+            "first_day": F.least("old.first_day", "new.first_day", "log_day"),
+            "last_two": F.slice(F.sort_array(F.concat(known, *added), asc=False), 1, 2),
+        }
+        with scratch_scope(scores.sparkSession):
+            self._merge(days, news, columns)
+
 
 class ReachStore:
     """A few kilobytes per day and metro, from which the reach of any window can be told."""
@@ -152,6 +188,16 @@ class ReachStore:
         return trailing_reach(self.table.read(), self.table.days(), n_days)
 
 
+def _weeks(days: list[date]) -> list[list[date]]:
+    return [days[start : start + WEEK] for start in range(0, len(days), WEEK)]
+
+
+def _unless_replayed(entry: Column, known: Column) -> Column:
+    """An array of a score entry; empty if the entry is null or its day is among the `known`."""
+    is_new = ~F.array_contains(known.log_day, entry.log_day)
+    return F.when(is_new, F.array(entry)).otherwise(F.array())
+
+
 def _united(name: str) -> Column:
     old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
     return F.coalesce(F.sort_array(F.array_union(old, new)), new)

@@ -14,6 +14,8 @@ from leadloom.sources.paths import StoragePath
 
 # Frees a write's shuffle files at its end, and not only when they happen to be collected.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A task that fills fewer folders than this writes them side by side, and need not sort its rows.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 _application_folders: dict[tuple[str, str], StoragePath] = {}
 _stored: WeakSet[DataFrame] = WeakSet()
@@ -42,6 +44,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return copy
 
 
+def materialize_by(frame: DataFrame, column: str, n_values: int) -> DataFrame:
+    """`materialize` into a folder for each of a column's few values, which can be read alone."""
+    spark = frame.sparkSession
+    path = scratch_path(spark, "table")
+    with (
+        option_set(spark, _SHUFFLE_CLEANUP, "true"),
+        option_set(spark, _OPEN_FILES, str(n_values + 1)),
+    ):
+        frame.write.parquet(path, partitionBy=column)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Drop the working tables made within the block at its end, as a long-running job must."""

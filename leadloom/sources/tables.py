@@ -238,14 +238,17 @@ class UpsertTable(Table):
         unchanged = self._matching(base.drop(_VERSION), changes, "anti")
         return unchanged.unionByName(self._newest(changes))
 
-    def read_for_join(self, keys: DataFrame, parts: Collection[int] | None = None) -> DataFrame:
+    def read_for_join(
+        self, keys: DataFrame | None, parts: Collection[int] | None = None
+    ) -> DataFrame:
         """The current rows of all `keys`, and of a few others that a join with them will drop.
 
         Base and changes are both sieved first. What passes is shuffled once, by the key, so that
-        the join need not shuffle it again.
+        the join need not shuffle it again. Without `keys`, every row passes.
         """
         base, changes = self._base_and_changes(parts)
-        return self._newest(sieved(base.unionByName(changes), keys, self.key))
+        rows = base.unionByName(changes)
+        return self._newest(rows if keys is None else sieved(rows, keys, self.key))
 
     def _base_and_changes(self, parts: Collection[int] | None) -> tuple[DataFrame, DataFrame]:
         marker = self._marker()

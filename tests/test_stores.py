@@ -1,5 +1,8 @@
 """The day-by-day stores under stops, replays and days out of order."""
 
+from datetime import date
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -10,8 +13,11 @@ from leadloom.plans.stores import ProfileStore, ScoreStore
 from leadloom.queries.scores import SCORE_STORE_UPSERT_SQL
 from leadloom.queries.visitors import PROFILE_STORE_MERGE_SQL
 from leadloom.sources.scratch import materialize
+from leadloom.sources.tables import DailyTable
 from leadloom.sources.warehouse import Warehouse
-from tests.helpers import assert_matches_sql, assert_rows, configured
+from tests.helpers import assert_matches_sql, assert_rows, configured, stopped_before
+
+DAYS = [date(2024, 3, number) for number in range(1, 10)]
 
 
 def failing(frame, name):
@@ -68,3 +74,62 @@ def test_score_store_carries_on_after_a_stop_in_any_order(spark, odd, tmp_path):
         assert days[index] in restarted.missing(days)
         restarted.upsert_day(scores, days[index])
     assert_matches_sql(restarted.read(), odd, SCORE_STORE_UPSERT_SQL)
+
+
+@pytest.fixture(scope="module")
+def nine_days(spark, tmp_path_factory):
+    """Scores of a tenth of the day's index, with null keys, repeated rows and an empty day."""
+    seen = {
+        ("often", "501"): [0, 1, 2, 6, 7, 8],
+        ("gaps", "501"): [1, 3, 8],
+        ("twice", "501"): [2, 2, 5, 5],
+        ("", ""): [0],
+        (None, "501"): [1, 2],
+        ("nowhere", None): [6, 7, 8],
+    }
+    rows = [(DAYS[n], *profile, "0", n / 10) for profile, indices in seen.items() for n in indices]
+    rows += [(DAYS[n], "unscored", "9", None, None) for n in (3, 7)]
+    schema = "log_day DATE, user_tag STRING, metro_id STRING, model_id STRING, score DOUBLE"
+    table = DailyTable(spark, str(tmp_path_factory.mktemp("scores")))
+    table.replace_days(spark.createDataFrame(rows, schema), DAYS)
+    return table
+
+
+LATEST_SCORES = [
+    ("often", "501", DAYS[8], "0", 0.8, 0.7, DAYS[0]),
+    ("gaps", "501", DAYS[8], "0", 0.8, 0.3, DAYS[1]),
+    ("twice", "501", DAYS[5], "0", 0.5, 0.2, DAYS[2]),
+    ("", "", DAYS[0], "0", 0.0, None, DAYS[0]),
+    (None, "501", DAYS[2], "0", 0.2, None, DAYS[2]),
+    ("nowhere", None, DAYS[8], "0", 0.8, None, DAYS[8]),
+    ("unscored", "9", DAYS[7], None, None, None, DAYS[3]),
+]
+
+
+def test_a_week_of_scores_shares_one_reading_of_the_store(spark, nine_days, tmp_path):
+    store = ScoreStore(spark, str(tmp_path))
+    store.table = Mock(wraps=store.table, spark=spark)
+    assert store.catch_up(nine_days) == DAYS
+    assert_rows(store.read(), LATEST_SCORES)
+    assert store.table.upsert.call_count == len(DAYS)
+    # The first week finds no store to read.
+    assert store.table.read_for_join.call_count == 1
+
+
+def test_a_stop_within_a_week_leaves_the_scores_of_the_finished_days(spark, nine_days, tmp_path):
+    store = ScoreStore(spark, str(tmp_path))
+    with stopped_before("version=3/_COMPLETE"):
+        store.catch_up(nine_days)
+    after_two_days = [
+        ("often", "501", DAYS[1], "0", 0.1, 0.0, DAYS[0]),
+        ("gaps", "501", DAYS[1], "0", 0.1, None, DAYS[1]),
+        ("", "", DAYS[0], "0", 0.0, None, DAYS[0]),
+        (None, "501", DAYS[1], "0", 0.1, None, DAYS[1]),
+    ]
+    assert_rows(store.read(), after_two_days)
+
+    restarted = ScoreStore(spark, str(tmp_path))
+    restarted.upsert_day(nine_days.read(), DAYS[7])
+    assert restarted.catch_up(nine_days) == DAYS[2:7] + DAYS[8:]
+    restarted.upsert_day(nine_days.read().withColumn("score", F.lit(1.0)), DAYS[0])
+    assert_rows(restarted.read(), LATEST_SCORES)
