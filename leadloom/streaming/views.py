@@ -5,6 +5,9 @@ have no watermark: a row counts however late it comes. Spark aggregates within e
 shuffles to the state, so a proxy's flood arrives there as one row per task.
 """
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +24,19 @@ from leadloom.operators.profiles import (
 )
 from leadloom.operators.scoring import score_points, with_feature_count
 
+_PROFILE_LIST = [*PROFILE, "audience_segment_ids"]
+
 
 def live_profiles(impressions: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
     """Per profile: its ``segments`` and ``label`` so far, and when it was first and last seen."""
     return (
-        explode_tokens(with_profile(impressions))
+        explode_tokens(_list_sightings(with_profile(impressions)))
         .groupBy(*PROFILE)
         .agg(
             segments_of(),
             label_of(rules),
-            F.min("event_time").alias("first_seen"),
-            F.max("event_time").alias("last_seen"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
 
@@ -75,3 +80,23 @@ def first_leads(impressions: DataFrame, rules: SegmentRules = SegmentRules()) ->
         )
         .select("user_tag", "first.lead_time", "first.lead_id", "first.metro_id", "n_lead_kinds")
     )
+
+
+def _list_sightings(views: DataFrame) -> DataFrame:
+    """At least one row for each segment list of a profile, with ``first_seen`` and ``last_seen``.
+
+    To collect sets, a task sorts a row for every token that it reads, so the lists that a visitor
+    repeats view after view are merged before they are split. A ``groupBy`` on a stream would keep
+    every list as state; this merges within one Arrow batch at a time, and shuffles nothing.
+    """
+    times = (F.col("event_time").alias(name) for name in ("first_seen", "last_seen"))
+    sightings = views.select(*_PROFILE_LIST, *times)
+    return sightings.mapInArrow(_merge_repeats, sightings.schema)
+
+
+def _merge_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lists = pa.Table.from_batches([batch]).group_by(_PROFILE_LIST, use_threads=False)
+        merged = lists.aggregate([("first_seen", "min"), ("last_seen", "max")])
+        merged = merged.select([*_PROFILE_LIST, "first_seen_min", "last_seen_max"])
+        yield from merged.rename_columns(batch.schema.names).to_batches()

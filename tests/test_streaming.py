@@ -2,11 +2,13 @@
 
 import os
 from datetime import date, datetime, timedelta, timezone
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from leadloom.config import Descent, Settings
-from leadloom.operators.profiles import PROFILE
+from leadloom.config import Descent, SegmentRules, Settings
+from leadloom.operators.profiles import PROFILE, explode_tokens, label_of, segments_of, with_profile
 from leadloom.operators.scoring import score_points
 from leadloom.queries.logs import LOG_ROWS_MIXED_LAYOUTS_SQL
 from leadloom.sources.logs import parse_log_lines
@@ -66,6 +68,34 @@ def test_profiles_grow_across_restarts(spark, tmp_path, deliver):
     assert_rows(table.read(), [grown, bare])
 
 
+def profiles_view_by_view(impressions):
+    """What `live_profiles` must give, from the tokens of every single view."""
+    times = F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen")
+    tokens = explode_tokens(with_profile(impressions))
+    return tokens.groupBy(*PROFILE).agg(segments_of(), label_of(SegmentRules()), *times)
+
+
+def test_a_list_repeated_view_after_view_is_split_once(spark, monkeypatch):
+    monkeypatch.setattr(views, "explode_tokens", split := Mock(wraps=explode_tokens))
+    rows = [view(n, NOON + timedelta(seconds=n), "ab"[n % 2], "1,2,3") for n in range(100)]
+    views.live_profiles(spark.createDataFrame(rows, SCHEMAS["impressions"]).coalesce(1))
+    assert split.call_args.args[0].count() == 2
+
+
+def test_merging_repeated_lists_keeps_the_profiles_and_their_state(spark, tmp_path, deliver):
+    table = LiveTable(spark, str(tmp_path), PROFILE)
+    early = [view(1, NOON, "a", "2,1"), view(2, None, "b", None, None)]
+    lists = [None, "", ",", "1|2,3", f" 1|{LEAD}|"]
+    late = [view(3, time, "a", text) for text in lists for time in (None, NOON, LONG_AGO)]
+    late += [*early, *early, (4, date(2024, 3, 1), 12, None, None, None, None, None)]
+    deliver(lambda stream: table.start(profiles_view_by_view(stream)), early)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        for rows in late, []:
+            deliver(lambda stream: table.start(views.live_profiles(stream)), rows)
+    everything = spark.createDataFrame(early + late, SCHEMAS["impressions"])
+    assert_rows(table.read(), profiles_view_by_view(everything))
+
+
 def test_a_running_stream_picks_up_what_lands_later(spark, tmp_path):
     landing, table = tmp_path / "landing", LiveTable(spark, str(tmp_path), PROFILE)
     landing.mkdir()
