@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leadloom.config import SegmentRules
 from leadloom.operators.periods import WEEK, log_days
-from leadloom.operators.profiles import PROFILE, gather_segments
+from leadloom.operators.profiles import PROFILE, gather_segments, profile_tokens
 from leadloom.operators.sketches import daily_reach_sketches, trailing_reach
 from leadloom.sources.scratch import materialize, materialize_by, scratch_scope
 from leadloom.sources.tables import DailyTable, UpsertTable
@@ -56,7 +56,7 @@ class _ProfileKeyedStore:
         values = (value.alias(name) for name, value in columns.items())
         merged = both.select(*PROFILE, *values, "log_day")
         if len(days) > 1:
-            merged = materialize_by(merged, "log_day", len(days))
+            merged = materialize_by(merged, ["log_day"])
         for day in days:
             changes = merged.where(F.col("log_day") == day).drop("log_day")
             self.table.upsert(changes, days=sorted(self._merged_days() | {day.isoformat()}))
@@ -70,16 +70,23 @@ class ProfileStore(_ProfileKeyedStore):
     )
 
     def catch_up(self, impressions: DataFrame, rules: SegmentRules = SegmentRules()) -> list[date]:
-        """Merge the days that the store lacks, one after another, and return them."""
+        """Merge the days that the store lacks, one after another, and return them.
+
+        One pass over the archive divides up to a week's rows by day; each merge reads its own.
+        """
         days = self.missing(log_days(impressions))
-        for day in days:
-            self.merge_day(impressions, day, rules)
+        for week in _weeks(days):
+            with scratch_scope(impressions.sparkSession):
+                rows = impressions.where(F.col("log_day").isin(week))
+                tokens = profile_tokens(rows, by=["log_day"], read_once=True)
+                for day in week:
+                    self.merge_day(tokens, day, rules)
         return days
 
     def merge_day(
         self, impressions: DataFrame, day: date, rules: SegmentRules = SegmentRules()
     ) -> None:
-        """Add what the rows delivered on `day` show."""
+        """Add what the rows delivered on `day` show, be they log rows or their `profile_tokens`."""
         is_lead = F.arrays_overlap("segments", F.lit(rules.lead_tokens))
         sighting = {
             "log_day": F.lit(day),

@@ -14,8 +14,9 @@ from leadloom.queries.scores import SCORE_STORE_UPSERT_SQL
 from leadloom.queries.visitors import PROFILE_STORE_MERGE_SQL
 from leadloom.sources.scratch import materialize
 from leadloom.sources.tables import DailyTable
-from leadloom.sources.warehouse import Warehouse
+from leadloom.sources.warehouse import SCHEMAS, Warehouse
 from tests.helpers import assert_matches_sql, assert_rows, configured, stopped_before
+from tests.odd_tables import LEAD
 
 DAYS = [date(2024, 3, number) for number in range(1, 10)]
 
@@ -58,6 +59,36 @@ def test_a_merge_shuffles_the_stored_rows_once(spark, odd, tmp_path, plan_of, mo
     assert plans[-1].partition(str(tmp_path))[0].count("Exchange") == 2
 
 
+def test_the_days_of_a_week_share_one_pass_over_the_archive(spark, tmp_path, plan_of, monkeypatch):
+    seen = [(0, "501", "jy=a", "2,1")] * 2 + [(2, "501", "jy=a", f"2|{LEAD}")]
+    seen += [(0, None, None, None), (1, "", "jy=", ""), (1, "501", "jy=b", ",")]
+    rows = [(1, DAYS[n], 0, None, metro, None, tag, ids) for n, metro, tag, ids in seen]
+    archive = tmp_path / "impressions.parquet"
+    spark.createDataFrame(rows, SCHEMAS["impressions"]).write.parquet(str(archive))
+    store, plans = ProfileStore(spark, f"{tmp_path}/store"), []
+    upsert = store.table.upsert
+
+    def spoil_archive_and_upsert(changes, **notes):
+        for file in archive.glob("*.parquet"):
+            # Deliberately corrupted for the test: another pass over the archive would fail.
+            file.write_bytes(b"unreadable")
+        plans.append(plan_of(changes))
+        return upsert(changes, **notes)
+
+    monkeypatch.setattr(store.table, "upsert", spoil_archive_and_upsert)
+    impressions = Warehouse(spark, str(tmp_path)).impressions
+    assert store.catch_up(impressions.limit(0)) == [] and store.read().isEmpty()
+    assert store.catch_up(impressions) == DAYS[:3]
+    expected = [
+        ("a", "501", ["1", LEAD, "2"], 1, DAYS[0], DAYS[2], 2, DAYS[2]),
+        ("b", "501", [""], 0, DAYS[1], DAYS[1], 1, None),
+        ("", "", [""], 0, DAYS[0], DAYS[1], 2, None),
+    ]
+    assert_rows(store.read(), expected)
+    for day, plan in zip(DAYS[:3], plans, strict=True):
+        assert str(day) in plan.partition("PartitionFilters: [")[2].partition("]")[0]
+
+
 def test_score_store_carries_on_after_a_stop_in_any_order(spark, odd, tmp_path):
     tables = Warehouse(spark, odd)
     scores = materialize(daily_scores(tables.impressions, tables.master, tables.saved_models))
