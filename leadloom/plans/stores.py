@@ -14,6 +14,7 @@ from leadloom.config import SegmentRules
 from leadloom.operators.periods import WEEK, log_days
 from leadloom.operators.profiles import PROFILE, gather_segments, profile_tokens
 from leadloom.operators.sketches import daily_reach_sketches, trailing_reach
+from leadloom.session import shuffles_widened
 from leadloom.sources.scratch import materialize, materialize_by, scratch_scope
 from leadloom.sources.tables import DailyTable, UpsertTable
 
@@ -78,7 +79,9 @@ class ProfileStore(_ProfileKeyedStore):
         for week in _weeks(days):
             with scratch_scope(impressions.sparkSession):
                 rows = impressions.where(F.col("log_day").isin(week))
-                tokens = profile_tokens(rows, by=["log_day"], read_once=True)
+                # With a day's partitions, each task would hold the lists of the whole week.
+                with shuffles_widened(impressions.sparkSession, len(week)):
+                    tokens = profile_tokens(rows, by=["log_day"], read_once=True)
                 for day in week:
                     self.merge_day(tokens, day, rules)
         return days

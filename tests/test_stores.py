@@ -1,5 +1,6 @@
 """The day-by-day stores under stops, replays and days out of order."""
 
+import re
 from datetime import date
 from unittest.mock import Mock
 
@@ -7,12 +8,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from leadloom.operators import profiles
 from leadloom.operators.periods import log_days
 from leadloom.plans.predict import daily_scores
 from leadloom.plans.stores import ProfileStore, ScoreStore
 from leadloom.queries.scores import SCORE_STORE_UPSERT_SQL
 from leadloom.queries.visitors import PROFILE_STORE_MERGE_SQL
-from leadloom.sources.scratch import materialize
+from leadloom.sources.scratch import materialize, materialize_by
 from leadloom.sources.tables import DailyTable
 from leadloom.sources.warehouse import SCHEMAS, Warehouse
 from tests.helpers import assert_matches_sql, assert_rows, configured, stopped_before
@@ -89,6 +91,26 @@ def test_the_days_of_a_week_share_one_pass_over_the_archive(spark, tmp_path, pla
         assert str(day) in plan.partition("PartitionFilters: [")[2].partition("]")[0]
 
 
+def test_the_pass_over_the_archive_has_partitions_for_each_of_its_days(
+    spark, tmp_path, plan_of, monkeypatch
+):
+    seen = [(day, ids) for day in DAYS[:2] for ids in (None, "1", "1")]
+    rows = [(1, day, 0, None, None, None, None, ids) for day, ids in seen]
+    store, plans = ProfileStore(spark, str(tmp_path)), []
+
+    def explain_and_store(lists, columns):
+        plans.append(plan_of(lists))
+        return materialize_by(lists, columns)
+
+    monkeypatch.setattr(profiles, "materialize_by", explain_and_store)
+    with configured(spark, {"spark.sql.shuffle.partitions": "3"}):
+        store.catch_up(spark.createDataFrame(rows, SCHEMAS["impressions"]))
+        plans.append(plan_of(store.read()))
+    partitions = [set(re.findall(r"hashpartitioning\(.*, (\d+)\), ENSURE", plan)) for plan in plans]
+    assert partitions == [{"6"}, {"3"}]
+    assert_rows(store.read(), [("", "", ["", "1"], 0, DAYS[0], DAYS[1], 2, None)])
+
+
 def test_score_store_carries_on_after_a_stop_in_any_order(spark, odd, tmp_path):
     tables = Warehouse(spark, odd)
     scores = materialize(daily_scores(tables.impressions, tables.master, tables.saved_models))
